@@ -1,0 +1,43 @@
+"""Turn word counts into the numbered words and sparse vectors that models work with."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tallyweave.plans.ranking import with_position
+from tallyweave.plans.scratch import scratch_path
+from tallyweave.plans.sizes import shuffle_partitions
+
+
+def frequent_vocabulary(counts: DataFrame, min_count: int, one_in: int) -> DataFrame:
+    """The words seen ``min_count`` times that make up 1 / ``one_in`` of the text, numbered in ``index``.
+
+    No more than ``one_in`` words can have such a share, which bounds the size of a model over them.
+    """
+    threshold = F.greatest(F.lit(min_count), counts.agg(F.sum("cnt")).scalar() / one_in)
+    frequent = counts.select("word", "cnt").where(F.col("cnt") >= threshold)
+    numbered = with_position(frequent.orderBy(F.desc("cnt"), "word"))
+    return numbered.select("word", "cnt", (F.col("pos") - 1).cast("int").alias("index"))
+
+
+def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
+    """One MLlib vector ``features`` per ``article_id``, from its rows of distinct ``index`` and ``value``.
+
+    A row with a null index only makes sure that its article gets a vector. The vectors are written in
+    MLlib's Parquet layout and read back as such, which needs no Python function.
+    """
+    entry = F.when(F.col("index").isNotNull(), F.struct("index", F.col("value").cast("double").alias("value")))
+    # A fixed number of files keeps the many passes of training on all cores, however well the vectors compress.
+    dealt = entries.repartition(shuffle_partitions(entries.sparkSession), "article_id")
+    gathered = dealt.groupBy("article_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    path = scratch_path(entries.sparkSession, "vectors")
+    gathered.select("article_id", vector.alias("features")).sortWithinPartitions("article_id").write.parquet(path)
+    schema = StructType([entries.schema["article_id"], StructField("features", VectorUDT())])
+    return entries.sparkSession.read.schema(schema).parquet(path)

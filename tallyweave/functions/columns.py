@@ -1,5 +1,9 @@
 """Helpers for working with columns whose names and types the caller chose."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -20,6 +24,11 @@ def type_of(df: DataFrame, name: str) -> DataType:
     return df.select(column(name)).schema[0].dataType
 
 
+def without_nulls(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with a value in each named column. Unlike ``dropna``, the filter reaches a Parquet scan."""
+    return df.where(reduce(and_, (column(name).isNotNull() for name in names)))
+
+
 def wide(count: Column | str) -> Column:
     """A 64-bit count as a decimal, so that the product of two counts is exact and can't overflow."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import column
 from tallyweave.operators.joins import Keys, inner_join_partitioned, key_names
-from tallyweave.plans.sizes import estimated_bytes, require_positive
+from tallyweave.plans.sizes import file_bytes, require_positive
 from tallyweave.sources.publish import new_output_folder
 
 PARTITION_COUNTS = (1, 2, 4, 8, 12)
@@ -34,7 +34,7 @@ def sweep_partitions(
         size = {
             "left_rows": left.count(),
             "right_rows": right.count(),
-            "input_bytes": estimated_bytes(left) + estimated_bytes(right),
+            "input_file_bytes": file_bytes(left) + file_bytes(right),
         }
         runs = [{"num_partitions": count, **size, **_timed_run(left, right, on, count)} for count in counts]
         if len({tuple(run[name] for name in RESULT_COLUMNS) for run in runs}) > 1:

@@ -67,9 +67,11 @@ def classify(article_counts: DataFrame, model_path: str) -> DataFrame:
 
 
 def _default_topics(topics: DataFrame) -> Column:
-    """The topics that could win without evidence: of those with equal priors, only the one with least text.
+    """The topics that could win without evidence.
 
-    They differ in their numbers of articles, so N training articles give under sqrt(2N) of them.
+    Of those with equal priors, that is the one with least text or, if no word is known, the first by name.
+    Priors differ by whole articles, so N training articles give under sqrt(2N) different ones.
     """
-    smallest = topics.groupBy("log_prior").agg(F.min(F.struct("log_size", "topic")).alias("smallest"))
-    return smallest.agg(F.collect_list("smallest.topic")).scalar()
+    contenders = F.array(F.min(F.struct("log_size", "topic"))["topic"], F.min("topic")).alias("contenders")
+    per_prior = topics.groupBy("log_prior").agg(contenders)
+    return per_prior.agg(F.array_distinct(F.flatten(F.collect_list("contenders")))).scalar()

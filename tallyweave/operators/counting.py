@@ -46,8 +46,7 @@ def with_written_on(lines: DataFrame) -> DataFrame:
 
 def sum_by_key(df: DataFrame, key: str = "word", value: str = "cnt") -> DataFrame:
     """The 64-bit sum of each key's integer values, or null if it has none. Null is a key like any other."""
-    if not isinstance(type_of(df, value), IntegralType):
-        raise ValueError(f"{value} must be an integer column, not {type_of(df, value).simpleString()}")
+    _require_integers(df, value)
     return df.groupBy(column(key)).agg(F.sum(column(value)).alias(value))
 
 
@@ -57,5 +56,12 @@ def merge_counts(*tables: DataFrame, key: str = "word", value: str = "cnt") -> D
         raise ValueError("merge_counts needs at least one table")
     if len({type_of(table, key) for table in tables}) > 1:
         raise ValueError(f"the tables disagree on the type of {key}")
+    for table in tables:
+        _require_integers(table, value)
     stacked = reduce(DataFrame.unionByName, (table.select(column(key), column(value)) for table in tables))
     return sum_by_key(stacked, key, value)
+
+
+def _require_integers(df: DataFrame, name: str) -> None:
+    if not isinstance(kind := type_of(df, name), IntegralType):
+        raise ValueError(f"{name} must be an integer column, not {kind.simpleString()}")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from tallyweave.functions.clock import wall_seconds
-from tallyweave.functions.columns import column, type_of
-from tallyweave.plans.sizes import require_positive
+from tallyweave.functions.columns import column, type_of, without_nulls
+from tallyweave.plans.partitioning import hash_partitioned
 from tallyweave.plans.skew import balanced_join
 
 Keys = str | Sequence[str]
@@ -39,17 +39,10 @@ def inner_join_partitioned(
     All pairs of a key lie in one partition. A hot key therefore lengthens its task, which sorts on disk and
     streams its pairs; ``inner_join`` spreads such a key instead.
     """
-    require_positive("num_partitions", num_partitions)
 
-    def partitioned(side: DataFrame, keys: Sequence[str]) -> DataFrame:
-        # Spark replaces a shuffle that lies directly under a join by one of the default width. Renaming the
-        # keys in between keeps the chosen width.
-        routed = {key: f"{key}_routed" for key in keys}
-        shuffled = side.withColumnsRenamed(routed).repartition(num_partitions, *routed.values())
-        return shuffled.withColumnsRenamed({new: old for old, new in routed.items()})
-
-    def merge(left_side: DataFrame, right_side: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return partitioned(left_side, keys).hint("merge").join(partitioned(right_side, keys), list(keys))
+    def merge(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        one, other = (hash_partitioned(without_nulls(side, keys), num_partitions, keys) for side in (one, other))
+        return one.hint("merge").join(other, list(keys))
 
     return _checked_join(left, right, on, right_on, merge)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tallyweave.functions.columns import column
+from tallyweave.plans.partitioning import hash_partitioned
 from tallyweave.plans.ranking import in_order
-from tallyweave.plans.sizes import require_positive
 
 
 def sort_by_key(df: DataFrame, key: str = "word") -> DataFrame:
@@ -21,5 +21,4 @@ def partition_by_key(df: DataFrame, num_partitions: int, key: str = "word") -> D
     A key's shard depends only on the key and the shard count, so a hot key makes its shard large. Where
     even sizes matter more than whole keys, use ``sort_by_key``.
     """
-    require_positive("num_partitions", num_partitions)
-    return df.repartition(num_partitions, column(key)).sortWithinPartitions(column(key))
+    return hash_partitioned(df, num_partitions, [key]).sortWithinPartitions(column(key))

@@ -1,13 +1,22 @@
 """What Spark knows about the size of a table and of the cluster before anything runs."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweave.sources.filesystem import Location
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which for a stored table comes from the size of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` reads."""
+    return sum(Location(df.sparkSession, unquote(uri)).size() for uri in df.inputFiles())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -40,6 +40,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def count_matches(self) -> int:
         """The number of paths that this one matches as a glob."""
         return len(self._fs.globStatus(self._path) or [])

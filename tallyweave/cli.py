@@ -1,14 +1,11 @@
 """The command line. It exits with status 0 on success and 1 on any failure."""
 
 import argparse
-import importlib
-import inspect
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from typing import NoReturn
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyweave import queries
 from tallyweave.jobs.join_files import inner_join_files, valid_records
@@ -65,19 +62,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables, and write its result as Parquet."""
     with new_output_folder(spark, args.output) as draft:
-        _ready_made_queries()[args.name](spark, args.data_dir).write.parquet(draft)
-
-
-def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    names = (module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
-    return {
-        name: function
-        for module in map(importlib.import_module, names)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
-    }
+        queries.ready_made()[args.name](spark, args.data_dir).write.parquet(draft)
 
 
 class _Parser(argparse.ArgumentParser):
@@ -117,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
 
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(_ready_made_queries()), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=sorted(queries.ready_made()), metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("output")
     return parser

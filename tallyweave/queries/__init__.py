@@ -4,3 +4,31 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame. Queries that
 new scratch folder and return what they stored. Beside a query, a ``*_SQL`` constant states the same result
 in DuckDB's SQL, as an independent definition for the tests to compare with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_made() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return defined_in(*map(importlib.import_module, names))
+
+
+def defined_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of ``modules`` that take a session, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
+    }

@@ -8,7 +8,7 @@ from typing import NoReturn
 from pyspark.sql import SparkSession
 
 from tallyweave import queries
-from tallyweave.jobs.join_files import inner_join_files, valid_records
+from tallyweave.jobs.join_files import inner_join_files, read_records
 from tallyweave.jobs.merge_runs import merge_count_files
 from tallyweave.jobs.partition_sweep import PARTITION_COUNTS, sweep_partitions
 from tallyweave.jobs.word_count import word_count_files
@@ -16,7 +16,7 @@ from tallyweave.session import build_session
 from tallyweave.sources.publish import new_output_folder
 from tallyweave.sources.run_folders import read_run_folders
 from tallyweave.sources.store import Store
-from tallyweave.sources.text import read_lines, stream_lines
+from tallyweave.sources.text import stream_lines
 from tallyweave.streaming.counts import count_file_words
 
 
@@ -43,8 +43,8 @@ def _join(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Time the join of two key TAB payload inputs at several partition counts."""
-    left = valid_records(read_lines(spark, args.left, args.line_sep), "lv")
-    right = valid_records(read_lines(spark, args.right, args.line_sep), "rv")
+    left = read_records(spark, args.left, "lv", args.line_sep)
+    right = read_records(spark, args.right, "rv", args.line_sep)
     sweep_partitions(left, right, "k", args.report, args.partitions).show(len(args.partitions))
 
 

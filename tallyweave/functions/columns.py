@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType
 
 
 def quoted(name: str) -> str:
@@ -29,6 +29,12 @@ def without_nulls(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.where(reduce(and_, (column(name).isNotNull() for name in names)))
 
 
+def key_hash(df: DataFrame, names: Sequence[str]) -> Column:
+    """A 64-bit hash of the named columns that doesn't depend on the width of an integer."""
+    is_integer = {name: isinstance(type_of(df, name), IntegralType) for name in names}
+    return F.xxhash64(*(column(name).cast("bigint") if is_integer[name] else column(name) for name in names))
+
+
 def wide(count: Column | str) -> Column:
     """A 64-bit count as a decimal, so that the product of two counts is exact and can't overflow."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)")

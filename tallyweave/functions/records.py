@@ -1,7 +1,7 @@
 """Column expressions that format, check and split ``key TAB value`` lines.
 
-Each ``*_fault`` expression is null for a good row and names what is wrong with a bad one, so a single
-expression both selects the rows to set aside and explains them.
+Each fault expression is null for a good row and names what is wrong with a bad one, so a single expression
+both selects the rows to set aside and explains them.
 """
 
 from pyspark.sql import Column
@@ -27,27 +27,22 @@ def value_field(line: Column) -> Column:
     return F.substring_index(line, TAB, -1)
 
 
-def record_key(line: Column) -> Column:
-    """The key of a join record as a number, so that ``007`` equals ``7``."""
-    return key_field(line).try_cast("bigint")
-
-
-def record_fault(line: Column) -> Column:
-    """Why a line is not a 64-bit integer key, one TAB and a payload."""
-    return F.coalesce(
-        _shape_fault(line),
-        F.when(~key_field(line).rlike(RECORD_KEY_PATTERN), "key_not_an_integer"),
-        F.when(record_key(line).isNull(), "key_out_of_range"),
+def record_fault(line: Column, key: Column, value: Column) -> Column:
+    """Why a line with these outer fields is not a 64-bit integer key, one TAB and a payload."""
+    return (
+        _shape_fault(line, key, value)
+        .when(~key.rlike(RECORD_KEY_PATTERN), "key_not_an_integer")
+        .when((F.octet_length(key) > 18) & key.try_cast("bigint").isNull(), "key_out_of_range")
     )
 
 
-def count_fault(line: Column) -> Column:
-    """Why a line is not a word, one TAB and a count. A negative count means a 32-bit sum wrapped."""
-    return F.coalesce(
-        _shape_fault(line),
-        F.when(~key_field(line).rlike(COUNT_WORD_PATTERN), "bad_word"),
-        F.when(value_field(line).startswith("-"), "negative_count"),
-        F.when(~value_field(line).rlike(COUNT_VALUE_PATTERN), "bad_count"),
+def count_fault(line: Column, word: Column, count: Column) -> Column:
+    """Why a line is not a word, one TAB and a count. A negative count means that a 32-bit sum wrapped."""
+    return (
+        _shape_fault(line, word, count)
+        .when(~word.rlike(COUNT_WORD_PATTERN), "bad_word")
+        .when(count.startswith("-"), "negative_count")
+        .when(~count.rlike(COUNT_VALUE_PATTERN), "bad_count")
     )
 
 
@@ -69,13 +64,14 @@ def pair_line(key: Column, value: Column) -> Column:
     return F.when(fault.isNull(), line).otherwise(F.raise_error(F.concat(F.lit("unwritable row: "), fault)))
 
 
-def _shape_fault(line: Column) -> Column:
-    two_fields = F.substring_index(line, TAB, 2)
+def _shape_fault(line: Column, key: Column, value: Column) -> Column:
+    # With one TAB, that TAB is all that lies between the outer fields. With none, each is the whole line.
+    between = F.octet_length(line) - F.octet_length(key) - F.octet_length(value)
     return (
         F.when(line.isNull(), "null_line")
         .when(_has_line_break(line), "line_break")
-        .when(~line.contains(TAB), "missing_field")
-        .when(F.octet_length(two_fields) < F.octet_length(line), "extra_field")
+        .when(between < 1, "missing_field")
+        .when(between > 1, "extra_field")
     )
 
 

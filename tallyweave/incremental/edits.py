@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.counting import merge_counts, word_count, word_pairs
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.prefilter import possible_partners
+from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.store import Commit, Store
 
@@ -35,7 +36,8 @@ def apply_edits(store: Store, batch_id: str, lines: DataFrame, edits: DataFrame)
         applied = commit.read(EDITS) if commit.has_table(EDITS) else offered.where(F.lit(False))
         fresh = materialize(_newer_than_applied(offered, applied))
         first_edits = fresh.where(F.col("applied").isNull()).select("line_id")
-        originals = lookup_join(lines.select("line_id", "line"), first_edits, ["line_id"], "left_semi")
+        candidates = possible_partners(lines.select("line_id", "line"), first_edits, ["line_id"])
+        originals = lookup_join(candidates, first_edits, ["line_id"], "left_semi")
         outgoing = originals.distinct().select("line").union(fresh.select("applied.new_line"))
         corrected = merge_counts(
             commit.read(COUNTS),
@@ -45,7 +47,8 @@ def apply_edits(store: Store, batch_id: str, lines: DataFrame, edits: DataFrame)
         commit.replace(COUNTS, corrected.where(F.col("cnt") != 0))
         commit.upsert(EDITS, fresh.drop("applied"), ["line_id"])
 
-    return store.apply(batch_id, correct)
+    with scratch_scope():
+        return store.apply(batch_id, correct)
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:

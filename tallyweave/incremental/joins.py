@@ -9,36 +9,41 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyweave.functions.columns import without_nulls
 from tallyweave.incremental.periods import Period, unapplied
 from tallyweave.operators.joins import Keys, inner_join, key_names
+from tallyweave.plans.prefilter import possible_partners
 from tallyweave.sources.store import Commit, Store
 
 LEFT, RIGHT, PAIRS = "left", "right", "pairs"
 
-Join = Callable[[DataFrame, DataFrame], DataFrame]
+TwoTables = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def extend_join(commit: Commit, left: DataFrame, right: DataFrame, from_left: Join, from_right: Join) -> None:
+def extend_join(commit: Commit, left: DataFrame, right: DataFrame, join: TwoTables, narrow: TwoTables) -> None:
     """Store new rows of both sides and append the pairs that they add.
 
-    New left rows meet all right rows through ``from_left``, and old left rows meet the new right rows
-    through ``from_right``, so every pair is made exactly once. The new rows are joined as stored, where
-    Spark knows their size: a small batch is broadcast and the history is scanned but not shuffled.
+    New left rows meet all right rows, and old left rows meet the new right rows, so ``join`` makes every
+    pair exactly once. ``narrow(history, arrivals)`` may first leave out stored rows that can't match. The
+    new rows are joined as stored, where Spark knows their size and broadcasts a small batch.
     """
     old_left = commit.read(LEFT) if commit.has_table(LEFT) else None
     new_left, new_right = commit.append(LEFT, left), commit.append(RIGHT, right)
-    pairs = from_left(new_left, commit.read(RIGHT))
+    pairs = join(new_left, narrow(commit.read(RIGHT), new_left))
     if old_left is not None:
-        pairs = pairs.unionByName(from_right(old_left, new_right))
+        pairs = pairs.unionByName(join(narrow(old_left, new_right), new_right))
     commit.append(PAIRS, pairs)
 
 
 def add_rows(store: Store, batch_id: str, left: DataFrame, right: DataFrame, on: Keys) -> bool:
     """Load one batch of both sides. Returns false, and adds nothing, if the batch was applied before."""
     keys = key_names(on)
-    join = partial(inner_join, on=keys)
-    keyed_left, keyed_right = left.dropna(subset=keys), right.dropna(subset=keys)
-    return store.apply(batch_id, lambda commit: extend_join(commit, keyed_left, keyed_right, join, join))
+    join, narrow = partial(inner_join, on=keys), partial(possible_partners, keys=keys)
+
+    def extend(commit: Commit) -> None:
+        extend_join(commit, without_nulls(left, keys), without_nulls(right, keys), join, narrow)
+
+    return store.apply(batch_id, extend)
 
 
 def load_history(
@@ -52,4 +57,5 @@ def load_history(
 ) -> None:
     """Load both tables together, period by period. A restart goes on with the first unapplied period."""
     for period in unapplied(store, periods):
-        add_rows(store, period.batch_id, period.rows_of(left, left_time), period.rows_of(right, right_time), on)
+        new_left, new_right = period.rows_of(left, left_time), period.rows_of(right, right_time)
+        add_rows(store, period.batch_id, new_left, new_right, on)

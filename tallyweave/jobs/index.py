@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyweave.operators.counting import article_word_counts
 from tallyweave.operators.search import inverted_index
+from tallyweave.plans.scratch import scratch_scope
 from tallyweave.sources.publish import publish_table
 
 
@@ -12,5 +13,6 @@ def build_index(lines: DataFrame, output_path: str, block_size: int = 1000) -> D
 
     The table is ordered by word and block, so a lookup skips all row groups but those of its word.
     """
-    index = inverted_index(article_word_counts(lines), block_size)
-    return publish_table(index.orderBy("word", "block_no"), output_path)
+    with scratch_scope():
+        index = inverted_index(article_word_counts(lines), block_size)
+        return publish_table(index.orderBy("word", "block_no"), output_path)

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.functions.records import TAB, record_fault, record_key, value_field
-from tallyweave.operators.joins import inner_join, inner_join_partitioned
+from tallyweave.functions.records import TAB, key_field, value_field
+from tallyweave.operators.joins import inner_join_partitioned
+from tallyweave.operators.parsing import accepted, parse_records, rejected
+from tallyweave.plans.scratch import materialize, scratch_scope
+from tallyweave.plans.skew import balanced_join, sample_fraction
 from tallyweave.sources.publish import QUARANTINE, new_output_folder
 from tallyweave.sources.text import read_lines
 
@@ -19,39 +22,47 @@ def inner_join_files(
 ) -> None:
     """Write one line per pair of left and right lines with equal integer keys into a new folder.
 
-    Invalid lines join nothing. They go, with their side, file and reason, to a Parquet table in the
-    folder's ``_quarantine``. Only ``line_sep`` ends an input line, so a stray CR makes a line invalid
-    rather than cutting its payload short. With ``num_partitions`` the join runs in that many partitions and
-    each key lies in one output file; without, hot keys are spread.
+    Payloads pass through byte for byte. Invalid lines join nothing: they go, with their side, file and
+    reason, to a Parquet table in the folder's ``_quarantine``. Only ``line_sep`` ends an input line, so a
+    stray CR makes a line invalid rather than cutting its payload short. With ``num_partitions`` the join
+    runs in that many partitions and each key lies in one output file; without, hot keys are spread.
     """
-    left_lines, right_lines = read_lines(spark, left_path, line_sep), read_lines(spark, right_path, line_sep)
-    left, right = valid_records(left_lines, "lv"), valid_records(right_lines, "rv")
-    with new_output_folder(spark, output_path) as draft:
+    left_lines = _read_parsed(spark, left_path, "lv", line_sep)
+    right_lines = _read_parsed(spark, right_path, "rv", line_sep)
+    left, right = accepted(left_lines).select("k", "lv"), accepted(right_lines).select("k", "rv")
+    lines = _with_side(left_lines, "left").union(_with_side(right_lines, "right"))
+    with new_output_folder(spark, output_path) as draft, scratch_scope():
         if num_partitions is None:
-            pairs = inner_join(left, right, "k")
+            # One pass over the text finds both the invalid lines and a sample in which to look for hot keys.
+            is_sampled = F.rand(0) < sample_fraction(spark)
+            lines = materialize(lines.where(F.col("reason").isNotNull() | is_sampled))
+            samples = lines.where(F.col("side") == "left"), lines.where(F.col("side") == "right")
+            pairs = balanced_join(left, right, ["k"], samples)
         else:
             pairs = inner_join_partitioned(left, right, "k", num_partitions)
         pairs.select(F.concat_ws(TAB, F.col("k").cast("string"), "lv", "rv")).write.text(draft)
-        rejected = _invalid_records(left_lines, "left").unionByName(_invalid_records(right_lines, "right"))
-        rejected.write.parquet(f"{draft}/{QUARANTINE}")
+        rejected(lines).drop("k").write.parquet(f"{draft}/{QUARANTINE}")
 
 
-def valid_records(lines: DataFrame, payload: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payload: str, line_sep: str = "\n") -> DataFrame:
     """The valid lines of a join input, as the key ``k`` and a column named ``payload``."""
-    line = F.col("line")
-    valid = lines.where(record_fault(line).isNull())
-    return valid.select(record_key(line).alias("k"), value_field(line).alias(payload))
+    return accepted(_read_parsed(spark, path, payload, line_sep)).select("k", payload)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The output of ``inner_join_files`` as ``k``, ``lv`` and ``rv``."""
-    fields = F.split("value", TAB)
-    return spark.read.text(str(path), lineSep="\n").select(
-        fields[0].cast("bigint").alias("k"), fields[1].alias("lv"), fields[2].alias("rv")
+    line = F.col("value")
+    return spark.read.text(str(path)).select(
+        key_field(line).cast("bigint").alias("k"),
+        value_field(F.substring_index(line, TAB, 2)).alias("lv"),
+        value_field(line).alias("rv"),
     )
 
 
-def _invalid_records(lines: DataFrame, side: str) -> DataFrame:
-    reason = record_fault(F.col("line"))
-    invalid = lines.where(reason.isNotNull())
-    return invalid.select(F.lit(side).alias("side"), "file_path", "line", reason.alias("reason"))
+def _read_parsed(spark: SparkSession, path: str, payload: str, line_sep: str) -> DataFrame:
+    return parse_records(read_lines(spark, path, line_sep, repair=False), payload)
+
+
+def _with_side(parsed: DataFrame, side: str) -> DataFrame:
+    line = F.make_valid_utf8("line").alias("line")
+    return parsed.select(F.lit(side).alias("side"), "file_path", line, "reason", "k")

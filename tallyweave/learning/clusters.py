@@ -1,6 +1,7 @@
 """Group articles by their word use, and judge a grouping by how much of the spread it explains."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.learning.features import sparse_vectors
 from tallyweave.operators.keywords import with_document_frequency
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.filesystem import Location
 from tallyweave.sources.publish import new_output_folder
@@ -16,74 +17,78 @@ from tallyweave.sources.publish import new_output_folder
 REPORT = "_report.json"
 
 
-def unit_vectors(article_counts: DataFrame) -> DataFrame:
-    """Per article and word, with its ``df``: the ``weight`` (1 + ln cnt) ln(1 + articles / df), at length 1."""
+def cluster_articles(
+    article_counts: DataFrame, articles: DataFrame, output_path: str, k: int = 8
+) -> dict[str, float]:
+    """Cluster the articles without their labels, and publish the clusters as Parquet in a new folder.
+
+    The labels only judge the result. The clusters' gain and that of the labels are returned, and stored in
+    the folder's ``_report.json``.
+    """
+    spark = article_counts.sparkSession
+    with new_output_folder(spark, output_path) as draft, scratch_scope():
+        weights = materialize(word_weights(materialize(article_counts)))
+        clusters = materialize(form_clusters(weights, k))
+        clusters.write.parquet(draft)
+        groups = with_label_groups(clusters, articles, k)
+        cluster_gain, label_gain = grouping_gains(weights, groups, ["cluster_no", "label_no"], k)
+        report = {"cluster_gain": cluster_gain, "label_gain": label_gain}
+        (Location(spark, draft) / REPORT).write_text(json.dumps(report))
+    return report
+
+
+def word_weights(article_counts: DataFrame) -> DataFrame:
+    """Per ``article_id`` and ``word``, with its ``df``: the ``weight`` (1 + ln cnt) ln(1 + articles / df)."""
     weight = (1 + F.log("cnt")) * F.log1p(F.col("articles") / F.col("df"))
-    weighted = with_document_frequency(materialize(article_counts))
-    raw = materialize(weighted.select("article_id", "word", "df", weight.alias("weight")))
-    lengths = raw.groupBy("article_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    scaled = lookup_join(raw, lengths, ["article_id"]).withColumn("weight", F.col("weight") / F.col("length"))
-    return materialize(scaled.drop("length"))
+    return with_document_frequency(article_counts).select("article_id", "word", "df", weight.alias("weight"))
 
 
-def cluster_vectors(vectors: DataFrame, k: int = 8, dimensions: int = 2**16, seed: int = 0) -> DataFrame:
+def form_clusters(weights: DataFrame, k: int = 8, dimensions: int = 2**16, seed: int = 0) -> DataFrame:
     """Each ``article_id`` with its ``cluster_no``, from 0, by spherical k-means.
 
     Words are hashed into ``dimensions`` slots, which bounds the size of the centres. A word that only one
     article holds links it to nothing, and would only tie the article to whichever cluster it starts in.
     """
     is_shared = F.col("df") > 1
-    index = F.when(is_shared, F.pmod(F.xxhash64("word"), F.lit(dimensions))).otherwise(dimensions)
     # Unshared words leave a trace in one extra slot, because a zero vector has no direction.
+    index = F.when(is_shared, F.pmod(F.xxhash64("word"), F.lit(dimensions))).otherwise(dimensions)
     value = F.when(is_shared, F.col("weight")).otherwise(1e-9)
-    slots = vectors.groupBy("article_id", index.cast("int").alias("index")).agg(F.sum(value).alias("value"))
+    slots = weights.groupBy("article_id", index.cast("int").alias("index")).agg(F.sum(value).alias("value"))
     features = sparse_vectors(slots, dimensions + 1)
     if features.isEmpty():
         return features.select("article_id", F.lit(0).alias("cluster_no"))
-    kmeans = KMeans(k=k, distanceMeasure="cosine", predictionCol="cluster_no", initMode="random", maxIter=20)
-    return kmeans.setSeed(seed).fit(features).transform(features).select("article_id", "cluster_no")
+    kmeans = KMeans(k=k, distanceMeasure="cosine", initMode="random", predictionCol="cluster_no", seed=seed)
+    return kmeans.fit(features).transform(features).select("article_id", "cluster_no")
 
 
-def topic_groups(members: DataFrame, articles: DataFrame, k: int = 8) -> DataFrame:
-    """The ``members`` grouped by label: their k - 1 commonest topics, and a last ``cluster_no`` for the rest."""
-    labelled = members.select("article_id").join(articles.select("article_id", "topic"), "article_id", "left")
-    commonest = labelled.dropna().groupBy("topic").count().orderBy(F.desc("count"), "topic").take(k - 1)
+def with_label_groups(members: DataFrame, articles: DataFrame, k: int = 8) -> DataFrame:
+    """Add ``label_no``, which numbers the members' k - 1 commonest topics and gives the rest the last."""
+    labelled = members.join(articles.select("article_id", "topic"), "article_id", "left")
+    sizes = labelled.where(F.col("topic").isNotNull()).groupBy("topic").count()
+    commonest = sizes.orderBy(F.desc("count"), "topic").take(k - 1)
     numbers = (F.when(F.col("topic") == row.topic, number) for number, row in enumerate(commonest))
-    return labelled.select("article_id", F.coalesce(*numbers, F.lit(k - 1)).alias("cluster_no"))
+    return labelled.withColumn("label_no", F.coalesce(*numbers, F.lit(k - 1))).drop("topic")
 
 
-def grouping_gain(vectors: DataFrame, groups: DataFrame, k: int = 8) -> float:
-    """By how much the squared distances to the group means fall short of those of ``k`` random groups.
+def grouping_gains(weights: DataFrame, groups: DataFrame, groupings: Sequence[str], k: int) -> list[float]:
+    """How much better than ``k`` random groups each of the ``groupings``, columns of ``groups``, fits.
 
-    For n unit vectors with sum s, the squared distances to their mean add up to n - |s|^2 / n.
+    The articles' vectors are scaled to length 1, and a grouping costs their squared distances to their
+    group's mean. For n such vectors with sum s that is n - |s|^2 / n, so only sums per word are needed.
     """
-    sizes = dict(groups.groupBy("cluster_no").count().collect())
-    total = sum(sizes.values())
+    lengths = weights.groupBy("article_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    members = materialize(groups.join(lengths, "article_id"))
+    total = members.count()
     if total < 2:
-        return 0.0
-    grouped = lookup_join(vectors, groups, ["article_id"])
-    sums = grouped.groupingSets([["word", "cluster_no"], ["word"]], "word", "cluster_no")
-    sums = sums.agg(F.sum("weight").alias("weight"))
-    squares = dict(sums.groupBy("cluster_no").agg(F.sum(F.pow("weight", 2))).collect())
-    one_group_cost = total - squares[None] / total
-    cost = total - sum(squares[number] / size for number, size in sizes.items())
-    return (total - k) / (total - 1) * one_group_cost - cost
-
-
-def cluster_articles(article_counts: DataFrame, articles: DataFrame, output_path: str, k: int = 8) -> dict:
-    """Cluster the articles without their labels, and publish the clusters as Parquet in a new folder.
-
-    The labels only judge the result. The clusters' gain and that of the labels are returned, and stored in
-    the folder's ``_report.json``.
-    """
-    spark = article_counts.sparkSession
-    with new_output_folder(spark, output_path) as draft:
-        vectors = unit_vectors(article_counts)
-        clusters = materialize(cluster_vectors(vectors, k))
-        clusters.write.parquet(draft)
-        report = {
-            "cluster_gain": grouping_gain(vectors, clusters, k),
-            "label_gain": grouping_gain(vectors, materialize(topic_groups(clusters, articles, k)), k),
-        }
-        (Location(spark, draft) / REPORT).write_text(json.dumps(report))
-    return report
+        return [0.0] * len(groupings)
+    scaled = lookup_join(weights, members, ["article_id"]).groupBy("word", *groupings)
+    sums = materialize(scaled.agg(F.sum(F.col("weight") / F.col("length")).alias("weight")))
+
+    def cost(*by: str) -> float:
+        sizes = {row[:-1]: row[-1] for row in members.groupBy(*by).count().collect()}
+        per_word = sums.groupBy(*by, "word").agg(F.pow(F.sum("weight"), 2).alias("square"))
+        squares = per_word.groupBy(*by).agg(F.sum("square")).collect()
+        return total - sum(row[-1] / sizes[row[:-1]] for row in squares)
+
+    random_cost = (total - k) / (total - 1) * cost()
+    return [random_cost - cost(grouping) for grouping in groupings]

@@ -7,7 +7,8 @@ finished if it has a row for its ``_SUCCESS`` marker. Other runs were stopped, a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.records import count_fault, key_field, value_field
+from tallyweave.operators.parsing import accepted, parse_counts, rejected
+from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.publish import SUCCESS_MARKER
 
@@ -17,7 +18,7 @@ _RUN = ["corpus_id", "run_no"]
 def latest_run_lines(run_lines: DataFrame) -> DataFrame:
     """The data lines of each corpus's last finished run."""
     latest = run_lines.where(_is_marker()).groupBy("corpus_id").agg(F.max("run_no").alias("run_no"))
-    return lookup_join(_data_lines(run_lines), latest, _RUN)
+    return lookup_join(_data_lines(run_lines), materialize(latest), _RUN)
 
 
 def unfinished_corpora(run_lines: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def unfinished_corpora(run_lines: DataFrame) -> DataFrame:
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not a word, one TAB and a count, with the ``reason``."""
-    return lines.withColumn("reason", count_fault(F.col("raw_line"))).where(F.col("reason").isNotNull())
+    return rejected(parse_counts(lines, "raw_line")).drop("word", "cnt")
 
 
 def merge_lines(lines: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def compare_runs(run_lines: DataFrame) -> DataFrame:
     compared = spans.where(F.col("old_run") < F.col("new_run")).select(
         "corpus_id", "new_run", F.explode(F.array("old_run", "new_run")).alias("run_no")
     )
-    counts = _valid_counts(lookup_join(_data_lines(run_lines), compared, _RUN))
+    counts = _valid_counts(lookup_join(_data_lines(run_lines), materialize(compared), _RUN))
     is_new = F.col("run_no") == F.col("new_run")
     both = counts.groupBy("corpus_id", "word").agg(
         F.sum(F.when(~is_new, F.col("cnt"))).alias("old_cnt"),
@@ -68,6 +69,4 @@ def _data_lines(run_lines: DataFrame) -> DataFrame:
 
 
 def _valid_counts(lines: DataFrame) -> DataFrame:
-    line = F.col("raw_line")
-    fields = {"word": key_field(line), "cnt": value_field(line).try_cast("bigint")}
-    return lines.where(count_fault(line).isNull()).withColumns(fields)
+    return accepted(parse_counts(lines, "raw_line"))

@@ -1,63 +1,58 @@
 """Estimate the size of an inner join from summaries of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import type_of
+from tallyweave.operators.joins import comparable_keys
+from tallyweave.plans.partitioning import merge_group
 from tallyweave.plans.sizes import require_positive
 
 # Theta sketches of 2 ** 14 entries put the number of shared keys within about 1% of the number of all keys.
 _THETA_PRECISION = 14
-_MERGE_GROUPS = 256
 
 
 def estimate_join_size(left: DataFrame, right: DataFrame, key: str, sample_rows: int = 500_000) -> DataFrame:
-    """One row: exact ``left_rows`` and ``right_rows`` with a key; estimated ``joined_rows`` and ``joined_keys``.
+    """One row: exact ``left_rows`` and ``right_rows``, estimated ``joined_rows`` and ``joined_keys``.
 
-    About ``sample_rows`` rows of each side nominate their keys, and the nominated keys are counted exactly on
-    both sides. Each key's pairs are then divided by its chance of having been nominated, which makes the sum
-    unbiased. A key that is hot on either side is all but sure to be nominated, so skew makes the estimate
-    better, not worse. Only the key columns are read, and nothing larger than the summaries is shuffled.
+    Rows with a null key don't count. About ``sample_rows`` rows of each side nominate their keys, and the
+    nominated keys are counted exactly on both sides. Each key's pairs are then divided by its chance of
+    having been nominated, which makes the sum unbiased. A key that is hot on either side is all but sure to
+    be nominated, so skew makes the estimate better, not worse. Only the key columns are read, and only
+    sketches and nominated keys are shuffled.
     """
     require_positive("sample_rows", sample_rows)
-    if type_of(left, key) != type_of(right, key):
-        raise ValueError(f"{key} must have the same type in both tables")
-    left_keys, right_keys = (side.dropna(subset=[key]).select(F.xxhash64(key).alias("key")) for side in (left, right))
-    is_left = F.col("is_left")
+    left_key, right_key = comparable_keys(left, right, key, key)
+    left_keys = left.where(left_key.isNotNull()).select(F.xxhash64(left_key).alias("key"))
+    right_keys = right.where(right_key.isNotNull()).select(F.xxhash64(right_key).alias("key"))
     keys = left_keys.withColumn("is_left", F.lit(True)).union(right_keys.withColumn("is_left", F.lit(False)))
     left_rows, right_rows, joined_keys = _rows_and_shared_keys(keys)
 
     left_rate, right_rate = (min(1.0, sample_rows / max(1, rows)) for rows in (left_rows, right_rows))
-    nominated = left_keys.sample(left_rate, seed=1).union(right_keys.sample(right_rate, seed=2**32)).distinct()
+    # Each task adds its number to the seed, so seeds must lie far apart for the samples to be independent.
+    nominated = left_keys.sample(left_rate, seed=0).union(right_keys.sample(right_rate, seed=2**32))
     counted = (
-        keys.join(F.broadcast(nominated), "key", "left_semi")
+        keys.join(F.broadcast(nominated.distinct()), "key", "left_semi")
         .groupBy("key")
-        .agg(F.count_if(is_left).alias("m"), F.count_if(~is_left).alias("n"))
+        .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
     )
     chance = 1 - F.pow(F.lit(1 - left_rate), "m") * F.pow(F.lit(1 - right_rate), "n")
-    joined_rows = F.zeroifnull(F.round(F.sum(F.col("m").cast("double") * F.col("n") / chance)))
-    return counted.agg(
-        _bigint(F.lit(left_rows), "left_rows"),
-        _bigint(F.lit(right_rows), "right_rows"),
-        _bigint(joined_rows, "joined_rows"),
-        _bigint(F.lit(joined_keys), "joined_keys"),
-    )
+    pairs = F.col("m").cast("double") * F.col("n")
+    result = {
+        "left_rows": F.lit(left_rows),
+        "right_rows": F.lit(right_rows),
+        "joined_rows": F.zeroifnull(F.round(F.sum(pairs / chance))),
+        "joined_keys": F.lit(joined_keys),
+    }
+    return counted.agg(*(value.cast("bigint").alias(name) for name, value in result.items()))
 
 
 def _rows_and_shared_keys(keys: DataFrame) -> tuple[int, int, int]:
-    is_left = F.col("is_left")
-
-    def on_side(condition: Column, name: str) -> Column:
-        return F.when(condition, F.col(name))
-
-    grouped = keys.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-    partial = grouped.groupBy("is_left", "merge_group").agg(
-        F.count("*").alias("rows"), F.theta_sketch_agg("key", _THETA_PRECISION).alias("sketch")
+    partial = (
+        keys.select("*", merge_group())
+        .groupBy("is_left", "merge_group")
+        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("key", _THETA_PRECISION).alias("sketch"))
     )
-    rows = [F.zeroifnull(F.sum(on_side(side, "rows"))) for side in (is_left, ~is_left)]
-    sketches = [F.theta_union_agg(on_side(side, "sketch"), _THETA_PRECISION) for side in (is_left, ~is_left)]
+    sides = F.col("is_left"), ~F.col("is_left")
+    rows = [F.zeroifnull(F.sum(F.when(side, F.col("rows")))) for side in sides]
+    sketches = [F.theta_union_agg(F.when(side, F.col("sketch")), _THETA_PRECISION) for side in sides]
     return tuple(partial.agg(*rows, F.theta_sketch_estimate(F.theta_intersection(*sketches))).first())
-
-
-def _bigint(value: Column, name: str) -> Column:
-    return value.cast("bigint").alias(name)

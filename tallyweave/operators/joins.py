@@ -41,7 +41,8 @@ def inner_join_partitioned(
     """
 
     def merge(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        one, other = (hash_partitioned(without_nulls(side, keys), num_partitions, keys) for side in (one, other))
+        one = hash_partitioned(without_nulls(one, keys), num_partitions, keys)
+        other = hash_partitioned(without_nulls(other, keys), num_partitions, keys)
         return one.hint("merge").join(other, list(keys))
 
     return _checked_join(left, right, on, right_on, merge)
@@ -78,6 +79,18 @@ def key_names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def comparable_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> tuple[Column, Column]:
+    """A key of each side as values of one type."""
+    left_type, right_type = type_of(left, left_key), type_of(right, right_key)
+    if left_type.simpleString() == right_type.simpleString():
+        return column(left_key), column(right_key)
+    if isinstance(left_type, IntegralType) and isinstance(right_type, IntegralType):
+        return column(left_key).cast("bigint"), column(right_key).cast("bigint")
+    raise ValueError(
+        f"can't match {left_key} ({left_type.simpleString()}) with {right_key} ({right_type.simpleString()})"
+    )
+
+
 def _checked_join(
     left: DataFrame,
     right: DataFrame,
@@ -90,7 +103,8 @@ def _checked_join(
     right_keys = left_keys if right_on is None else key_names(right_on)
     if not left_keys or len(left_keys) != len(right_keys):
         raise ValueError("both sides need the same number of key columns, at least one")
-    left_values, right_values = zip(*(_comparable(left, right, *pair) for pair in zip(left_keys, right_keys)))
+    key_values = [comparable_keys(left, right, *names) for names in zip(left_keys, right_keys)]
+    left_values, right_values = zip(*key_values)
     shared = [f"_key{number}" for number in range(len(left_keys))]
 
     merged = left_keys if right_on is None else []
@@ -106,15 +120,3 @@ def _checked_join(
     joined = join(keyed(left, left_values, left_kept), keyed(right, right_values, right_kept), shared)
     restored = [F.col(name).alias(key) for name, key in zip(shared, merged)]
     return joined.select(*restored, *map(column, [*left_kept, *right_kept]))
-
-
-def _comparable(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> tuple[Column, Column]:
-    """A key of each side as values of one type."""
-    left_type, right_type = type_of(left, left_key), type_of(right, right_key)
-    if left_type.simpleString() == right_type.simpleString():
-        return column(left_key), column(right_key)
-    if isinstance(left_type, IntegralType) and isinstance(right_type, IntegralType):
-        return column(left_key).cast("bigint"), column(right_key).cast("bigint")
-    raise ValueError(
-        f"can't match {left_key} ({left_type.simpleString()}) with {right_key} ({right_type.simpleString()})"
-    )

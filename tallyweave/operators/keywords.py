@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.columns import wide
 from tallyweave.plans.ranking import top_per_group
 from tallyweave.plans.scratch import materialize
-from tallyweave.plans.skew import lookup_join
+from tallyweave.plans.skew import join_totals
 
 
 def with_document_frequency(article_counts: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def with_document_frequency(article_counts: DataFrame) -> DataFrame:
     """
     frequencies = article_counts.groupBy("word").agg(F.count("*").alias("df"))
     articles = article_counts.agg(F.count_distinct("article_id")).scalar()
-    return lookup_join(article_counts, frequencies, ["word"]).withColumn("articles", articles)
+    return join_totals(article_counts, frequencies, "word", "df").withColumn("articles", articles)
 
 
 def article_keywords(article_counts: DataFrame, k: int = 5) -> DataFrame:
@@ -35,7 +35,7 @@ def distinctive_words(counts: DataFrame, by: str, k: int = 20, min_count: int =
     """
     counts = materialize(counts)
     word_totals = counts.groupBy("word").agg(F.sum("cnt").alias("total")).where(F.col("total") >= min_count)
-    candidates = lookup_join(counts.where(F.col("cnt") >= min_count), word_totals, ["word"])
+    candidates = join_totals(counts.where(F.col("cnt") >= min_count), word_totals, "word", "total")
     candidates = candidates.withColumn("other_cnt", F.col("total") - F.col("cnt"))
     order = [digits.desc() for digits in _long_division(F.col("cnt"), F.col("other_cnt") + 1)]
     best = top_per_group(candidates, [by], [*order, "word"], k)

@@ -39,9 +39,11 @@ def _find_by_anchor(text: DataFrame, wordings: DataFrame) -> DataFrame:
     anchored = wordings.select("wording", terms.alias("terms"), longest["term"].alias("anchor"))
     line_words = text.withColumn("anchor", F.explode(F.array_distinct("words")))
     candidates = line_words.join(F.broadcast(anchored), "anchor")
-    length = F.size("terms")
-    starts = F.filter(_starts(length), lambda start: F.slice("words", start, length) == F.col("terms"))
-    hits = candidates.select("wording", "line_id", F.posexplode(starts).alias("nth", "start"))
+
+    def starts_hit(word: Column, place: Column) -> Column:
+        return (word == F.col("terms")[0]) & (F.slice("words", place + 1, F.size("terms")) == F.col("terms"))
+
+    hits = candidates.select("wording", "line_id", F.posexplode(F.filter("words", starts_hit)).alias("nth", "word"))
     return hits.withColumns({"hits": F.lit(1), "line_rows": (F.col("nth") == 0).cast("int")})
 
 

@@ -19,11 +19,14 @@ def inverted_index(article_counts: DataFrame, block_size: int = 1000) -> DataFra
     require_positive("block_size", block_size)
     postings = with_group_position(materialize(article_counts), "word", "article_id")
     block_no = F.call_function("div", F.col("pos") - 1, F.lit(block_size)).cast("int").alias("block_no")
-    block = F.sort_array(F.collect_list(F.struct("article_id", "cnt"))).alias("block")
-    return (
-        postings.groupBy("word", block_no)
-        .agg(block)
-        .select("word", "block_no", F.col("block.article_id").alias("article_ids"), F.col("block.cnt").alias("cnts"))
+    # Each band packs its share of a block where it lies, so from here on only arrays are shuffled.
+    entries = F.sort_array(F.collect_list(F.struct("article_id", "cnt"))).alias("entries")
+    pieces = postings.groupBy("word", "band", block_no).agg(entries)
+    packed = pieces.select("word", "block_no", "band", "entries.article_id", "entries.cnt")
+    in_band_order = F.sort_array(F.collect_list(F.struct("band", "article_id", "cnt")))
+    return packed.groupBy("word", "block_no").agg(
+        F.flatten(in_band_order["article_id"]).alias("article_ids"),
+        F.flatten(in_band_order["cnt"]).alias("cnts"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.text import word_windows, words
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.sizes import require_positive
-from tallyweave.plans.skew import lookup_join
+from tallyweave.plans.skew import join_totals
 
 
 def with_followers(lines: DataFrame, followers: int, text_col: str = "line") -> DataFrame:
@@ -54,9 +54,9 @@ def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     adjacent = with_followers(lines, 1).toDF("first_word", "second_word").dropna()
     pairs = materialize(adjacent.groupBy("first_word", "second_word").agg(F.count("*").alias("cnt")))
     scored = pairs.where(F.col("cnt") >= min_count)
-    for place in ("first", "second"):
-        totals = pairs.groupBy(f"{place}_word").agg(F.sum("cnt").alias(f"{place}_total"))
-        scored = lookup_join(scored, totals.where(F.col(f"{place}_total") >= min_count), [f"{place}_word"])
+    for word, total in (("first_word", "first_total"), ("second_word", "second_total")):
+        totals = pairs.groupBy(word).agg(F.sum("cnt").alias(total))
+        scored = join_totals(scored, totals.where(F.col(total) >= min_count), word, total)
     observed = F.col("cnt").cast("double") * pairs.agg(F.sum("cnt")).scalar()
     lift = observed / (F.col("first_total").cast("double") * F.col("second_total"))
     return scored.select("first_word", "second_word", "cnt", lift.alias("lift"))

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import words
 from tallyweave.operators.counting import tokenize
+from tallyweave.plans.partitioning import merge_group
 
 # A word's estimate is off by over 1/10,000 of the text with a chance of at most (10,000 / width) ** depth.
 COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 2**16
 
-# The sketches of all tasks are merged in this many groups first, so that no task merges them all.
-_MERGE_GROUPS = 256
-
 
 def distinct_word_sketches(lines: DataFrame, by: str, precision: int = 14) -> DataFrame:
     """Per group with words: its exact ``tokens`` and a HyperLogLog ``sketch`` of 2 ** ``precision`` cells.
@@ -48,9 +46,8 @@ def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     two thirds of the threshold is reported.
     """
     counters = F.lit(10 * one_in)
-    merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
     partial = (
-        tokenize(lines.select(merge_group, "line"))
+        tokenize(lines.select(merge_group(), "line"))
         .groupBy("merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),

@@ -1,12 +1,16 @@
-"""Hash partitioning whose width is exactly the one asked for."""
+"""Choosing how many tasks share a piece of work."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import column
-from tallyweave.plans.sizes import require_positive
+from tallyweave.plans.sizes import estimated_bytes, require_positive
+
+_MERGE_GROUPS = 256
+# By default Spark cuts files into pieces no smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def hash_partitioned(df: DataFrame, num_partitions: int, keys: Sequence[str]) -> DataFrame:
@@ -21,3 +25,14 @@ def hash_partitioned(df: DataFrame, num_partitions: int, keys: Sequence[str]) ->
     routed = df.withColumns({key: F.when(column(key).isNotNull(), column(key)) for key in keys})
     shuffled = routed.withColumnsRenamed(copies).repartition(num_partitions, *copies.values())
     return shuffled.withColumnsRenamed({copy: key for key, copy in copies.items()})
+
+
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give every core a split. A larger one is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES else df
+
+
+def merge_group() -> Column:
+    """A column ``merge_group`` by which to merge per-task sketches first, so that no task merges them all."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")

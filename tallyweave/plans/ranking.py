@@ -57,21 +57,22 @@ def with_group_position(df: DataFrame, group: str, order_by: str, name: str = "p
     """Add each row's 64-bit position, from 1, within its group by a numeric column. Neither may be null.
 
     The ordering column is cut into bands at its quantiles. Rows are numbered within their group and band,
-    then shifted by the group's rows in earlier bands, so the largest group is shared by many tasks.
+    then shifted by the group's rows in earlier bands, so the largest group is shared by many tasks. The
+    result keeps the column ``band``; grouping it by group and band needs no further shuffle.
     """
     bands = min(shuffle_partitions(df.sparkSession), _MAX_BANDS)
     cuts = df.approxQuantile(order_by, [band / bands for band in range(1, bands + 1)], 0.25 / bands)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    banded = Bucketizer(splits=splits, inputCol=order_by, outputCol="_band").transform(df)
-    banded = banded.withColumn("_band", F.col("_band").cast("int"))
+    banded = Bucketizer(splits=splits, inputCol=order_by, outputCol="band").transform(df)
+    banded = banded.withColumn("band", F.col("band").cast("int"))
 
-    earlier_bands = Window.partitionBy(group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    band_sizes = banded.groupBy(group, "_band").agg(F.count("*").alias("_rows"))
-    shifts = band_sizes.select(group, "_band", F.sum("_rows").over(earlier_bands).alias("_shift"))
-    in_band = F.row_number().over(Window.partitionBy(group, "_band").orderBy(order_by))
+    earlier_bands = Window.partitionBy(group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    band_sizes = banded.groupBy(group, "band").agg(F.count("*").alias("_rows"))
+    shifts = band_sizes.select(group, "band", F.sum("_rows").over(earlier_bands).alias("_shift"))
+    in_band = F.row_number().over(Window.partitionBy(group, "band").orderBy(order_by))
     return (
         banded.withColumn(name, in_band)
-        .join(shifts.where(F.col("_shift").isNotNull()), [group, "_band"], "left")
+        .join(shifts.where(F.col("_shift").isNotNull()), [group, "band"], "left")
         .withColumn(name, F.coalesce("_shift", F.lit(0)) + F.col(name))
-        .drop("_band", "_shift")
+        .drop("_shift")
     )

@@ -1,10 +1,14 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table survives the loss of any executor, cuts the lineage, lets later steps read only the columns
-they need, and tells Spark its true size when it chooses a join.
+they need, and tells Spark its true size when it chooses a join. Scratch data lasts until the application
+ends, or until the ``scratch_scope`` in which it was made does.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +17,11 @@ from tallyweave.sources.filesystem import Draft, Location
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], Draft] = {}
+_scoped_drafts: ContextVar[list[Draft]] = ContextVar("scoped_drafts")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that doesn't exist yet. What is written there lasts until the application ends."""
+    """A new scratch path that doesn't exist yet."""
     return str(_new_draft(spark, label))
 
 
@@ -25,6 +30,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_read(df, _new_draft(df.sparkSession, "table"))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch data made inside. No DataFrame that reads it may be used afterwards."""
+    drafts: list[Draft] = []
+    outer = _scoped_drafts.set(drafts)
+    try:
+        yield
+    finally:
+        _scoped_drafts.reset(outer)
+        for draft in drafts:
+            draft.discard()
+
+
 class LoopState:
     """The table that an iterative job replaces in every step. Only the newest version is kept."""
 
@@ -54,7 +72,9 @@ def _new_draft(spark: SparkSession, label: str) -> Draft:
         folder.make_folder()
         folder.discard_at_exit()
         _application_folders[owner] = folder
-    return Draft(_application_folders[owner], f"{label}-")
+    draft = Draft(_application_folders[owner], f"{label}-")
+    _scoped_drafts.get([]).append(draft)
+    return draft
 
 
 def _shared_folder(spark: SparkSession) -> str:

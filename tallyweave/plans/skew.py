@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from tallyweave.functions.columns import column
+from tallyweave.functions.columns import column, without_nulls
+from tallyweave.plans.scratch import materialize
 from tallyweave.plans.sizes import fits_broadcast, shuffle_partitions
 
 PAIRS_PER_TASK_SETTING = "spark.tallyweave.join.pairsPerTask"
@@ -26,8 +27,8 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_TASK = 2_500
 _CELLS_PER_PARTITION = 4
-_LEFT_WAYS, _RIGHT_WAYS = "_left_ways", "_right_ways"
-_LEFT_SLICE, _RIGHT_SLICE = "_left_slice", "_right_slice"
+_HEAD_WORDS, _HEAD_WORD_BYTES = 500_000, 40
+_LEFT_WAYS, _RIGHT_WAYS, _CELL = "_left_ways", "_right_ways", "_cell"
 
 
 def pairs_per_task(spark: SparkSession) -> int:
@@ -35,11 +36,25 @@ def pairs_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(PAIRS_PER_TASK_SETTING, str(DEFAULT_PAIRS_PER_TASK)))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join on columns named ``keys``, where a key may be hot on either side or on both."""
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of rows that is enough to recognize a key with more pairs than one task should make."""
+    return min(1.0, _SAMPLED_ROWS_PER_TASK / pairs_per_task(spark))
+
+
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    samples: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """The inner join on columns named ``keys``, where a key may be hot on either side or on both.
+
+    A caller that reads both sides anyway can pass ``samples`` of them, drawn at ``sample_fraction``.
+    """
     if fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, list(keys))
-    return salted_join(left, right, keys, find_hot_keys(left, right, keys))
+    hot_keys = find_hot_keys(left, right, keys) if samples is None else _hot_keys_of(*samples, keys)
+    return salted_join(left, right, keys, hot_keys)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,6 +66,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted_join(facts, lookup, keys, find_hot_keys(facts, None, keys), how)
 
 
+def join_totals(facts: DataFrame, totals: DataFrame, key: str, total: str) -> DataFrame:
+    """Inner join ``facts`` to one row per word ``key``, whose column ``total`` says how frequent the word is.
+
+    Most facts belong to few words. Those words' rows are broadcast, so that only the long tail is shuffled.
+    The broadcast is bounded: at most N words can each have 1/N of the sum, and only short ones are sent.
+    """
+    totals = materialize(totals)
+    if fits_broadcast(totals):
+        return facts.join(totals, key)
+    threshold = (totals.agg(F.sum(total)).first()[0] or 0) / _HEAD_WORDS
+    in_head = (F.col(total) >= threshold) & (F.octet_length(key) <= _HEAD_WORD_BYTES)
+    head = F.broadcast(totals.where(in_head))
+    tail = lookup_join(facts.join(head, key, "left_anti"), totals.where(~in_head), [key])
+    return facts.join(head, key).unionByName(tail)
+
+
 def find_hot_keys(
     left: DataFrame, right: DataFrame | None, keys: Sequence[str], at_most: int = MAX_HOT_KEYS
 ) -> pa.Table:
@@ -58,33 +89,9 @@ def find_hot_keys(
 
     Without ``right``, every key is taken to have one partner and only the left side is sliced.
     """
-    spark = left.sparkSession
-    task_size = pairs_per_task(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_size)
-
-    def sampled_keys(side: DataFrame, is_left: bool) -> DataFrame:
-        sample = side.select(*keys).sample(fraction, seed=int(is_left)).dropna()
-        return sample.withColumn("_is_left", F.lit(is_left))
-
-    def estimated_rows(on_side: Column) -> Column:
-        return F.greatest(F.count_if(on_side) / fraction, F.lit(1.0))
-
-    seen = sampled_keys(left, True)
-    if right is not None:
-        seen = seen.unionByName(sampled_keys(right, False))
-    sizes = seen.groupBy(*keys).agg(
-        estimated_rows(F.col("_is_left")).alias("_left_rows"),
-        estimated_rows(~F.col("_is_left")).alias("_right_rows"),
-    )
-    left_rows, right_rows = F.col("_left_rows"), F.col("_right_rows")
-    pairs = left_rows * right_rows
-    cells = F.ceil(F.least(pairs / task_size, F.lit(_CELLS_PER_PARTITION * shuffle_partitions(spark))))
-    # Equally large slices on both sides copy the fewest rows for a given number of cells.
-    left_ways = F.least(cells, F.ceil(F.sqrt(cells * left_rows / right_rows)))
-    hottest = sizes.where(pairs > task_size).orderBy(pairs.desc()).limit(at_most)
-    return hottest.select(
-        *keys, left_ways.alias(_LEFT_WAYS), F.ceil(cells / left_ways).alias(_RIGHT_WAYS)
-    ).toArrow()
+    fraction = sample_fraction(left.sparkSession)
+    right_sample = None if right is None else right.select(*keys).sample(fraction, seed=1)
+    return _hot_keys_of(left.select(*keys).sample(fraction, seed=0), right_sample, keys, at_most)
 
 
 def salted_join(
@@ -93,37 +100,56 @@ def salted_join(
     """Join with each of ``hot_keys`` laid out as a grid of left slices by right slices.
 
     A row belongs to one slice of its own side and is copied to every slice of the other, so each pair
-    meets in exactly one cell. All other keys have a grid of one cell.
+    meets in exactly one cell, numbered left slice * right ways + right slice. Other keys have a single cell.
     """
     if hot_keys.num_rows == 0:
         return left.join(right, list(keys), how)
     grids = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
+    left_ways, right_ways = (F.coalesce(F.col(ways), F.lit(1)) for ways in (_LEFT_WAYS, _RIGHT_WAYS))
 
-    def placed(side: DataFrame, own_ways: str, own_slice: str, other_ways: str, other_slice: str) -> DataFrame:
-        own = F.when(F.col(own_ways) > 1, F.pmod(row_salt(side), own_ways)).otherwise(0)
-        others = F.sequence(F.lit(0), F.coalesce(F.col(other_ways).cast("int") - 1, F.lit(0)))
-        return (
-            side.join(grids, list(keys), "left")
-            .withColumn(own_slice, own.cast("int"))
-            .withColumn(other_slice, F.explode(others))
-            .drop(own_ways, other_ways)
-        )
+    def placed(side: DataFrame, ways: Column, stride: Column, copies: Column, copy_stride: Column) -> DataFrame:
+        first = F.when(ways > 1, F.pmod(row_salt(side), ways) * stride).otherwise(0)
+        cells = F.sequence(F.col(_CELL), F.col(_CELL) + (copies - 1) * copy_stride, copy_stride)
+        sliced = side.join(grids, list(keys), "left").withColumn(_CELL, first)
+        return sliced.withColumn(_CELL, F.explode(cells)).drop(_LEFT_WAYS, _RIGHT_WAYS)
 
-    left_cells = placed(left, _LEFT_WAYS, _LEFT_SLICE, _RIGHT_WAYS, _RIGHT_SLICE)
-    right_cells = placed(right, _RIGHT_WAYS, _RIGHT_SLICE, _LEFT_WAYS, _LEFT_SLICE)
-    joined = left_cells.join(right_cells, [*keys, _LEFT_SLICE, _RIGHT_SLICE], how)
-    return joined.drop(_LEFT_SLICE, _RIGHT_SLICE)
+    left_cells = placed(left, left_ways, right_ways, right_ways, F.lit(1))
+    right_cells = placed(right, right_ways, F.lit(1), left_ways, right_ways)
+    return left_cells.join(right_cells, [*keys, _CELL], how).drop(_CELL)
 
 
 def row_salt(df: DataFrame) -> Column:
     """A number that scatters the rows of one key.
 
-    It depends on a row's values and on its input partition, so that even exact copies are spread, but not
-    on the order of rows, so a task that is run again after an executor is lost sends each row the same way.
+    It is a hash of the row's values plus its input partition, which deals even exact copies out in turn. The
+    order of rows plays no part, so a task that is run again after an executor is lost gives the same salts.
     """
     plain = [
         column(field.name)
         for field in df.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return F.xxhash64(F.spark_partition_id(), *plain)
+    return F.hash(F.lit(0), *plain).cast("bigint") + F.spark_partition_id()
+
+
+def _hot_keys_of(
+    left_sample: DataFrame, right_sample: DataFrame | None, keys: Sequence[str], at_most: int = MAX_HOT_KEYS
+) -> pa.Table:
+    spark = left_sample.sparkSession
+    seen = left_sample.select(*keys, F.lit(True).alias("_is_left"))
+    if right_sample is not None:
+        seen = seen.union(right_sample.select(*keys, F.lit(False)))
+
+    def estimated_rows(on_side: Column) -> Column:
+        # Every key in the sample was seen once, however rare it is. Only further sightings are evidence.
+        return 1 + F.greatest(F.count_if(on_side) - 1, F.lit(0)) / sample_fraction(spark)
+
+    is_left, left_rows, right_rows = F.col("_is_left"), F.col("_left_rows"), F.col("_right_rows")
+    per_key = without_nulls(seen, keys).groupBy(*keys)
+    sizes = per_key.agg(estimated_rows(is_left).alias("_left_rows"), estimated_rows(~is_left).alias("_right_rows"))
+    tasks = left_rows * right_rows / pairs_per_task(spark)
+    cells = F.ceil(F.least(tasks, F.lit(_CELLS_PER_PARTITION * shuffle_partitions(spark))))
+    # Equally large slices on both sides copy the fewest rows for a given number of cells.
+    left_ways = F.least(cells, F.ceil(F.sqrt(cells * left_rows / right_rows)))
+    grid = [left_ways.alias(_LEFT_WAYS), F.ceil(cells / left_ways).alias(_RIGHT_WAYS)]
+    return sizes.where(tasks > 1).orderBy(tasks.desc()).limit(at_most).select(*keys, *grid).toArrow()

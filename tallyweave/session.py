@@ -4,22 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the cluster nor the caller has chosen a value.
-DEFAULT_SETTINGS = {
-    # Streams keep state for every word and line id, which can outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Join output and shuffled text are large, so splitting a skewed join is worth an extra shuffle after it.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "tallyweave", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. The master and resources come from ``spark-submit`` or ``settings``."""
+    """The running session or a new one. Master and resources come from ``spark-submit`` or ``settings``."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in missing_settings(spark).items():
+        spark.conf.set(name, value)
     return spark
+
+
+def missing_settings(spark: SparkSession) -> dict[str, str]:
+    """The recommended settings for which neither the cluster nor the caller has chosen a value."""
+    listing_tasks = max(16, spark.sparkContext.defaultParallelism)
+    recommended = {
+        # Streams keep state for every word and line id, which can outgrow the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A file stream otherwise starts one task per new file, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        # Splitting a skewed join is worth an extra shuffle after it.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    return {name: value for name, value in recommended.items() if spark.conf.get(name, None) is None}

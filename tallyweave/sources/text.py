@@ -1,36 +1,47 @@
 """Read files, folders and globs of plain or compressed text as one row per line."""
 
 import re
+from functools import reduce
+from operator import or_
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyweave.sources.filesystem import Location
 
 _GLOB_CHARACTER = re.compile(r"[*?\[{]")
+# How hidden names start. Spark's own listing misses those like _a=1, and folders that a glob matches.
+_HIDDEN = ("/_", "/.")
 # Without the recursive lookup Spark skips nested folders and takes one named like k=1 for a partition.
 _READER_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "3650000d"
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None, repair: bool = True) -> DataFrame:
     """One row per line: ``file_path``, relative to the folder that ``path`` names, and ``line``.
 
     Nested folders are read; files and folders whose names start with ``_`` or a dot are not. Compressed
     files are recognized by their extension, and a corrupt one fails the job, as does a missing path.
     Lines end at LF, CR or CRLF unless ``line_sep`` names the one terminator. A file's leading byte order
-    mark is dropped and malformed UTF-8 becomes U+FFFD.
+    mark is dropped. Malformed UTF-8 becomes U+FFFD, or without ``repair`` keeps its bytes.
     """
     raw = spark.read.options(**_READER_OPTIONS).text(str(path), lineSep=line_sep)
-    return _visible_lines(raw, _base_folder(spark, path))
+    base = _base_uri(spark, path)
+    # The listing nearly always shows that no hidden file slipped through, which saves a test on every line.
+    below_base = (urlsplit(uri).path.removeprefix(urlsplit(base).path) for uri in raw.inputFiles())
+    if any(start in file for file in below_base for start in _HIDDEN):
+        raw = raw.where(~_is_hidden(base))
+    return _named_lines(raw, base, repair)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream that delivers each file once, whole and in one batch, however old it is."""
     raw = file_stream_reader(spark, files_per_batch).text(str(path))
-    return _visible_lines(raw, _base_folder(spark, path))
+    base = _base_uri(spark, path)
+    return _named_lines(raw.where(~_is_hidden(base)), base, repair=True)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -39,19 +50,25 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _base_folder(spark: SparkSession, path: str) -> Location:
+def _base_uri(spark: SparkSession, path: str) -> str:
     """The deepest folder that holds everything ``path`` can match."""
     base = Location(spark, path)
     while _GLOB_CHARACTER.search(str(base)) or not base.is_folder():
         base = base.parent
-    return base
+    return base.uri.rstrip("/")
 
 
-def _visible_lines(raw: DataFrame, base: Location) -> DataFrame:
-    below_base = F.substr(F.col("_metadata.file_path"), F.lit(len(base.uri.rstrip("/")) + 1))
-    # Spark's own listing lets through names like _a=1 and hidden folders that a glob matches.
-    hidden = below_base.contains("/_") | below_base.contains("/.")
-    encoded_path = F.replace(F.substr(below_base, F.lit(2)), F.lit("+"), F.lit("%2B"))
-    return raw.where(~hidden).select(
-        F.url_decode(encoded_path).alias("file_path"), F.make_valid_utf8("value").alias("line")
-    )
+def _path_after(prefix: str) -> Column:
+    return F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 1))
+
+
+def _is_hidden(base: str) -> Column:
+    return reduce(or_, (_path_after(base).contains(start) for start in _HIDDEN))
+
+
+def _named_lines(raw: DataFrame, base: str, repair: bool) -> DataFrame:
+    file_path = F.url_decode(F.replace(_path_after(f"{base}/"), F.lit("+"), F.lit("%2B")))
+    # Without a use for some metadata field, a plan that drops the path copies all of them into every row.
+    filled = raw.where(F.col("_metadata.file_size") > 0)
+    line = F.make_valid_utf8("value") if repair else F.col("value")
+    return filled.select(file_path.alias("file_path"), line.alias("line"))

@@ -1,14 +1,17 @@
 """Inner joins over streams, appended to the ``pairs`` table of a store."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.functions.clock import wall_time
+from tallyweave.functions.columns import without_nulls
 from tallyweave.incremental.joins import PAIRS, extend_join
 from tallyweave.operators.joins import Keys, inner_join, inner_join_within, key_names
+from tallyweave.plans.prefilter import possible_partners
 from tallyweave.sources.store import Commit, Store
 from tallyweave.streaming.sink import start_into_store
 
@@ -16,10 +19,13 @@ from tallyweave.streaming.sink import start_into_store
 def join_stream_to_table(
     stream: DataFrame, table: DataFrame, on: Keys, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Join each batch of ``stream`` to a complete ``table``, spreading the keys that are hot in that batch."""
+    """Join each batch of ``stream`` to a ``table`` that is complete from the start.
+
+    Of a large table, only the rows that may match the batch are shuffled, and the batch's hot keys are salted.
+    """
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        commit.append(PAIRS, inner_join(batch, table, on))
+        commit.append(PAIRS, inner_join(batch, possible_partners(table, batch, key_names(on)), on))
 
     return start_into_store(stream, store, add, every=every)
 
@@ -42,26 +48,22 @@ def join_streams(
     keys are salted.
     """
     keys = key_names(on)
+    join = partial(inner_join_within, on=keys, left_time=left_time, right_time=right_time, tolerance=tolerance)
+
+    def time_of(side: DataFrame) -> Column:
+        return F.col(left_time if left_time in side.columns else right_time)
 
-    def near(history: DataFrame, history_time: str, arrivals: DataFrame, arrival_time: str) -> DataFrame:
-        first, last = arrivals.agg(F.min(arrival_time), F.max(arrival_time)).first()
+    def within_reach(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+        first, last = arrivals.agg(F.min(time_of(arrivals)), F.max(time_of(arrivals))).first()
         if first is None:
             return history.where(F.lit(False))
-        margin = F.lit(tolerance)
-        return history.where(F.col(history_time).between(wall_time(first) - margin, wall_time(last) + margin))
-
-    def from_left(new_left: DataFrame, all_right: DataFrame) -> DataFrame:
-        partners = near(all_right, right_time, new_left, left_time)
-        return inner_join_within(new_left, partners, keys, left_time, right_time, tolerance)
-
-    def from_right(old_left: DataFrame, new_right: DataFrame) -> DataFrame:
-        partners = near(old_left, left_time, new_right, right_time)
-        return inner_join_within(partners, new_right, keys, left_time, right_time, tolerance)
+        earliest, latest = wall_time(first) - F.lit(tolerance), wall_time(last) + F.lit(tolerance)
+        return possible_partners(history.where(time_of(history).between(earliest, latest)), arrivals, keys)
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        new_left = batch.select("left.*").dropna(subset=[*keys, left_time])
-        new_right = batch.select("right.*").dropna(subset=[*keys, right_time])
-        extend_join(commit, new_left, new_right, from_left, from_right)
+        new_left = without_nulls(batch.select("left.*"), [*keys, left_time])
+        new_right = without_nulls(batch.select("right.*"), [*keys, right_time])
+        extend_join(commit, new_left, new_right, join, within_reach)
 
     both = left.select(F.struct("*").alias("left")).unionByName(
         right.select(F.struct("*").alias("right")), allowMissingColumns=True

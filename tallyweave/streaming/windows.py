@@ -58,22 +58,30 @@ def track_top_words(
 
     def add(commit: Commit, batch: DataFrame) -> None:
         commit.upsert(SLOT_COUNTS, _slot_counts(batch, slide, "slot"), ["slot", "word"], {"cnt": "sum"})
-        # One row per window: bounded by the calendar, not by the text.
-        touched = batch.select(_window_start("written_at", length, slide).alias("window_start")).distinct()
-        touched = touched.toArrow()
-        slots = commit.read(SLOT_COUNTS)
-        if starts := touched["window_start"].to_pylist():
-            slots = slots.where(F.col("slot").between(wall_time(min(starts)), wall_time(max(starts) + length)))
-        windows = slots.select(_window_start("slot", length, slide).alias("window_start"), "word", "cnt")
-        revised = windows.join(F.broadcast(store.spark.createDataFrame(touched)), "window_start", "left_semi")
-        counts = revised.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
+        counts = _touched_window_counts(commit.read(SLOT_COUNTS), batch, length, slide)
         commit.upsert(TOP_WORDS, top_words(counts, ["window_start"], k), ["window_start", "pos"])
 
-    return start_into_store(lines, store, add, every=every)
+    return start_into_store(lines.select("written_at", "line"), store, add, every=every)
 
 
 def _slot_counts(lines: DataFrame, length: timedelta, name: str) -> DataFrame:
-    return word_count(lines.select(_window_start("written_at", length, length).alias(name), "line"), by=[name])
+    slot = _window_start("written_at", length, length).alias(name)
+    return word_count(lines.select(slot, "line"), by=[name])
+
+
+def _touched_window_counts(slots: DataFrame, lines: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """The whole word counts of the windows in which any of ``lines`` falls, summed from their slots."""
+    # One row per window: bounded by the calendar, not by the text.
+    touched = lines.select(_window_start("written_at", length, slide)).toDF("window_start").distinct().toArrow()
+    if starts := touched["window_start"].to_pylist():
+        slot = F.col("slot")
+        slots = slots.where((slot >= wall_time(min(starts))) & (slot < wall_time(max(starts)) + F.lit(length)))
+    return (
+        slots.select(_window_start("slot", length, slide).alias("window_start"), "word", "cnt")
+        .join(F.broadcast(lines.sparkSession.createDataFrame(touched)), "window_start", "left_semi")
+        .groupBy("window_start", "word")
+        .agg(F.sum("cnt").alias("cnt"))
+    )
 
 
 def _window_start(time_col: str, length: timedelta, slide: timedelta) -> Column:

@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimizing compiler, or many input partitions.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

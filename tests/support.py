@@ -69,6 +69,11 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def sql_definition(query) -> str | None:
+    """The SQL that stands beside a ready-made query, if any does."""
+    return query.__globals__.get(f"{query.__name__.upper()}_SQL")
+
+
 def run_sql(sql: str, data_dir):
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

@@ -48,6 +48,12 @@ def test_inputs_may_end_their_lines_in_crlf(spark, tmp_path):
     assert "".join(part_texts(tmp_path / "out")) == "1\ta\ta\n"
 
 
+def test_payloads_that_are_not_utf8_keep_their_bytes(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"latin1.tsv": b"1\tcaf\xe9\n"})
+    inner_join_files(spark, source, source, str(tmp_path / "out"), 1)
+    assert [part.read_bytes() for part in (tmp_path / "out").glob("part-*")] == [b"1\tcaf\xe9\tcaf\xe9\n"]
+
+
 def test_a_refused_file_join_writes_nothing(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.tsv": "1\ta\n"})
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyweave import inner_join, inner_join_partitioned, inner_join_within
-from tallyweave.plans.skew import PAIRS_PER_TASK_SETTING, find_hot_keys, lookup_join, salted_join
+from tallyweave.plans.prefilter import possible_partners
+from tallyweave.plans.skew import PAIRS_PER_TASK_SETTING, find_hot_keys, join_totals, lookup_join, row_salt, salted_join
 from tallyweave.queries import joins
 from tests.support import assert_matches_sql, bag, final_plan, partitions
 
@@ -137,6 +138,25 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how, first_ke
     assert bag(lookup_join(facts, lookup, ["k"], how)) == bag(facts.join(lookup, "k", how))
 
 
+def test_salts_do_not_depend_on_the_order_of_rows(spark):
+    rows = skewed(spark, 300, "lv")
+    reordered = rows.sortWithinPartitions(F.desc("lv"))
+    assert bag(rows.withColumn("salt", row_salt(rows))) == bag(reordered.withColumn("salt", row_salt(rows)))
+
+
+def test_frequent_rare_and_long_words_all_meet_their_totals_once(spark, as_if_large):
+    totals = spark.createDataFrame([("head", 10**9), ("tail", 1), ("long" * 99, 10**9)], "word string, n long")
+    facts = totals.select("word", F.explode(F.lit([1, 2])))
+    assert bag(join_totals(facts, totals, "word", "n")) == bag(facts.join(totals, "word"))
+
+
+def test_the_prefilter_keeps_every_partner_and_few_other_rows(spark, as_if_large):
+    batch = spark.range(1_000_000).select(F.col("id").cast("int"))
+    kept = possible_partners(spark.range(3_000_000), batch, ["id"])
+    partners, total = kept.agg(F.count_if(F.col("id") < 1_000_000), F.count("*")).first()
+    assert partners == 1_000_000 and total < 1_020_000
+
+
 def test_payloads_that_cannot_be_hashed_pass_through(spark, as_if_large):
     left = skewed(spark, 90, "lv", F.create_map(F.lit("id"), F.array("id")))
     assert len(inner_join(left, skewed(spark, 3, "rv"), "k").collect()) == 32
@@ -147,9 +167,12 @@ def test_payloads_that_cannot_be_hashed_pass_through(spark, as_if_large):
 def test_times_match_up_to_and_including_the_tolerance(spark, kind, zone, tolerance):
     tick = timedelta(microseconds=1)
     centres = [datetime(1970, 1, 1, tzinfo=zone), datetime(2025, 3, 9, 2, tzinfo=zone)]
-    times = [centre + step * tolerance + nudge * tick for centre in centres for step in (-1, 0, 2) for nudge in (-1, 0, 1)]
+    offsets = [step * tolerance + nudge * tick for step in (-1, 0, 2) for nudge in (-1, 0, 1)]
+    times = [centre + offset for centre in centres for offset in offsets]
     rows = [(1, number, time) for number, time in enumerate([*times, None])]
     left = spark.createDataFrame(rows, f"k long, l int, left_at {kind}")
     right = spark.createDataFrame(rows, f"k long, r int, right_at {kind}")
-    expected = Counter((i, j) for i, one in enumerate(times) for j, other in enumerate(times) if abs(one - other) <= tolerance)
+    expected = Counter(
+        (i, j) for i, one in enumerate(times) for j, other in enumerate(times) if abs(one - other) <= tolerance
+    )
     assert bag(inner_join_within(left, right, "k", "left_at", "right_at", tolerance).select("l", "r")) == expected

@@ -43,4 +43,5 @@ def test_a_key_that_looks_like_a_byte_order_mark_reads_back(spark, tmp_path, con
     words = [f"{BOM}{number}" for number in range(300)] + others
     rows = spark.createDataFrame([(word, 1) for word in words], SCHEMA).coalesce(2)
     write_key_values(rows, str(tmp_path / "out put"))
-    assert bag(read_parts(spark, str(tmp_path / "out put")).select("line")) == Counter((f"{word}\t1",) for word in words)
+    lines = read_parts(spark, str(tmp_path / "out put")).select("line")
+    assert bag(lines) == Counter((f"{word}\t1",) for word in words)

@@ -62,7 +62,7 @@ def test_group_positions_run_on_across_bands_and_for_ids_that_doubles_blur(spark
     groups = {"all": ids, "some": ids[::7], "one": [3]}
     rows = spark.createDataFrame([(name, n) for name, members in groups.items() for n in members], "g string, n long")
     expected = Counter((name, n, pos) for name, members in groups.items() for pos, n in enumerate(members, 1))
-    assert bag(with_group_position(rows, "g", "n")) == expected
+    assert bag(with_group_position(rows, "g", "n").drop("band")) == expected
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):

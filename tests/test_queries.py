@@ -2,14 +2,11 @@
 
 import pytest
 
-from tallyweave.queries import counting, graphs, incremental, joins, learning, search, sequences, vocabulary
-from tests.support import assert_matches_sql
+from tallyweave.queries import ready_made
+from tests.support import assert_matches_sql, sql_definition
 
 DEFINED_QUERIES = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (counting, joins, incremental, vocabulary, sequences, search, graphs, learning)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(query, sql, id=name) for name, query in ready_made().items() if (sql := sql_definition(query))
 ]
 
 pytestmark = pytest.mark.parametrize("query, sql", DEFINED_QUERIES)

@@ -4,7 +4,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.plans.scratch import CHECKPOINT_DIR, LoopState, materialize
+from tallyweave.plans.scratch import CHECKPOINT_DIR, LoopState, materialize, scratch_scope
 from tests.support import bag, stop_at_batch
 
 
@@ -96,3 +96,10 @@ def test_a_loop_keeps_only_its_newest_table(spark):
     (first,) = folders(state.table)
     state.advance(state.table.withColumn("n", F.col("n") + 1))
     assert bag(state.table) == {(2,): 1} and not first.exists()
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    (outside,) = folders(materialize(numbers(spark, 1)))
+    with scratch_scope():
+        (inside,) = folders(materialize(numbers(spark, 2)))
+    assert outside.exists() and not inside.exists()

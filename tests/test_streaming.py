@@ -102,7 +102,9 @@ def test_late_lines_revise_the_top_words_of_their_windows(store, replay, run_wit
     assert bag(store.read("top_words")) == expected
 
 
-def test_a_stream_joined_to_a_table_gives_the_batch_join(spark, awkward_dir, store, replay, run_with_a_stop, as_if_large):
+def test_a_stream_joined_to_a_table_gives_the_batch_join(
+    spark, awkward_dir, store, replay, run_with_a_stop, as_if_large
+):
     rows, stream = replay("left_records")
     table = read_table(spark, awkward_dir, "right_records").select("k", "rv")
     run_with_a_stop(lambda: joins.join_stream_to_table(stream, table, "k", store))

@@ -1,48 +1,62 @@
-"""Word counts stored by day, so that single days can be rebuilt when late text arrives."""
+"""Word counts stored by day, so that single days can be rebuilt when late text arrives.
+
+Lines without a ``written_at`` form a day of their own, which is null in the table and ``None`` in Python.
+"""
 
 import uuid
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.counting import with_written_on, word_count
-from tallyweave.sources.store import Store
+from tallyweave.sources.store import Commit, Store
 
 DAILY_COUNTS = "daily_counts"
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:
-    """Per ``written_on`` and ``word``: its ``cnt`` and its ``article_count``. Undated lines are a null day."""
+    """Per ``written_on`` and ``word``: its ``cnt`` and the ``article_count`` of articles that hold it."""
     per_article = word_count(with_written_on(lines), by=["written_on", "article_id"])
     return per_article.groupBy("written_on", "word").agg(
         F.sum("cnt").alias("cnt"), F.count("article_id").alias("article_count")
     )
 
 
-def rebuild_days(store: Store, lines: DataFrame, first: date | None = None, last: date | None = None) -> None:
-    """Recount the days from ``first`` to ``last`` and swap them into the stored table all at once.
+def rebuild_days(store: Store, lines: DataFrame, days: Collection[date | None] | None = None) -> None:
+    """Recount ``days``, by default all, from the whole text and swap them into the stored table at once.
 
-    A day of the range that no longer has words disappears; the files of other days are not touched. With
-    neither bound, all days are rebuilt, and so is the null day.
+    A rebuilt day that no longer has words disappears. The files of other days are not touched.
     """
-    written_on = F.to_date("written_at")
-    if first is not None:
-        lines = lines.where(written_on >= first)
-    if last is not None:
-        lines = lines.where(written_on <= last)
-
-    def is_rebuilt(day: str | None) -> bool:
-        if day is None:
-            return first is None and last is None
-        return (first or date.min) <= date.fromisoformat(day) <= (last or date.max)
-
+    if days is not None:
+        lines = lines.where(_written_on_any(days))
     # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
     counts = daily_counts(lines).hint("rebalance", "written_on")
-    batch_id = f"{first or ''}..{last or ''}@{uuid.uuid4().hex}"
-    store.apply(batch_id, lambda commit: commit.replace_partitions(DAILY_COUNTS, counts, "written_on", is_rebuilt))
+
+    def swap(commit: Commit) -> None:
+        commit.replace_partitions(DAILY_COUNTS, counts, "written_on", days)
+
+    store.apply(f"rebuild-{uuid.uuid4().hex}", swap)
+
+
+def day_range(first: date, last: date) -> list[date]:
+    """The days from ``first`` to ``last``, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def days_of(late_lines: DataFrame) -> set[date | None]:
+    """The days that newly arrived lines make stale."""
+    return {row.written_on for row in with_written_on(late_lines).select("written_on").distinct().collect()}
 
 
 def read_days(store: Store) -> DataFrame:
     """The stored table. A filter on ``written_on`` reads only the days it asks for."""
     return store.read(DAILY_COUNTS).select("written_on", "word", "cnt", "article_count")
+
+
+def _written_on_any(days: Collection[date | None]) -> Column:
+    written_on, dates = F.col("written_at").cast("date"), [day for day in days if day is not None]
+    # The bounds, unlike the list, are pushed into the scan.
+    dated = written_on.between(min(dates), max(dates)) & written_on.isin(dates) if dates else F.lit(False)
+    return dated | F.col("written_at").isNull() if None in days else dated

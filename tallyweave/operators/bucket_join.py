@@ -1,35 +1,71 @@
-"""Per-key summaries of a join between two tables that are stored in matching buckets."""
+"""Join tables that are stored in matching buckets, and summarize each key's pairs."""
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.clock import wall_seconds
 from tallyweave.functions.columns import type_of
-from tallyweave.plans.skew import find_hot_keys, salted_join
+from tallyweave.plans.ranking import with_bands, with_running_total
+from tallyweave.plans.scratch import materialize
+from tallyweave.plans.skew import find_hot_keys
 
-# Each key taken out of its bucket adds a term to the scan filter. The others are joined where they lie.
-_MAX_KEYS_TAKEN_OUT = 64
+# Parquet skips the row groups of a value only if the filter excludes it in a term of its own.
+_KEYS_WITH_OWN_TERM = 16
 
 
-def summarize_bucketed_join(left: DataFrame, right: DataFrame, key: str, *summaries: Column) -> DataFrame:
-    """Inner join two tables from ``read_buckets`` and aggregate each key's pairs with ``summaries``.
-
-    Bucket meets bucket and is summarized in the same task, with no shuffle. Hot keys would hold up their
-    bucket's task, so they alone are read separately and salted; as the files are sorted by key, each of the
-    two scans skips the other's row groups.
-    """
+def join_buckets(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two tables from ``read_buckets``. Neither it nor a grouping by ``key`` shuffles."""
     if type_of(left, key) != type_of(right, key):
         raise ValueError(f"buckets match only if {key} has the same type in both tables")
+    return left.hint("merge").join(right, key)
+
+
+def summarize_pairs(
+    left: DataFrame, right: DataFrame, key: str, codes: tuple[str, str], times: tuple[str, str]
+) -> DataFrame:
+    """Per matched key of two bucketed tables: its ``pairs``, those with the ``same_code``, and ``left_first``.
+
+    ``codes`` and ``times`` each name a left and a right column; a pair is left first if its left
+    ``timestamp_ntz`` is strictly the earlier. A comparison with a null doesn't count.
+
+    Ordinary keys are joined and summarized where they lie. A hot key would hold up its bucket, and its pairs
+    may be too many to make at all, so its three numbers are worked out from counts of its rows instead.
+    """
+    left, right = left.select(key, codes[0], times[0]), right.select(key, codes[1], times[1])
+    hot_keys = find_hot_keys(left, right, [key])[key].to_pylist()
+    if not hot_keys:
+        return _by_joining(left, right, key)
+    is_hot = F.col(key).isin(hot_keys)
+    is_ordinary = reduce(and_, (F.col(key) != hot for hot in hot_keys[:_KEYS_WITH_OWN_TERM]), ~is_hot)
+    ordinary = _by_joining(left.where(is_ordinary), right.where(is_ordinary), key)
+    return ordinary.unionByName(_by_counting(left.where(is_hot), right.where(is_hot), key))
+
+
+def _by_joining(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    pairs = join_buckets(left.toDF(key, "left_code", "left_time"), right.toDF(key, "right_code", "right_time"), key)
+    return pairs.groupBy(key).agg(
+        F.count("*").alias("pairs"),
+        F.count_if(F.col("left_code") == F.col("right_code")).alias("same_code"),
+        F.count_if(F.col("left_time") < F.col("right_time")).alias("left_first"),
+    )
+
+
+def _by_counting(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    rows = left.select("*", F.lit(True)).union(right.select("*", F.lit(False))).toDF(key, "code", "time", "is_left")
+    sides = [F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n")]
+    m, n = F.col("m"), F.col("n")
 
-    def in_place(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
-        return left_rows.hint("merge").join(right_rows, key).groupBy(key).agg(*summaries)
+    per_code = rows.groupBy(key, "code").agg(*sides)
+    totals = per_code.groupBy(key).agg(
+        (F.sum(m) * F.sum(n)).alias("pairs"),
+        F.sum(F.when(F.col("code").isNotNull(), m * n)).alias("same_code"),
+    )
 
-    hot_keys = find_hot_keys(left, right, [key], _MAX_KEYS_TAKEN_OUT)
-    if hot_keys.num_rows == 0:
-        return in_place(left, right)
-    values = hot_keys[key].to_pylist()
-    is_hot, is_calm = F.col(key).isin(values), reduce(and_, (F.col(key) != value for value in values))
-    spread = salted_join(left.where(is_hot), right.where(is_hot), [key], hot_keys)
-    return in_place(left.where(is_calm), right.where(is_calm)).unionByName(spread.groupBy(key).agg(*summaries))
+    per_time = rows.where(F.col("time").isNotNull()).groupBy(key, "time").agg(*sides)
+    banded = with_bands(materialize(per_time).withColumn("second", wall_seconds(F.col("time"))), "second")
+    running = with_running_total(banded, key, "time", m, "left_so_far")
+    orders = running.groupBy(key).agg(F.sum((F.col("left_so_far") - m) * n).alias("left_first"))
+    return totals.where(F.col("pairs") > 0).join(orders, key, "left").fillna(0, ["same_code", "left_first"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import words
 from tallyweave.operators.counting import tokenize
-from tallyweave.plans.ranking import top_per_group, with_group_position
+from tallyweave.plans.ranking import top_per_group, with_bands, with_running_total
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.sizes import fits_broadcast, require_positive
 from tallyweave.plans.skew import balanced_join, lookup_join
@@ -17,7 +17,8 @@ def inverted_index(article_counts: DataFrame, block_size: int = 1000) -> DataFra
     Only a word's last block is shorter than ``block_size``. No task ever holds all articles of a common word.
     """
     require_positive("block_size", block_size)
-    postings = with_group_position(materialize(article_counts), "word", "article_id")
+    banded = with_bands(materialize(article_counts), "article_id")
+    postings = with_running_total(banded, "word", "article_id", F.lit(1), "pos")
     block_no = F.call_function("div", F.col("pos") - 1, F.lit(block_size)).cast("int").alias("block_no")
     # Each band packs its share of a block where it lies, so from here on only arrays are shuffled.
     entries = F.sort_array(F.collect_list(F.struct("article_id", "cnt"))).alias("entries")
@@ -37,13 +38,7 @@ def ranked_search(lines: DataFrame, phrases: DataFrame, k: int = 10, k1: float =
     change the ranking, and ties go to the lowest article id.
     """
     terms = phrases.select("phrase_id", F.explode(F.array_distinct(words("phrase"))).alias("word"))
-    tokens = tokenize(lines.select("article_id", "line").where(F.col("article_id").isNotNull()))
-    if fits_broadcast(phrases):
-        # Words that nobody searches for matter only to an article's length, and are counted as one null word.
-        searched = F.broadcast(terms.select(F.col("word").alias("term")).distinct())
-        tokens = tokens.join(searched, F.col("word") == F.col("term"), "left")
-        tokens = tokens.select("article_id", F.col("term").alias("word"))
-    counts = materialize(tokens.groupBy("article_id", "word").agg(F.count("*").alias("tf")))
+    counts = materialize(_term_frequencies(lines, terms if fits_broadcast(phrases) else None))
 
     lengths = counts.groupBy("article_id").agg(F.sum("tf").alias("length"))
     articles, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
@@ -58,3 +53,13 @@ def ranked_search(lines: DataFrame, phrases: DataFrame, k: int = 10, k1: float =
     scores = matches.groupBy("phrase_id", "article_id").agg(F.sum(F.col("idf") * F.col("weight")).alias("score"))
     best = top_per_group(scores, ["phrase_id"], [F.round("score", 6).desc(), "article_id"], k)
     return best.select("phrase_id", "pos", "article_id", "score")
+
+
+def _term_frequencies(lines: DataFrame, few_terms: DataFrame | None) -> DataFrame:
+    """``tf`` per article and word. Given a list small enough to broadcast, other words count as one null word."""
+    tokens = tokenize(lines.select("article_id", "line").where(F.col("article_id").isNotNull()))
+    if few_terms is not None:
+        searched = F.broadcast(few_terms.select(F.col("word").alias("term")).distinct())
+        marked = tokens.join(searched, F.col("word") == F.col("term"), "left")
+        tokens = marked.select("article_id", F.col("term").alias("word"))
+    return tokens.groupBy("article_id", "word").agg(F.count("*").alias("tf"))

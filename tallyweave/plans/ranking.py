@@ -53,26 +53,29 @@ def top_per_group(df: DataFrame, group: Sequence[str], order_by: Ordering, k: in
     return df.withColumn("pos", position).where(F.col("pos") <= k)
 
 
-def with_group_position(df: DataFrame, group: str, order_by: str, name: str = "pos") -> DataFrame:
-    """Add each row's 64-bit position, from 1, within its group by a numeric column. Neither may be null.
-
-    The ordering column is cut into bands at its quantiles. Rows are numbered within their group and band,
-    then shifted by the group's rows in earlier bands, so the largest group is shared by many tasks. The
-    result keeps the column ``band``; grouping it by group and band needs no further shuffle.
-    """
+def with_bands(df: DataFrame, number_col: str) -> DataFrame:
+    """Add ``band``, which cuts a numeric column without nulls at its quantiles and never falls as it rises."""
     bands = min(shuffle_partitions(df.sparkSession), _MAX_BANDS)
-    cuts = df.approxQuantile(order_by, [band / bands for band in range(1, bands + 1)], 0.25 / bands)
+    cuts = df.approxQuantile(number_col, [band / bands for band in range(1, bands + 1)], 0.25 / bands)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    banded = Bucketizer(splits=splits, inputCol=order_by, outputCol="band").transform(df)
-    banded = banded.withColumn("band", F.col("band").cast("int"))
+    banded = Bucketizer(splits=splits, inputCol=number_col, outputCol="band").transform(df)
+    return banded.withColumn("band", F.col("band").cast("int"))
+
 
+def with_running_total(banded: DataFrame, group: str, order_by: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows of a non-null group up to and including each row.
+
+    The rows' ``band`` must follow their order. Each group and band is summed on its own and then shifted by
+    the group's total in earlier bands, so the largest group is shared by many tasks. Grouping the result by
+    group and band needs no further shuffle.
+    """
     earlier_bands = Window.partitionBy(group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    band_sizes = banded.groupBy(group, "band").agg(F.count("*").alias("_rows"))
-    shifts = band_sizes.select(group, "band", F.sum("_rows").over(earlier_bands).alias("_shift"))
-    in_band = F.row_number().over(Window.partitionBy(group, "band").orderBy(order_by))
+    band_totals = banded.groupBy(group, "band").agg(F.sum(value).alias("_total"))
+    shifts = band_totals.select(group, "band", F.sum("_total").over(earlier_bands).alias("_shift"))
+    so_far = Window.partitionBy(group, "band").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        banded.withColumn(name, in_band)
+        banded.withColumn(name, F.sum(value).over(so_far))
         .join(shifts.where(F.col("_shift").isNotNull()), [group, "band"], "left")
-        .withColumn(name, F.coalesce("_shift", F.lit(0)) + F.col(name))
+        .withColumn(name, F.zeroifnull("_shift") + F.col(name))
         .drop("_shift")
     )

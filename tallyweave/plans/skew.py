@@ -58,7 +58,10 @@ def balanced_join(
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed ``facts`` to a table with few rows per key: inner, left, left_semi or left_anti."""
+    """Join skewed ``facts`` to a table with few rows per key: inner, left, left_semi or left_anti.
+
+    Null keys aren't salted, so set them aside before a join that would keep them.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     if fits_broadcast(lookup):
@@ -90,7 +93,7 @@ def find_hot_keys(
     Without ``right``, every key is taken to have one partner and only the left side is sliced.
     """
     fraction = sample_fraction(left.sparkSession)
-    right_sample = None if right is None else right.select(*keys).sample(fraction, seed=1)
+    right_sample = None if right is None else right.select(*keys).sample(fraction, seed=2**32)
     return _hot_keys_of(left.select(*keys).sample(fraction, seed=0), right_sample, keys, at_most)
 
 

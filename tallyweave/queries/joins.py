@@ -1,11 +1,13 @@
 """Inner joins of the left and right records, and reports on them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.jobs.partition_sweep import RESULT_COLUMNS, sweep_partitions
 from tallyweave.operators import join_audit, joins
-from tallyweave.operators.bucket_join import summarize_bucketed_join
+from tallyweave.operators.bucket_join import summarize_pairs
 from tallyweave.operators.join_chain import roll_up
 from tallyweave.plans.scratch import scratch_path
 from tallyweave.sources.shards import read_buckets, write_buckets
@@ -37,6 +39,20 @@ SELECT k, lsub, lv, rsub, rv FROM left_records JOIN right_records USING (k) WHER
 """
 
 
+def inner_join_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs whose times are at most an hour apart, found without making a busy key's other pairs."""
+    left = read_table(spark, data_dir, "left_records").select("k", "lv", "left_at")
+    right = read_table(spark, data_dir, "right_records").select("k", "rv", "right_at")
+    return joins.inner_join_within(left, right, "k", "left_at", "right_at", timedelta(hours=1))
+
+
+INNER_JOIN_WITHIN_HOUR_SQL = """
+SELECT k, lv, left_at, rv, right_at
+FROM left_records JOIN right_records USING (k)
+WHERE left_at BETWEEN right_at - INTERVAL 1 HOUR AND right_at + INTERVAL 1 HOUR
+"""
+
+
 def inner_join_partitioned(spark: SparkSession, data_dir: str, num_partitions: int = 12) -> DataFrame:
     """The inner join made in a chosen number of partitions, each pair with the ``shard`` that made it."""
     pairs = joins.inner_join_partitioned(*_keys_and_payloads(spark, data_dir), "k", num_partitions)
@@ -64,14 +80,9 @@ def presharded_join(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
         write_buckets(read_table(spark, data_dir, name), path, "k", shards)
         return read_buckets(spark, path)
 
-    return summarize_bucketed_join(
-        stored("left_records"),
-        stored("right_records"),
-        "k",
-        F.count("*").alias("pairs"),
-        F.count_if(F.col("lsub") == F.col("rsub")).alias("same_sub"),
-        F.count_if(F.col("left_at") < F.col("right_at")).alias("left_first"),
-    )
+    left, right = stored("left_records"), stored("right_records")
+    summary = summarize_pairs(left, right, "k", codes=("lsub", "rsub"), times=("left_at", "right_at"))
+    return summary.withColumnRenamed("same_code", "same_sub")
 
 
 PRESHARDED_JOIN_SQL = """

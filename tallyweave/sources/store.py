@@ -6,8 +6,9 @@ batch that is offered again is recognized and skipped. Nothing that was publishe
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +49,8 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: Location):
         self._spark, self._root = spark, root
-        self._version = (root / f"{_MANIFESTS}/*.json").count_matches()
-        manifest = json.loads(self._manifest(self._version).read_bytes()) if self._version else {}
+        self.version = (root / f"{_MANIFESTS}/*.json").count_matches()
+        manifest = json.loads(self._manifest(self.version).read_bytes()) if self.version else {}
         self.batches: list[str] = manifest.get("batches", [])
         self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
 
@@ -67,7 +68,7 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or left by a killed batch, or that a running batch is writing."""
         used = {folder.split("/")[0] for table in self._tables.values() for folder in table.folders}
-        return [path for path in (self._root / f"*/{_WRITE}=*").matches() if path.split("/")[-1] not in used]
+        return [path for path in (self._root / f"*/{_WRITE}=*").matches() if basename(path) not in used]
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         base = str(self._root / name)
@@ -96,18 +97,14 @@ class Commit(Snapshot):
         folder = self._write(name, rows)
         self._tables[name].folders = [folder.name]
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, by: str, is_replaced: Callable[[str | None], bool]
-    ) -> None:
-        """Swap the partitions whose value, as text, ``is_replaced`` accepts for those of ``rows``."""
-
-        def stays(partition: str) -> bool:
-            value = partition.rpartition("=")[2]
-            return not is_replaced(None if value == _NULL_PARTITION else value)
-
+    def replace_partitions(self, name: str, rows: DataFrame, by: str, values: Collection | None = None) -> None:
+        """Swap the partitions with these ``values`` of a date or integer column, or all, for those of ``rows``."""
         folder = self._write(name, rows, by)
-        written = [f"{folder.name}/{path.split('/')[-1]}" for path in (folder / f"{by}=*").matches()]
-        self._tables[name].folders = [*filter(stays, self._tables[name].folders), *written]
+        table = self._tables[name]
+        written = [f"{folder.name}/{basename(path)}" for path in (folder / f"{by}=*").matches()]
+        replaced = {f"{by}={_NULL_PARTITION if value is None else value}" for value in values or ()}
+        kept = [] if values is None else [path for path in table.folders if basename(path) not in replaced]
+        table.folders = kept + written
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str] | None = None
@@ -124,9 +121,7 @@ class Commit(Snapshot):
         table = self._tables.setdefault(name, _Table(_columns(rows), keys=list(keys), combine=rules))
         if (table.keys, table.combine) != (list(keys), rules):
             raise ValueError(f"table {name} is keyed by {table.keys} and combined as {table.combine}")
-        kept, counter = len(table.folders), table.writes + 1
-        while counter % FOLD_WIDTH == 0:
-            kept, counter = max(0, kept - (FOLD_WIDTH - 1)), counter // FOLD_WIDTH
+        kept = max(0, len(table.folders) - _folders_to_fold(table.writes + 1))
         if folded := table.folders[kept:]:
             newest = rows.withColumn(_WRITE, F.lit(str(table.writes + 1)))
             rows = table.one_row_per_key(self._scan(name, folded).unionByName(newest))
@@ -142,11 +137,11 @@ class Commit(Snapshot):
         rows.write.parquet(str(folder), partitionBy=list(partition_by))
         return folder
 
-    def _publish(self, batch_id: str) -> None:
+    def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         draft = Draft(self._root / _MANIFESTS, "draft-")
-        draft.write_text(json.dumps({"batches": [*self.batches, batch_id], "tables": tables}))
-        draft.move_to(self._manifest(self._version + 1))
+        draft.write_text(json.dumps({"batches": self.batches, "tables": tables}))
+        draft.move_to(self._manifest(self.version + 1))
 
     def _abandon(self) -> None:
         for draft in self._drafts:
@@ -168,8 +163,11 @@ class Store:
         """A table as of the last complete batch."""
         return self.snapshot().read(name)
 
-    def apply(self, batch_id: str, change: Callable[[Commit], object]) -> bool:
-        """Make ``change`` as one batch. Returns false, and does nothing, if the batch is already applied."""
+    def apply(self, batch_id: str, change: Callable[[Commit], object], forget: str | None = None) -> bool:
+        """Make ``change`` as one batch. Returns false, and does nothing, if the batch is already applied.
+
+        ``forget`` names an earlier batch that will never be offered again, and so need not stay on record.
+        """
         commit = Commit(self.spark, self.root)
         if batch_id in commit.batches:
             return False
@@ -178,9 +176,17 @@ class Store:
         except BaseException:
             commit._abandon()
             raise
-        commit._publish(batch_id)
+        commit.batches = [*(applied for applied in commit.batches if applied != forget), batch_id]
+        commit._publish()
         return True
 
 
+def _folders_to_fold(write_number: int) -> int:
+    """How many of the newest folders a write absorbs: ``FOLD_WIDTH - 1`` for each carry of the counter."""
+    if write_number % FOLD_WIDTH:
+        return 0
+    return FOLD_WIDTH - 1 + _folders_to_fold(write_number // FOLD_WIDTH)
+
+
 def _columns(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()

@@ -1,5 +1,9 @@
 """Running counts and sums, kept in the ``counts`` table of a store."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +34,8 @@ def count_words_once(lines: DataFrame, store: Store, every: str | None = None) -
 
     A repeat may come at any distance, so there is no watermark, and the state holds every id but no text.
     """
-    first_deliveries = lines.select("line_id", "line").dropDuplicates(["line_id"])
+    deliveries = lines.select("line_id", "line")
+    first_deliveries = deliveries.mapInArrow(_drop_nearby_repeats, deliveries.schema).dropDuplicates(["line_id"])
     return start_into_store(word_count(first_deliveries), store, _upsert_words, "update", every)
 
 
@@ -44,3 +49,10 @@ def sum_weights(weights: DataFrame, store: Store, every: str | None = None) -> S
 
 def _upsert_words(commit: Commit, changed: DataFrame) -> None:
     commit.upsert(COUNTS, changed, ["word"])
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out repeats before the shuffle, which would otherwise send a flood of one line to a single task."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["line_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)

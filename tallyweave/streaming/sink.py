@@ -17,15 +17,15 @@ def start_into_store(
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to ``write`` as one batch of ``store``.
 
-    After a stop Spark replays the last micro-batch with the same number and rows, and the store skips it if
-    it was applied. The stream's checkpoint lies inside the store, so the two can't be parted.
+    After a stop Spark replays only the last micro-batch, with the same number and rows, and the store skips
+    it if it was applied. The stream's checkpoint lies inside the store, so the two can't be parted.
 
     ``every`` is a trigger interval such as ``"1 minute"``. Without it the query takes in what has arrived
     and then ends.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        if not store.apply(f"stream-{number}", lambda commit: write(commit, batch)):
+        if not store.apply(f"stream-{number}", lambda commit: write(commit, batch), forget=f"stream-{number - 1}"):
             # Stateful operators advance only when their output is read.
             batch.write.format("noop").mode("append").save()
 

@@ -107,10 +107,10 @@ def stop_at_batch(number: int, published: bool = False):
     """Expect the enclosed job to die at a store's batch ``number``, just before or just after it is published."""
     publish = Commit._publish
 
-    def publish_or_stop(commit, batch_id):
-        stops = len(commit.batches) == number
+    def publish_or_stop(commit):
+        stops = commit.version == number
         if published or not stops:
-            publish(commit, batch_id)
+            publish(commit)
         if stops:
             raise RuntimeError("stopped for the test")
 

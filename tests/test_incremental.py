@@ -80,13 +80,21 @@ def test_rebuilding_days_replaces_those_days_only(spark, store):
     after = dated_lines(spark, [(1, 1, "ignored"), (2, 1, "b b"), (2, 2, "b"), (None, 1, "ignored")])
 
     with stop_at_batch(1):
-        daily.rebuild_days(store, after, date(2025, 1, 2), date(2025, 1, 3))
+        daily.rebuild_days(store, after, daily.day_range(date(2025, 1, 2), date(2025, 1, 3)))
     assert bag(daily.read_days(store)) == stored
 
-    daily.rebuild_days(store, after, date(2025, 1, 2), date(2025, 1, 3))
+    daily.rebuild_days(store, after, daily.day_range(date(2025, 1, 2), date(2025, 1, 3)))
     assert bag(daily.read_days(store)) == Counter(
         [(date(2025, 1, 1), "a", 1, 1), (date(2025, 1, 2), "b", 3, 2), (date(2025, 1, 4), "d", 1, 1), (None, "n", 1, 0)]
     )
     assert len(files & set(daily.read_days(store).inputFiles())) == 3
     one_day = daily.read_days(store).where(F.col("written_on") == date(2025, 1, 2))
     assert "PartitionFilters: [isnotnull(written_on" in final_plan(one_day)
+
+
+def test_rebuilding_the_days_of_late_lines_equals_counting_everything(spark, store):
+    early = dated_lines(spark, [(1, 1, "a"), (2, 1, "b"), (None, 1, "n")])
+    late = dated_lines(spark, [(1, 2, "a"), (3, 2, "c"), (None, 2, "n")])
+    daily.rebuild_days(store, early)
+    daily.rebuild_days(store, early.union(late), daily.days_of(late))
+    assert bag(daily.read_days(store)) == bag(daily.daily_counts(early.union(late)))

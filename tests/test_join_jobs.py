@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyweave import inner_join_files
 from tallyweave.jobs.partition_sweep import sweep_partitions
-from tallyweave.operators.bucket_join import summarize_bucketed_join
+from tallyweave.operators.bucket_join import join_buckets, summarize_pairs
+from tallyweave.queries.joins import presharded_join
 from tallyweave.sources.shards import read_buckets, write_buckets
 from tests.support import bag, final_plan, part_texts, write_files
 
@@ -88,12 +89,29 @@ def test_bucketed_tables_join_without_a_shuffle_in_a_later_session(spark, tmp_pa
 
     left, right = (read_buckets(spark.newSession(), path) for path in paths)
     assert bag(left) == bag(keys)
-    summary = summarize_bucketed_join(left, right, "k", F.count("*"))
+    summary = join_buckets(left, right, "k").groupBy("k").count()
     assert dict(summary.collect()) == dict.fromkeys(range(1, 100), 16)
     assert "Exchange" not in final_plan(summary)
     assert spark.catalog.listTables() == []
 
 
+def test_the_summary_of_stored_buckets_needs_no_shuffle(spark, data_root):
+    assert "Exchange" not in final_plan(presharded_join(spark, str(data_root / "sf0.001")))
+
+
+def test_a_key_with_too_many_pairs_to_make_is_still_summarized(spark, tmp_path):
+    size = 400_000
+    rows = spark.range(size + 1).selectExpr(
+        f"id div {size} AS k",
+        "id % 2 AS code",
+        "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, (id div 4) / 8) AS time",
+    )
+    write_buckets(rows, str(tmp_path / "table"), "k", 4)
+    left, right = (read_buckets(spark, str(tmp_path / "table")) for _ in range(2))
+    summary = summarize_pairs(left, right, "k", codes=("code", "code"), times=("time", "time"))
+    assert bag(summary) == Counter([(0, size**2, size**2 // 2, size * (size - 4) // 2), (1, 1, 1, 0)])
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     rows = spark.range(50_000, numPartitions=8).select(F.greatest(F.col("id") - 49_900, F.lit(0)).alias("k"), "id")

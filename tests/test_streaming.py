@@ -23,7 +23,8 @@ def run_with_a_stop(request, store, configure):
         with stop_at_batch(1, published=request.param):
             start().awaitTermination()
         start().awaitTermination()
-        assert len(store.snapshot().batches) >= 3
+        end = store.snapshot()
+        assert end.version >= 3 and end.batches == [f"stream-{end.version - 1}"]
 
     return run
 
@@ -133,7 +134,7 @@ def test_a_query_with_an_interval_keeps_watching(spark, tmp_path, store):
         query.processAllAvailable()
         write_files(tmp_path / "in", {".landing": "x"})
         (tmp_path / "in" / ".landing").rename(tmp_path / "in" / "b.txt")
-        while len(store.snapshot().batches) < 2:
+        while store.snapshot().version < 2:
             query.processAllAvailable()
     finally:
         query.stop()

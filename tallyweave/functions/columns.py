@@ -38,3 +38,8 @@ def key_hash(df: DataFrame, names: Sequence[str]) -> Column:
 def wide(count: Column | str) -> Column:
     """A 64-bit count as a decimal, so that the product of two counts is exact and can't overflow."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)")
+
+
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Exact integer division."""
+    return F.call_function("div", dividend, divisor)

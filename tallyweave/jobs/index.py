@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyweave.operators.counting import article_word_counts
-from tallyweave.operators.search import inverted_index
+from tallyweave.operators.index import inverted_index
 from tallyweave.plans.scratch import scratch_scope
 from tallyweave.sources.publish import publish_table
 

@@ -22,7 +22,7 @@ def train(article_counts: DataFrame, articles: DataFrame, model_path: str) -> No
         counts = labelled.groupBy("word", "topic").agg(F.sum("cnt").alias("topic_cnt"))
         # One row of every word is marked, so that counting marked rows counts words.
         is_first = F.row_number().over(Window.partitionBy("word").orderBy("topic")) == 1
-        counts.withColumn("is_first", is_first).write.parquet(f"{draft}/{_WORDS}")
+        counts.withColumns({"weight": F.log1p("topic_cnt"), "is_first": is_first}).write.parquet(f"{draft}/{_WORDS}")
 
         counts = spark.read.parquet(f"{draft}/{_WORDS}")
         vocabulary = counts.agg(F.count_if("is_first")).scalar()
@@ -48,12 +48,12 @@ def classify(article_counts: DataFrame, model_path: str) -> DataFrame:
         balanced_join(article_counts, word_counts, ["word"])
         .groupBy("article_id", "topic")
         .agg(
-            F.sum(F.col("cnt") * F.log1p("topic_cnt")).alias("evidence"),
+            F.sum(F.col("cnt") * F.col("weight")).alias("evidence"),
             F.sum(F.when(F.col("is_first"), F.col("cnt"))).alias("known"),
         )
     )
     ids = article_counts.select("article_id").unionByName(evidence, allowMissingColumns=True)
-    known = ids.groupBy("article_id").agg(F.zeroifnull(F.sum("known")).alias("known"))
+    known = materialize(ids.groupBy("article_id").agg(F.zeroifnull(F.sum("known")).alias("known")))
     by_default = known.withColumn("topics", _default_topics(topics)).select(
         "article_id", "known", F.explode("topics").alias("topic"), F.lit(0.0).alias("evidence")
     )

@@ -6,10 +6,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.clock import wall_seconds
 from tallyweave.functions.columns import type_of
-from tallyweave.plans.ranking import with_bands, with_running_total
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.ranking import with_running_total
 from tallyweave.plans.skew import find_hot_keys
 
 # Parquet skips the row groups of a value only if the filter excludes it in a term of its own.
@@ -65,7 +63,6 @@ def _by_counting(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
     per_time = rows.where(F.col("time").isNotNull()).groupBy(key, "time").agg(*sides)
-    banded = with_bands(materialize(per_time).withColumn("second", wall_seconds(F.col("time"))), "second")
-    running = with_running_total(banded, key, "time", m, "left_so_far")
+    running = with_running_total(per_time, key, "time", "m", "left_so_far")
     orders = running.groupBy(key).agg(F.sum((F.col("left_so_far") - m) * n).alias("left_first"))
     return totals.where(F.col("pairs") > 0).join(orders, key, "left").fillna(0, ["same_code", "left_first"])

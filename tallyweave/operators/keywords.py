@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import wide
+from tallyweave.functions.columns import quotient, wide
 from tallyweave.plans.ranking import top_per_group
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import join_totals
@@ -51,6 +51,6 @@ def _long_division(numerator: Column, denominator: Column) -> list[Column]:
     """A fraction's whole part and 36 decimals, as integers. They order fractions that doubles would tie."""
     digits, rest = [], wide(numerator)
     for _ in range(3):
-        digits.append(F.call_function("div", rest, wide(denominator)))
+        digits.append(quotient(rest, wide(denominator)))
         rest = wide(rest % wide(denominator)) * wide(F.lit(10**18))
     return digits

@@ -1,36 +1,16 @@
-"""An index from words to articles, and ranked search over articles."""
+"""Ranked search over articles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import words
 from tallyweave.operators.counting import tokenize
-from tallyweave.plans.ranking import top_per_group, with_bands, with_running_total
+from tallyweave.plans.ranking import top_per_group
 from tallyweave.plans.scratch import materialize
-from tallyweave.plans.sizes import fits_broadcast, require_positive
+from tallyweave.plans.sizes import fits_broadcast
 from tallyweave.plans.skew import balanced_join, lookup_join
 
 
-def inverted_index(article_counts: DataFrame, block_size: int = 1000) -> DataFrame:
-    """Each word's articles by ascending id, in blocks: ``word``, ``block_no``, ``article_ids`` and ``cnts``.
-
-    Only a word's last block is shorter than ``block_size``. No task ever holds all articles of a common word.
-    """
-    require_positive("block_size", block_size)
-    banded = with_bands(materialize(article_counts), "article_id")
-    postings = with_running_total(banded, "word", "article_id", F.lit(1), "pos")
-    block_no = F.call_function("div", F.col("pos") - 1, F.lit(block_size)).cast("int").alias("block_no")
-    # Each band packs its share of a block where it lies, so from here on only arrays are shuffled.
-    entries = F.sort_array(F.collect_list(F.struct("article_id", "cnt"))).alias("entries")
-    pieces = postings.groupBy("word", "band", block_no).agg(entries)
-    packed = pieces.select("word", "block_no", "band", "entries.article_id", "entries.cnt")
-    in_band_order = F.sort_array(F.collect_list(F.struct("band", "article_id", "cnt")))
-    return packed.groupBy("word", "block_no").agg(
-        F.flatten(in_band_order["article_id"]).alias("article_ids"),
-        F.flatten(in_band_order["cnt"]).alias("cnts"),
-    )
-
-
 def ranked_search(lines: DataFrame, phrases: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """The ``k`` best articles for each saved search by BM25: ``phrase_id``, ``pos``, ``article_id``, ``score``.
 

@@ -3,18 +3,15 @@
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.plans.scratch import materialize
-from tallyweave.plans.sizes import require_positive, shuffle_partitions
+from tallyweave.plans.sizes import require_positive
 from tallyweave.plans.skew import row_salt
 
 Ordering = Sequence[Column | str]
 
-_MAX_BANDS = 2_000
-
 
 def in_order(df: DataFrame, order_by: Ordering) -> DataFrame:
     """``df`` in total order. Unlike with ``orderBy``, a long run of ties may span several partitions."""
@@ -53,29 +50,21 @@ def top_per_group(df: DataFrame, group: Sequence[str], order_by: Ordering, k: in
     return df.withColumn("pos", position).where(F.col("pos") <= k)
 
 
-def with_bands(df: DataFrame, number_col: str) -> DataFrame:
-    """Add ``band``, which cuts a numeric column without nulls at its quantiles and never falls as it rises."""
-    bands = min(shuffle_partitions(df.sparkSession), _MAX_BANDS)
-    cuts = df.approxQuantile(number_col, [band / bands for band in range(1, bands + 1)], 0.25 / bands)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    banded = Bucketizer(splits=splits, inputCol=number_col, outputCol="band").transform(df)
-    return banded.withColumn("band", F.col("band").cast("int"))
+def with_earlier_bands(banded: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same non-null group whose ``band`` is lower."""
+    earlier = Window.partitionBy(group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    band_totals = banded.groupBy(group, "band").agg(F.sum(value).alias(value))
+    shifts = band_totals.select(group, "band", F.sum(value).over(earlier).alias(name))
+    return banded.join(shifts.where(F.col(name).isNotNull()), [group, "band"], "left").fillna(0, [name])
 
 
-def with_running_total(banded: DataFrame, group: str, order_by: str, value: Column, name: str) -> DataFrame:
+def with_running_total(df: DataFrame, group: str, order_by: str, value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over the rows of a non-null group up to and including each row.
 
-    The rows' ``band`` must follow their order. Each group and band is summed on its own and then shifted by
-    the group's total in earlier bands, so the largest group is shared by many tasks. Grouping the result by
-    group and band needs no further shuffle.
+    The rows are cut into bands of neighbours. Each band of a group is summed on its own and then shifted, so
+    a large group is shared by many tasks.
     """
-    earlier_bands = Window.partitionBy(group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    band_totals = banded.groupBy(group, "band").agg(F.sum(value).alias("_total"))
-    shifts = band_totals.select(group, "band", F.sum("_total").over(earlier_bands).alias("_shift"))
+    banded = materialize(df.repartitionByRange(group, order_by).withColumn("band", F.spark_partition_id()))
     so_far = Window.partitionBy(group, "band").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        banded.withColumn(name, F.sum(value).over(so_far))
-        .join(shifts.where(F.col("_shift").isNotNull()), [group, "band"], "left")
-        .withColumn(name, F.zeroifnull("_shift") + F.col(name))
-        .drop("_shift")
-    )
+    shifted = with_earlier_bands(banded, group, value, name)
+    return shifted.withColumn(name, F.col(name) + F.sum(value).over(so_far)).drop("band")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave import partition_by_key, sort_by_key
-from tallyweave.plans.ranking import top_per_group, with_bands, with_running_total
+from tallyweave.plans.ranking import top_per_group, with_running_total
 from tallyweave.queries import counting
 from tallyweave.sources.tables import read_table
 from tests.support import bag, final_plan, partitions
@@ -57,13 +57,13 @@ def test_an_empty_table_is_laid_out_as_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
-def test_running_totals_run_on_across_bands_and_for_ids_that_doubles_blur(spark, either_size):
+def test_running_totals_run_on_across_bands(spark, either_size):
     ids = [-(2**63), *range(-50, 50), *range(2**63 - 20, 2**63)]
     groups = {"all": ids, "some": ids[::7], "one": [3]}
     rows = spark.createDataFrame([(name, n) for name, members in groups.items() for n in members], "g string, n long")
     expected = Counter((name, n, pos) for name, members in groups.items() for pos, n in enumerate(members, 1))
-    numbered = with_running_total(with_bands(rows, "n"), "g", "n", F.lit(1), "pos")
-    assert bag(numbered.drop("band")) == expected
+    numbered = with_running_total(rows.withColumn("one", F.lit(1)), "g", "n", "one", "pos")
+    assert bag(numbered.drop("one")) == expected
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):

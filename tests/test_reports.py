@@ -85,7 +85,9 @@ def test_phrase_hits_overlap_but_match_whole_words_within_one_line(spark, either
     assert bag(phrase_counts(lines, phrases)) == Counter([(0, 5, 3, 5), *((n, 0, 0, None) for n in (1, 2, 3))])
 
 
-def test_the_stored_index_has_full_blocks_in_word_order(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_the_stored_index_has_full_blocks_in_word_order(spark, tmp_path, either_size, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     text = F.concat_ws(" ", F.lit("common common"), F.concat(F.lit("w"), F.col("id") % 40))
     lines = spark.range(250).select((F.col("id") * 3).alias("article_id"), text.alias("line"))
     build_index(lines, str(tmp_path / "index"), block_size=100)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.learning.features import sparse_vectors
 from tallyweave.operators.keywords import with_document_frequency
+from tallyweave.plans.partitioning import partitions_for
 from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.filesystem import Location
@@ -54,7 +55,7 @@ def form_clusters(weights: DataFrame, k: int = 8, dimensions: int = 2**16, seed:
     index = F.when(is_shared, F.pmod(F.xxhash64("word"), F.lit(dimensions))).otherwise(dimensions)
     value = F.when(is_shared, F.col("weight")).otherwise(1e-9)
     slots = weights.groupBy("article_id", index.cast("int").alias("index")).agg(F.sum(value).alias("value"))
-    features = sparse_vectors(slots, dimensions + 1)
+    features = sparse_vectors(slots, dimensions + 1, partitions_for(weights))
     if features.isEmpty():
         return features.select("article_id", F.lit(0).alias("cluster_no"))
     kmeans = KMeans(k=k, distanceMeasure="cosine", initMode="random", predictionCol="cluster_no", seed=seed)

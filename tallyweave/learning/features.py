@@ -7,7 +7,6 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyweave.plans.ranking import with_position
 from tallyweave.plans.scratch import scratch_path
-from tallyweave.plans.sizes import shuffle_partitions
 
 
 def frequent_vocabulary(counts: DataFrame, min_count: int, one_in: int) -> DataFrame:
@@ -21,15 +20,14 @@ def frequent_vocabulary(counts: DataFrame, min_count: int, one_in: int) -> DataF
     return numbered.select("word", "cnt", (F.col("pos") - 1).cast("int").alias("index"))
 
 
-def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
+def sparse_vectors(entries: DataFrame, size: int, partitions: int) -> DataFrame:
     """One MLlib vector ``features`` per ``article_id``, from its rows of distinct ``index`` and ``value``.
 
-    A row with a null index only makes sure that its article gets a vector. The vectors are written in
-    MLlib's Parquet layout and read back as such, which needs no Python function.
+    A row with a null index only makes sure that its article gets a vector. The vectors are written as
+    ``partitions`` files in MLlib's Parquet layout and read back as such, which needs no Python function.
     """
     entry = F.when(F.col("index").isNotNull(), F.struct("index", F.col("value").cast("double").alias("value")))
-    # A fixed number of files keeps the many passes of training on all cores, however well the vectors compress.
-    dealt = entries.repartition(shuffle_partitions(entries.sparkSession), "article_id")
+    dealt = entries.repartition(partitions, "article_id")
     gathered = dealt.groupBy("article_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.learning.features import frequent_vocabulary, sparse_vectors
+from tallyweave.plans.partitioning import partitions_for
 from tallyweave.plans.scratch import materialize
 
 # Online LDA learns from a fresh random batch of articles in each iteration. Batches are at least this large,
@@ -63,7 +64,7 @@ def discover_themes(
         return Themes(no_words, _mixes(ids.withColumn("mix", F.array_repeat(F.lit(0.0), k))))
 
     entries = counts.join(F.broadcast(vocabulary), "word").withColumn("value", 1 + F.log("cnt"))
-    features = sparse_vectors(entries.unionByName(ids, allowMissingColumns=True), size)
+    features = sparse_vectors(entries.unionByName(ids, allowMissingColumns=True), size, partitions_for(counts))
     model = LDA(
         k=k,
         maxIter=iterations,

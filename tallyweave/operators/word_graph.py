@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.sequences import with_followers
+from tallyweave.plans.partitioning import partitions_for
 from tallyweave.plans.scratch import LoopState, materialize
-from tallyweave.plans.sizes import shuffle_partitions
 from tallyweave.plans.skew import lookup_join, pairs_per_task
 
 
@@ -30,11 +30,7 @@ def word_graph_rank(lines: DataFrame, iterations: int = 10, damping: float = 0.8
     )
     word_total = max(1, nodes.table.count())
 
-    hubs = materialize(nodes.table.where(F.col("slices") > 1).select("word", "slices"))
-    edge_slice = F.zeroifnull(F.pmod(F.xxhash64("follower"), "slices")).alias("slice")
-    edges = lookup_join(steps.where(is_edge), hubs, ["word"], "left").select("word", edge_slice, "follower", "cnt")
-    edges = edges.repartition(shuffle_partitions(spark), "word", "slice").sortWithinPartitions("word", "slice")
-    edges.persist()
+    edges = _sliced_edges(steps, nodes.table).persist()
     try:
         for _ in range(iterations):
             nodes.advance(_pass_scores(nodes.table, edges, word_total, damping))
@@ -43,6 +39,18 @@ def word_graph_rank(lines: DataFrame, iterations: int = 10, damping: float = 0.8
     return nodes.table.select("word", (F.col("score") / word_total).alias("score"))
 
 
+def _sliced_edges(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with their ``slice``, partitioned and sorted for the join that every iteration makes."""
+    hubs = materialize(nodes.where(F.col("slices") > 1).select("word", "slices"))
+    edge_slice = F.zeroifnull(F.pmod(F.xxhash64("follower"), "slices")).alias("slice")
+    return (
+        lookup_join(steps.where(F.col("follower").isNotNull()), hubs, ["word"], "left")
+        .select("word", edge_slice, "follower", "cnt")
+        .repartition(partitions_for(steps), "word", "slice")
+        .sortWithinPartitions("word", "slice")
+    )
+
+
 def _pass_scores(nodes: DataFrame, edges: DataFrame, word_total: int, damping: float) -> DataFrame:
     has_edges = F.col("outflow").isNotNull()
     senders = nodes.where(has_edges).select(

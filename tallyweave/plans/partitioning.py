@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import column
-from tallyweave.plans.sizes import estimated_bytes, require_positive
+from tallyweave.plans.sizes import estimated_bytes, require_positive, shuffle_partitions
 
 _MERGE_GROUPS = 256
 # By default Spark cuts files into pieces no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_ENOUGH_SPLITS = 6
+_FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**18, 2**23
 
 
 def hash_partitioned(df: DataFrame, num_partitions: int, keys: Sequence[str]) -> DataFrame:
@@ -28,9 +30,23 @@ def hash_partitioned(df: DataFrame, num_partitions: int, keys: Sequence[str]) ->
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to give every core a split. A larger one is left as it is."""
+    """Deal out a table of a few megabytes, which is real work but too small to give every core a split.
+
+    Larger and smaller tables are left as they are, and so are never shuffled for this.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES else df
+    splits = estimated_bytes(df) / _SMALLEST_SPLIT_BYTES
+    return df.repartition(cores) if 0.5 < splits < min(cores, _ENOUGH_SPLITS) else df
+
+
+def partitions_for(table: DataFrame) -> int:
+    """A partition count for work over a stored table that is repeated in partitions which Spark can't merge.
+
+    A small table gets up to one partition per core, and a large one up to the session's shuffle width.
+    """
+    spark, size = table.sparkSession, estimated_bytes(table)
+    to_use_cores = min(spark.sparkContext.defaultParallelism, size // _FEWEST_BYTES_PER_TASK)
+    return min(shuffle_partitions(spark), max(2, to_use_cores, size // _MOST_BYTES_PER_TASK))
 
 
 def merge_group() -> Column:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.jobs import merge_runs
 from tallyweave.operators import count_runs, counting, layout
-from tallyweave.plans.partitioning import on_all_cores
 from tallyweave.plans.ranking import with_position
 from tallyweave.plans.scratch import scratch_path
 from tallyweave.queries.shared_sql import TOKENS_SQL, words_sql
 from tallyweave.sources import key_values
 from tallyweave.sources.shards import read_shards, write_shards
-from tallyweave.sources.tables import read_table
+from tallyweave.sources.tables import read_table, read_text_table
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count table from three: those of the lines, of the documents, and the weights of other producers."""
     return counting.merge_counts(
         counting.word_count(read_table(spark, data_dir, "text_lines")),
-        counting.word_count(on_all_cores(read_table(spark, data_dir, "documents")), "text"),
+        counting.word_count(read_text_table(spark, data_dir, "documents"), "text"),
         read_table(spark, data_dir, "word_weights"),
     )
 

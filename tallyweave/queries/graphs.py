@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.operators import key_graph, word_graph
 from tallyweave.queries.shared_sql import PLACES_SQL
-from tallyweave.sources.tables import read_table
+from tallyweave.sources.tables import read_table, read_text_table
 
 
 def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's PageRank, after ten iterations, in the graph of which word follows which."""
-    return word_graph.word_graph_rank(read_table(spark, data_dir, "text_lines"))
+    return word_graph.word_graph_rank(read_text_table(spark, data_dir))
 
 
 _RANK_STEP_SQL = """, scores{next} AS MATERIALIZED (

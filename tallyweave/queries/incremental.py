@@ -8,7 +8,7 @@ from tallyweave.incremental.periods import even_periods
 from tallyweave.plans.scratch import scratch_path
 from tallyweave.queries.shared_sql import TOKENS_SQL, words_sql
 from tallyweave.sources.store import Store
-from tallyweave.sources.tables import read_table
+from tallyweave.sources.tables import read_table, read_text_table
 
 
 def incremental_word_count(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
@@ -55,7 +55,7 @@ GROUP BY word
 def daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of each day of writing, from a table stored by day."""
     store = Store(spark, scratch_path(spark, "daily-counts"))
-    daily.rebuild_days(store, read_table(spark, data_dir, "text_lines"))
+    daily.rebuild_days(store, read_text_table(spark, data_dir))
     return daily.read_days(store)
 
 

@@ -7,12 +7,12 @@ from tallyweave.operators import keywords, search
 from tallyweave.operators.counting import article_word_counts
 from tallyweave.plans.scratch import scratch_path
 from tallyweave.queries.shared_sql import ARTICLE_COUNTS_SQL, words_sql
-from tallyweave.sources.tables import read_table
+from tallyweave.sources.tables import read_table, read_text_table
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index from each word to the articles that hold it, in blocks of a thousand."""
-    return build_index(read_table(spark, data_dir, "text_lines"), scratch_path(spark, "index"))
+    return build_index(read_text_table(spark, data_dir), scratch_path(spark, "index"))
 
 
 INVERTED_INDEX_SQL = f"""
@@ -27,7 +27,7 @@ GROUP BY ALL
 
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's five most telling words by TF-IDF."""
-    return keywords.article_keywords(article_word_counts(read_table(spark, data_dir, "text_lines")))
+    return keywords.article_keywords(article_word_counts(read_text_table(spark, data_dir)))
 
 
 ARTICLE_KEYWORDS_SQL = f"""
@@ -45,7 +45,7 @@ QUALIFY pos <= 5
 
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best articles for each saved search by BM25."""
-    return search.ranked_search(read_table(spark, data_dir, "text_lines"), read_table(spark, data_dir, "phrases"))
+    return search.ranked_search(read_text_table(spark, data_dir), read_table(spark, data_dir, "phrases"))
 
 
 RANKED_SEARCH_SQL = f"""

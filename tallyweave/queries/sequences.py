@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.operators import phrases, sequences
 from tallyweave.queries.shared_sql import PLACES_SQL, words_sql
-from tallyweave.sources.tables import read_table
+from tallyweave.sources.tables import read_table, read_text_table
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of two and of three consecutive words that occur more than once."""
-    return sequences.ngram_counts(read_table(spark, data_dir, "text_lines"))
+    return sequences.ngram_counts(read_text_table(spark, data_dir))
 
 
 NGRAM_COUNTS_SQL = f"""
@@ -23,7 +23,7 @@ HAVING cnt >= 2
 
 def word_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of words that stand within three positions of each other more than once."""
-    return sequences.cooccurrence_counts(read_table(spark, data_dir, "text_lines"))
+    return sequences.cooccurrence_counts(read_text_table(spark, data_dir))
 
 
 WORD_COOCCURRENCE_SQL = f"""
@@ -37,7 +37,7 @@ HAVING cnt >= 2
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent words seen together five times, with how far that exceeds chance, to find set phrases."""
-    return sequences.collocations(read_table(spark, data_dir, "text_lines"))
+    return sequences.collocations(read_text_table(spark, data_dir))
 
 
 COLLOCATIONS_SQL = f"""
@@ -50,7 +50,7 @@ QUALIFY cnt >= 5
 
 def phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, in how many lines and where first each saved phrase occurs word for word."""
-    return phrases.phrase_counts(read_table(spark, data_dir, "text_lines"), read_table(spark, data_dir, "phrases"))
+    return phrases.phrase_counts(read_text_table(spark, data_dir), read_table(spark, data_dir, "phrases"))
 
 
 PHRASE_COUNTS_SQL = f"""

@@ -9,11 +9,11 @@ from tallyweave.operators.keywords import distinctive_words
 from tallyweave.operators.similarity import vocabulary_similarity
 from tallyweave.queries.counting import WORD_COUNT_SQL
 from tallyweave.queries.shared_sql import DATED_COUNTS_SQL, FEED_COUNTS_SQL, TOKENS_SQL, words_sql
-from tallyweave.sources.tables import read_table
+from tallyweave.sources.tables import read_table, read_text_table
 
 
 def _feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count(read_table(spark, data_dir, "text_lines"), by=["feed"])
+    return word_count(read_text_table(spark, data_dir), by=["feed"])
 
 
 def top_words_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ GROUP BY folded
 
 def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, blank lines, words and vocabulary size per feed and day, per feed and overall."""
-    return corpus.corpus_totals(read_table(spark, data_dir, "text_lines"))
+    return corpus.corpus_totals(read_text_table(spark, data_dir))
 
 
 CORPUS_TOTALS_SQL = f"""
@@ -103,7 +103,7 @@ GROUP BY ROLLUP (feed, written_on)
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how many words are new and how large the vocabulary has become."""
-    return corpus.vocabulary_growth(corpus.dated_word_counts(read_table(spark, data_dir, "text_lines")))
+    return corpus.vocabulary_growth(corpus.dated_word_counts(read_text_table(spark, data_dir)))
 
 
 VOCABULARY_GROWTH_SQL = f"""
@@ -116,7 +116,7 @@ GROUP BY written_on
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words seen five times on a day whose share of the text at least tripled since the day before."""
-    return corpus.trending_words(corpus.dated_word_counts(read_table(spark, data_dir, "text_lines")))
+    return corpus.trending_words(corpus.dated_word_counts(read_text_table(spark, data_dir)))
 
 
 TRENDING_WORDS_SQL = f"""
@@ -171,7 +171,7 @@ GROUP BY ALL
 
 def word_count_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per topic of the article catalogue, with the number of articles that hold each word."""
-    lines, articles = read_table(spark, data_dir, "text_lines"), read_table(spark, data_dir, "articles")
+    lines, articles = read_text_table(spark, data_dir), read_table(spark, data_dir, "articles")
     return word_lists.word_count_by_topic(lines, articles)
 
 
@@ -184,7 +184,7 @@ GROUP BY ALL
 
 def lexicon_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how heavily each feed uses the words of each category of the word list."""
-    lines, lexicon = read_table(spark, data_dir, "text_lines"), read_table(spark, data_dir, "lexicon")
+    lines, lexicon = read_text_table(spark, data_dir), read_table(spark, data_dir, "lexicon")
     return word_lists.category_totals(lines, lexicon, "feed")
 
 

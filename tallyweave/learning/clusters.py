@@ -1,4 +1,4 @@
-"""Group articles by their word use, and judge a grouping by how much of the spread it explains."""
+"""Group articles by their word use, and rate a grouping by how much of the spread it explains."""
 
 import json
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ def cluster_articles(
 ) -> dict[str, float]:
     """Cluster the articles without their labels, and publish the clusters as Parquet in a new folder.
 
-    The labels only judge the result. The clusters' gain and that of the labels are returned, and stored in
+    The labels serve only as a yardstick. The clusters' gain and that of the labels are returned, and stored in
     the folder's ``_report.json``.
     """
     spark = article_counts.sparkSession

@@ -49,7 +49,7 @@ def cooccurrence_counts(lines: DataFrame, distance: int = 3, min_count: int = 2)
 def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """Adjacent pairs seen at least ``min_count`` times, with their ``lift`` over what chance predicts.
 
-    Chance is judged from all pairs, rare ones included: how often each word stands first, and second.
+    Chance is estimated from all pairs, rare ones included: how often each word stands first, and second.
     """
     adjacent = with_followers(lines, 1).toDF("first_word", "second_word").dropna()
     pairs = materialize(adjacent.groupBy("first_word", "second_word").agg(F.count("*").alias("cnt")))

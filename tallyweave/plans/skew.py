@@ -1,7 +1,7 @@
 """Equi-joins that spread hot keys over many tasks.
 
 Adaptive execution splits a skewed partition only when both inputs come straight from a shuffle, and it
-judges by input bytes, so it misses keys whose pairs multiply. These joins find hot keys first and salt
+goes by input bytes, so it misses keys whose pairs multiply. These joins find hot keys first and salt
 them. A sample of the keys decides only where a key is joined: every row takes part, and the result is that
 of the plain join whatever the sample holds.
 

@@ -125,21 +125,20 @@ FROM (
 
 def join_chain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items joined through orders and customers to nations, totalled per nation and market segment."""
-    totals = (
+    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
+    customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey", "c_mktsegment")
+    nations = read_table(spark, data_dir, "nation").select("n_nationkey", "n_name")
+    # Orders, customers and nations have unique keys, so each order reaches its group once and counts as 1.
+    per_order = (
         read_table(spark, data_dir, "lineitem")
         .groupBy("l_orderkey")
-        .agg(F.count("*").alias("line_rows"), F.sum("l_extendedprice").alias("amount"))
-        # Orders, customers and nations have unique keys, so each order reaches its group once.
-        .withColumn("order_count", F.lit(1))
+        .agg(F.count("*").alias("line_rows"), F.lit(1).alias("order_count"), F.sum("l_extendedprice").alias("amount"))
     )
     sums = ["line_rows", "order_count", "amount"]
-    for key, table, columns in (
-        ("l_orderkey", "orders", ["o_orderkey", "o_custkey"]),
-        ("o_custkey", "customer", ["c_custkey", "c_nationkey", "c_mktsegment"]),
-        ("c_nationkey", "nation", ["n_nationkey", "n_name"]),
-    ):
-        totals = roll_up(totals, key, read_table(spark, data_dir, table).select(*columns), columns[0], sums)
-    return totals.select("n_name", "c_mktsegment", *sums)
+    per_customer = roll_up(per_order, "l_orderkey", orders, "o_orderkey", sums)
+    per_segment = roll_up(per_customer, "o_custkey", customers, "c_custkey", sums)
+    named = roll_up(per_segment, "c_nationkey", nations, "n_nationkey", sums)
+    return named.select("n_name", "c_mktsegment", *sums)
 
 
 JOIN_CHAIN_TOTALS_SQL = """

@@ -42,7 +42,7 @@ FROM scored QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY round(lo
 
 
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's cluster, of eight formed from word use alone. The labels only judge the result."""
+    """Each article's cluster, of eight formed from word use alone. The labels serve only as a yardstick."""
     counts = article_word_counts(read_text_table(spark, data_dir))
     path = scratch_path(spark, "clusters")
     cluster_articles(counts, read_table(spark, data_dir, "articles"), path)

@@ -43,14 +43,15 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
-    def count_matches(self) -> int:
-        """The number of paths that this one matches as a glob."""
-        return len(self._fs.globStatus(self._path) or [])
-
     def matches(self) -> list[str]:
         """The paths that this one matches as a glob."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
 
+    def last_match(self) -> str | None:
+        """The name that sorts last among the paths that this one matches as a glob."""
+        statuses = self._fs.globStatus(self._path)
+        return statuses[-1].getPath().getName() if statuses else None
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")

@@ -49,7 +49,8 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: Location):
         self._spark, self._root = spark, root
-        self.version = (root / f"{_MANIFESTS}/*.json").count_matches()
+        newest = (root / f"{_MANIFESTS}/*.json").last_match()
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         manifest = json.loads(self._manifest(self.version).read_bytes()) if self.version else {}
         self.batches: list[str] = manifest.get("batches", [])
         self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}

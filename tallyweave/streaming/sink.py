@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.sources.store import Commit, Store
 
+_BATCH_PREFIX = "stream-"
+
 
 def start_into_store(
     stream: DataFrame,
@@ -18,14 +20,19 @@ def start_into_store(
     """Start a query that hands each micro-batch to ``write`` as one batch of ``store``.
 
     After a stop Spark replays only the last micro-batch, with the same number and rows, and the store skips
-    it if it was applied. The stream's checkpoint lies inside the store, so the two can't be parted.
+    it if it was applied. The stream's checkpoint lies inside the store. If the two disagree, because the
+    checkpoint was lost, the query fails rather than count its input again.
 
     ``every`` is a trigger interval such as ``"1 minute"``. Without it the query takes in what has arrived
     and then ends.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        if not store.apply(f"stream-{number}", lambda commit: write(commit, batch), forget=f"stream-{number - 1}"):
+        current, previous = f"{_BATCH_PREFIX}{number}", f"{_BATCH_PREFIX}{number - 1}"
+        recorded = {applied for applied in store.snapshot().batches if applied.startswith(_BATCH_PREFIX)}
+        if not recorded <= {current, previous}:
+            raise RuntimeError(f"the checkpoint is at {current}, but the store holds {', '.join(recorded)}")
+        if not store.apply(current, lambda commit: write(commit, batch), forget=previous):
             # Stateful operators advance only when their output is read.
             batch.write.format("noop").mode("append").save()
 

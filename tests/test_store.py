@@ -52,6 +52,13 @@ def test_a_reader_is_not_disturbed_by_later_batches(spark, store):
     assert (bag(earlier), bag(store.read("t"))) == ({(1,): 1}, {(2,): 1})
 
 
+def test_only_the_newest_manifest_is_needed(spark, store):
+    for number in range(3):
+        store.apply(str(number), lambda commit: commit.append("t", numbers(spark, number)))
+    Path(urlparse(str(store.root)).path, "_manifests", "0000000001.json").unlink()
+    assert bag(store.read("t")) == {(0,): 1, (1,): 1, (2,): 1}
+
+
 def test_of_two_racing_batches_the_later_one_fails(spark, store):
     def overtaken(commit):
         commit.append("t", numbers(spark, 1))

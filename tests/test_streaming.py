@@ -127,6 +127,14 @@ def test_two_streams_lose_no_pair_to_lateness(store, replay, run_with_a_stop, as
     assert bag(store.read("pairs")) == expected
 
 
+def test_a_store_whose_checkpoint_is_lost_is_not_counted_into_again(spark, tmp_path, store):
+    store.apply("stream-5", lambda commit: None)
+    lines = stream_lines(spark, write_files(tmp_path / "in", {"a.txt": "x"}))
+    with pytest.raises(Exception, match="the store holds stream-5"):
+        counts.count_file_words(lines, store).awaitTermination()
+    assert not store.snapshot().has_table("counts")
+
+
 def test_a_query_with_an_interval_keeps_watching(spark, tmp_path, store):
     folder = write_files(tmp_path / "in", {"a.txt": "x"})
     query = counts.count_file_words(stream_lines(spark, folder), store, every="100 milliseconds")

@@ -20,8 +20,13 @@ def distinct_word_sketches(lines: DataFrame, by: str, precision: int = 14) -> Da
 
     The standard error is 1.04 / sqrt(cells), which by default is 0.8%.
     """
-    per_group = tokenize(lines.select(by, "line")).groupBy(by)
-    return per_group.agg(F.count("*").alias("tokens"), F.hll_sketch_agg("word", precision).alias("sketch"))
+    return (
+        tokenize(lines.select(by, merge_group(), "line"))
+        .groupBy(by, "merge_group")
+        .agg(F.count("*").alias("tokens"), F.hll_sketch_agg("word", precision).alias("sketch"))
+        .groupBy(by)
+        .agg(F.sum("tokens").alias("tokens"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def distinct_word_estimates(sketches: DataFrame, by: str) -> DataFrame:

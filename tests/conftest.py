@@ -10,13 +10,24 @@ from tallyweave.session import build_session
 from tallyweave.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
 
+# The tests run thousands of tiny jobs. These settings trim the fixed cost of each.
+LIGHT_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "3",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -24,7 +35,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tallyweave tests", settings)
+    session = build_session("tallyweave tests", LIGHT_JOBS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,10 +1,11 @@
 from pathlib import Path
+from unittest import mock
 from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.plans.scratch import CHECKPOINT_DIR, LoopState, materialize, scratch_scope
+from tallyweave.plans.scratch import CHECKPOINT_DIR, LoopState, materialize, scratch_path, scratch_scope
 from tests.support import bag, stop_at_batch
 
 
@@ -98,6 +99,14 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert folder.is_relative_to(urlparse(shared).path)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        scratch_path(cluster, "table")
+
+
 def test_a_loop_keeps_only_its_newest_table(spark):
     state = LoopState(numbers(spark, 1))
     (first,) = folders(state.table)

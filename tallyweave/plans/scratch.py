@@ -6,15 +6,18 @@ ends, or until the ``scratch_scope`` in which it was made does.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweave.session import temporary_setting
 from tallyweave.sources.filesystem import Draft, Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], Draft] = {}
 _scoped_drafts: ContextVar[list[Draft]] = ContextVar("scoped_drafts")
@@ -43,6 +46,18 @@ def scratch_scope() -> Iterator[None]:
             draft.discard()
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job, whose first argument is a table, store its result and remove all its other scratch data."""
+
+    @wraps(job)
+    def run(table: DataFrame, /, *args, **kwargs) -> DataFrame:
+        folder = _new_draft(table.sparkSession, "table")
+        with scratch_scope():
+            return _write_and_read(job(table, *args, **kwargs), folder)
+
+    return run
+
+
 class LoopState:
     """The table that an iterative job replaces in every step. Only the newest version is kept."""
 
@@ -60,7 +75,9 @@ class LoopState:
 
 
 def _write_and_read(df: DataFrame, folder: Location) -> DataFrame:
-    df.write.parquet(str(folder))
+    # Nothing reads the shuffle files behind a written table again, yet they would stay until a garbage collection.
+    with temporary_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+        df.write.parquet(str(folder))
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this package's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,17 @@ def missing_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
     return {name: value for name, value in recommended.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting for the actions that run inside."""
+    original = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)

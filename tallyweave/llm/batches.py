@@ -87,7 +87,7 @@ def _whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
 
 
 def pack_rows(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
-    """One binary value per row of a matrix, or per stretch between ``offsets``. Spark moves these faster than arrays."""
+    """One binary value per row of a matrix, or per stretch between ``offsets``. These travel faster than arrays."""
     if offsets is None:
         offsets = np.arange(len(values) + 1) * values.shape[1]
     buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values.tobytes())]

@@ -105,7 +105,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     held = materialize(benchmark.select(item.alias("item"), F.explode(shingles_of("text")).alias("shingle")).distinct())
     weights = held.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     per_item = lookup_join(held, weights, ["shingle"]).groupBy("item")
-    return per_item.agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles")).join(items, "item")
+    shingles = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles")
+    return per_item.agg(shingles).join(items, "item")
 
 
 class _ItemIndex:

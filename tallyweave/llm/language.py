@@ -42,7 +42,7 @@ class Profiles:
     longest_gram: int
 
     def distances(self, profile: np.ndarray) -> np.ndarray:
-        """The out-of-place distance to each language. An n-gram that a language lacks costs a whole profile's length."""
+        """The out-of-place distance to each language. An n-gram that it lacks costs a whole profile's length."""
         found = find_sorted(self.grams, profile)
         places = np.flatnonzero(found >= 0)
         firsts = self.starts[found[places]]

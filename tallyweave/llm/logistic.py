@@ -10,7 +10,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def fit_logistic(design: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    design: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge: float
+) -> tuple[np.ndarray, float]:
     """The slopes and the intercept that best predict ``targets``, which may be probabilities, by Newton's method.
 
     The intercept is held back only slightly, so that it stays finite when all targets are alike.

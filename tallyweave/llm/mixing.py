@@ -17,17 +17,17 @@ from tallyweave.llm.words import WORD_PATTERN
 from tallyweave.plans.ranking import with_running_total
 from tallyweave.plans.scratch import LoopState, keeps_only_result, materialize
 from tallyweave.plans.sizes import require_positive
-from tallyweave.plans.skew import lookup_join
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _RELATIVE_TOLERANCE = 1e-4
 _MAX_NEWTON_STEPS = 100
+_MAX_LARGE_SOURCES = 10_000
 
 
 @keeps_only_result
 def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``rate``, ``copies``, ``draw``.
+    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``rate`` and ``copies``.
 
     Sizes count words. The sources share ``budget`` times all words by ``weights``: either a mapping, in which a
     missing source weighs nothing, or a sequence that is repeated over the sources in code point order, null
@@ -46,7 +46,7 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies:
     key = _source_key(F.col("source")).alias("key")
     sized = materialize(docs.select("doc_id", "source", key, size, _draw(docs, seed).alias("draw")))
     # Documents of one source and size get the same rate, so the solver needs only their number.
-    histogram = materialize(sized.groupBy("key", "size").agg(F.sum("size").alias("words")))
+    histogram = materialize(sized.groupBy("key", "size").agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
     targets = _with_targets(_weighted_sources(histogram, weights), budget, max_copies)
     return _as_copies(sized, _balance(histogram, targets, max_copies), max_copies)
 
@@ -80,7 +80,9 @@ def _rate(max_copies: int) -> Column:
 
 def _weighted_sources(histogram: DataFrame, weights: Weights) -> DataFrame:
     typical_size = F.try_divide(F.sum(F.col("words").cast("double") * F.col("size")), F.sum("words"))
-    sources = histogram.groupBy("key").agg(F.sum("words").alias("source_size"), typical_size.alias("typical_size"))
+    sources = histogram.groupBy("key").agg(
+        F.sum("rows").alias("source_rows"), F.sum("words").alias("source_size"), typical_size.alias("typical_size")
+    )
     if isinstance(weights, Mapping):
         names = F.array(*(_source_key(F.lit(name)) for name in weights))
         by_name = F.map_from_arrays(names, F.lit([float(weight) for weight in weights.values()]))
@@ -118,7 +120,7 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
         .otherwise(log_rate / F.col("typical_size"))
     )
     bracket = [F.least(log_rate, F.lit(0.0)).alias("low"), F.greatest(log_rate, F.lit(0.0)).alias("high")]
-    fixed = ["key", "source_size", "target"]
+    fixed = ["key", "source_rows", "source_size", "target"]
 
     def evaluated(sources: DataFrame) -> DataFrame:
         rate, words = _rate(max_copies), F.col("words")
@@ -139,18 +141,27 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     state = LoopState(evaluated(targets.select(*fixed, start.cast("float").cast("double").alias("tilt"), *bracket)))
     for _ in range(_MAX_NEWTON_STEPS):
         if state.table.where(is_open).isEmpty():
-            return materialize(state.table.select(*fixed, "tilt", "certain").hint("rebalance"))
+            return state.table.select(*fixed, "tilt", "certain")
         state.advance(evaluated(state.table.select(*fixed, *moved)))
     raise ArithmeticError(f"the rates didn't reach their targets in {_MAX_NEWTON_STEPS} steps")
 
 
+def _with_source(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Large sources are broadcast, so none is a hot key. At most n sources can each have 1/n of the rows."""
+    all_rows = sources.agg(F.zeroifnull(F.sum("source_rows"))).first()[0]
+    is_large = F.col("source_rows") >= all_rows / _MAX_LARGE_SOURCES
+    large = F.broadcast(sources.where(is_large))
+    of_small_sources = sized.join(large, "key", "left_anti").join(sources.where(~is_large), "key")
+    return sized.join(large, "key").unionByName(of_small_sources)
+
+
 def _as_copies(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
     """Give every document the whole part of its rate, and one more copy by Pareto sampling (Rosén, 1997).
 
     Documents queue by the odds of a uniform draw over the odds of their rate's fraction, which makes that
     fraction nearly their chance. A source's queue is served as long as this brings it nearer to its target.
     """
-    rated = lookup_join(sized, sources, ["key"]).withColumn("rate", _rate(max_copies))
+    rated = _with_source(sized, sources).withColumn("rate", _rate(max_copies))
     uniform, fraction = (F.shiftrightunsigned("draw", 12) + 0.5) / 2**52, F.col("rate") % 1
     odds_ratio = F.coalesce(F.try_divide(uniform * (1 - fraction), (1 - uniform) * fraction), F.lit(float("inf")))
     queued = rated.withColumn("turn", F.struct(odds_ratio.alias("odds_ratio"), "draw"))
@@ -158,4 +169,5 @@ def _as_copies(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataFra
     is_nearer = F.col("certain") + F.col("served") - F.col("size") / 2 < F.col("target")
     copies = F.floor("rate") + ((fraction > 0) & is_nearer).cast("int")
     taken = (copies * F.col("size")).alias("taken")
-    return served.select("doc_id", "size", "source_size", "target", taken, "source", "rate", copies.alias("copies"), "draw")
+    counted = served.withColumn("copies", copies)
+    return counted.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies", "draw")

@@ -30,7 +30,9 @@ _FIRST_COLUMNS = np.cumsum((0, *_FEATURE_VALUES[:-1]))
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.85, 20
 _UNVOTED_PROBABILITY = 0.05
 _EM_STEPS = 200
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "score": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "score": pa.float64()}
+)
 
 
 class _Candidate(NamedTuple):
@@ -111,7 +113,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5
             spans = [[]] * len(chunk)
             for row, _, found in _candidates(chunk["text"]):
                 accepted = sorted(_accepted(found, model, threshold))
-                spans[row] = [(KINDS[span.kind].name, span.start, span.end, span.is_base, score) for span, score in accepted]
+                spans[row] = [
+                    (KINDS[span.kind].name, span.start, span.end, span.is_base, score) for span, score in accepted
+                ]
             yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
 
     schema = "doc_id bigint, spans array<struct<kind: string, start: int, end: int, base: boolean, score: double>>"

@@ -40,7 +40,8 @@ _IMPERSONAL_ADDRESSES = ("0.", "127.", "255.")
 _PLACEHOLDERS = frozenset("changeme example password redacted required secret xxxxxx xxxxxxxx".split())
 # Words that announce a number or code that isn't personal.
 _COUNTER_CUES = frozenset(
-    "build checksum commit doi hash invoice isbn md5 order part release revision serial sha sku tracking version".split()
+    """build checksum commit doi hash invoice isbn md5 order part release revision serial sha sku tracking
+    version""".split()
 )
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _MAIL_CUES = "contact correo courriel email mail mailto write"
@@ -133,6 +134,11 @@ def _can_be_issued(span: str) -> int:
     return 0 if "000" != area != "666" and area < "900" and group != "00" and serial != "0000" else -1
 
 
+def _looks_random(span: str) -> int:
+    is_plain_word = span.isalpha() and span[1:].islower()
+    return -1 if is_plain_word else any(map(str.isdigit, span)) and any(map(str.isalpha, span))
+
+
 def _is_listed_name(span: str) -> int:
     words = span.split()
     return -1 if _NOT_NAMES.intersection(words) else words[0] in _GIVEN_NAMES
@@ -178,7 +184,12 @@ KINDS = (
     Kind(
         "account",
         "[0-9]",
-        _matches(re.compile(r"[0-9](?<!\w.)(?:[0-9]{12,18}|[0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b")),
+        _matches(
+            re.compile(
+                r"[0-9](?<!\w.)"
+                r"(?:[0-9]{12,18}|[0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b"
+            )
+        ),
         lambda span: _passes_luhn(span, 13),
         _has_known_issuer,
         _CARD_CUES,
@@ -218,7 +229,7 @@ KINDS = (
         "secret",
         "|".join(["[=:]", *_KEY_PREFIXES]),
         _matches(regex.compile(rf"""{_ASSIGNMENT}\K[^\s"',;]{{6,}}|\b(?:{"|".join(_KEY_PREFIXES)})[\w-]{{16,}}""")),
-        lambda span: any(map(str.isdigit, span)) and any(map(str.isalpha, span)),
+        _looks_random,
         lambda span: -1 if span.lower() in _PLACEHOLDERS else span.startswith(_KEY_PREFIXES),
         "apikey key passwd password secret token",
     ),
@@ -233,7 +244,9 @@ KINDS = (
     Kind(
         "name",
         rf"(?:{_CAPITALIZED} |{_TITLE}){_CAPITALIZED}",
-        _matches(regex.compile(rf"\b(?:{_TITLE}\K|(?!Dear ){_CAPITALIZED} (?!{_TITLE})){_CAPITALIZED}(?: {_CAPITALIZED})?\b")),
+        _matches(
+            regex.compile(rf"\b(?:{_TITLE}\K|(?!Dear ){_CAPITALIZED} (?!{_TITLE})){_CAPITALIZED}(?: {_CAPITALIZED})?\b")
+        ),
         lambda span: -(len(set(span.split())) < len(span.split())),
         _is_listed_name,
         "dear dr frau herr mme mr mrs ms name patient prof signed sr sra",

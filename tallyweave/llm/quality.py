@@ -131,7 +131,8 @@ def train_quality_model(
             lessons = _pseudo_labels(described, known, models, exchange * training.pseudo_labels, training.confidence)
             for name in pc.unique(lessons["label"]).to_pylist():
                 own = lessons.filter(pc.field("label") == name)
-                models[name] = LabelModel(labelled[name], {view: own.filter(pc.field("teacher") != view) for view in VIEWS})
+                taught = {view: own.filter(pc.field("teacher") != view) for view in VIEWS}
+                models[name] = LabelModel(labelled[name], taught)
     return QualityModel(dict(wanted), models)
 
 
@@ -164,7 +165,8 @@ def _scores(docs: DataFrame, model: QualityModel) -> Column:
             for rows in text_slices(batch.field("text")):
                 views = describe(pa.RecordBatch.from_struct_array(batch[rows]))
                 unknown = np.full(rows.stop - rows.start, np.nan)
-                scores = [model.models[name].probability(views) if name in model.models else unknown for name in model.wanted]
+                known = {name: label.probability(views) for name, label in model.models.items()}
+                scores = [known.get(name, unknown) for name in model.wanted]
                 yield pa.array(np.column_stack(scores).tolist(), pa.list_(pa.float64()), from_pandas=True)
 
     return score(F.struct(*_inputs(docs)))
@@ -204,7 +206,7 @@ def _with_views(chosen: DataFrame, described: DataFrame) -> pa.Table:
     views = views.dropDuplicates(["draw"]).toArrow()
     rows = chosen.toArrow().sort_by("draw")
     places = pc.index_in(rows["draw"], views["draw"].combine_chunks())
-    return pa.table({name: rows[name] for name in rows.column_names} | {name: views[name].take(places) for name in VIEWS})
+    return pa.table([*rows.columns, *(views[name].take(places) for name in VIEWS)], [*rows.column_names, *VIEWS])
 
 
 def _pseudo_labels(

@@ -90,10 +90,11 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 2**23, salvage:
 
 
 def page_index(records: DataFrame) -> DataFrame:
-    """Per response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``.
+    """Per response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
 
     Size and SHA-1 are measured on the stored payload, which for a revisit is that of the response it names.
-    ``refers_to`` is that response's page. All three are null if the response isn't among ``records``.
+    ``refers_to`` is that response's page. All three are null if the response isn't among ``records``. The last
+    column is the record's ``url``.
     """
     field = F.col("fields").getItem
     measured = materialize(

@@ -21,7 +21,7 @@ from tallyweave.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier takes for junk or toxic. Null text is judged as empty; without labels all stay."""
+    """Drop the rows that are taken for junk or toxic. Null text is judged as empty, and without labels all stay."""
     return quality.drop_rejected(docs, quality.train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -42,7 +42,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row for each copy in the mix, numbered in ``copy_no``. Null is a source; rows without words aren't taken."""
+    """Give a row per copy in the mix, numbered in ``copy_no``. Null is a source; rows without words aren't taken."""
     return mixing.mix(docs, **SOURCE_MIX)
 
 

@@ -3,20 +3,22 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.learning.features import sparse_vectors
+from tallyweave.learning.factors import column_sums, product, uniform
 from tallyweave.operators.keywords import with_document_frequency
-from tallyweave.plans.partitioning import partitions_for
-from tallyweave.plans.scratch import materialize, scratch_scope
+from tallyweave.plans.resident import Resident
+from tallyweave.plans.scratch import LoopState, materialize, scratch_scope
 from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.filesystem import Location
 from tallyweave.sources.publish import new_output_folder
 
 REPORT = "_report.json"
 
+# If all articles could move in the same pass, two that belong together might change places for ever.
+_MOVING_SHARE = 0.8
+
 
 def cluster_articles(
     article_counts: DataFrame, articles: DataFrame, output_path: str, k: int = 8
@@ -28,8 +30,8 @@ def cluster_articles(
     """
     spark = article_counts.sparkSession
     with new_output_folder(spark, output_path) as draft, scratch_scope():
-        weights = materialize(word_weights(materialize(article_counts)))
-        clusters = materialize(form_clusters(weights, k))
+        weights = unit_weights(materialize(article_counts))
+        clusters = form_clusters(weights, k)
         clusters.write.parquet(draft)
         groups = with_label_groups(clusters, articles, k)
         cluster_gain, label_gain = grouping_gains(weights, groups, ["cluster_no", "label_no"], k)
@@ -38,28 +40,52 @@ def cluster_articles(
     return report
 
 
-def word_weights(article_counts: DataFrame) -> DataFrame:
-    """Per ``article_id`` and ``word``, with its ``df``: the ``weight`` (1 + ln cnt) ln(1 + articles / df)."""
+def unit_weights(article_counts: DataFrame) -> DataFrame:
+    """Per ``article_id`` and ``word``: its ``df``, the number of ``articles`` and its ``weight``, as a stored table.
+
+    The weights are (1 + ln cnt) ln(1 + articles / df), scaled so that each article's vector has length 1.
+    """
     weight = (1 + F.log("cnt")) * F.log1p(F.col("articles") / F.col("df"))
-    return with_document_frequency(article_counts).select("article_id", "word", "df", weight.alias("weight"))
+    raw = materialize(with_document_frequency(article_counts).withColumn("weight", weight).drop("cnt"))
+    lengths = materialize(raw.groupBy("article_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length")))
+    scaled = lookup_join(raw, lengths, ["article_id"]).withColumn("weight", F.col("weight") / F.col("length"))
+    return materialize(scaled.drop("length"))
 
 
-def form_clusters(weights: DataFrame, k: int = 8, dimensions: int = 2**16, seed: int = 0) -> DataFrame:
-    """Each ``article_id`` with its ``cluster_no``, from 0, by spherical k-means.
+def form_clusters(weights: DataFrame, k: int = 8, passes: int = 8, seed: int = 0) -> DataFrame:
+    """Each ``article_id`` of ``unit_weights`` with its ``cluster_no``, from 0, by k-means over all its words.
 
-    Words are hashed into ``dimensions`` slots, which bounds the size of the centres. A word that only one
-    article holds links it to nothing, and would only tie the article to whichever cluster it starts in.
+    The clusters' sums are a table with a row per word. In each pass an article moves to where it adds least to
+    the cost, judging its own cluster without itself (Hartigan's rule). Judged with itself, its rare words would
+    tie it to wherever it started. Random choices are hashes of the id.
     """
-    is_shared = F.col("df") > 1
-    # Unshared words leave a trace in one extra slot, because a zero vector has no direction.
-    index = F.when(is_shared, F.pmod(F.xxhash64("word"), F.lit(dimensions))).otherwise(dimensions)
-    value = F.when(is_shared, F.col("weight")).otherwise(1e-9)
-    slots = weights.groupBy("article_id", index.cast("int").alias("index")).agg(F.sum(value).alias("value"))
-    features = sparse_vectors(slots, dimensions + 1, partitions_for(weights))
-    if features.isEmpty():
-        return features.select("article_id", F.lit(0).alias("cluster_no"))
-    kmeans = KMeans(k=k, distanceMeasure="cosine", initMode="random", predictionCol="cluster_no", seed=seed)
-    return kmeans.fit(features).transform(features).select("article_id", "cluster_no")
+    start = F.floor(uniform("article_id", F.lit(seed)) * k).cast("int").alias("cluster_no")
+    clusters = LoopState(weights.select("article_id").distinct().select("article_id", start))
+    membership = F.array(*((F.col("cluster_no") == number).cast("double") for number in range(k))).alias("vector")
+    cells = weights.select("article_id", "word", "weight")
+    with Resident(cells, "article_id") as by_article, Resident(cells, "word") as by_word:
+        for number in range(passes):
+            members = clusters.table.select("article_id", membership)
+            sums = LoopState(product(by_article, members, "word", k))
+            best = _best_cluster(column_sums(members, k), column_sums(sums.table, k, power=2))
+            may_move = uniform("article_id", F.lit(seed), F.lit(number)) < _MOVING_SHARE
+            scored = product(by_word, sums.table, "article_id", k).join(clusters.table, "article_id")
+            moved = F.when(may_move, best).otherwise(F.col("cluster_no")).alias("cluster_no")
+            clusters.advance(scored.select("article_id", moved))
+            sums.discard()
+    return clusters.table
+
+
+def _best_cluster(sizes: Sequence[float], squares: Sequence[float]) -> Column:
+    """Given an article's ``vector`` of products with the clusters' sums s: where it raises |s|^2 / n most."""
+    choices = []
+    for number, (size, square) in enumerate(zip(sizes, squares, strict=True)):
+        own = (F.col("cluster_no") == number).cast("double")
+        others, shared = size - own, F.col("vector")[number] - own
+        without = square - own * (2 * shared + 1)
+        gain = (without + 2 * shared + 1) / (others + 1) - F.zeroifnull(F.try_divide(without, others))
+        choices.append(F.struct(F.round(gain, 9).alias("gain"), F.lit(number).alias("number")))
+    return F.array_max(F.array(*choices))["number"]
 
 
 def with_label_groups(members: DataFrame, articles: DataFrame, k: int = 8) -> DataFrame:
@@ -74,16 +100,15 @@ def with_label_groups(members: DataFrame, articles: DataFrame, k: int = 8) -> Da
 def grouping_gains(weights: DataFrame, groups: DataFrame, groupings: Sequence[str], k: int) -> list[float]:
     """How much better than ``k`` random groups each of the ``groupings``, columns of ``groups``, fits.
 
-    The articles' vectors are scaled to length 1, and a grouping costs their squared distances to their
-    group's mean. For n such vectors with sum s that is n - |s|^2 / n, so only sums per word are needed.
+    A grouping costs the squared distances of the articles' ``unit_weights`` to their group's mean. For n unit
+    vectors with sum s that is n - |s|^2 / n, so only sums per word are needed.
     """
-    lengths = weights.groupBy("article_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    members = materialize(groups.join(lengths, "article_id"))
+    members = materialize(groups)
     total = members.count()
     if total < 2:
         return [0.0] * len(groupings)
-    scaled = lookup_join(weights, members, ["article_id"]).groupBy("word", *groupings)
-    sums = materialize(scaled.agg(F.sum(F.col("weight") / F.col("length")).alias("weight")))
+    grouped = lookup_join(weights, members, ["article_id"]).groupBy("word", *groupings)
+    sums = materialize(grouped.agg(F.sum("weight").alias("weight")))
 
     def cost(*by: str) -> float:
         sizes = {row[:-1]: row[-1] for row in members.groupBy(*by).count().collect()}

@@ -1,30 +1,34 @@
-"""Discover the themes of a corpus by latent Dirichlet allocation over per-article word counts."""
+"""Discover the themes of a corpus by non-negative factorization of its weighted per-article word counts.
+
+The matrix of articles by words is approximated by the product of two non-negative factors: articles by themes and
+words by themes. Both are tables. Each pass solves for one and then the other, over every article and every word.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.learning.features import frequent_vocabulary, sparse_vectors
-from tallyweave.plans.partitioning import partitions_for
-from tallyweave.plans.scratch import materialize
+from tallyweave.learning.clusters import unit_weights
+from tallyweave.learning.factors import column_sums, gram, map_vectors, product, random_vector
+from tallyweave.plans.ranking import top_per_group
+from tallyweave.plans.resident import Resident
+from tallyweave.plans.scratch import LoopState, materialize
 
-# Online LDA learns from a fresh random batch of articles in each iteration. Batches are at least this large,
-# and together pass over the corpus at least this many times.
-_MIN_BATCH_ARTICLES = 2_000
-_MIN_PASSES = 5
+_SWEEPS = 10
 
 
 @dataclass(frozen=True)
 class Themes:
     """What a corpus is about.
 
-    ``words`` has each theme's main words: ``theme_no``, ``pos``, ``word`` and its probability ``weight``.
-    ``mixes`` has ``article_id``, ``theme_no`` and a ``share``; the shares of an article sum to 1.
+    ``weights`` has every ``word``'s probability ``weight`` in each ``theme_no``, and ``words`` has each theme's main
+    ones, ranked in ``pos``. ``mixes`` has ``article_id``, ``theme_no`` and a ``share``; an article's shares sum to 1.
     """
 
+    weights: DataFrame
     words: DataFrame
     mixes: DataFrame
 
@@ -43,51 +47,50 @@ def discover_themes(
     main_words: int = 10,
     min_articles: int = 3,
     max_share: float = 0.2,
-    one_in: int = 100_000,
-    iterations: int = 30,
+    passes: int = 8,
     seed: int = 0,
 ) -> Themes:
     """Find ``k`` themes and give every article its mix of them.
 
-    Themes are made of the words that at least ``min_articles`` and at most ``max_share`` of the articles
-    hold, as rarer and commoner ones tell nothing apart; ``one_in`` bounds their number. An article without
-    such words gets an even mix. Counts are damped to 1 + ln(cnt), so one endless article can't claim a theme.
+    Themes are made of all words that at least ``min_articles`` and at most ``max_share`` of the articles hold, as
+    rarer and commoner ones tell nothing apart. An article without such words gets an even mix. Every article's
+    vector has length 1, so one endless article can't claim a theme. Random choices are hashes of the id.
     """
-    counts = materialize(article_counts)
-    ids = counts.select("article_id").distinct()
-    articles = ids.count()
-    spread = counts.groupBy("word").agg(F.count("*").alias("cnt")).where(F.col("cnt") <= max_share * articles)
-    vocabulary = frequent_vocabulary(materialize(spread), min_articles, one_in).select("word", "index")
-    size = vocabulary.count()
-    if size == 0:
-        no_words = counts.sparkSession.createDataFrame([], "theme_no int, pos int, word string, weight double")
-        return Themes(no_words, _mixes(ids.withColumn("mix", F.array_repeat(F.lit(0.0), k))))
-
-    entries = counts.join(F.broadcast(vocabulary), "word").withColumn("value", 1 + F.log("cnt"))
-    features = sparse_vectors(entries.unionByName(ids, allowMissingColumns=True), size, partitions_for(counts))
-    model = LDA(
-        k=k,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(_MIN_BATCH_ARTICLES / articles, _MIN_PASSES / iterations)),
-        learningOffset=1.0,
-        docConcentration=[1.0],
-        optimizeDocConcentration=False,
-        topicConcentration=0.5,
-        seed=seed,
-    ).fit(features)
-
-    terms = F.posexplode(F.arrays_zip(F.col("termIndices").alias("index"), F.col("termWeights").alias("weight")))
-    words = (
-        model.describeTopics(main_words)
-        .select(F.col("topic").alias("theme_no"), terms.alias("place", "term"))
-        .join(vocabulary, F.col("term.index") == F.col("index"))
-        .select("theme_no", (F.col("place") + 1).alias("pos"), "word", "term.weight")
-    )
-    return Themes(words, _mixes(model.transform(features).withColumn("mix", vector_to_array("topicDistribution"))))
-
-
-def _mixes(articles: DataFrame) -> DataFrame:
-    """One row per element of ``mix``, where a mix of zeros stands for an even one."""
-    themes = F.size("mix")
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.array_repeat(1 / themes, themes))
-    return articles.select("article_id", F.posexplode(mix).alias("theme_no", "share"))
+    weights = unit_weights(materialize(article_counts))
+    ids = weights.select("article_id").distinct()
+    is_telling = F.col("df").between(min_articles, max_share * F.col("articles"))
+    cells = weights.where(is_telling).select("article_id", "word", "weight")
+
+    def best_fit(matrix: Resident, other: DataFrame, by: str) -> DataFrame:
+        return map_vectors(product(matrix, other, by, k), partial(_non_negative_solutions, gram(other, k)))
+
+    articles = LoopState(ids.select("article_id", random_vector("article_id", k, seed, lambda draw: draw**4)))
+    with Resident(cells, "article_id") as by_article, Resident(cells, "word") as by_word:
+        words = LoopState(best_fit(by_article, articles.table, "word"))
+        for _ in range(passes):
+            articles.advance(best_fit(by_word, words.table, "article_id"))
+            words.advance(best_fit(by_article, articles.table, "word"))
+
+    masses = F.lit(column_sums(words.table, k))
+    probabilities = F.zip_with("vector", masses, lambda part, mass: F.zeroifnull(F.try_divide(part, mass)))
+    word_weights = words.table.select("word", F.posexplode(probabilities).alias("theme_no", "weight"))
+    main = top_per_group(word_weights.where(F.col("weight") > 0), ["theme_no"], [F.desc("weight"), "word"], main_words)
+    amounts = articles.table.withColumn("mix", F.zip_with("vector", masses, lambda part, mass: part * mass))
+    return Themes(word_weights, main, _mixes(ids.join(amounts, "article_id", "left"), k))
+
+
+def _non_negative_solutions(normal: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve the normal equations for each row of ``targets`` under x >= 0, by coordinate descent."""
+    solutions = np.maximum(targets @ np.linalg.pinv(normal, 1e-9), 0)
+    for _ in range(_SWEEPS):
+        for place in np.flatnonzero(normal.diagonal() > 1e-12):
+            step = (targets[:, place] - solutions @ normal[place]) / normal[place, place]
+            solutions[:, place] = np.maximum(solutions[:, place] + step, 0)
+    return solutions
+
+
+def _mixes(articles: DataFrame, k: int) -> DataFrame:
+    """One row per element of ``mix``, as a share of their sum. A missing mix, or one of zeros, is even."""
+    total = F.aggregate("mix", F.lit(0.0), lambda so_far, amount: so_far + amount)
+    shares = F.when(total > 0, F.transform("mix", lambda amount: amount / total)).otherwise(F.lit([1 / k] * k))
+    return articles.select("article_id", F.posexplode(shares).alias("theme_no", "share"))

@@ -1,129 +1,64 @@
-"""Word vectors from co-occurrence counts, and each word's most similar words.
+"""Word vectors from co-occurrence counts.
 
-The text is reduced once to a matrix of how strongly frequent words attract each other: their positive
-pointwise mutual information. The vectors are its rows, projected on its leading singular directions (Levy
-and Goldberg, 2014), which randomized subspace iteration finds (Halko et al., 2011). The matrix stays spread
-over the cluster. Only the model travels, and its size is bounded by the definition of a frequent word.
+The text is reduced once to a matrix of how strongly words attract each other: their positive pointwise mutual
+information. The vectors are its rows, projected on its leading singular directions (Levy and Goldberg, 2014),
+which randomized subspace iteration finds (Halko et al., 2011). Both the matrix and the basis are tables, and the
+basis is made orthonormal through its small Gram matrix.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.learning.features import frequent_vocabulary
+from tallyweave.learning.factors import gram, map_vectors, product, random_vector
 from tallyweave.operators.counting import word_count
-from tallyweave.operators.sequences import nearby_pairs
-from tallyweave.plans.scratch import materialize
-from tallyweave.plans.sizes import shuffle_partitions
-
-_WORDS_PER_SEARCH = 256
+from tallyweave.operators.sequences import cooccurrence_counts
+from tallyweave.plans.resident import Resident
+from tallyweave.plans.scratch import LoopState, keeps_only_result, materialize
+from tallyweave.plans.skew import join_totals
 
 
+@keeps_only_result
 def learn_vectors(
-    lines: DataFrame,
-    dimensions: int = 48,
-    distance: int = 3,
-    min_count: int = 5,
-    one_in: int = 100_000,
-    iterations: int = 4,
-    seed: int = 0,
+    lines: DataFrame, dimensions: int = 48, distance: int = 3, min_count: int = 5, iterations: int = 4, seed: int = 0
 ) -> DataFrame:
-    """``word``, ``cnt``, ``index`` and a ``vector`` of length 1 for each frequent word.
-
-    A word is frequent if it occurs ``min_count`` times and makes up 1 / ``one_in`` of the text. One that
-    attracts no frequent word within ``distance`` positions gets a vector of zeros.
-    """
-    vocabulary = frequent_vocabulary(materialize(word_count(lines)), min_count, one_in)
-    size = vocabulary.count()
-    matrix = materialize(_attraction_rows(lines, vocabulary, distance))
-    basis = np.random.default_rng(seed).standard_normal((size, dimensions))
-    for _ in range(iterations):
-        directions = np.linalg.qr(_as_matrix(_project(matrix, basis), size, dimensions)).Q
-        basis = np.pad(directions, [(0, 0), (0, dimensions - directions.shape[1])])
-    vectors = vocabulary.join(_project(matrix, basis, unit_length=True), "index", "left")
-    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), dimensions)).alias("vector")
-    return materialize(vectors.select("word", "cnt", "index", vector))
+    """``word``, ``cnt`` and a ``vector`` of length 1 for every word that occurs ``min_count`` times.
 
-
-def with_similar_words(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """Add each word's ``k`` nearest ``similar_words`` by cosine, best first, and their ``similarities``.
-
-    The search is exact: each task scores its share of the words against the whole bounded model and keeps
-    only the best. Words with no positive similarity aren't listed.
+    A word that attracts no such word within ``distance`` positions gets a vector of zeros.
     """
-    spark = vectors.sparkSession
-    size, dimensions = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    model = spark.sparkContext.broadcast(_as_matrix(vectors, size, dimensions))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _WORDS_PER_SEARCH):
-                own = batch["index"].slice(start, _WORDS_PER_SEARCH).to_numpy()
-                scores = model.value[own] @ model.value.T
-                scores[np.arange(len(own)), own] = 0
-                best = np.argpartition(-scores, min(k, size) - 1)[:, :k]
-                yield pa.record_batch(
-                    {
-                        "index": own.repeat(best.shape[1]),
-                        "other": best.ravel().astype(np.int32),
-                        "similarity": np.take_along_axis(scores, best, 1).ravel().astype(np.float64),
-                    }
-                )
-
-    dealt = vectors.select("index").repartition(shuffle_partitions(spark), "index")
-    found = dealt.mapInArrow(search, "index int, other int, similarity double").where(F.col("similarity") > 0)
-    names = F.broadcast(vectors.select(F.col("index").alias("other"), F.col("word").alias("other_word")))
-    ranked = F.sort_array(F.collect_list(F.struct("similarity", "other_word")), asc=False).alias("near")
-    nearest = found.join(names, "other").groupBy("index").agg(ranked)
-    return vectors.join(nearest, "index", "left").select(
-        "word",
-        "cnt",
-        "vector",
-        F.coalesce("near.other_word", F.array()).alias("similar_words"),
-        F.coalesce("near.similarity", F.array()).alias("similarities"),
-    )
-
-
-def _attraction_rows(lines: DataFrame, vocabulary: DataFrame, distance: int) -> DataFrame:
-    """The sparse symmetric matrix, one row per ``index``: its ``contexts`` and their ``weights``."""
-    pairs = nearby_pairs(lines, distance)
-    for word, index in (("word_a", "a"), ("word_b", "b")):
-        pairs = pairs.join(F.broadcast(vocabulary.select("word", "index").toDF(word, index)), word)
-    half = materialize(pairs.groupBy("a", "b").agg(F.count("*").cast("double").alias("together")))
-    both = half.union(half.select("b", "a", "together"))
-    totals = both.groupBy("a").agg(F.sum("together"))
-    expected = F.col("total_a") * F.col("total_b") / both.agg(F.sum("together")).scalar()
-    cells = (
-        both.join(F.broadcast(totals.toDF("a", "total_a")), "a")
-        .join(F.broadcast(totals.toDF("b", "total_b")), "b")
-        .select("a", "b", F.log(F.col("together") / expected).cast("float").alias("weight"))
-        .where(F.col("weight") > 0)
-    )
-    rows = cells.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("b", "weight"))).alias("cells"))
-    return rows.select("a", "cells.b", "cells.weight").toDF("index", "contexts", "weights")
-
-
-def _project(matrix: DataFrame, basis: np.ndarray, unit_length: bool = False) -> DataFrame:
-    """The product of the spread matrix and a dense basis, as ``index`` and ``vector``."""
-    shared_basis = matrix.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("contexts", "weights")))
-            products = [weights @ shared_basis.value[contexts] for contexts, weights in rows]
-            if unit_length:
-                products = [product / (np.linalg.norm(product) or 1) for product in products]
-            yield pa.record_batch({"index": batch["index"], "vector": pa.array(products, pa.list_(pa.float32()))})
-
-    return matrix.mapInArrow(multiply, "index int, vector array<float>")
-
-
-def _as_matrix(vectors: DataFrame, size: int, dimensions: int) -> np.ndarray:
-    table = vectors.select("index", "vector").toArrow()
-    values = table["vector"].combine_chunks().flatten().to_numpy()
-    matrix = np.zeros((size, dimensions), np.float32)
-    matrix[table["index"].to_numpy()] = values.reshape(table.num_rows, dimensions)
-    return matrix
+    vocabulary = materialize(word_count(lines).where(F.col("cnt") >= min_count))
+    start = vocabulary.select("word", random_vector("word", dimensions, seed, lambda draw: draw - 0.5))
+    with Resident(materialize(_attractions(lines, vocabulary, distance)), "word") as matrix:
+
+        def projected(basis: DataFrame) -> DataFrame:
+            return product(matrix, basis, "context", dimensions).withColumnRenamed("context", "word")
+
+        rows = LoopState(projected(materialize(start)))
+        for _ in range(iterations):
+            rows.advance(projected(_orthonormal(rows.table, dimensions)))
+    vectors = vocabulary.join(map_vectors(rows.table, unit_length), "word", "left")
+    return vectors.withColumn("vector", F.coalesce("vector", F.lit([0.0] * dimensions)).cast("array<float>"))
+
+
+def unit_length(rows: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1, unless it is zero."""
+    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.where(lengths > 0, lengths, 1)
+
+
+def _attractions(lines: DataFrame, vocabulary: DataFrame, distance: int) -> DataFrame:
+    """The cells of the sparse symmetric matrix: ``word``, ``context`` and ``weight``."""
+    pairs = materialize(cooccurrence_counts(lines, distance, min_count=1))
+    for word, total in (("word_a", "total_a"), ("word_b", "total_b")):
+        pairs = materialize(join_totals(pairs, vocabulary.toDF(word, total), word, total))
+    all_pairs, all_words = (table.agg(F.sum("cnt")).scalar() for table in (pairs, vocabulary))
+    expected = 2 * all_pairs * (F.col("total_a") / all_words) * (F.col("total_b") / all_words)
+    half = pairs.select("word_a", "word_b", F.log(F.col("cnt") / expected).alias("weight")).where(F.col("weight") > 0)
+    return half.union(half.select("word_b", "word_a", "weight")).toDF("word", "context", "weight")
+
+
+def _orthonormal(factor: DataFrame, width: int) -> DataFrame:
+    """Orthonormal columns with the same span. Where the factor has fewer directions, the rest are zero."""
+    squares, axes = np.linalg.eigh(gram(factor, width))
+    lengths = np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, np.inf))
+    return map_vectors(factor, lambda rows: rows @ (axes / lengths))

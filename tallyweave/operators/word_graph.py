@@ -4,68 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.sequences import with_followers
-from tallyweave.plans.partitioning import partitions_for
-from tallyweave.plans.scratch import LoopState, materialize
-from tallyweave.plans.skew import lookup_join, pairs_per_task
+from tallyweave.plans.resident import Resident
+from tallyweave.plans.scratch import LoopState, keeps_only_result, materialize
+from tallyweave.plans.skew import lookup_join
 
 
+@keeps_only_result
 def word_graph_rank(lines: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each ``word`` with its ``score`` after a fixed number of iterations; the scores sum to 1.
 
     A word passes its score to the words that follow it, in proportion to how often they do, and a word that
-    nothing follows passes it to all. The edges are shuffled once and stay in place, so an iteration moves
-    only scores. A word with very many followers has its edges in several slices.
+    nothing follows passes it to all. Words are numbered and the edges are shuffled once, so an iteration moves
+    and writes only a number and a score per word.
     """
-    spark = lines.sparkSession
     steps = with_followers(lines, 1).toDF("word", "follower")
     steps = materialize(steps.groupBy("word", "follower").agg(F.count("*").alias("cnt")))
-    is_edge = F.col("follower").isNotNull()
-    # Scores are kept at a mean of 1, and divided by the number of words at the end.
-    nodes = LoopState(
-        steps.groupBy("word").agg(
-            F.lit(1.0).alias("score"),
-            F.sum(F.when(is_edge, F.col("cnt"))).alias("outflow"),
-            F.ceil(F.count("follower") / pairs_per_task(spark)).alias("slices"),
-        )
-    )
-    word_total = max(1, nodes.table.count())
+    outflow = F.sum(F.when(F.col("follower").isNotNull(), F.col("cnt"))).alias("outflow")
+    # The words that nothing follows get the negative numbers.
+    serial = F.monotonically_increasing_id()
+    node = F.when(F.col("outflow").isNull(), -1 - serial).otherwise(serial)
+    words = materialize(steps.groupBy("word").agg(outflow).withColumn("node", node))
+    word_total = max(1, words.count())
 
-    edges = _sliced_edges(steps, nodes.table).persist()
-    try:
+    # Scores are kept at a mean of 1, and divided by the number of words at the end.
+    scores = LoopState(words.select("node", F.lit(1.0).alias("score")))
+    with Resident(_numbered_edges(steps, words), "node") as edges:
         for _ in range(iterations):
-            nodes.advance(_pass_scores(nodes.table, edges, word_total, damping))
-    finally:
-        edges.unpersist()
-    return nodes.table.select("word", (F.col("score") / word_total).alias("score"))
-
-
-def _sliced_edges(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges with their ``slice``, partitioned and sorted for the join that every iteration makes."""
-    hubs = materialize(nodes.where(F.col("slices") > 1).select("word", "slices"))
-    edge_slice = F.zeroifnull(F.pmod(F.xxhash64("follower"), "slices")).alias("slice")
-    return (
-        lookup_join(steps.where(F.col("follower").isNotNull()), hubs, ["word"], "left")
-        .select("word", edge_slice, "follower", "cnt")
-        .repartition(partitions_for(steps), "word", "slice")
-        .sortWithinPartitions("word", "slice")
-    )
-
-
-def _pass_scores(nodes: DataFrame, edges: DataFrame, word_total: int, damping: float) -> DataFrame:
-    has_edges = F.col("outflow").isNotNull()
-    senders = nodes.where(has_edges).select(
-        "word",
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        (F.col("score") / F.col("outflow")).alias("per_step"),
-    )
-    passed = edges.join(senders, ["word", "slice"]).select(
-        F.col("follower").alias("word"), (F.col("per_step") * F.col("cnt")).alias("inflow")
-    )
-    gathered = (
-        passed.unionByName(nodes.drop("score"), allowMissingColumns=True)
-        .groupBy("word")
-        .agg(F.sum("inflow").alias("inflow"), F.max("outflow").alias("outflow"), F.max("slices").alias("slices"))
-    )
-    dangling = nodes.where(~has_edges).agg(F.zeroifnull(F.sum("score"))).scalar()
-    score = 1 - damping + damping * (dangling / word_total + F.zeroifnull("inflow"))
-    return gathered.select("word", score.alias("score"), "outflow", "slices")
+            passed = edges.join(scores.table).select("target", F.col("score") * F.col("share"))
+            inflows = scores.table.select("node", F.lit(0.0).alias("inflow")).union(passed)
+            dangling = scores.table.where(F.col("node") < 0).agg(F.zeroifnull(F.sum("score"))).scalar()
+            score = 1 - damping + damping * (dangling / word_total + F.col("inflow"))
+            gathered = inflows.groupBy("node").agg(F.sum("inflow").alias("inflow"))
+            scores.advance(gathered.select("node", score.alias("score")))
+    return words.join(scores.table, "node").select("word", (F.col("score") / word_total).alias("score"))
+
+
+def _numbered_edges(steps: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to a ``target``."""
+    leaving = lookup_join(steps.where(F.col("follower").isNotNull()), words, ["word"])
+    leaving = materialize(leaving.select("node", "follower", (F.col("cnt") / F.col("outflow")).alias("share")))
+    targets = words.select("word", "node").toDF("follower", "target")
+    return materialize(lookup_join(leaving, targets, ["follower"]).drop("follower"))

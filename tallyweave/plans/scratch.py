@@ -73,6 +73,10 @@ class LoopState:
         self._folder = folder
         return self.table
 
+    def discard(self) -> None:
+        """Drop the current version, which must not be read afterwards."""
+        self._folder.discard()
+
 
 def _write_and_read(df: DataFrame, folder: Location) -> DataFrame:
     # Nothing reads the shuffle files behind a written table again, yet they would stay until a garbage collection.

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.learning import naive_bayes
 from tallyweave.learning.clusters import cluster_articles
+from tallyweave.learning.neighbours import with_similar_words
 from tallyweave.learning.themes import discover_themes
-from tallyweave.learning.word_vectors import learn_vectors, with_similar_words
+from tallyweave.learning.word_vectors import learn_vectors
 from tallyweave.operators.counting import article_word_counts
 from tallyweave.plans.scratch import materialize, scratch_path
 from tallyweave.queries.shared_sql import ARTICLE_COUNTS_SQL
-from tallyweave.sources.tables import read_table, read_text_table
+from tallyweave.sources.tables import read_table
 
 
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for every article, from a stored naive Bayes model of the labelled ones."""
-    counts = materialize(article_word_counts(read_text_table(spark, data_dir)))
+    counts = materialize(article_word_counts(read_table(spark, data_dir, "text_lines")))
     model_path = scratch_path(spark, "topic-classifier")
     naive_bayes.train(counts, read_table(spark, data_dir, "articles"), model_path)
     return naive_bayes.classify(counts, model_path)
@@ -43,7 +44,7 @@ FROM scored QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY round(lo
 
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's cluster, of eight formed from word use alone. The labels serve only as a yardstick."""
-    counts = article_word_counts(read_text_table(spark, data_dir))
+    counts = article_word_counts(read_table(spark, data_dir, "text_lines"))
     path = scratch_path(spark, "clusters")
     cluster_articles(counts, read_table(spark, data_dir, "articles"), path)
     return spark.read.parquet(path)
@@ -51,9 +52,9 @@ def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's share of eight themes discovered in the text, with each theme's main words."""
-    return discover_themes(article_word_counts(read_text_table(spark, data_dir))).described_mixes()
+    return discover_themes(article_word_counts(read_table(spark, data_dir, "text_lines"))).described_mixes()
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each frequent word, learned from its neighbours, and its ten most similar words."""
-    return with_similar_words(learn_vectors(read_text_table(spark, data_dir)))
+    return with_similar_words(learn_vectors(read_table(spark, data_dir, "text_lines")))

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from tallyweave.learning import naive_bayes
-from tallyweave.learning.clusters import cluster_articles
+from tallyweave.learning.clusters import cluster_articles, form_clusters, unit_weights
+from tallyweave.learning.neighbours import with_similar_words
 from tallyweave.learning.themes import discover_themes
-from tallyweave.learning.word_vectors import learn_vectors, with_similar_words
+from tallyweave.learning.word_vectors import learn_vectors
 from tallyweave.operators.counting import article_word_counts
 from tallyweave.queries import learning
 from tallyweave.sources.tables import read_table
-from tests.support import text_frame
+from tests.support import bag, count_words, text_frame
 
 LINES, LABELS = "article_id long, line string", "article_id long, topic string"
 TOPICS = ["fish", "star", "tree"]
@@ -99,6 +100,14 @@ def test_clusters_keep_planted_topics_apart_without_labels(spark, tmp_path, line
     assert purity(dict(spark.read.parquet(str(tmp_path / "clusters")).collect())) > 0.95
 
 
+def test_clusters_are_the_same_at_any_partition_count(lines, configure):
+    def clusters(partitions: int):
+        configure({"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"})
+        return bag(form_clusters(unit_weights(article_word_counts(lines.repartition(partitions))), passes=3))
+
+    assert clusters(2) == clusters(5)
+
+
 def test_fewer_articles_than_clusters_and_no_shared_words(spark, tmp_path):
     counts = article_word_counts(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c c")], LINES))
     cluster_articles(counts, spark.createDataFrame([(1, "x")], LABELS), str(tmp_path / "clusters"))
@@ -117,6 +126,24 @@ def test_themes_match_the_planted_topics(spark, lines):
     assert sorted([word[:4] for word in words] for words in main_words) == [[topic] * 10 for topic in TOPICS]
 
 
+def test_a_word_in_just_enough_articles_keeps_its_weight_beside_much_other_text(spark):
+    other = spark.range(400_000).selectExpr("id DIV 100 AS article_id", "string(id % 7919) AS word", "1L AS cnt")
+    rare = spark.createDataFrame([*((article, "thrice", 1) for article in range(3)), (1, "twice", 1), (2, "twice", 1)])
+    words = {row.word for row in discover_themes(other.union(rare), passes=1).weights.where("weight > 0").collect()}
+    assert len(words) == 7919 + 1 and "thrice" in words
+
+
+def test_every_frequent_word_gets_a_vector_and_nearly_all_its_true_neighbours(spark, data_root):
+    lines = read_table(spark, str(data_root / "sf0.01"), "text_lines")
+    rows = with_similar_words(learn_vectors(lines), words_per_cell=32).collect()
+    counts = count_words(row.line for row in lines.collect())
+    assert sorted(row.word for row in rows) == sorted(word for word, count in counts.items() if count >= 5)
+    vectors = np.array([row.vector for row in rows])
+    cosines = vectors @ vectors.T - 2 * np.eye(len(rows))
+    true = [{rows[other].word for other in np.argsort(-own)[:10] if own[other] > 0} for own in cosines]
+    assert sum(len(own.intersection(row.similar_words)) for own, row in zip(true, rows)) > 0.9 * sum(map(len, true))
+
+
 def test_similar_words_share_a_topic_and_are_the_nearest_of_all(lines):
     rows = with_similar_words(learn_vectors(lines, dimensions=8), k=5).collect()
     vectors = {row.word: np.array(row.vector) for row in rows}

@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import words
-from tallyweave.plans.sizes import fits_broadcast
+from tallyweave.plans.prefilter import bloom_filtered
+from tallyweave.plans.scratch import materialize
+
+# Bounds the table of the phrases' first words that is broadcast. A longer list only lets more places through.
+_OPENING_SLOTS = 2**20
 
 
 def phrase_counts(lines: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -14,57 +18,41 @@ def phrase_counts(lines: DataFrame, phrases: DataFrame) -> DataFrame:
     A phrase that is null, blank or never found gives 0, 0 and null.
     """
     saved = phrases.select("phrase_id", F.array_join(words("phrase"), " ").alias("wording"))
-    wordings = saved.select("wording").where(F.col("wording") != "").distinct()
-    text = lines.select("line_id", words("line").alias("words"))
-    find = _find_by_anchor if fits_broadcast(phrases) else _find_by_length
-    found = (
-        find(text, wordings)
-        .groupBy("wording")
-        .agg(
-            F.sum("hits").alias("hits"),
-            F.sum("line_rows").alias("line_rows"),
-            F.min("line_id").alias("first_line_id"),
-        )
+    # The rows are stored because their line's number holds only for one reading of the text.
+    candidates = materialize(candidate_hits(lines, saved.select("wording").where(F.col("wording") != "")))
+    found = candidates.groupBy("wording").agg(
+        F.count("*").alias("hits"),
+        F.count_distinct("row_no").alias("line_rows"),
+        F.min("line_id").alias("first_line_id"),
     )
     return saved.join(found, "wording", "left").drop("wording").fillna(0, ["hits", "line_rows"])
 
 
-def _find_by_anchor(text: DataFrame, wordings: DataFrame) -> DataFrame:
-    """For a list small enough to broadcast: check only the lines that hold a phrase's longest word.
+def candidate_hits(lines: DataFrame, wordings: DataFrame) -> DataFrame:
+    """``row_no``, ``line_id`` and ``wording`` for every run of words that is a phrase, and for a few that aren't.
 
-    Long words tend to be rare, so few lines are checked, and no text is shuffled.
+    Two summaries of fixed size are broadcast, however long the list is, and no text is shuffled. One says which
+    lengths a phrase can have that opens with a given word, so that only such runs are built. The other is a Bloom
+    filter of whole wordings.
     """
     terms = F.split("wording", " ")
-    longest = F.array_max(F.transform(terms, lambda term: F.struct(F.length(term), term.alias("term"))))
-    anchored = wordings.select("wording", terms.alias("terms"), longest["term"].alias("anchor"))
-    line_words = text.withColumn("anchor", F.explode(F.array_distinct("words")))
-    candidates = line_words.join(F.broadcast(anchored), "anchor")
-
-    def starts_hit(word: Column, place: Column) -> Column:
-        return (word == F.col("terms")[0]) & (F.slice("words", place + 1, F.size("terms")) == F.col("terms"))
+    openings = wordings.groupBy(_slot(terms[0]).alias("slot")).agg(F.bit_or(_bit(F.size(terms))).alias("length_bits"))
+    # There are few of these: d different lengths take over d * d / 2 words.
+    lengths = wordings.agg(F.collect_set(F.size(terms))).scalar()
 
-    hits = candidates.select("wording", "line_id", F.posexplode(F.filter("words", starts_hit)).alias("nth", "word"))
-    return hits.withColumns({"hits": F.lit(1), "line_rows": (F.col("nth") == 0).cast("int")})
+    text = lines.select(F.monotonically_increasing_id().alias("row_no"), "line_id", words("line").alias("words"))
+    places = text.select("*", F.posexplode("words").alias("place", "word"))
+    starts = places.join(F.broadcast(openings), _slot(F.col("word")) == F.col("slot"))
+    place, length = F.col("place"), F.col("length")
+    fits = (F.col("length_bits").bitwiseAND(_bit(length)) != 0) & (place + length <= F.size("words"))
+    runs = starts.withColumn("lengths", lengths).withColumn("length", F.explode("lengths")).where(fits)
+    wording = F.array_join(F.slice("words", place + 1, length), " ").alias("wording")
+    return bloom_filtered(runs.select("row_no", "line_id", wording), wordings, ["wording"])
 
 
-def _find_by_length(text: DataFrame, wordings: DataFrame) -> DataFrame:
-    """For a list of any size: tally every run of words that is as long as some phrase.
-
-    Only the distinct lengths travel to the tasks, and d different lengths take over d * d / 2 words.
-    """
-    lengths = wordings.agg(F.collect_set(F.size(F.split("wording", " ")))).scalar()
-    sized = text.withColumn("lengths", lengths).withColumn("length", F.explode("lengths"))
-    length = F.col("length")
-    runs = F.transform(_starts(length), lambda start: F.array_join(F.slice("words", start, length), " "))
-    per_line = sized.select("line_id", runs.alias("runs"))
-    # Every run is a hit; the distinct runs, listed after them, each stand for their line.
-    listed = F.posexplode(F.concat("runs", F.array_distinct("runs"))).alias("nth", "wording")
-    is_hit = F.col("nth") < F.col("run_count")
-    tallies = per_line.select("line_id", "runs", F.size("runs").alias("run_count")).select("*", listed)
-    return tallies.withColumns({"hits": is_hit.cast("int"), "line_rows": (~is_hit).cast("int")})
+def _slot(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(_OPENING_SLOTS - 1)
 
 
-def _starts(length: Column) -> Column:
-    """The positions, from 1, at which a run of ``length`` words fits into the line."""
-    last = F.size("words") - length + 1
-    return F.when(last >= 1, F.sequence(F.lit(1), last))
+def _bit(length: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), length % 64)

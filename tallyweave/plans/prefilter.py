@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tallyweave.functions.columns import key_hash, type_of
 from tallyweave.plans.sizes import fits_broadcast
+from tallyweave.plans.skew import lookup_join
 
 # The filter is at most this many 64-bit words. With 8 million keys about 4% of the other rows pass it.
 _FILTER_WORDS = 2**20
 # A key's three bits in its word are chosen by the 6-bit pieces of its hash at these offsets.
 _BIT_OFFSETS = (40, 46, 52)
+_MAX_RANGES = 32
 
 
 def possible_partners(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,6 +30,11 @@ def possible_partners(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     hashes_agree = all(isinstance(kind, IntegralType) or kind == StringType() for kind in kinds)
     if not hashes_agree or fits_broadcast(batch) or fits_broadcast(table):
         return table
+    return bloom_filtered(table, batch, keys)
+
+
+def bloom_filtered(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose integer or string keys pass a Bloom filter of those of ``batch``."""
     word, bits = _word_and_bits(key_hash(batch, keys))
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     word, bits = _word_and_bits(key_hash(table, keys))
@@ -34,6 +42,22 @@ def possible_partners(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     return table.join(F.broadcast(bloom), is_listed, "left_semi")
 
 
+def rows_with_ids(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose integer ``key`` is among those of the stored table ``ids``.
+
+    The ids are summed up in a few ranges that reach the scan, so a table that lies roughly in order of its key
+    has only the row groups near them read.
+    """
+    value = F.col(key)
+    least, greatest = ids.agg(F.min(value), F.max(value)).first()
+    if least is None:
+        return table.where(F.lit(False))
+    stretch = F.floor((value.cast("double") - float(least)) * (_MAX_RANGES / (greatest - least + 1)))
+    ranges = ids.groupBy(stretch).agg(F.min(value), F.max(value)).collect()
+    nearby = table.where(reduce(or_, (value.between(low, high) for _, low, high in ranges)))
+    return lookup_join(possible_partners(nearby, ids, [key]), ids.select(key), [key], "left_semi")
+
+
 def _word_and_bits(digest: Column) -> tuple[Column, Column]:
     one = F.lit(1).cast("bigint")
     places = (F.shiftright(digest, offset).bitwiseAND(63).cast("int") for offset in _BIT_OFFSETS)

@@ -13,14 +13,14 @@ from tallyweave import word_count
 from tallyweave.jobs.index import build_index
 from tallyweave.operators.corpus import trending_words
 from tallyweave.operators.keywords import distinctive_words
-from tallyweave.operators.phrases import phrase_counts
+from tallyweave.operators.phrases import candidate_hits, phrase_counts
 from tallyweave.operators.sequences import cooccurrence_counts, ngram_counts
 from tallyweave.operators.similarity import vocabulary_similarity
 from tallyweave.operators.vocabulary import zipf_fit
 from tallyweave.operators.word_lists import normalized_counts
 from tallyweave.queries.vocabulary import FEED_SIMILARITY_SQL
 from tallyweave.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, text_frame
+from tests.support import assert_matches_sql, bag, final_plan, text_frame
 
 FEED_COUNTS = "feed string, word string, cnt long"
 
@@ -78,6 +78,14 @@ def test_sequences_reach_the_end_of_a_very_long_line(spark):
     assert bag(cooccurrence_counts(lines, 1, min_count=1)) == Counter([("a", "b", 99_999), ("b", "end", 1)])
 
 
+def test_only_runs_that_are_likely_phrases_are_ever_shuffled(spark, as_if_large):
+    lines = spark.range(300).selectExpr("id AS line_id", "array_join(sequence(id, id + 99), ' ') AS line")
+    absent = spark.range(5_000).selectExpr("concat(id, repeat(' x', int(id % 25) + 1)) AS wording")
+    candidates = candidate_hits(lines, absent.union(spark.createDataFrame([("4 5 6",)])))
+    assert 5 <= candidates.count() < 10
+    assert "Exchange" not in final_plan(candidates).split("Range (0, 300")[0].split("Subquery")[0]
+
+
 def test_phrase_hits_overlap_but_match_whole_words_within_one_line(spark, either_size):
     rows = [(5, "a a\ta"), (5, "a a\ta"), (2, "aa a"), (3, "a"), (9, "x " * 20_000 + "a  a")]
     lines = spark.createDataFrame(rows, "line_id long, line string")

@@ -55,7 +55,7 @@ def _merge_runs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored word count of the text files that land in a folder."""
-    lines = stream_lines(spark, args.input, args.files_per_batch)
+    lines = stream_lines(spark, args.input, args.files_per_batch, args.await_uploads)
     count_file_words(lines, Store(spark, args.store), args.every).awaitTermination()
 
 
@@ -100,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "input", "store")
     watch.add_argument("--every", help='keep running, with a trigger interval such as "1 minute"')
     watch.add_argument("--files-per-batch", type=int, help="take in at most this many files at a time")
+    watch.add_argument("--await-uploads", action="store_true", help="let files named *._COPYING_ wait for their rename")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(queries.ready_made()), metavar="name", help="one of %(choices)s")

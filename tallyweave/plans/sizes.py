@@ -1,11 +1,7 @@
 """What Spark knows about the size of a table and of the cluster before anything runs."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.sources.filesystem import Location
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which for a stored table comes from the size of its files."""
@@ -13,8 +9,10 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def file_bytes(df: DataFrame) -> int:
-    """The size of the files that ``df`` reads."""
-    return sum(Location(df.sparkSession, unquote(uri)).size() for uri in df.inputFiles())
+    """The size of the files that ``df`` reads, from the listing that Spark has made of them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -1,6 +1,7 @@
 """Metadata operations on whichever file system a path names: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -40,13 +41,23 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+    def has_matches(self) -> bool:
+        return bool(self._fs.globStatus(self._path))
 
     def matches(self) -> list[str]:
         """The paths that this one matches as a glob."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
 
+    def walk(self) -> Iterator[str]:
+        """The files at any depth below this folder. This takes a call to the JVM for each, so prefer globs."""
+        pending = [self._path]
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield status.getPath().toString()
+
     def last_match(self) -> str | None:
         """The name that sorts last among the paths that this one matches as a glob."""
         statuses = self._fs.globStatus(self._path)
@@ -56,11 +67,11 @@ class Location:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
-    def read_bytes(self, length: int | None = None) -> bytes:
-        """A small file, or the first ``length`` bytes of any file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -1,17 +1,18 @@
 """Write ``key TAB value`` text, and read such output back exactly."""
 
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import column
 from tallyweave.functions.records import key_field, pair_fault, pair_line, value_field
+from tallyweave.plans.scratch import materialize
+from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.filesystem import Location
 from tallyweave.sources.publish import QUARANTINE, new_output_folder, part_number
 
 _BYTE_ORDER_MARK = "\ufeff"
+# An empty file of this name says that some keys of its folder begin with that character.
+_MARKED_KEYS = "_MARKED_KEYS"
 
 
 def write_key_values(
@@ -33,27 +34,30 @@ def write_key_values(
 
 def write_parts(df: DataFrame, path: str, key: str = "word", value: str = "cnt") -> None:
     """Write the text files alone, for jobs that publish more than them in one folder."""
-    df.select(pair_line(column(key), column(value))).write.option("maxRecordsPerFile", 0).text(path)
+    lines, seen = df.select(pair_line(column(key), column(value)).alias("line")), Observation()
+    marked = F.count_if(F.col("line").startswith(_BYTE_ORDER_MARK)).alias("marked")
+    lines.observe(seen, marked).write.option("maxRecordsPerFile", 0).text(path)
+    if seen.get["marked"]:
+        (Location(df.sparkSession, path) / _MARKED_KEYS).write_text("")
 
 
 def read_parts(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an output folder exactly as written: ``part``, the number of the file, and ``line``.
 
     A key may begin with U+FEFF, which Spark's text reader drops as a byte order mark when that key comes
-    first in a file. The rare files that begin so are read on their own, and get the character back.
+    first in a file. Where the writer has noted such keys, a file whose lines fall short of its size gets the
+    character back.
     """
-    files = [unquote(uri) for uri in spark.read.text(str(path)).inputFiles()]
-    mark = _BYTE_ORDER_MARK.encode()
-    with ThreadPoolExecutor() as pool:
-        heads = pool.map(lambda file: Location(spark, file).read_bytes(len(mark)), files)
-        marked = {file for file, head in zip(files, heads) if head == mark}
-    if not marked:
-        return _numbered_lines(spark, [str(path)])
-    lines = _numbered_lines(spark, [file for file in files if file not in marked])
-    lost = F.when(F.monotonically_increasing_id() == 0, _BYTE_ORDER_MARK).otherwise("")
-    for file in sorted(marked):
-        lines = lines.unionByName(_numbered_lines(spark, [file]).withColumn("line", F.concat(lost, "line")))
-    return lines
+    raw = spark.read.text(str(path), lineSep="\n")
+    line = [part_number().alias("part"), F.col("value").alias("line")]
+    if not (Location(spark, path) / _MARKED_KEYS).exists():
+        return raw.select(*line)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial")).alias("place")
+    lines = materialize(raw.select(*line, "_metadata.file_size", place))
+    is_short = F.sum(F.octet_length("line") + 1) < F.max("file_size")
+    firsts = lines.groupBy("part").agg(F.min("place").alias("place"), F.when(is_short, _BYTE_ORDER_MARK).alias("lost"))
+    mended = lookup_join(lines, materialize(firsts.dropna()), ["part", "place"], "left")
+    return mended.select("part", F.concat_ws("", "lost", "line").alias("line"))
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -62,8 +66,3 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_parts(spark, path).select(
         key_field(line).alias("word"), value_field(line).cast("bigint").alias("cnt"), "part"
     )
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    raw = spark.read.text(paths, lineSep="\n")
-    return raw.select(part_number().alias("part"), F.col("value").alias("line"))

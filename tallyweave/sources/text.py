@@ -2,46 +2,81 @@
 
 import re
 from functools import reduce
+from itertools import count, takewhile
 from operator import or_
-from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyweave.plans.sizes import file_bytes
 from tallyweave.sources.filesystem import Location
 
 _GLOB_CHARACTER = re.compile(r"[*?\[{]")
 # How hidden names start. Spark's own listing misses those like _a=1, and folders that a glob matches.
 _HIDDEN = ("/_", "/.")
-# Without the recursive lookup Spark skips nested folders and takes one named like k=1 for a partition.
-_READER_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+_READER_OPTIONS = {
+    # Without this Spark skips nested folders and takes one named like k=1 for a partition.
+    "recursiveFileLookup": True,
+    "ignoreCorruptFiles": False,
+    "ignoreMissingFiles": False,
+    # Hadoop's checksums for local files fail on a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "3650000d"
+# The extensions, in any case, that Spark's text reader always decompresses.
+_CODEC_EXTENSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+# Hadoop's shell gives a file this ending while it uploads it. No Spark source lists such a file.
+_UPLOAD_ENDING = "._COPYING_"
+_EMPTY_BZIP2_BYTES = 14
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str | None = None, repair: bool = True) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, line_sep: str | None = None, repair: bool = True, any_codec: bool = False
+) -> DataFrame:
     """One row per line: ``file_path``, relative to the folder that ``path`` names, and ``line``.
 
-    Nested folders are read; files and folders whose names start with ``_`` or a dot are not. Compressed
-    files are recognized by their extension, and a corrupt one fails the job, as does a missing path.
-    Lines end at LF, CR or CRLF unless ``line_sep`` names the one terminator. A file's leading byte order
-    mark is dropped. Malformed UTF-8 becomes U+FFFD, or without ``repair`` keeps its bytes.
-    """
-    raw = spark.read.options(**_READER_OPTIONS).text(str(path), lineSep=line_sep)
-    base = _base_uri(spark, path)
-    # The listing nearly always shows that no hidden file slipped through, which saves a test on every line.
-    below_base = (urlsplit(uri).path.removeprefix(urlsplit(base).path) for uri in raw.inputFiles())
-    if any(start in file for file in below_base for start in _HIDDEN):
-        raw = raw.where(~_is_hidden(base))
-    return _named_lines(raw, base, repair)
-
+    Nested folders are read; files and folders whose names start with ``_`` or a dot are not. Names that end in
+    ``.gz`` are decompressed, and with ``any_codec`` so are those of Hadoop's other formats. A corrupt file fails
+    the job, as does a missing path. Lines end at LF, CR or CRLF unless ``line_sep`` names the one terminator. A
+    file's leading byte order mark is dropped. Malformed UTF-8 becomes U+FFFD, or without ``repair`` keeps its bytes.
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream that delivers each file once, whole and in one batch, however old it is."""
-    raw = file_stream_reader(spark, files_per_batch).text(str(path))
-    base = _base_uri(spark, path)
-    return _named_lines(raw.where(~_is_hidden(base)), base, repair=True)
+    A plain file whose name misleads Spark's text reader, such as ``notes.bz2``, is read whole by one task.
+    """
+    base, source = _base(spark, path), _without_sink_log(spark, path)
+    raw = spark.read.options(**_READER_OPTIONS).text(source, lineSep=line_sep)
+    packed = _with_codec_extension(spark.read.options(**_READER_OPTIONS), source)
+    if any_codec:
+        _require_bzip2_content(packed, raw, base)
+    if any_codec or not file_bytes(packed):
+        lines = _visible(raw, base, "value")
+    else:
+        lines = _with_misnamed_files(raw, packed, base, line_sep)
+    for pattern in _upload_patterns(spark, path):
+        lines = lines.union(_split_files(_uploads(spark, pattern, base), line_sep))
+    return lines.select("file_path", (F.make_valid_utf8("value") if repair else F.col("value")).alias("line"))
+
+
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, await_uploads: bool = False
+) -> DataFrame:
+    """``read_lines`` as a stream that delivers each file once, whole and in one batch, however old it is.
+
+    A stream sees a file named ``*._COPYING_`` only once it is renamed. If the folder holds one at the start, that
+    is an error unless ``await_uploads`` says that it will be.
+    """
+    base, source = _base(spark, path), _without_sink_log(spark, path)
+    for pattern in [] if await_uploads else _upload_patterns(spark, path):
+        if upload := _uploads(spark, pattern, base).select("file_path").first():
+            raise ValueError(f"a stream can't read {upload.file_path}; rename it, or pass await_uploads")
+    raw = file_stream_reader(spark, files_per_batch).text(source)
+    packed = _with_codec_extension(file_stream_reader(spark, files_per_batch), source)
+    lines = _with_misnamed_files(raw, packed, base, line_sep=None)
+    return lines.select("file_path", F.make_valid_utf8("value").alias("line"))
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -50,25 +85,81 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _base_uri(spark: SparkSession, path: str) -> str:
+def _base(spark: SparkSession, path: str) -> Location:
     """The deepest folder that holds everything ``path`` can match."""
     base = Location(spark, path)
     while _GLOB_CHARACTER.search(str(base)) or not base.is_folder():
         base = base.parent
-    return base.uri.rstrip("/")
+    return base
+
+
+def _without_sink_log(spark: SparkSession, path: str) -> str:
+    """A folder as a glob that matches only itself, so that Spark lists it and ignores any ``_spark_metadata``."""
+    folder = Location(spark, path)
+    return f"{folder.parent / '{'}{folder.name}/}}" if folder.name and folder.is_folder() else str(path)
+
+
+def _is_hidden(path_below_base: Column) -> Column:
+    return reduce(or_, (path_below_base.contains(start) for start in _HIDDEN))
+
+
+def _visible(files: DataFrame, base: Location, value: str) -> DataFrame:
+    below_base = F.substr(F.col("_metadata.file_path"), F.lit(len(base.uri.rstrip("/")) + 1))
+    file_path = F.url_decode(F.replace(F.substr(below_base, F.lit(2)), F.lit("+"), F.lit("%2B")))
+    return files.where(~_is_hidden(below_base)).select(file_path.alias("file_path"), value)
+
+
+def _with_codec_extension(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+    """The files, as they are, that Spark's text reader would decompress though their names don't end in ``.gz``."""
+    any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in name) for name in _CODEC_EXTENSIONS if name != "gz")
+    pattern = f"*.{{G[zZ],gZ,{','.join(any_case)}}}"
+    return reader.format("binaryFile").load(source, schema=_WHOLE_FILES, pathGlobFilter=pattern)
+
+
+def _with_misnamed_files(raw: DataFrame, packed: DataFrame, base: Location, line_sep: str | None) -> DataFrame:
+    name = F.col("_metadata.file_name")
+    extension = F.substring_index(name, ".", -1)
+    is_misnamed = F.lower(extension).isin(*_CODEC_EXTENSIONS) & (extension != "gz") & (extension != name)
+    misnamed = _split_files(_visible(packed, base, "content"), line_sep)
+    return _visible(raw.where(~is_misnamed), base, "value").union(misnamed)
+
+
+def _split_files(files: DataFrame, line_sep: str | None) -> DataFrame:
+    """The lines of whole files, as the text reader gives them. In Latin-1, every byte is a character of its own."""
+
+    def spelled(text: str) -> str:
+        return "".join(f"\\x{byte:02x}" for byte in text.encode())
+
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A" + spelled("\ufeff"), "")
+    pieces = files.select("file_path", F.split(text, spelled(line_sep) if line_sep else r"\r\n?|\n").alias("pieces"))
+    lines = F.slice("pieces", 1, F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int"))
+    rows = pieces.select("file_path", F.explode(lines).alias("value"))
+    return rows.withColumn("value", F.encode("value", "ISO-8859-1").cast("string"))
 
 
-def _path_after(prefix: str) -> Column:
-    return F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 1))
+def _upload_patterns(spark: SparkSession, path: str) -> list[str]:
+    """A glob for each depth below ``path`` at which there are names with the ending of an upload."""
+    top = Location(spark, path)
+    levels = takewhile(Location.has_matches, (top / "/".join("*" * depth) for depth in count(1)))
+    try:
+        patterns = [f"{level}{_UPLOAD_ENDING}" for level in levels]
+    except IllegalArgumentException:
+        # Hadoop can't expand a glob in a folder that holds a name with a colon.
+        return [file for file in top.walk() if file.endswith(_UPLOAD_ENDING)]
+    if top.name.endswith(("*", _UPLOAD_ENDING)):
+        patterns.append(str(top).removesuffix(_UPLOAD_ENDING) + _UPLOAD_ENDING)
+    return [pattern for pattern in patterns if Location(spark, pattern).has_matches()]
 
 
-def _is_hidden(base: str) -> Column:
-    return reduce(or_, (_path_after(base).contains(start) for start in _HIDDEN))
+def _uploads(spark: SparkSession, pattern: str, base: Location) -> DataFrame:
+    files = spark.createDataFrame(spark.sparkContext.binaryFiles(pattern), "path string, content binary")
+    below_base = F.substr(F.col("path"), F.lit(len(str(base).rstrip("/")) + 1))
+    return files.where(~_is_hidden(below_base)).select(F.substr(below_base, F.lit(2)).alias("file_path"), "content")
 
 
-def _named_lines(raw: DataFrame, base: str, repair: bool) -> DataFrame:
-    file_path = F.url_decode(F.replace(_path_after(f"{base}/"), F.lit("+"), F.lit("%2B")))
-    # Without a use for some metadata field, a plan that drops the path copies all of them into every row.
-    filled = raw.where(F.col("_metadata.file_size") > 0)
-    line = F.make_valid_utf8("value") if repair else F.col("value")
-    return filled.select(file_path.alias("file_path"), line.alias("line"))
+def _require_bzip2_content(packed: DataFrame, raw: DataFrame, base: Location) -> None:
+    """Hadoop's reader takes a file that isn't bzip2 for one without lines, where its other codecs fail."""
+    is_bzip2 = F.lower("_metadata.file_name").endswith(".bz2") & (F.col("_metadata.file_size") > _EMPTY_BZIP2_BYTES)
+    with_lines = _visible(raw.where(is_bzip2), base, "value").select("file_path").distinct()
+    if silent := _visible(packed.where(is_bzip2), base, "length").join(with_lines, "file_path", "left_anti").first():
+        raise ValueError(f"{silent.file_path} is not a bzip2 file")

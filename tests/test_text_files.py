@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyweave import read_lines
+from tallyweave.sources.text import stream_lines
+from tallyweave.streaming.sink import start_into_store
 from tests.awkward_tables import BOM
-from tests.support import bag, file_lines, write_files
+from tests.support import bag, file_lines, final_plan, write_files
 
 # The malformed bytes are made up for the test.
 FILES = {
@@ -25,7 +27,17 @@ FILES = {
     "_staging/shown.txt": b"no",
     "_k=1/shown.txt": b"no",
     "_metadata": b"no",
+    "_spark_metadata/0": b"no",
+    "notes.bz2": f"{BOM}plain\r\n\n\x85é\rlast\n".encode() + b"\xff",
+    "deep/n.GZ": b"plain\n",
+    "notes.deflate": b"\n",
+    "empty.zst": b"",
+    "gzip": b"no extension",
+    "b._COPYING_": b"upload\n",
+    "deep/er/c d._COPYING_": b"deep upload",
+    "_staging/e._COPYING_": b"no",
 }
+WITH_COLONS = FILES | {"log-10:30.txt": b"colon", "at 10:30/f.txt": b"colon in folder"}
 
 
 @pytest.mark.parametrize("pattern", ["", "/", "/*"])
@@ -34,6 +46,24 @@ def test_a_folder_gives_every_line_of_every_visible_file(spark, tmp_path, patter
     assert bag(read_lines(spark, folder + pattern)) == Counter(file_lines(FILES))
 
 
+def test_a_folder_may_hold_names_with_colons(spark, tmp_path):
+    assert bag(read_lines(spark, write_files(tmp_path, WITH_COLONS))) == Counter(file_lines(WITH_COLONS))
+
+
+def test_a_stream_gives_the_same_lines_and_refuses_to_pass_over_an_upload_unasked(spark, tmp_path, store):
+    folder = write_files(tmp_path / "in", WITH_COLONS)
+    with pytest.raises(ValueError, match="_COPYING_"):
+        stream_lines(spark, folder)
+    lines = stream_lines(spark, folder, await_uploads=True)
+    start_into_store(lines, store, lambda commit, batch: commit.append("lines", batch)).awaitTermination()
+    assert bag(store.read("lines")) == Counter(row for row in file_lines(WITH_COLONS) if "_COPYING_" not in row[0])
+
+
+def test_a_scan_reads_no_more_of_a_files_metadata_than_its_path(spark, tmp_path):
+    plan = final_plan(read_lines(spark, write_files(tmp_path, {"a.txt": "x"})).select("line"))
+    assert "file_path" in plan and "file_size" not in plan and "Union" not in plan
+
+
 def test_a_file_and_a_glob_are_named_relative_to_their_folder(spark, tmp_path):
     folder = write_files(tmp_path, {"a/1.txt": "x", "a/2.log": "y", "b/3.txt": "z"})
     assert bag(read_lines(spark, f"{folder}/a/2.log")) == {("2.log", "y"): 1}
@@ -48,9 +78,11 @@ def test_a_large_file_is_shared_among_tasks_without_losing_lines(spark, tmp_path
     assert bag(lines) == Counter(file_lines(files))
 
 
-def test_other_compression_formats_are_read_too(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.bz2": bz2.compress(b"packed\n")})
-    assert bag(read_lines(spark, folder)) == {("a.bz2", "packed"): 1}
+def test_other_compression_formats_are_read_on_request_and_checked(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.bz2": bz2.compress(b"packed\n"), "empty.bz2": bz2.compress(b"")})
+    assert bag(read_lines(spark, folder, any_codec=True)) == {("a.bz2", "packed"): 1}
+    with pytest.raises(ValueError, match="b.bz2 is not a bzip2 file"):
+        read_lines(spark, write_files(tmp_path, {"b.bz2": "plain text, made up for the test"}), any_codec=True)
 
 
 @pytest.mark.parametrize("name", ["absent", "*.absent"])

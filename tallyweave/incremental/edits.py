@@ -1,16 +1,16 @@
 """A stored word count that follows corrections to its text.
 
 The store holds the ``counts`` and, in ``edits``, the winning edit of every line changed so far. The original
-text stays where it is, and only the lines that an edit touches are ever split into words again.
+text stays where it is, and only the lines that an edit touches are ever split into words again. A batch
+writes only the signed changes of their words.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.counting import merge_counts, word_count, word_pairs
-from tallyweave.plans.prefilter import possible_partners
+from tallyweave.plans.prefilter import rows_with_ids
 from tallyweave.plans.scratch import materialize, scratch_scope
-from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.store import Commit, Store
 
 COUNTS = "counts"
@@ -20,7 +20,7 @@ EDITS = "edits"
 def store_starting_counts(store: Store, lines: DataFrame) -> bool:
     """Count the unedited text, taking each ``line_id`` once. Returns false if that was done before."""
     counts = word_count(lines.select("line_id", "line").distinct())
-    return store.apply("starting-counts", lambda commit: commit.replace(COUNTS, counts))
+    return store.apply("starting-counts", lambda commit: _add_counts(commit, counts))
 
 
 def apply_edits(store: Store, batch_id: str, lines: DataFrame, edits: DataFrame) -> bool:
@@ -32,19 +32,13 @@ def apply_edits(store: Store, batch_id: str, lines: DataFrame, edits: DataFrame)
     """
 
     def correct(commit: Commit) -> None:
-        offered = _winning_edits(edits)
-        applied = commit.read(EDITS) if commit.has_table(EDITS) else offered.where(F.lit(False))
+        offered = materialize(_winning_edits(edits))
+        applied = rows_with_ids(commit.read(EDITS), offered, "line_id") if commit.has_table(EDITS) else offered.limit(0)
         fresh = materialize(_newer_than_applied(offered, applied))
-        first_edits = fresh.where(F.col("applied").isNull()).select("line_id")
-        candidates = possible_partners(lines.select("line_id", "line"), first_edits, ["line_id"])
-        originals = lookup_join(candidates, first_edits, ["line_id"], "left_semi")
+        originals = rows_with_ids(lines.select("line_id", "line"), fresh.where(F.col("applied").isNull()), "line_id")
         outgoing = originals.distinct().select("line").union(fresh.select("applied.new_line"))
-        corrected = merge_counts(
-            commit.read(COUNTS),
-            word_pairs(fresh, "new_line"),
-            word_pairs(outgoing).withColumn("cnt", -F.col("cnt")),
-        )
-        commit.replace(COUNTS, corrected.where(F.col("cnt") != 0))
+        removed = word_pairs(outgoing).withColumn("cnt", -F.col("cnt"))
+        _add_counts(commit, merge_counts(word_pairs(fresh, "new_line"), removed))
         commit.upsert(EDITS, fresh.drop("applied"), ["line_id"])
 
     with scratch_scope():
@@ -57,6 +51,10 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, "word", "full").fillna(0, ["old_cnt", "new_cnt"])
 
 
+def _add_counts(commit: Commit, changes: DataFrame) -> None:
+    commit.upsert(COUNTS, changes, ["word"], {"cnt": "sum"}, gone_at_zero="cnt")
+
+
 def _winning_edits(edits: DataFrame) -> DataFrame:
     winner = F.max(F.struct("edited_at", "edit_id", "new_line")).alias("winner")
     return edits.groupBy("line_id").agg(winner).select("line_id", "winner.*")

@@ -1,49 +1,51 @@
 """A stored inner join that is kept current while both of its inputs grow.
 
-The store holds the rows loaded so far, in ``left`` and ``right``, and their join in ``pairs``. All three
-change in one batch, so a stop can neither lose nor double a pair.
+The store holds the rows loaded so far and their join in ``pairs``. All change in one batch, so a stop can neither
+lose nor double a pair.
+
+A side's rows are shuffled once, into sorted key buckets, as they are stored. From then on a batch meets the history
+bucket by bucket, without a shuffle. The rows of keys that are hot in their batch would overfill a bucket; they are
+stored apart, with a list of their keys, and joined with salting.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from math import sqrt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import without_nulls
-from tallyweave.incremental.periods import Period, unapplied
-from tallyweave.operators.joins import Keys, inner_join, key_names
+from tallyweave.functions.columns import column, without_nulls
+from tallyweave.incremental.periods import Period, load_periods
+from tallyweave.operators.joins import Keys, inner_join, inner_join_in_place, key_names
 from tallyweave.plans.prefilter import possible_partners
+from tallyweave.plans.scratch import materialize, scratch_scope
+from tallyweave.plans.sizes import shuffle_partitions
+from tallyweave.plans.skew import lookup_join, pairs_per_task
+from tallyweave.sources.shards import read_buckets, write_buckets
 from tallyweave.sources.store import Commit, Store
 
 LEFT, RIGHT, PAIRS = "left", "right", "pairs"
 
-TwoTables = Callable[[DataFrame, DataFrame], DataFrame]
+_FEWEST_HOT_ROWS = 100
 
 
-def extend_join(commit: Commit, left: DataFrame, right: DataFrame, join: TwoTables, narrow: TwoTables) -> None:
-    """Store new rows of both sides and append the pairs that they add.
+@dataclass(frozen=True)
+class _Side:
+    """Stored rows of one side: bucketed tables, the rows set apart from them, and the keys of those."""
 
-    New left rows meet all right rows, and old left rows meet the new right rows, so ``join`` makes every
-    pair exactly once. ``narrow(history, arrivals)`` may first leave out stored rows that can't match. The
-    new rows are joined as stored, where Spark knows their size and broadcasts a small batch.
-    """
-    old_left = commit.read(LEFT) if commit.has_table(LEFT) else None
-    new_left, new_right = commit.append(LEFT, left), commit.append(RIGHT, right)
-    pairs = join(new_left, narrow(commit.read(RIGHT), new_left))
-    if old_left is not None:
-        pairs = pairs.unionByName(join(narrow(old_left, new_right), new_right))
-    commit.append(PAIRS, pairs)
+    bucketed: list[DataFrame]
+    hot: DataFrame
+    hot_keys: DataFrame
 
 
 def add_rows(store: Store, batch_id: str, left: DataFrame, right: DataFrame, on: Keys) -> bool:
-    """Load one batch of both sides. Returns false, and adds nothing, if the batch was applied before."""
-    keys = key_names(on)
-    join, narrow = partial(inner_join, on=keys), partial(possible_partners, keys=keys)
+    """Load one batch of both sides. Returns false, and adds nothing, if the batch was applied before.
 
-    def extend(commit: Commit) -> None:
-        extend_join(commit, without_nulls(left, keys), without_nulls(right, keys), join, narrow)
-
-    return store.apply(batch_id, extend)
+    The store keeps as many buckets as ``spark.sql.shuffle.partitions`` says at its first batch.
+    """
+    return store.apply(batch_id, lambda commit: _extend(commit, left, right, key_names(on)))
 
 
 def load_history(
@@ -55,7 +57,53 @@ def load_history(
     right_time: str,
     periods: Sequence[Period],
 ) -> None:
-    """Load both tables together, period by period. A restart goes on with the first unapplied period."""
-    for period in unapplied(store, periods):
-        new_left, new_right = period.rows_of(left, left_time), period.rows_of(right, right_time)
-        add_rows(store, period.batch_id, new_left, new_right, on)
+    """Load what is new in both tables, period by period. Call it again after a stop or as they grow."""
+
+    def add(commit: Commit, period: Period) -> None:
+        _extend(commit, period.rows_of(left, left_time), period.rows_of(right, right_time), key_names(on))
+
+    load_periods(store, left.select(left_time).union(right.select(right_time)), periods, add)
+
+
+def _extend(commit: Commit, left: DataFrame, right: DataFrame, keys: list[str]) -> None:
+    """Old left rows meet the new right rows, and new left rows meet all, so every pair is made once."""
+    spark = left.sparkSession
+
+    def history(name: str) -> _Side:
+        bucketed = [read_buckets(spark, folder) for folder in commit.folders(name)]
+        return _Side(bucketed, commit.read(f"{name}_hot"), commit.read(f"{name}_hot_keys"))
+
+    with scratch_scope():
+        new_right = _store(commit, RIGHT, right, keys)
+        pairs = _pairs(history(LEFT), new_right, keys) if commit.has_table(LEFT) else []
+        pairs += _pairs(_store(commit, LEFT, left, keys), history(RIGHT), keys)
+        commit.append(PAIRS, reduce(DataFrame.unionByName, pairs))
+
+
+def _store(commit: Commit, name: str, rows: DataFrame, keys: list[str]) -> _Side:
+    spark, rows = rows.sparkSession, without_nulls(rows, keys)
+    buckets = commit.notes.setdefault("buckets", shuffle_partitions(spark))
+    # A key is hot if it would double its bucket, or if two such keys would make far more pairs than one task should.
+    hot_rows = min(max(rows.count() / buckets, _FEWEST_HOT_ROWS), 4 * sqrt(pairs_per_task(spark)))
+    sizes = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
+    hot_keys = commit.append(f"{name}_hot_keys", sizes.where(F.col("_rows") > hot_rows).drop("_rows"))
+    hot = commit.append(f"{name}_hot", lookup_join(rows, hot_keys, keys, "left_semi"))
+    in_buckets = partial(write_buckets, key=keys, num_buckets=buckets)
+    commit.append(name, lookup_join(rows, hot_keys, keys, "left_anti"), in_buckets)
+    return _Side([read_buckets(spark, commit.folders(name)[-1])], hot, hot_keys)
+
+
+def _pairs(left: _Side, right: _Side, keys: list[str]) -> list[DataFrame]:
+    """The join in parts: bucketed with bucketed, hot left with all right, and bucketed left with hot right."""
+
+    def partners(tables: list[DataFrame], hot_keys: DataFrame) -> DataFrame:
+        """Stored, so that Spark sees how few they usually are and broadcasts them."""
+        rows = possible_partners(reduce(DataFrame.unionByName, tables), hot_keys, keys)
+        return materialize(lookup_join(rows, hot_keys, keys, "left_semi"))
+
+    parts = [inner_join_in_place(one, other, keys) for one in left.bucketed for other in right.bucketed]
+    if not left.hot_keys.isEmpty():
+        parts.append(inner_join(left.hot, partners([*right.bucketed, right.hot], left.hot_keys), keys))
+    if not right.hot_keys.isEmpty():
+        parts.append(inner_join(partners(left.bucketed, right.hot_keys), right.hot, keys))
+    return parts

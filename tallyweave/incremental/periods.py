@@ -1,15 +1,16 @@
 """Cut history into periods of time, to load it as a series of batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.clock import wall_time
-from tallyweave.sources.store import Store
+from tallyweave.sources.store import Commit, Store
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,9 @@ class Period:
         return "..".join(moment.isoformat() if moment else "" for moment in (self.start, self.end))
 
     def rows_of(self, df: DataFrame, time_col: str) -> DataFrame:
-        return df.where(self._holds(F.col(time_col)))
+        return df.where(self.holds(F.col(time_col)))
 
-    def _holds(self, time: Column) -> Column:
+    def holds(self, time: Column) -> Column:
         before_end = F.lit(True) if self.end is None else time < wall_time(self.end)
         return time.isNull() | before_end if self.start is None else (time >= wall_time(self.start)) & before_end
 
@@ -45,10 +46,30 @@ def even_periods(df: DataFrame, time_col: str, count: int) -> list[Period]:
     return periods_between([first + length * number for number in range(1, count)])
 
 
-def unapplied(store: Store, periods: Sequence[Period]) -> list[Period]:
-    """The periods still to load. A store that was loaded with other cuts is refused, as they would overlap."""
-    applied = store.snapshot().batches
-    for batch_id, period in zip(applied, periods):
-        if batch_id != period.batch_id:
-            raise ValueError(f"the store holds batch {batch_id} where {period.batch_id} was expected")
-    return list(periods[len(applied) :])
+def load_periods(
+    store: Store, times: DataFrame, periods: Sequence[Period], add: Callable[[Commit, Period], object]
+) -> None:
+    """Call ``add`` for what the store lacks, one batch per period. ``times`` has the one column by which rows are cut.
+
+    Loading goes on from where the store stands, whatever cuts brought it there, and ends just after the newest
+    time. So the same call follows a table that grows. If the rows before that point aren't as many as were loaded,
+    some came late or were removed; that can't be put right by time, and is refused.
+    """
+    time, notes = F.col(times.columns[0]), store.snapshot().notes
+    start = datetime.fromisoformat(notes["loaded_until"]) if "loaded_until" in notes else None
+    newest = times.agg(F.max(time)).first()[0]
+    end = datetime.min if newest is None else newest + timedelta(microseconds=1)
+    cuts = sorted({end, *(period.end for period in periods if period.end is not None and period.end < end)})
+    pending = [Period(*bounds) for bounds in pairwise([start, *(cut for cut in cuts if start is None or cut > start)])]
+
+    is_loaded = F.lit(False) if start is None else Period(None, start).holds(time)
+    earlier, *sizes = times.agg(*map(F.count_if, [is_loaded, *(period.holds(time) for period in pending)])).first()
+    if earlier != notes.get("loaded_rows", 0):
+        raise ValueError(f"{notes['loaded_rows']} rows from before {start} were loaded, but now there are {earlier}")
+
+    def advance(period: Period, rows: int, commit: Commit) -> None:
+        add(commit, period)
+        commit.notes.update(loaded_until=period.end.isoformat(), loaded_rows=commit.notes.get("loaded_rows", 0) + rows)
+
+    for period, rows in zip(pending, sizes, strict=True):
+        store.apply(period.batch_id, partial(advance, period, rows))

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.incremental.periods import Period, unapplied
+from tallyweave.incremental.periods import Period, load_periods
 from tallyweave.operators.counting import tokenize
-from tallyweave.sources.store import Store
+from tallyweave.sources.store import Commit, Store
 
 COUNTS = "counts"
 
@@ -18,20 +18,20 @@ def add_text(store: Store, batch_id: str, lines: DataFrame) -> bool:
     The table holds, per ``word``, its ``cnt`` and when it was ``first_seen`` and ``last_seen``. Returns
     false if the batch was applied before.
     """
-    counts = (
-        tokenize(lines.select("received_at", "line"))
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("cnt"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-    )
-    combine = {"cnt": "sum", "first_seen": "min", "last_seen": "max"}
-    return store.apply(batch_id, lambda commit: commit.upsert(COUNTS, counts, ["word"], combine))
+    return store.apply(batch_id, lambda commit: _merge(commit, lines))
 
 
 def load_history(store: Store, lines: DataFrame, periods: Sequence[Period]) -> None:
-    """Add ``lines`` period by period of ``received_at``. A restart goes on with the first unapplied one."""
-    for period in unapplied(store, periods):
-        add_text(store, period.batch_id, period.rows_of(lines, "received_at"))
+    """Add what is new in ``lines``, period by period of ``received_at``. Call it again after a stop or as they grow."""
+
+    def add(commit: Commit, period: Period) -> None:
+        _merge(commit, period.rows_of(lines, "received_at"))
+
+    load_periods(store, lines.select("received_at"), periods, add)
+
+
+def _merge(commit: Commit, lines: DataFrame) -> None:
+    per_word = tokenize(lines.select("received_at", "line")).groupBy("word")
+    seen = [F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")]
+    combine = {"cnt": "sum", "first_seen": "min", "last_seen": "max"}
+    commit.upsert(COUNTS, per_word.agg(F.count("*").alias("cnt"), *seen), ["word"], combine)

@@ -48,6 +48,11 @@ def inner_join_partitioned(
     return _checked_join(left, right, on, right_on, merge)
 
 
+def inner_join_in_place(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """The rows of ``inner_join`` without any salting, so that sides which are bucketed alike aren't shuffled."""
+    return _checked_join(left, right, on, None, lambda one, other, keys: one.join(other, list(keys)))
+
+
 def inner_join_within(
     left: DataFrame, right: DataFrame, on: Keys, left_time: str, right_time: str, tolerance: timedelta
 ) -> DataFrame:

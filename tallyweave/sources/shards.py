@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +28,20 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(path)).select("*", part_number().alias("shard"), position.alias("pos"))
 
 
-def write_buckets(df: DataFrame, path: str, key: str, num_buckets: int) -> None:
-    """Store all rows in a new folder as a bucketed table, sorted by ``key``.
+def write_buckets(df: DataFrame, path: str, key: str | Sequence[str], num_buckets: int) -> None:
+    """Store all rows in a new folder as a bucketed table, sorted by ``key``, one column or several.
 
     Two tables with the same key type and bucket count can be joined and grouped on the key without a
     shuffle. A bucket is one file, unless a hot key makes it so large that several tasks share the writing.
     """
     require_positive("num_buckets", num_buckets)
-    spark = df.sparkSession
-    bucket = F.pmod(F.hash(column(key)), F.lit(num_buckets))
+    spark, keys = df.sparkSession, [key] if isinstance(key, str) else list(key)
+    bucket = F.pmod(F.hash(*map(column, keys)), F.lit(num_buckets))
     gathered = df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
     with new_output_folder(spark, path) as draft, _catalog_entry(spark) as name:
-        writer = gathered.write.format("parquet").bucketBy(num_buckets, key).sortBy(key)
+        writer = gathered.write.format("parquet").bucketBy(num_buckets, keys).sortBy(keys)
         writer.option("path", draft).saveAsTable(name)
-        layout = {"columns": df.schema.toNullable().toDDL(), "key": key, "buckets": num_buckets}
+        layout = {"columns": df.schema.toNullable().toDDL(), "keys": keys, "buckets": num_buckets}
         (Location(spark, draft) / _LAYOUT_FILE).write_text(json.dumps(layout))
 
 
@@ -49,7 +49,7 @@ def read_buckets(spark: SparkSession, path: str) -> DataFrame:
     """A table that ``write_buckets`` stored, in this or any other session, with its layout known to Spark."""
     folder = Location(spark, path)
     layout = json.loads((folder / _LAYOUT_FILE).read_bytes())
-    key = quoted(layout["key"])
+    key = ", ".join(map(quoted, layout["keys"]))
     location = str(folder).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(

@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from tallyweave.functions.columns import column
 from tallyweave.sources.filesystem import Draft, Location
 
-# A keyed table folds its newest folders into one whenever this many of the same age have gathered.
-FOLD_WIDTH = 4
+# A table folds its newest folders into one whenever this many of the same age have gathered. Readers of a keyed
+# table have to combine its folders, so it folds sooner.
+KEYED_FOLD_WIDTH, APPENDED_FOLD_WIDTH = 4, 8
+
+# Writes rows as Parquet into a new folder.
+Layout = Callable[[DataFrame, str], object]
 
 _MANIFESTS = "_manifests"
 _WRITE = "store_write"
@@ -31,21 +35,34 @@ def _latest(value: Column) -> Column:
 _COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max, "latest": _latest}
 
 
+def partitioned_by(*names: str) -> Layout:
+    """The layout with a subfolder for each value of these columns."""
+    return lambda rows, path: rows.write.parquet(path, partitionBy=list(names))
+
+
 @dataclass
 class _Table:
     columns: str
     folders: list[str] = field(default_factory=list)
     writes: int = 0
+    appends: int = 0
     keys: list[str] = field(default_factory=list)
     combine: dict[str, str] = field(default_factory=dict)
+    gone_at_zero: str | None = None
 
     def one_row_per_key(self, rows: DataFrame) -> DataFrame:
         values = [_COMBINERS[rule](column(name)).alias(name) for name, rule in self.combine.items()]
-        return rows.groupBy(*map(column, self.keys)).agg(*values)
+        return self.present(rows.groupBy(*map(column, self.keys)).agg(*values))
+
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(column(self.gone_at_zero) != 0) if self.gone_at_zero else rows
 
 
 class Snapshot:
-    """The tables of a store as its newest manifest described them when the snapshot was taken."""
+    """The tables of a store as its newest manifest described them when the snapshot was taken.
+
+    ``notes`` are a few JSON values that a job keeps beside its tables, and that change with them.
+    """
 
     def __init__(self, spark: SparkSession, root: Location):
         self._spark, self._root = spark, root
@@ -53,6 +70,7 @@ class Snapshot:
         self.version = int(newest.removesuffix(".json")) if newest else 0
         manifest = json.loads(self._manifest(self.version).read_bytes()) if self.version else {}
         self.batches: list[str] = manifest.get("batches", [])
+        self.notes: dict = manifest.get("notes", {})
         self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
 
     def has_table(self, name: str) -> bool:
@@ -66,6 +84,17 @@ class Snapshot:
         rows = self._scan(name, table.folders)
         return table.one_row_per_key(rows) if table.keys and len(table.folders) > 1 else rows.drop(_WRITE)
 
+    def read_partitions(self, name: str, by: str, values: Collection[int]) -> DataFrame:
+        """Some partitions of a table that is appended to and ``partitioned_by`` a column. No other is listed."""
+        wanted = ",".join(f"{by}={value}" for value in values)
+        folders = self._tables[name].folders if values else []
+        found = [path for folder in folders for path in (self._root / f"{name}/{folder}/{{{wanted}}}").matches()]
+        return self._scan(name, ["/".join(path.split("/")[-2:]) for path in found]).drop(_WRITE)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table."""
+        return [f"{self._root / name}/{folder}" for folder in self._tables[name].folders]
+
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or left by a killed batch, or that a running batch is writing."""
         used = {folder.split("/")[0] for table in self._tables.values() for folder in table.folders}
@@ -87,11 +116,18 @@ class Commit(Snapshot):
         super().__init__(spark, root)
         self._drafts: list[Draft] = []
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
-        folder = self._write(name, rows)
-        self._tables[name].folders.append(folder.name)
-        return self._scan(name, [folder.name]).drop(_WRITE)
+    def append(self, name: str, rows: DataFrame, layout: Layout = partitioned_by()) -> DataFrame:
+        """Add rows to a table as its newest folder, and return them as stored.
+
+        Earlier folders are folded together as in ``upsert``, so their number grows with the logarithm of the batches.
+        """
+        table = self._tables.setdefault(name, _Table(_columns(rows)))
+        if absorbed := table.appends and _folders_to_fold(table.appends, APPENDED_FOLD_WIDTH):
+            folded = self._scan(name, table.folders[-1 - absorbed :]).drop(_WRITE)
+            table.folders[-1 - absorbed :] = [self._write(name, folded, layout).name]
+        table.appends += 1
+        table.folders.append(self._write(name, rows, layout).name)
+        return self._scan(name, table.folders[-1:]).drop(_WRITE)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -100,7 +136,7 @@ class Commit(Snapshot):
 
     def replace_partitions(self, name: str, rows: DataFrame, by: str, values: Collection | None = None) -> None:
         """Swap the partitions with these ``values`` of a date or integer column, or all, for those of ``rows``."""
-        folder = self._write(name, rows, by)
+        folder = self._write(name, rows, partitioned_by(by))
         table = self._tables[name]
         written = [f"{folder.name}/{basename(path)}" for path in (folder / f"{by}=*").matches()]
         replaced = {f"{by}={_NULL_PARTITION if value is None else value}" for value in values or ()}
@@ -108,40 +144,47 @@ class Commit(Snapshot):
         table.folders = kept + written
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        gone_at_zero: str | None = None,
     ) -> None:
         """Insert new keys and update known ones; ``rows`` has one row per key.
 
         ``combine`` says per column how a new value meets the stored one: ``sum``, ``min``, ``max`` or, by
         default, ``latest``. A batch writes only its own keys, and folders are folded together like the
         carries of a counter. So the cost of a batch doesn't grow with the table, each row is rewritten a
-        logarithmic number of times, and a reader combines a logarithmic number of folders.
+        logarithmic number of times, and a reader combines a logarithmic number of folders. A key leaves the
+        table when the summed column ``gone_at_zero`` comes to 0.
         """
         rules = {value: (combine or {}).get(value, "latest") for value in rows.drop(*keys).columns}
         rows = rows.select(*map(column, [*keys, *rules]))
-        table = self._tables.setdefault(name, _Table(_columns(rows), keys=list(keys), combine=rules))
-        if (table.keys, table.combine) != (list(keys), rules):
+        new = _Table(_columns(rows), keys=list(keys), combine=rules, gone_at_zero=gone_at_zero)
+        table = self._tables.setdefault(name, new)
+        if (table.keys, table.combine, table.gone_at_zero) != (new.keys, rules, gone_at_zero):
             raise ValueError(f"table {name} is keyed by {table.keys} and combined as {table.combine}")
-        kept = max(0, len(table.folders) - _folders_to_fold(table.writes + 1))
+        kept = max(0, len(table.folders) - _folders_to_fold(table.writes + 1, KEYED_FOLD_WIDTH))
         if folded := table.folders[kept:]:
             newest = rows.withColumn(_WRITE, F.lit(str(table.writes + 1)))
             rows = table.one_row_per_key(self._scan(name, folded).unionByName(newest))
-        table.folders = [*table.folders[:kept], self._write(name, rows).name]
+        table.folders = [*table.folders[:kept], self._write(name, table.present(rows)).name]
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> Location:
+    def _write(self, name: str, rows: DataFrame, layout: Layout = partitioned_by()) -> Location:
         table = self._tables.setdefault(name, _Table(_columns(rows)))
         if table.columns != _columns(rows):
             raise ValueError(f"table {name} has the columns {table.columns}, not {_columns(rows)}")
         table.writes += 1
         folder = Draft(self._root / name, f"{_WRITE}={table.writes:010d}-")
         self._drafts.append(folder)
-        rows.write.parquet(str(folder), partitionBy=list(partition_by))
+        layout(rows, str(folder))
         return folder
 
     def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         draft = Draft(self._root / _MANIFESTS, "draft-")
-        draft.write_text(json.dumps({"batches": self.batches, "tables": tables}))
+        draft.write_text(json.dumps({"batches": self.batches, "notes": self.notes, "tables": tables}))
         draft.move_to(self._manifest(self.version + 1))
 
     def _abandon(self) -> None:
@@ -182,11 +225,11 @@ class Store:
         return True
 
 
-def _folders_to_fold(write_number: int) -> int:
-    """How many of the newest folders a write absorbs: ``FOLD_WIDTH - 1`` for each carry of the counter."""
-    if write_number % FOLD_WIDTH:
+def _folders_to_fold(write_number: int, width: int) -> int:
+    """How many of the newest folders a write absorbs: ``width - 1`` for each carry of the counter."""
+    if write_number % width:
         return 0
-    return FOLD_WIDTH - 1 + _folders_to_fold(write_number // FOLD_WIDTH)
+    return width - 1 + _folders_to_fold(write_number // width, width)
 
 
 def _columns(rows: DataFrame) -> str:

@@ -1,18 +1,16 @@
 """Running counts and sums, kept in the ``counts`` table of a store."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.operators.counting import word_count
+from tallyweave.plans.prefilter import rows_with_ids
+from tallyweave.plans.scratch import materialize
 from tallyweave.sources.store import Commit, Store
 from tallyweave.streaming.sink import start_into_store
 
-COUNTS = "counts"
+COUNTS, SEEN_LINES = "counts", "seen_lines"
 
 
 def count_file_words(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -32,11 +30,19 @@ def count_file_words(lines: DataFrame, store: Store, every: str | None = None) -
 def count_words_once(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each ``word``'s ``cnt`` over a stream that may repeat lines, counting each ``line_id`` once.
 
-    A repeat may come at any distance, so there is no watermark, and the state holds every id but no text.
+    A repeat may come at any distance, so the store keeps every id, but no text, in ``seen_lines``. A batch reads
+    only the ids near its own. Unlike Spark's stateful deduplication, this folds a flood of one line before the shuffle.
     """
-    deliveries = lines.select("line_id", "line")
-    first_deliveries = deliveries.mapInArrow(_drop_nearby_repeats, deliveries.schema).dropDuplicates(["line_id"])
-    return start_into_store(word_count(first_deliveries), store, _upsert_words, "update", every)
+
+    def add(commit: Commit, batch: DataFrame) -> None:
+        fresh = materialize(batch.distinct())
+        if commit.has_table(SEEN_LINES):
+            repeats = materialize(rows_with_ids(commit.read(SEEN_LINES), fresh.select("line_id"), "line_id"))
+            fresh = fresh.join(repeats, "line_id", "left_anti")
+        commit.append(SEEN_LINES, fresh.select("line_id"), lambda ids, path: ids.orderBy("line_id").write.parquet(path))
+        commit.upsert(COUNTS, word_count(fresh), ["word"], {"cnt": "sum"})
+
+    return start_into_store(lines.select("line_id", "line"), store, add, every=every)
 
 
 def sum_weights(weights: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -49,10 +55,3 @@ def sum_weights(weights: DataFrame, store: Store, every: str | None = None) -> S
 
 def _upsert_words(commit: Commit, changed: DataFrame) -> None:
     commit.upsert(COUNTS, changed, ["word"])
-
-
-def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out repeats before the shuffle, which would otherwise send a flood of one line to a single task."""
-    for batch in batches:
-        _, first_rows = np.unique(batch["line_id"].to_numpy(), return_index=True)
-        yield batch.take(first_rows)

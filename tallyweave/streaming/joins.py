@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweave.functions.clock import wall_time
+from tallyweave.functions.clock import wall_seconds
 from tallyweave.functions.columns import without_nulls
-from tallyweave.incremental.joins import PAIRS, extend_join
+from tallyweave.incremental.joins import LEFT, PAIRS, RIGHT
 from tallyweave.operators.joins import Keys, inner_join, inner_join_within, key_names
 from tallyweave.plans.prefilter import possible_partners
-from tallyweave.sources.store import Commit, Store
+from tallyweave.sources.store import Commit, Store, partitioned_by
 from tallyweave.streaming.sink import start_into_store
 
+SLOT = "time_slot"
+_TOLERANCES_PER_SLOT, _SHORTEST_SLOT = 6, timedelta(hours=1)
+
 
 def join_stream_to_table(
     stream: DataFrame, table: DataFrame, on: Keys, store: Store, every: str | None = None
@@ -44,28 +47,40 @@ def join_streams(
 
     No pair is lost to lateness, so no row may ever be forgotten. Spark's own stream-stream join would then
     hold both streams in executor state, with all of a hot key in one task. Here the rows seen so far are
-    Parquet tables of the store. A batch reads only the part of them that lies near it in time, and its hot
-    keys are salted.
+    Parquet tables of the store, with a folder per slot of time. A batch reads only the slots that its rows can
+    reach, however far apart these lie, and its hot keys are salted.
     """
     keys = key_names(on)
     join = partial(inner_join_within, on=keys, left_time=left_time, right_time=right_time, tolerance=tolerance)
+    slot_seconds = max(_TOLERANCES_PER_SLOT * tolerance, _SHORTEST_SLOT).total_seconds()
+
+    def slot(time: Column) -> Column:
+        return F.floor(wall_seconds(time) / slot_seconds)
 
-    def time_of(side: DataFrame) -> Column:
-        return F.col(left_time if left_time in side.columns else right_time)
+    def stored(commit: Commit, name: str, batch: DataFrame, time: str) -> DataFrame:
+        rows = without_nulls(batch.select(f"{name}.*"), [*keys, time]).withColumn(SLOT, slot(F.col(time)))
+        return commit.append(name, rows, _by_slot).drop(SLOT)
 
-    def within_reach(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-        first, last = arrivals.agg(F.min(time_of(arrivals)), F.max(time_of(arrivals))).first()
-        if first is None:
-            return history.where(F.lit(False))
-        earliest, latest = wall_time(first) - F.lit(tolerance), wall_time(last) + F.lit(tolerance)
-        return possible_partners(history.where(time_of(history).between(earliest, latest)), arrivals, keys)
+    def within_reach(commit: Commit, name: str, arrivals: DataFrame, time: str) -> DataFrame:
+        reached = F.array(slot(F.col(time) - F.lit(tolerance)), slot(F.col(time) + F.lit(tolerance)))
+        # One row per slot: bounded by the calendar, not by the batch.
+        slots = [row[0] for row in arrivals.select(F.explode(reached)).distinct().collect()]
+        return possible_partners(commit.read_partitions(name, SLOT, slots).drop(SLOT), arrivals, keys)
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        new_left = without_nulls(batch.select("left.*"), [*keys, left_time])
-        new_right = without_nulls(batch.select("right.*"), [*keys, right_time])
-        extend_join(commit, new_left, new_right, join, within_reach)
+        """Old left rows meet the new right rows, and new left rows meet all, so every pair is made once."""
+        new_right = stored(commit, RIGHT, batch, right_time)
+        old_left = within_reach(commit, LEFT, new_right, right_time) if commit.has_table(LEFT) else None
+        new_left = stored(commit, LEFT, batch, left_time)
+        pairs = join(new_left, within_reach(commit, RIGHT, new_left, left_time))
+        commit.append(PAIRS, pairs if old_left is None else pairs.unionByName(join(old_left, new_right)))
 
-    both = left.select(F.struct("*").alias("left")).unionByName(
-        right.select(F.struct("*").alias("right")), allowMissingColumns=True
+    both = left.select(F.struct("*").alias(LEFT)).unionByName(
+        right.select(F.struct("*").alias(RIGHT)), allowMissingColumns=True
     )
     return start_into_store(both, store, add, every=every)
+
+
+def _by_slot(rows: DataFrame, path: str) -> None:
+    """Rebalancing gives a quiet slot one file and shares a busy one among many tasks."""
+    partitioned_by(SLOT)(rows.hint("rebalance", SLOT), path)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweave.plans.scratch import scratch_scope
 from tallyweave.sources.store import Commit, Store
 
 _BATCH_PREFIX = "stream-"
@@ -32,7 +33,9 @@ def start_into_store(
         recorded = {applied for applied in store.snapshot().batches if applied.startswith(_BATCH_PREFIX)}
         if not recorded <= {current, previous}:
             raise RuntimeError(f"the checkpoint is at {current}, but the store holds {', '.join(recorded)}")
-        if not store.apply(current, lambda commit: write(commit, batch), forget=previous):
+        with scratch_scope():
+            is_new = store.apply(current, lambda commit: write(commit, batch), forget=previous)
+        if not is_new:
             # Stateful operators advance only when their output is read.
             batch.write.format("noop").mode("append").save()
 

@@ -4,7 +4,10 @@ A watermark would make the result depend on the order in which lines are read, s
 counts are added to the stored ones instead, which also keeps closed windows out of executor memory.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from tallyweave.streaming.sink import start_into_store
 
 HOURLY_COUNTS, SET_ASIDE = "hourly_counts", "set_aside"
 SLOT_COUNTS, TOP_WORDS = "slot_counts", "top_words"
+_MAX_GAPS = 16
 
 
 def count_hourly_words(
@@ -74,8 +78,7 @@ def _touched_window_counts(slots: DataFrame, lines: DataFrame, length: timedelta
     # One row per window: bounded by the calendar, not by the text.
     touched = lines.select(_window_start("written_at", length, slide)).toDF("window_start").distinct().toArrow()
     if starts := touched["window_start"].to_pylist():
-        slot = F.col("slot")
-        slots = slots.where((slot >= wall_time(min(starts))) & (slot < wall_time(max(starts)) + F.lit(length)))
+        slots = slots.where(_may_lie_in(sorted(starts), length))
     return (
         slots.select(_window_start("slot", length, slide).alias("window_start"), "word", "cnt")
         .join(F.broadcast(lines.sparkSession.createDataFrame(touched)), "window_start", "left_semi")
@@ -84,6 +87,16 @@ def _touched_window_counts(slots: DataFrame, lines: DataFrame, length: timedelta
     )
 
 
+def _may_lie_in(starts: list[datetime], length: timedelta) -> Column:
+    """A test of ``slot`` that reaches the scan. It leaves out the widest gaps between windows, as after a late line."""
+    gaps = [(start + length, following) for start, following in pairwise(starts) if following - start > length]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_GAPS])
+    edges = [starts[0], *(edge for gap in widest for edge in gap)]
+    bounds = [*map(wall_time, edges), wall_time(starts[-1]) + F.lit(length)]
+    slot = F.col("slot")
+    return reduce(or_, ((slot >= start) & (slot < end) for start, end in zip(bounds[::2], bounds[1::2], strict=True)))
+
+
 def _window_start(time_col: str, length: timedelta, slide: timedelta) -> Column:
     spans = [f"{span // timedelta(microseconds=1)} microseconds" for span in (length, slide)]
     return F.window(time_col, *spans)["start"]

@@ -1,13 +1,17 @@
 from collections import Counter
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.incremental import daily, edits, joins, word_counts
 from tallyweave.incremental.periods import even_periods, periods_between
+from tallyweave.plans.prefilter import rows_with_ids
+from tallyweave.plans.scratch import materialize
 from tallyweave.queries.incremental import INCREMENTAL_WORD_COUNT_SQL
 from tallyweave.queries.joins import INNER_JOIN_SQL
+from tallyweave.sources.store import Commit
 from tallyweave.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, bag, count_words, final_plan, stop_at_batch
 
@@ -41,8 +45,47 @@ def test_a_stopped_word_count_stays_readable_and_resumes(spark, awkward_dir, sto
     word_counts.load_history(store, lines, PERIODS)
     assert not word_counts.add_text(store, PERIODS[1].batch_id, lines)
     assert_matches_sql(store.read("counts"), INCREMENTAL_WORD_COUNT_SQL, awkward_dir)
-    with pytest.raises(ValueError, match="was expected"):
-        word_counts.load_history(store, lines, periods_between([datetime(2025, 3, 11)]))
+    word_counts.load_history(store, lines, periods_between([datetime(2025, 3, 11)]))
+    assert_matches_sql(store.read("counts"), INCREMENTAL_WORD_COUNT_SQL, awkward_dir)
+
+
+def test_a_word_count_follows_a_growing_table_and_refuses_late_rows(spark, awkward_dir, store):
+    lines = read_table(spark, awkward_dir, "text_lines")
+    for so_far in (lines.limit(0), PERIODS[0].rows_of(lines, "received_at")):
+        word_counts.load_history(store, so_far, PERIODS)
+    with stop_at_batch(3):
+        word_counts.load_history(store, lines, even_periods(lines, "received_at", 4))
+    word_counts.load_history(store, lines, even_periods(lines, "received_at", 3))
+    assert_matches_sql(store.read("counts"), INCREMENTAL_WORD_COUNT_SQL, awkward_dir)
+    with pytest.raises(ValueError, match="but now there are"):
+        word_counts.load_history(store, lines.union(lines.where("line_id = 1")), PERIODS)
+
+
+def test_a_join_follows_growing_tables(spark, awkward_dir, store):
+    left, right = (read_table(spark, awkward_dir, name) for name in ("left_records", "right_records"))
+    early = PERIODS[0].rows_of(left, "left_at"), PERIODS[0].rows_of(right, "right_at")
+    joins.load_history(store, *early, "k", "left_at", "right_at", PERIODS)
+    with stop_at_batch(1):
+        joins.load_history(store, left, right, "k", "left_at", "right_at", PERIODS)
+    joins.load_history(store, left, right, "k", "left_at", "right_at", even_periods(left, "left_at", 2))
+    assert_matches_sql(store.read("pairs").select("k", "lv", "rv"), INNER_JOIN_SQL, awkward_dir)
+
+
+def test_a_batch_meets_the_history_without_any_exchange(spark, store, as_if_large):
+    plans, append = [], Commit.append
+
+    def recording_append(commit, name, rows, *layout):
+        if name == joins.PAIRS:
+            plans.append(final_plan(rows))
+        return append(commit, name, rows, *layout)
+
+    left, right = (spark.range(50).selectExpr("id AS k", "id % 2 AS j", f"-id AS {name}") for name in ("lv", "rv"))
+    folding_early = mock.patch("tallyweave.sources.store.APPENDED_FOLD_WIDTH", 2)
+    with mock.patch.object(Commit, "append", recording_append), folding_early:
+        for batch in range(3):
+            joins.add_rows(store, str(batch), left, right, ["k", "j"])
+    assert plans[-1].count("SortMergeJoin") == 4 and "Exchange" not in plans[-1]
+    assert bag(store.read("pairs")) == {(k, k % 2, -k, -k): 9 for k in range(50)}
 
 
 def test_a_stopped_join_neither_loses_nor_doubles_pairs(spark, awkward_dir, store):
@@ -53,7 +96,7 @@ def test_a_stopped_join_neither_loses_nor_doubles_pairs(spark, awkward_dir, stor
     assert bag(first) == bag(PERIODS[0].rows_of(left, "left_at").join(PERIODS[0].rows_of(right, "right_at"), "k"))
 
     joins.load_history(store, left, right, "k", "left_at", "right_at", PERIODS)
-    assert not joins.add_rows(store, PERIODS[2].batch_id, left, right, "k")
+    assert not joins.add_rows(store, store.snapshot().batches[2], left, right, "k")
     assert_matches_sql(store.read("pairs").select("k", "lv", "rv"), INNER_JOIN_SQL, awkward_dir)
     assert set(first.inputFiles()) < set(store.read("pairs").inputFiles())
 
@@ -73,6 +116,22 @@ def test_edits_may_come_late_again_or_on_top_of_each_other(spark, store):
     assert counts_after("newer", [(8, 1, 6, "z"), (9, 2, 6, "c"), (10, 9, 6, None)]) == {"z": 1, "c": 1}
 
 
+def test_an_edit_writes_only_the_words_whose_count_it_changes(spark, store):
+    lines = spark.range(500).selectExpr("id AS line_id", "concat('same w', id) AS line")
+    edits.store_starting_counts(store, lines)
+    edits.apply_edits(store, "one", lines, spark.createDataFrame([(1, 7, day(1), "same w8")], SCHEMAS["line_edits"]))
+    assert dict(spark.read.parquet(store.snapshot().folders("counts")[-1]).collect()) == {"w7": -1, "w8": 1}
+    assert dict(store.read("counts").where("word IN ('same', 'w7', 'w8')").collect()) == {"same": 500, "w8": 2}
+
+
+def test_the_ranges_of_wanted_ids_reach_the_scan(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    ids = spark.createDataFrame([(-(2**63),), (3,), (5,), (2**63 - 1,)], "id long")
+    found = rows_with_ids(materialize(spark.range(100)), ids, "id")
+    assert bag(found) == {(3,): 1, (5,): 1}
+    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,5))" in final_plan(found)
+
+
 def test_rebuilding_days_replaces_those_days_only(spark, store):
     before = [(1, 1, "a"), (2, 1, "b"), (3, 1, "c"), (4, 1, "d"), (None, None, "n")]
     daily.rebuild_days(store, dated_lines(spark, before))

@@ -93,6 +93,13 @@ def test_upserts_combine_correctly_while_their_folders_are_folded(spark, store):
     assert folder_counts == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2, 3]
 
 
+def test_a_table_that_is_appended_to_keeps_few_folders(spark, store):
+    for batch in range(50):
+        store.apply(str(batch), lambda commit: commit.append("t", spark.range(batch, batch + 1, numPartitions=1)))
+    assert bag(store.read("t")) == bag(spark.range(50))
+    assert len(store.snapshot().folders("t")) == 8
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     (folder,) = folders(materialize(numbers(spark, 1)))
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

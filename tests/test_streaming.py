@@ -2,10 +2,12 @@
 
 import os
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 
+from tallyweave.sources.store import Commit
 from tallyweave.sources.tables import read_table, stream_table
 from tallyweave.sources.text import stream_lines
 from tallyweave.streaming import counts, joins, windows
@@ -127,6 +129,23 @@ def test_two_streams_lose_no_pair_to_lateness(store, replay, run_with_a_stop, as
     assert bag(store.read("pairs")) == expected
 
 
+def test_a_batch_with_a_late_row_reads_only_the_slots_it_touches(spark, tmp_path, store):
+    times = [datetime(2025, 1, 1, 3) + 6 * HOUR * slot for slot in range(17)]
+    write_table(tmp_path / "right_records/0.parquet", "right_records", [(1, "r", 0, time, None) for time in times])
+    write_table(tmp_path / "left_records/0.parquet", "left_records", [(1, "l", 0, time) for time in times[::16]])
+    left, right = (stream_table(spark, str(tmp_path / name), name) for name in ("left_records", "right_records"))
+    files, read_partitions = [], Commit.read_partitions
+
+    def recording_read(*arguments):
+        history = read_partitions(*arguments)
+        files.extend(history.inputFiles())
+        return history
+
+    with mock.patch.object(Commit, "read_partitions", recording_read):
+        joins.join_streams(left, right, "k", "left_at", "right_at", HOUR, store).awaitTermination()
+    assert (len(files), len(store.read("right").inputFiles()), store.read("pairs").count()) == (2, 17, 2)
+
+
 def test_a_store_whose_checkpoint_is_lost_is_not_counted_into_again(spark, tmp_path, store):
     store.apply("stream-5", lambda commit: None)
     lines = stream_lines(spark, write_files(tmp_path / "in", {"a.txt": "x"}))

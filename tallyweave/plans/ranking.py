@@ -68,3 +68,22 @@ def with_running_total(df: DataFrame, group: str, order_by: str, value: str, nam
     so_far = Window.partitionBy(group, "band").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     shifted = with_earlier_bands(banded, group, value, name)
     return shifted.withColumn(name, F.col(name) + F.sum(value).over(so_far)).drop("band")
+
+
+def with_previous(df: DataFrame, group: str, order_by: Ordering, value: str, name: str) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of a non-null group, or null. Ties are in any order.
+
+    As in ``with_running_total``, a large group is shared by many tasks. Each band hands its last value on.
+    """
+    place = {"_band": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    banded = materialize(in_order(df, [group, *order_by]).withColumns(place))
+
+    def last_before(order: str, *within: str) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
+
+    last_of_band = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_serial"))).alias(value)
+    bands = banded.groupBy(group, "_band").agg(last_of_band)
+    handed_on = bands.select(group, "_band", last_before("_band", group).alias("_handed_on")).dropna()
+    previous = F.coalesce(last_before("_serial", group, "_band"), "_handed_on")
+    return banded.join(handed_on, [group, "_band"], "left").withColumn(name, previous).drop(*place, "_handed_on")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.jobs.partition_sweep import RESULT_COLUMNS, sweep_partitions
-from tallyweave.operators import join_audit, joins
+from tallyweave.operators import join_audit, joins, versions
 from tallyweave.operators.bucket_join import summarize_pairs
 from tallyweave.operators.join_chain import roll_up
 from tallyweave.plans.scratch import scratch_path
+from tallyweave.sources.publish import publish_table
 from tallyweave.sources.shards import read_buckets, write_buckets
 from tallyweave.sources.tables import read_table
 
@@ -150,3 +151,22 @@ JOIN customer ON o_custkey = c_custkey
 JOIN nation ON c_nationkey = n_nationkey
 GROUP BY ALL
 """
+
+
+def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each left record with the version of its key that was in force at its time, from a stored history."""
+    changes = read_table(spark, data_dir, "right_records").select("k", "rv", "right_at")
+    history = publish_table(versions.version_history(changes, "k", "right_at"), scratch_path(spark, "versions"))
+    records = read_table(spark, data_dir, "left_records").select("k", "lv", "left_at")
+    return versions.join_as_of(records, history, "k", "left_at")
+
+
+POINT_IN_TIME_JOIN_SQL = """
+WITH history AS (
+    SELECT k, max(rv) AS rv, right_at AS valid_from, lead(right_at) OVER (PARTITION BY k ORDER BY right_at) AS valid_to
+    FROM right_records WHERE right_at IS NOT NULL GROUP BY k, right_at
+)
+SELECT k, lv, left_at, rv, valid_from, valid_to
+FROM left_records JOIN history USING (k)
+WHERE left_at >= valid_from AND (valid_to IS NULL OR left_at < valid_to)
+"""

@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -14,12 +15,14 @@ _WITHOUT_OUTER_PUNCTUATION = r"(?s)\P{P}(?:.*\P{P})?"
 def normalized(token: Column | str) -> Column:
     """``token`` in lower case, then in Unicode form NFC, then without leading and trailing punctuation.
 
-    Spark has no function for Unicode forms, so the first two steps run in Python on Arrow batches. Apply
-    this to distinct tokens rather than to running text.
+    Spark has no function for Unicode forms, so tokens beyond ASCII take the first two steps in Python, on Arrow
+    batches. Apply this to distinct tokens rather than to running text.
     """
-    return F.regexp_extract(F.arrow_udf(_lower_and_compose, StringType())(token), _WITHOUT_OUTER_PUNCTUATION, 0)
+    token = F.col(token) if isinstance(token, str) else token
+    composed = F.arrow_udf(_lower_and_compose, StringType())(F.when(F.octet_length(token) > F.length(token), token))
+    return F.regexp_extract(F.coalesce(composed, F.lower(token)), _WITHOUT_OUTER_PUNCTUATION, 0)
 
 
 def _lower_and_compose(tokens: pa.Array) -> pa.Array:
-    folded = [token and unicodedata.normalize("NFC", token.lower()) for token in tokens.to_pylist()]
-    return pa.array(folded, pa.string())
+    folded = [unicodedata.normalize("NFC", token.lower()) for token in tokens.drop_null().to_pylist()]
+    return pc.replace_with_mask(tokens, tokens.is_valid(), pa.array(folded, tokens.type))

@@ -9,9 +9,6 @@ from tallyweave.functions.columns import column
 from tallyweave.plans.sizes import estimated_bytes, require_positive, shuffle_partitions
 
 _MERGE_GROUPS = 256
-# By default Spark cuts files into pieces no smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_ENOUGH_SPLITS = 6
 _FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**18, 2**23
 
 
@@ -29,16 +26,6 @@ def hash_partitioned(df: DataFrame, num_partitions: int, keys: Sequence[str]) ->
     return shuffled.withColumnsRenamed({copy: key for key, copy in copies.items()})
 
 
-def on_all_cores(df: DataFrame) -> DataFrame:
-    """Deal out a table of a few megabytes, which is real work but too small to give every core a split.
-
-    Larger and smaller tables are left as they are, and so are never shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = estimated_bytes(df) / _SMALLEST_SPLIT_BYTES
-    return df.repartition(cores) if 0.5 < splits < min(cores, _ENOUGH_SPLITS) else df
-
-
 def partitions_for(table: DataFrame) -> int:
     """A partition count for work over a stored table that is repeated in partitions which Spark can't merge.
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweave.plans.partitioning import on_all_cores
 from tallyweave.sources.text import file_stream_reader
 
 SCHEMAS = {
@@ -27,11 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str = "text_lines") -> DataFrame:
-    """``read_table`` for text that takes much work per row, so that even a small table keeps all cores busy."""
-    return on_all_cores(read_table(spark, data_dir, name))
-
-
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``path``, as a stream with the declared schema of table ``name``."""
     return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(str(path))

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyweave import inner_join_files
+from tallyweave.jobs.join_files import read_records
 from tallyweave.jobs.partition_sweep import sweep_partitions
 from tallyweave.operators.bucket_join import join_buckets, summarize_pairs
 from tallyweave.queries.joins import presharded_join
@@ -43,6 +44,11 @@ def test_valid_lines_are_joined_and_the_rest_quarantined(spark, tmp_path, either
     assert (tmp_path / "out" / "_SUCCESS").exists()
 
 
+def test_a_line_is_validated_once_however_many_filters_follow(spark, tmp_path):
+    records = read_records(spark, write_files(tmp_path, {"a": "1\tx\n"}), "v").where("k > 0").where("k < 5")
+    assert final_plan(records).count("RLIKE") == 1
+
+
 def test_inputs_may_end_their_lines_in_crlf(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.tsv": "1\ta\r\n"})
     inner_join_files(spark, source, source, str(tmp_path / "out"), line_sep="\r\n")

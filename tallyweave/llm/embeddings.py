@@ -7,7 +7,6 @@ count and one spanning link per vector, never pairs. Recall is audited against b
 """
 
 from dataclasses import dataclass, replace
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +64,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     per_id = embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
     rows = per_id.agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_usable = is_finite & F.exists("embedding", lambda value: value != 0) & F.isnotnull("vec_id") & F.isnotnull("label")
-    rows = materialize(rows.select("vec_id", "embedding", F.when(is_usable, F.xxhash64("label", F.size("embedding"))).alias("space")))
+    is_named = F.isnotnull("vec_id") & F.isnotnull("label")
+    is_usable = is_named & is_finite & F.exists("embedding", lambda value: value != 0)
+    space = F.when(is_usable, F.xxhash64("label", F.size("embedding"))).alias("space")
+    rows = materialize(rows.select("vec_id", "embedding", space))
     usable = rows.where(F.isnotnull("space"))
     per_value = usable.groupBy("space", "embedding")
     vectors = materialize(per_value.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
@@ -122,17 +123,21 @@ def _true_partners(vectors: DataFrame, search: GraphSearch) -> DataFrame:
 
 @keeps_only_result
 def _search(vectors: DataFrame, search: GraphSearch) -> DataFrame:
-    """Per shard and linked vector: ``vec_id``, ``partners`` counted there, and ``linked_to``, the least id it reaches."""
-    radius = sqrt(2 - 2 * search.threshold)
-    members = materialize(overlapping_shards(vectors, search.shard_rows, search.overlap * radius))
+    """Per shard or clique and linked vector: ``vec_id``, its ``partners`` there, and an id it is ``linked_to``."""
+    members, cliques = overlapping_shards(vectors, search.shard_rows, search.threshold, search.overlap)
+    members = materialize(members)
     lists = members.groupBy("shard").applyInArrow(
         lambda shard: _adjacency(shard, search), "shard bigint, vec_id bigint, neighbours array<bigint>"
     )
     neighbours = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours")
     united = lists.groupBy("vec_id").agg(neighbours, F.collect_list("shard").alias("shards"))
-    return members.join(united, "vec_id").groupBy("shard").applyInArrow(
+    searchable = members.join(united.join(cliques.drop("copies"), "vec_id", "left"), "vec_id")
+    found = searchable.groupBy("shard").applyInArrow(
         lambda shard: _links(shard, search), "vec_id bigint, partners bigint, linked_to bigint"
     )
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("vec_id").alias("least"))
+    in_cliques = lookup_join(cliques, totals, ["clique"])
+    return found.union(in_cliques.select("vec_id", F.col("total") - F.col("copies"), "least"))
 
 
 def _adjacency(shard: pa.Table, search: GraphSearch) -> pa.Table:
@@ -154,19 +159,20 @@ def _links(shard: pa.Table, search: GraphSearch) -> pa.Table:
     ones, others = np.nonzero(np.triu(in_reach, 1))
     linked = np.zeros_like(in_reach)
     linked[ones, others] = linked[others, ones] = pair_cosines(points, ones, others) >= search.threshold
-    partners = (linked & ~_share_earlier_shard(shard)) @ shard["copies"].to_numpy()
+    partners = (linked & ~_counted_elsewhere(shard)) @ shard["copies"].to_numpy()
     found = pa.table({"vec_id": ids, "partners": partners, "linked_to": ids[local_components(linked)]})
     return found.filter(linked.any(axis=1))
 
 
-def _share_earlier_shard(shard: pa.Table) -> np.ndarray:
-    """The pairs that are not counted here, since each pair counts in the least shard that holds both."""
+def _counted_elsewhere(shard: pa.Table) -> np.ndarray:
+    """A pair counts in its clique if it has one, and otherwise in the least shard that holds both."""
     holders, shards = _unnested(shard["shards"])
     is_earlier = shards < shard["shard"][0].as_py()
     earlier, columns = np.unique(shards[is_earlier], return_inverse=True)
     is_member = np.zeros((len(shard), len(earlier)), np.float32)
     is_member[holders[is_earlier], columns] = 1
-    return is_member @ is_member.T > 0
+    cliques, in_clique = shard["clique"].fill_null(0).to_numpy(), shard["clique"].is_valid().to_numpy()
+    return (is_member @ is_member.T > 0) | ((cliques[:, None] == cliques) & in_clique)
 
 
 def _unnested(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

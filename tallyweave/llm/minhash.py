@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm.batches import Batches, map_sorted_groups, pack_rows, row_key, runs, text_chunks, unpack_rows
 from tallyweave.llm.components import connected_components
+from tallyweave.llm.tiles import tiles_across_components
 from tallyweave.llm.words import find_sorted, scramble, shingle_sets, split_words
 from tallyweave.plans.prefilter import possible_partners
 from tallyweave.plans.scratch import keeps_only_result, materialize
@@ -175,24 +176,10 @@ def _leader_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles in which every two members of a bucket meet, unless both are of its largest component.
-
-    The outsiders are dealt into the first blocks and the largest component into the later ones. A tile is a
-    block of outsiders and the same or a later block.
-    """
+    """Tiles in which every two members of a bucket meet, unless both are of its largest component."""
     labelled = materialize(_with_component(members.drop("leader"), components))
-    per_bucket = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-    layouts = per_bucket.agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil(F.max("count") / minhash.block_rows).alias("inside"),
-        F.ceil((F.sum("count") - F.max("count")) / minhash.block_rows).alias("outside"),
-    )
-    is_inside, inside, outside = F.col("component") == F.col("largest"), F.col("inside"), F.col("outside")
-    block = F.when(is_inside, outside + F.pmod(F.hash("doc_id"), inside)).otherwise(F.pmod(F.hash("doc_id"), outside))
-    opposite = F.explode(F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1))
-    mixed = lookup_join(labelled, materialize(layouts.where(outside > 0)), ["bucket"])
-    return mixed.select("*", block.alias("block"), opposite.alias("opposite")).select(
-        F.xxhash64("bucket", F.least("block", "opposite"), F.greatest("block", "opposite")).alias("tile"),
+    return tiles_across_components(labelled, "bucket", "doc_id", minhash.block_rows).select(
+        "tile",
         "band",
         "doc_id",
         "component",

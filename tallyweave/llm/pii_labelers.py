@@ -19,9 +19,9 @@ LABELERS = ("regex", "gazetteer", "context")
 _GIVEN_NAMES = frozenset(
     """Alejandro Alice Andreas Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David Elena Elizabeth
     Emily Emma François Hans Isabel Isabelle Jacques James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia
-    Jürgen Karen Klaus Laura Linda Lucía Luis Manuel Maria María Marie Mary Michael Michel Monika Nathalie Nicolas Olivia
-    Patricia Paul Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William
-    Wolfgang""".split()
+    Jürgen Karen Klaus Laura Linda Lucía Luis Manuel Maria María Marie Mary Michael Michel Monika Nathalie Nicolas
+    Olivia Patricia Paul Peter Petra Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula
+    William Wolfgang""".split()
 )
 # Words that mark a capitalized phrase as a place, a body or a title rather than a person.
 _NOT_NAMES = frozenset(

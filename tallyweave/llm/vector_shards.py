@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.llm.tiles import tiles_across_components
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup_join
 
@@ -28,36 +29,49 @@ def unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def overlapping_shards(vectors: DataFrame, shard_rows: int, reach: float) -> DataFrame:
-    """Each row of ``space``, ``vec_id``, ``copies`` and ``embedding``, once for every ``shard`` that it belongs to.
+def overlapping_shards(
+    vectors: DataFrame, shard_rows: int, threshold: float, overlap: float = 1.0
+) -> tuple[DataFrame, DataFrame]:
+    """From ``space``, ``vec_id``, ``copies`` and ``embedding``: a row for every ``shard`` of a vector, and cliques.
 
-    Every space starts as one shard. A shard of more than ``shard_rows`` is split by k-means, again and again. A
-    vector joins its nearest cluster, and every other whose border is nearer than the usual extent, along one
-    direction, of a step of length ``reach``. What is too dense to split is cut into blocks, and every two blocks
-    make a shard, so all its pairs still meet. Only the centres are fitted on a sample.
+    Every space starts as one shard. A shard of more than ``shard_rows`` is split by k-means, again and again; only
+    the centres are fitted on a sample. A vector joins its nearest cluster, and every other whose border is within
+    ``overlap`` times the usual extent, along one direction, of a link at the cosine ``threshold``.
+
+    A cluster of near copies is too dense to split. Its members within half a link's angle of the centre are all
+    linked, by the triangle inequality. They are returned as a ``clique``, with ``vec_id`` and ``copies``, and need not
+    meet. All its other pairs meet in tiles.
     """
     columns = ["shard", "vec_id", "copies", "embedding"]
-    pending = vectors.withColumnRenamed("space", "shard").withColumn("parent_rows", F.lit(float("inf")))
-    finished = []
+    whole_spaces = {"shard": F.col("space"), "parent_rows": F.lit(float("inf")), "to_centre": F.lit(0.0)}
+    pending, small, dense = vectors.withColumns(whole_spaces), [], []
     while True:
         is_dense = (F.count("*") > _DENSE_SHARE * F.max("parent_rows")).alias("is_dense")
         sizes = pending.groupBy("shard").agg(F.count("*").alias("rows"), is_dense)
         large = materialize(sizes.where(F.col("rows") > shard_rows))
-        finished.append(lookup_join(pending, large, ["shard"], "left_anti").select(*columns))
-        dense, divisible = large.agg(F.count_if("is_dense"), F.count_if(~F.col("is_dense"))).first()
-        members = lookup_join(pending.select(*columns), large, ["shard"])
-        if dense:
-            finished.append(_block_pairs(members.where("is_dense"), shard_rows).select(*columns))
-        if not divisible:
-            return reduce(DataFrame.union, finished)
-        pending = materialize(_clusters(members.where(~F.col("is_dense")), shard_rows, reach))
-
-
-def _block_pairs(members: DataFrame, shard_rows: int) -> DataFrame:
-    blocks = F.ceil(2 * F.col("rows") / shard_rows)
-    own, other = F.pmod(F.xxhash64("vec_id"), blocks), F.col("other")
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).where(own != other)
-    return paired.withColumn("shard", F.xxhash64("shard", F.least(own, other), F.greatest(own, other)))
+        small.append(lookup_join(pending, large, ["shard"], "left_anti").select(*columns))
+        any_dense, any_divisible = large.agg(F.bool_or("is_dense"), F.bool_or(~F.col("is_dense"))).first()
+        members = lookup_join(pending, large, ["shard"])
+        if any_dense:
+            dense.append(members.where("is_dense").select(*columns, "to_centre"))
+        if not any_divisible:
+            break
+        divisible = members.where(~F.col("is_dense")).select(*columns, "rows")
+        pending = materialize(_clusters(divisible, shard_rows, overlap * sqrt(2 - 2 * threshold)))
+    if not dense:
+        return reduce(DataFrame.union, small), vectors.limit(0).select("vec_id", "copies", F.lit(0).alias("clique"))
+    tiles, cliques = _tiles_and_cliques(reduce(DataFrame.union, dense), shard_rows, threshold)
+    return reduce(DataFrame.union, [*small, tiles.select(*columns)]), cliques
+
+
+def _tiles_and_cliques(dense: DataFrame, shard_rows: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    cores = dense.where(F.col("to_centre") > sqrt((1 + threshold) / 2) + 1e-9)
+    cliques = materialize(cores.groupBy("vec_id", "copies").agg(F.min("shard").alias("clique")))
+    component = F.coalesce("clique", F.xxhash64("vec_id"))
+    members = materialize(dense.join(cliques, ["vec_id", "copies"], "left").withColumn("component", component))
+    tiles = tiles_across_components(members, "shard", "vec_id", ceil(shard_rows / 2))
+    # A shard searches all its members, so a block needs no tile with itself.
+    return tiles.where(F.col("block") != F.col("opposite")).withColumn("shard", F.col("tile")), cliques
 
 
 def _clusters(members: DataFrame, shard_rows: int, reach: float) -> DataFrame:
@@ -70,12 +84,14 @@ def _clusters(members: DataFrame, shard_rows: int, reach: float) -> DataFrame:
         return pa.table({"shard": [shard], "rows": [rows], "centres": [centres.tobytes()]})
 
     def assign(vectors: pa.Table, model: pa.Table) -> pa.Table:
-        holders = clusters = np.empty(0, np.int64)
-        if len(vectors):
-            points = unit_rows(vectors["embedding"])
-            centres = np.frombuffer(model["centres"][0].as_py()).reshape(-1, points.shape[1])
-            holders, clusters = _memberships(points, centres, reach / sqrt(points.shape[1]))
-        return vectors.take(holders).append_column("cluster", pa.array(clusters))
+        if not len(vectors):
+            return pa.table({})
+        points = unit_rows(vectors["embedding"])
+        centres = np.frombuffer(model["centres"][0].as_py()).reshape(-1, points.shape[1])
+        cosines = points @ centres.T
+        holders, clusters = _memberships(cosines, centres, reach / sqrt(points.shape[1]))
+        placed = vectors.take(holders).append_column("cluster", pa.array(clusters))
+        return placed.append_column("to_centre", pa.array(cosines[holders, clusters]))
 
     draw = F.pmod(F.xxhash64("shard", "vec_id"), F.lit(2**53)) / 2**53
     sample = members.withColumn("draw", draw).where(F.col("draw") * F.col("rows") < _CLUSTER_SAMPLE)
@@ -83,10 +99,10 @@ def _clusters(members: DataFrame, shard_rows: int, reach: float) -> DataFrame:
     slices = F.ceil(F.col("rows") / _ROWS_PER_SLICE)
     sliced = members.withColumn("slice", F.pmod(F.xxhash64("vec_id"), slices))
     handed_out = models.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    schema = sliced.withColumn("cluster", F.lit(None).cast("bigint")).schema
-    assigned = sliced.groupBy("shard", "slice").cogroup(handed_out.groupBy("shard", "slice")).applyInArrow(assign, schema)
-    child = F.xxhash64("shard", "cluster").alias("shard")
-    return assigned.select(child, "vec_id", "copies", "embedding", F.col("rows").alias("parent_rows"))
+    schema = sliced.withColumns({"cluster": F.lit(None).cast("bigint"), "to_centre": F.lit(None).cast("double")}).schema
+    with_centres = sliced.groupBy("shard", "slice").cogroup(handed_out.groupBy("shard", "slice"))
+    children = with_centres.applyInArrow(assign, schema).withColumn("shard", F.xxhash64("shard", "cluster"))
+    return children.withColumnRenamed("rows", "parent_rows").drop("slice", "cluster")
 
 
 def _k_means(points: np.ndarray, count: int, reach: float) -> np.ndarray:
@@ -101,8 +117,7 @@ def _k_means(points: np.ndarray, count: int, reach: float) -> np.ndarray:
     return centres
 
 
-def _memberships(points: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    scores = points @ centres.T
+def _memberships(cosines: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    # A difference of two scores, over the distance between their centres, is the distance to their border.
-    return np.nonzero(scores.max(axis=1, keepdims=True) - scores <= margin * apart[scores.argmax(axis=1)])
+    # A difference of two cosines, over the distance between their centres, is the distance to their border.
+    return np.nonzero(cosines.max(axis=1, keepdims=True) - cosines <= margin * apart[cosines.argmax(axis=1)])

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -58,9 +60,19 @@ def test_sharded_search_has_high_recall_and_no_false_link(spark, points, as_if_l
 def test_shards_stay_small_around_a_huge_cluster(spark, points):
     rows = [(0, vec_id, 1, point.tolist()) for vec_id, point in enumerate(points)]
     vectors = spark.createDataFrame(rows, "space long, vec_id long, copies long, embedding array<float>")
-    members = overlapping_shards(vectors, 200, 0.37)
+    members, cliques = overlapping_shards(vectors, 200, 0.93)
     assert max(dict(members.groupBy("shard").count().collect()).values()) < 260
-    assert members.select("vec_id").distinct().count() == len(points)
+    assert members.select("vec_id").union(cliques.select("vec_id")).distinct().count() == len(points)
+    assert cliques.count() == 451 and members.join(cliques, "vec_id").count() <= 3 * 451
+
+
+def test_a_dense_cluster_that_is_only_partly_a_clique_is_counted_exactly(spark):
+    rng = np.random.default_rng(1)
+    centre = unit(np.ones((150, 16)))
+    shells = np.vstack([turned(rng, centre, cosine) for cosine in (0.999, 0.985, 0.97, 0.96)])
+    rows = [(vec_id, point.tolist(), 1) for vec_id, point in enumerate([*shells, *shells[::50]])]
+    found = near_duplicate_vectors(embeddings(spark, rows), GraphSearch(shard_rows=200))
+    assert sorted(found.drop("recall").collect()) == sorted(brute_force.near_duplicate_vectors(rows))
 
 
 def test_a_search_that_misses_too_much_fails_its_audit(spark, points):

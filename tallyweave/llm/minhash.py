@@ -8,8 +8,10 @@ listed:
    in linear time, however large it is.
 2. Where a bucket still holds several components, every pair across them is examined, in tiles of bounded size.
    The bucket's largest component is not paired with itself.
+3. Shared boilerplate crowds a bucket with documents that aren't duplicates. These are first dealt anew by their
+   rarest shingles, which parts them without losing any link.
 
-Either way signatures are compared first. Only documents that pass are joined to their texts, and a link stands
+In every tile signatures are compared first. Only documents that pass are joined to their texts, and a link stands
 only if it holds on the full sets.
 """
 
@@ -21,12 +23,12 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.llm.batches import Batches, map_sorted_groups, pack_rows, row_key, runs, text_chunks, unpack_rows
 from tallyweave.llm.components import connected_components
-from tallyweave.llm.tiles import tiles_across_components
+from tallyweave.llm.tiles import tiles_across_parties
 from tallyweave.llm.words import find_sorted, scramble, shingle_sets, split_words
 from tallyweave.plans.prefilter import possible_partners
 from tallyweave.plans.scratch import keeps_only_result, materialize
@@ -62,6 +64,10 @@ class MinHash:
     def length(self) -> int:
         return self.bands * self.rows_per_band
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def least_agreement(self) -> float:
         """In how many places two signatures must agree for their sets to be compared."""
@@ -100,7 +106,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     members = materialize(_shared_buckets(originals, minhash))
     suspects = materialize(_with_texts(originals.join(members.select("doc_id").distinct(), "doc_id"), docs))
     stars = connected_components(_links(_leader_tiles(members, minhash), suspects, minhash))
-    bridges = _links(_remaining_tiles(members, stars, minhash), suspects, minhash)
+    bridges = _links(_remaining_tiles(members, stars, suspects, minhash), suspects, minhash)
     components = connected_components(stars.union(bridges))
 
     of_set = materialize(_with_component(originals, components).select("set_digest", "component"))
@@ -175,10 +181,18 @@ def _leader_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles in which every two members of a bucket meet, unless both are of its largest component."""
+def _remaining_tiles(members: DataFrame, components: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless they are known to be connected or to differ."""
     labelled = materialize(_with_component(members.drop("leader"), components))
-    return tiles_across_components(labelled, "bucket", "doc_id", minhash.block_rows).select(
+    per_bucket = labelled.groupBy("bucket", "component").count().groupBy("bucket")
+    outsiders = per_bucket.agg((F.sum("count") - F.max("count")).alias("outsiders")).where("outsiders > 0")
+    mixed = materialize(lookup_join(labelled, materialize(outsiders), ["bucket"]))
+    is_crowded = F.col("outsiders") > minhash.block_rows
+    entries = mixed.where(~is_crowded).drop("outsiders").withColumn("party", F.col("component"))
+    if not (crowded := mixed.where(is_crowded).select("doc_id", "component")).isEmpty():
+        dealt_anew = _rare_shingle_buckets(crowded.distinct().join(suspects, "doc_id"), minhash)
+        entries = entries.unionByName(dealt_anew, allowMissingColumns=True)
+    return tiles_across_parties(entries, "bucket", "doc_id", minhash.block_rows).select(
         "tile",
         "band",
         "doc_id",
@@ -188,6 +202,35 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, minhash: MinHash
     )
 
 
+@keeps_only_result
+def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Buckets in which every linked pair of ``docs`` meets, by prefix filtering (Xiao et al., 2008).
+
+    Number each document's shingles from the commonest. Two documents at threshold t share at least t of the larger
+    and 2t / (1 + t) of the smaller, so the rarest shingle that they share comes at least that late in each. Only
+    such shingles open a bucket, and those documents for which it is too early to be the smaller needn't meet.
+    """
+
+    def one_row_each(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            owners = np.repeat(np.arange(len(chunk)), chunk["n_shingles"])
+            shingles = pa.array(np.concatenate(minhash.sets(chunk["text"])).view(np.int64))
+            yield chunk.drop_columns("text").take(owners).append_column("bucket", shingles)
+
+    texts = docs.select("doc_id", "component", "n_shingles", "text")
+    held = materialize(texts.mapInArrow(one_row_each, "doc_id long, component long, n_shingles long, bucket long"))
+    shared = lookup_join(held, materialize(held.groupBy("bucket").count().where("count > 1")), ["bucket"])
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")).cast("bigint")
+
+    def is_as_late_as(share: Fraction) -> Column:
+        return F.col("place") * share.denominator >= F.col("n_shingles") * share.numerator
+
+    threshold = minhash.exact_threshold
+    party = F.when(is_as_late_as(2 * threshold / (1 + threshold)), F.col("component")).alias("party")
+    late = shared.withColumn("place", place).where(is_as_late_as(threshold))
+    return late.select("bucket", "doc_id", "component", party)
+
+
 def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between components that are enough to connect whatever the pairs of each tile connect."""
     left_first = F.desc("is_left")
@@ -232,7 +275,7 @@ def _likely_partners(batch: pa.RecordBatch, components: np.ndarray, minhash: Min
 def _confirm(batch: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
     """Compare likely pairs on their full sets, skipping those that the tile has connected already."""
     sets, sizes = minhash.sets(batch["text"]), batch["n_shingles"].to_pylist()
-    components, threshold = batch["component"].to_numpy().copy(), Fraction(str(minhash.threshold))
+    components, threshold = batch["component"].to_numpy().copy(), minhash.exact_threshold
     links = []
     for tile, row, partners in _likely_partners(batch, components, minhash):
         for partner in partners:

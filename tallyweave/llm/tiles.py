@@ -7,21 +7,21 @@ from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup_join
 
 
-def tiles_across_components(members: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+def tiles_across_parties(members: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Copy each row of a stored table to every ``tile`` that pairs its ``block`` with an ``opposite`` one.
 
-    Every two members of a group meet, unless both are of its largest ``component``: these are known to belong
-    together. The outsiders are dealt into the first blocks and the largest component into the later ones, and a
-    tile is a block of outsiders with the same or a later block. So a giant component with a few outsiders costs
-    rows in proportion to its size, and one without any costs none.
+    Members of one ``party``, which may be null, needn't meet, and those of a group's largest party don't. All other
+    pairs do. The outsiders are dealt into the first blocks and the largest party into the later ones, and a tile is
+    a block of outsiders with the same or a later block. So a giant party with a few outsiders costs rows in
+    proportion to its size, and one without any costs none.
     """
-    per_group = members.groupBy(group, "component").count().groupBy(group)
+    per_group = members.groupBy(group, "party").count().groupBy(group)
     layouts = per_group.agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.max_by("party", F.struct("count", "party")).alias("largest"),
         F.ceil(F.max("count") / block_rows).alias("inside"),
         F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("outside"),
     )
-    is_inside, inside, outside = F.col("component") == F.col("largest"), F.col("inside"), F.col("outside")
+    is_inside, inside, outside = F.col("party").eqNullSafe(F.col("largest")), F.col("inside"), F.col("outside")
     block = F.when(is_inside, outside + F.pmod(F.hash(member), inside)).otherwise(F.pmod(F.hash(member), outside))
     opposite = F.explode(F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1))
     mixed = lookup_join(members, materialize(layouts.where(outside > 0)), [group])

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.tiles import tiles_across_components
+from tallyweave.llm.tiles import tiles_across_parties
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup_join
 
@@ -67,9 +67,9 @@ def overlapping_shards(
 def _tiles_and_cliques(dense: DataFrame, shard_rows: int, threshold: float) -> tuple[DataFrame, DataFrame]:
     cores = dense.where(F.col("to_centre") > sqrt((1 + threshold) / 2) + 1e-9)
     cliques = materialize(cores.groupBy("vec_id", "copies").agg(F.min("shard").alias("clique")))
-    component = F.coalesce("clique", F.xxhash64("vec_id"))
-    members = materialize(dense.join(cliques, ["vec_id", "copies"], "left").withColumn("component", component))
-    tiles = tiles_across_components(members, "shard", "vec_id", ceil(shard_rows / 2))
+    party = F.coalesce("clique", F.xxhash64("vec_id"))
+    members = materialize(dense.join(cliques, ["vec_id", "copies"], "left").withColumn("party", party))
+    tiles = tiles_across_parties(members, "shard", "vec_id", ceil(shard_rows / 2))
     # A shard searches all its members, so a block needs no tile with itself.
     return tiles.where(F.col("block") != F.col("opposite")).withColumn("shard", F.col("tile")), cliques
 

@@ -47,11 +47,21 @@ def test_a_huge_bucket_of_one_component_costs_rows_in_proportion_to_it(spark):
     minhash = MinHash(block_rows=100)
     members = spark.range(5_000).selectExpr("7L AS bucket", "id AS doc_id", "0 AS band", "0L AS leader")
     all_but_one = spark.range(1, 4_999).selectExpr("id AS node", "0L AS component")
-    for tiles in (_leader_tiles(members, minhash), _remaining_tiles(members, all_but_one, minhash)):
+    for tiles in (_leader_tiles(members, minhash), _remaining_tiles(members, all_but_one, None, minhash)):
         sizes = dict(tiles.groupBy("tile").count().collect()).values()
         assert sum(sizes) < 5_100 and max(sizes) < 200
 
 
+def test_a_bucket_crowded_by_boilerplate_leaves_only_its_true_duplicates_to_compare(spark):
+    texts = [f"{prose(0, 100)} {' '.join(f'{doc}x{word}' for word in range(20 + doc % 50))}" for doc in range(3_000)]
+    texts.append(edited(texts[7], [126]))
+    rows = [(doc, len(brute_force.shingle_set(text)), text) for doc, text in enumerate(texts)]
+    suspects = spark.createDataFrame(rows, "doc_id long, n_shingles long, text string")
+    members = suspects.selectExpr("7L AS bucket", "doc_id", "0 AS band")
+    tiles = _remaining_tiles(members, spark.createDataFrame([], "node long, component long"), suspects, MinHash())
+    assert {row.doc_id for row in tiles.collect()} == {7, 3_000}
+
+
 def test_signatures_agree_about_as_often_as_sets_overlap():
     pairs = [(prose(seed, 404), " ".join(prose(seed, 404).split()[:304])) for seed in range(200)]
     one, other = (MinHash().signatures(MinHash().sets(pa.array(side))) for side in zip(*pairs, strict=True))

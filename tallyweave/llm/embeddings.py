@@ -58,34 +58,38 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
 
     Vectors are compared if they have the same length and the same label. One links with nothing if its id, label
     or any component is null, if a component isn't finite, or if all are zero. ``component_id`` is the least id that
-    links lead to, and that vector is ``kept``. Rows that share an id, null included, are one vector: the greatest
-    by label and components. ``recall`` is the audit's figure, and a run that can't reach ``min_recall`` fails.
+    links lead to, and that vector is ``kept``. Rows that share an id, null included, are one vector, chosen
+    by a hash. ``recall`` is the audit's figure, and a run that can't reach ``min_recall`` fails.
     """
-    per_id = embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    rows = per_id.agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_named = F.isnotnull("vec_id") & F.isnotnull("label")
-    is_usable = is_named & is_finite & F.exists("embedding", lambda value: value != 0)
-    space = F.when(is_usable, F.xxhash64("label", F.size("embedding"))).alias("space")
-    rows = materialize(rows.select("vec_id", "embedding", space))
-    usable = rows.where(F.isnotnull("space"))
-    per_value = usable.groupBy("space", "embedding")
-    vectors = materialize(per_value.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    described = _described(embeddings)
+    rows = materialize(described.groupBy("vec_id").agg(F.max("digest").alias("digest")))
+    usable = rows.where(F.isnotnull("digest"))
+    originals = materialize(usable.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    vectors = materialize(described.join(originals, ["vec_id", "digest"]).distinct().drop("digest"))
 
     found, recall = _audited_search(vectors, search)
-    components = connected_components(found.select("vec_id", "linked_to")).withColumnRenamed("node", "original")
-    partners = found.groupBy(F.col("vec_id").alias("original")).agg(F.sum("partners").alias("partners"))
-    originals = vectors.withColumnRenamed("vec_id", "original")
-    outcomes = materialize(originals.join(partners, "original", "left").join(components, "original", "left"))
-    linked = lookup_join(usable, outcomes, ["space", "embedding"]).select(
-        "vec_id",
-        (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "original").alias("component_id"),
+    components = connected_components(found.select("vec_id", "linked_to")).withColumnRenamed("node", "vec_id")
+    partners = found.groupBy("vec_id").agg(F.sum("partners").alias("partners"))
+    outcomes = originals.join(partners, "vec_id", "left").join(components, "vec_id", "left").select(
+        "digest",
+        (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"),
     )
-    every = linked.union(rows.where(F.isnull("space")).select("vec_id", F.lit(0), "vec_id"))
+    linked = lookup_join(usable, materialize(outcomes), ["digest"]).drop("digest")
+    every = linked.union(rows.where(F.isnull("digest")).select("vec_id", F.lit(0), "vec_id"))
     return every.withColumns({"kept": F.col("vec_id").eqNullSafe(F.col("component_id")), "recall": F.lit(recall)})
 
 
+def _described(embeddings: DataFrame) -> DataFrame:
+    """``vec_id``, ``embedding``, the ``space`` in which it is compared and, if it can link at all, a ``digest``."""
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    has_direction = is_finite & F.exists("embedding", lambda value: value != 0)
+    space = F.xxhash64("label", F.size("embedding"))
+    digest = F.array(F.xxhash64(space, "embedding"), F.xxhash64(F.bitwise_not(space), "embedding"))
+    if_usable = F.when(F.isnotnull("vec_id") & F.isnotnull("label") & has_direction, digest).alias("digest")
+    return embeddings.select(F.col("vec_id").cast("bigint"), "embedding", space.alias("space"), if_usable)
+
+
 def _audited_search(vectors: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
     expected = materialize(_true_partners(vectors, search))
     for _ in range(search.attempts):

@@ -77,9 +77,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 @keeps_only_result
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = materialize(_weighted_items(benchmark, matching.shingle_words))
+    text = F.make_valid_utf8("text").alias("text")
+    items = materialize(_weighted_items(benchmark.select("item_id", text), matching.shingle_words))
     passes = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / matching.bytes_per_pass)
-    rows = docs.select(row_key(docs).alias("row"), "text")
+    rows = docs.select(row_key(docs).alias("row"), text)
 
     def one_pass(number: int) -> DataFrame:
         block = items.where(F.pmod(F.hash("item"), F.lit(passes)) == number).toArrow()

@@ -97,7 +97,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, hot_string
     require_positive("hot_strings", hot_strings)
     rows = docs.select(row_key(docs).alias("row"), "text")
     routing = _plan_routing(rows, _Routing(window_words), hot_strings)
-    parcels = rows.mapInArrow(lambda batches: _parcels(batches, routing), _PARCELS)
+    # Which copy of a string is sent depends on the order of the rows, so a task that is run again must see the same.
+    parcels = rows.sortWithinPartitions("row.text_hash", "row.doc_id").mapInArrow(
+        lambda batches: _parcels(batches, routing), _PARCELS
+    )
     spans = map_sorted_groups(parcels, "bucket", lambda batch: _repeated_spans(batch, routing), _SPANS)
     per_row = materialize(spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     schema = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, text string"

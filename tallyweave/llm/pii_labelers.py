@@ -56,6 +56,27 @@ _TITLE = r"(?:Dr|Frau|Herr|Mme|Mr|Mrs|Ms|Prof|Sr|Sra)\.? "
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _SPELLED_AT, _SPELLED_DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 
+# The candidates of each kind. A pattern looks behind only after its first character, which lets the search skip ahead.
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9]){15,}+")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_MAILBOX = re.compile(rf"(?<![\w.+-])[\w.+-]++{_SPELLED_AT}[\w-]++(?:{_SPELLED_DOT}[\w-]++)++")
+_ACCOUNT = re.compile(
+    r"[0-9](?<!\w.)(?:[0-9]{12,18}|[0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b"
+)
+# National numbers as North America, France and Germany write them.
+_TELEPHONE = re.compile(
+    r"(?=[+(0-9])(?<![\w.-])"
+    r"(?:(?:\+1 )?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+    r"|0[1-9](?:[ .][0-9]{2}){4}"
+    r"|0[1-9][0-9]{1,3}[ /-][0-9]{6,8})\b"
+)
+_SSN = re.compile(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])")
+_IBAN = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_SECRET = regex.compile(rf"""{_ASSIGNMENT}\K[^\s"',;]{{6,}}|\b(?:{"|".join(_KEY_PREFIXES)})[\w-]{{16,}}""")
+_ADDRESS = regex.compile(rf"(?<!\S)[0-9]{{1,5}}(?: {_CAPITALIZED}){{2,3}}\b")
+_NAME = regex.compile(rf"\b(?:{_TITLE}\K|(?!Dear ){_CAPITALIZED} (?!{_TITLE})){_CAPITALIZED}(?: {_CAPITALIZED})?\b")
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -104,7 +125,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         free_from = domain.end() if start < domain.start() else domain.start()
 
 
-def _is_address(span: str) -> int:
+def _has_valid_octets(span: str) -> int:
     parts = (part.lstrip("0") for part in span.split("."))
     return _vote(all(len(part) <= 3 and int(part or 0) <= 255 for part in parts))
 
@@ -129,9 +150,9 @@ def _has_known_domain(span: str) -> int:
     return any(word.lower() in _TOP_LEVEL_DOMAINS for word in _WORDS.findall(span)[-1:])
 
 
-def _can_be_issued(span: str) -> int:
+def _is_never_issued(span: str) -> bool:
     area, group, serial = span.split("-")
-    return 0 if "000" != area != "666" and area < "900" and group != "00" and serial != "0000" else -1
+    return area in ("000", "666") or area >= "900" or group == "00" or serial == "0000"
 
 
 def _looks_random(span: str) -> int:
@@ -145,110 +166,104 @@ def _is_listed_name(span: str) -> int:
 
 
 KINDS = (
-    Kind("email", "@", _emails, lambda span: 1, _has_known_domain, _MAIL_CUES, base=True),
+    Kind(
+        "email",
+        trigger="@",
+        candidates=_emails,
+        by_form=lambda span: 1,
+        by_lists=_has_known_domain,
+        cues=_MAIL_CUES,
+        base=True,
+    ),
     Kind(
         "ip",
-        "[0-9]",
-        _matches(re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")),
-        _is_address,
-        lambda span: -span.startswith(_IMPERSONAL_ADDRESSES),
-        "address client host ip server",
+        trigger="[0-9]",
+        candidates=_matches(_IP),
+        by_form=_has_valid_octets,
+        by_lists=lambda span: -span.startswith(_IMPERSONAL_ADDRESSES),
+        cues="address client host ip server",
         base=True,
     ),
     Kind(
         "card",
-        "[0-9]",
-        _matches(re.compile(r"[0-9](?:[ -]?[0-9]){15,}+")),
-        lambda span: _passes_luhn(span, 16),
-        _has_known_issuer,
-        _CARD_CUES,
+        trigger="[0-9]",
+        candidates=_matches(_CARD),
+        by_form=lambda span: _passes_luhn(span, 16),
+        by_lists=_has_known_issuer,
+        cues=_CARD_CUES,
         base=True,
     ),
     Kind(
         "phone",
-        "[0-9]",
-        _matches(re.compile(r"\+[0-9][ ().0-9-]+[0-9]")),
-        lambda span: _vote(8 <= len(_digits(span)) <= 15),
-        lambda span: span.startswith(_CALLING_CODES, 1),
-        _PHONE_CUES,
+        trigger="[0-9]",
+        candidates=_matches(_PHONE),
+        by_form=lambda span: _vote(8 <= len(_digits(span)) <= 15),
+        by_lists=lambda span: span.startswith(_CALLING_CODES, 1),
+        cues=_PHONE_CUES,
         base=True,
     ),
     Kind(
         "mailbox",
-        _SPELLED_AT,
-        _matches(re.compile(rf"(?<![\w.+-])[\w.+-]++{_SPELLED_AT}[\w-]++(?:{_SPELLED_DOT}[\w-]++)++")),
-        lambda span: 1,
-        _has_known_domain,
-        _MAIL_CUES,
+        trigger=_SPELLED_AT,
+        candidates=_matches(_MAILBOX),
+        by_form=lambda span: 1,
+        by_lists=_has_known_domain,
+        cues=_MAIL_CUES,
     ),
     Kind(
         "account",
-        "[0-9]",
-        _matches(
-            re.compile(
-                r"[0-9](?<!\w.)"
-                r"(?:[0-9]{12,18}|[0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b"
-            )
-        ),
-        lambda span: _passes_luhn(span, 13),
-        _has_known_issuer,
-        _CARD_CUES,
+        trigger="[0-9]",
+        candidates=_matches(_ACCOUNT),
+        by_form=lambda span: _passes_luhn(span, 13),
+        by_lists=_has_known_issuer,
+        cues=_CARD_CUES,
     ),
     Kind(
         "telephone",
-        "[0-9]",
-        _matches(
-            re.compile(
-                r"(?=[+(0-9])(?<![\w.-])"
-                r"(?:(?:\+1 )?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-                r"|0[1-9](?:[ .][0-9]{2}){4}"
-                r"|0[1-9][0-9]{1,3}[ /-][0-9]{6,8})\b"
-            )
-        ),
-        lambda span: not span.replace(" ", "").isdigit(),
-        lambda span: span.startswith("+1"),
-        _PHONE_CUES,
+        trigger="[0-9]",
+        candidates=_matches(_TELEPHONE),
+        by_form=lambda span: not span.replace(" ", "").isdigit(),
+        by_lists=lambda span: span.startswith("+1"),
+        cues=_PHONE_CUES,
     ),
     Kind(
         "ssn",
-        "[0-9]",
-        _matches(re.compile(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])")),
-        lambda span: 1 + _can_be_issued(span),
-        _can_be_issued,
-        "security social ssn",
+        trigger="[0-9]",
+        candidates=_matches(_SSN),
+        by_form=lambda span: not _is_never_issued(span),
+        by_lists=lambda span: -_is_never_issued(span),
+        cues="security social ssn",
     ),
     Kind(
         "iban",
-        "[0-9]",
-        _matches(re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
-        _passes_mod_97,
-        lambda span: _vote(span.startswith(_IBAN_COUNTRIES)),
-        "account compte cuenta iban konto transfer",
+        trigger="[0-9]",
+        candidates=_matches(_IBAN),
+        by_form=_passes_mod_97,
+        by_lists=lambda span: _vote(span.startswith(_IBAN_COUNTRIES)),
+        cues="account compte cuenta iban konto transfer",
     ),
     Kind(
         "secret",
-        "|".join(["[=:]", *_KEY_PREFIXES]),
-        _matches(regex.compile(rf"""{_ASSIGNMENT}\K[^\s"',;]{{6,}}|\b(?:{"|".join(_KEY_PREFIXES)})[\w-]{{16,}}""")),
-        _looks_random,
-        lambda span: -1 if span.lower() in _PLACEHOLDERS else span.startswith(_KEY_PREFIXES),
-        "apikey key passwd password secret token",
+        trigger="|".join([_ASSIGNMENT, *_KEY_PREFIXES]),
+        candidates=_matches(_SECRET),
+        by_form=_looks_random,
+        by_lists=lambda span: -1 if span.lower() in _PLACEHOLDERS else span.startswith(_KEY_PREFIXES),
+        cues="apikey key passwd password secret token",
     ),
     Kind(
         "address",
-        rf"[0-9] {_CAPITALIZED} \p{{Lu}}",
-        _matches(regex.compile(rf"(?<!\S)[0-9]{{1,5}}(?: {_CAPITALIZED}){{2,3}}\b")),
-        lambda span: 0,
-        lambda span: _vote(bool(_STREET_TYPES.intersection(span.split()[2:]))),
-        "address adresse dirección lives resides",
+        trigger=rf"[0-9] {_CAPITALIZED} \p{{Lu}}",
+        candidates=_matches(_ADDRESS),
+        by_form=lambda span: 0,
+        by_lists=lambda span: _vote(bool(_STREET_TYPES.intersection(span.split()[2:]))),
+        cues="address adresse dirección lives resides",
     ),
     Kind(
         "name",
-        rf"(?:{_CAPITALIZED} |{_TITLE}){_CAPITALIZED}",
-        _matches(
-            regex.compile(rf"\b(?:{_TITLE}\K|(?!Dear ){_CAPITALIZED} (?!{_TITLE})){_CAPITALIZED}(?: {_CAPITALIZED})?\b")
-        ),
-        lambda span: -(len(set(span.split())) < len(span.split())),
-        _is_listed_name,
-        "dear dr frau herr mme mr mrs ms name patient prof signed sr sra",
+        trigger=rf"(?:{_CAPITALIZED} |{_TITLE}){_CAPITALIZED}",
+        candidates=_matches(_NAME),
+        by_form=lambda span: -(len(set(span.split())) < len(span.split())),
+        by_lists=_is_listed_name,
+        cues="dear dr frau herr mme mr mrs ms name patient prof signed sr sra",
     ),
 )

@@ -14,5 +14,4 @@ def build_index(lines: DataFrame, output_path: str, block_size: int = 1000) -> D
     The table is ordered by word and block, so a lookup skips all row groups but those of its word.
     """
     with scratch_scope():
-        index = inverted_index(article_word_counts(lines), block_size)
-        return publish_table(index.orderBy("word", "block_no"), output_path)
+        return publish_table(inverted_index(article_word_counts(lines), block_size), output_path)

@@ -16,9 +16,9 @@ from tallyweave.plans.sizes import require_positive
 def inverted_index(article_counts: DataFrame, block_size: int = 1000) -> DataFrame:
     """Each word's articles by ascending id, in blocks: ``word``, ``block_no``, ``article_ids`` and ``cnts``.
 
-    Only a word's last block is shorter than ``block_size``. The counts are sorted across the cluster and
-    packed into short lists where they lie, and the lists are then cut and spliced into blocks. So no task
-    ever holds all articles of a common word, and after the sort only packed arrays are shuffled.
+    The rows are in order, and only a word's last block is shorter than ``block_size``. The counts are sorted across
+    the cluster and packed into short lists where they lie, and the lists are then cut and spliced into blocks. So
+    no task ever holds all articles of a common word, and after the sort only packed arrays are shuffled.
     """
     require_positive("block_size", block_size)
     entries = article_counts.select("word", F.col("article_id").cast("bigint"), F.col("cnt").cast("bigint"))
@@ -29,7 +29,9 @@ def inverted_index(article_counts: DataFrame, block_size: int = 1000) -> DataFra
 
     in_order = F.sort_array(F.collect_list(F.struct("band", "article_ids", "cnts")))
     spliced = [F.flatten(in_order[name]).alias(name) for name in ("article_ids", "cnts")]
-    return pieces.groupBy("word", "block_no").agg(*spliced)
+    # One shuffle by range both gathers a block's pieces and puts the blocks in order.
+    block = ["word", "block_no"]
+    return pieces.repartitionByRange(*block).groupBy(*block).agg(*spliced).sortWithinPartitions(*block)
 
 
 def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,9 @@ from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 from tallyweave.functions.clock import wall_seconds
 from tallyweave.functions.columns import column, type_of, without_nulls
 from tallyweave.plans.partitioning import hash_partitioned
-from tallyweave.plans.skew import balanced_join
+from tallyweave.plans.prefilter import possible_partners
+from tallyweave.plans.scratch import materialize
+from tallyweave.plans.skew import balanced_join, sample_fraction
 
 Keys = str | Sequence[str]
 
@@ -31,6 +33,20 @@ def inner_join(left: DataFrame, right: DataFrame, on: Keys, right_on: Keys | Non
     return _checked_join(left, right, on, right_on, balanced_join)
 
 
+def join_to_table(table: DataFrame, on: Keys) -> Callable[[DataFrame], DataFrame]:
+    """``inner_join`` of one batch after another with an unchanging table, whose keys are sampled only once.
+
+    Of a large table, only the rows that may match a batch are shuffled.
+    """
+    names, fraction = key_names(on), sample_fraction(table.sparkSession)
+    table_sample = materialize(table.select(*map(column, names)).sample(fraction, seed=2**32))
+
+    def join(batch: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return balanced_join(batch, partners, keys, (batch.sample(fraction, seed=0), table_sample.toDF(*keys)))
+
+    return lambda batch: _checked_join(batch, possible_partners(table, batch, names), on, None, join)
+
+
 def inner_join_partitioned(
     left: DataFrame, right: DataFrame, on: Keys, num_partitions: int, right_on: Keys | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweave.functions.clock import wall_seconds
 from tallyweave.functions.columns import without_nulls
 from tallyweave.incremental.joins import LEFT, PAIRS, RIGHT
-from tallyweave.operators.joins import Keys, inner_join, inner_join_within, key_names
+from tallyweave.operators.joins import Keys, inner_join_within, join_to_table, key_names
 from tallyweave.plans.prefilter import possible_partners
 from tallyweave.sources.store import Commit, Store, partitioned_by
 from tallyweave.streaming.sink import start_into_store
@@ -26,11 +26,8 @@ def join_stream_to_table(
 
     Of a large table, only the rows that may match the batch are shuffled, and the batch's hot keys are salted.
     """
-
-    def add(commit: Commit, batch: DataFrame) -> None:
-        commit.append(PAIRS, inner_join(batch, possible_partners(table, batch, key_names(on)), on))
-
-    return start_into_store(stream, store, add, every=every)
+    join = join_to_table(table, on)
+    return start_into_store(stream, store, lambda commit, batch: commit.append(PAIRS, join(batch)), every=every)
 
 
 def join_streams(

@@ -26,7 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import Batches, map_sorted_groups, pack_rows, row_key, runs, text_chunks, unpack_rows
+from tallyweave.llm.batches import (
+    Batches,
+    map_sorted_groups,
+    pack_rows,
+    row_key,
+    runs,
+    text_chunks,
+    text_slices,
+    unpack_rows,
+)
 from tallyweave.llm.components import connected_components
 from tallyweave.llm.tiles import tiles_across_parties
 from tallyweave.llm.words import find_sorted, scramble, shingle_sets, split_words
@@ -233,7 +242,7 @@ def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between components that are enough to connect whatever the pairs of each tile connect."""
-    left_first = F.desc("is_left")
+    order = F.desc("is_left"), F.asc("doc_id")
     placement = "tile bigint, band int, doc_id bigint, component bigint, is_left boolean, is_right boolean"
     names = tiles.columns
 
@@ -244,8 +253,8 @@ def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame
         return batch.select(names).filter(has_partner)
 
     signed = tiles.join(suspects.drop("text"), "doc_id")
-    likely = map_sorted_groups(signed, "tile", screen, placement, left_first).join(suspects, "doc_id")
-    return map_sorted_groups(likely, "tile", lambda batch: _confirm(batch, minhash), "one long, other long", left_first)
+    likely = map_sorted_groups(signed, "tile", screen, placement, *order).join(suspects, "doc_id")
+    return map_sorted_groups(likely, "tile", lambda batch: _confirm(batch, minhash), "one long, other long", *order)
 
 
 def _likely_partners(batch: pa.RecordBatch, components: np.ndarray, minhash: MinHash):
@@ -274,7 +283,8 @@ def _likely_partners(batch: pa.RecordBatch, components: np.ndarray, minhash: Min
 
 def _confirm(batch: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
     """Compare likely pairs on their full sets, skipping those that the tile has connected already."""
-    sets, sizes = minhash.sets(batch["text"]), batch["n_shingles"].to_pylist()
+    sets = [own for rows in text_slices(batch["text"]) for own in minhash.sets(batch["text"][rows])]
+    sizes = batch["n_shingles"].to_pylist()
     components, threshold = batch["component"].to_numpy().copy(), minhash.exact_threshold
     links = []
     for tile, row, partners in _likely_partners(batch, components, minhash):

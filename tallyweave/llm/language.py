@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm.batches import Batches, ranges, text_chunks
 from tallyweave.llm.words import find_sorted
-from tallyweave.plans.ranking import top_per_group
+from tallyweave.plans.ranking import with_running_total
 from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.plans.sizes import require_positive
 
@@ -26,7 +26,6 @@ MAX_LANGUAGES = 500
 # N-grams of up to three characters are numbered exactly, as code points have 21 bits. Longer ones are hashed.
 _BASE = np.uint64(2**21 + 17)
 _COUNTS_HELD = 2**21
-_SHORTLISTS = 64
 
 
 @dataclass(frozen=True)
@@ -61,13 +60,11 @@ def learn_profiles(docs: DataFrame, size: int = 3_000, longest_gram: int = 4) ->
     require_positive("longest_gram", longest_gram)
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     counted = labelled.mapInArrow(lambda batches: _count(batches, longest_gram), "lang string, gram long, cnt long")
-    counts = counted.groupBy("lang", "gram").agg(F.sum("cnt").alias("cnt"))
-    by_frequency = [F.desc("cnt"), "gram"]
-    # A language's n-grams are ranked in many shortlists first, so that no task sorts all of them.
-    listed = counts.withColumn("list", F.pmod(F.hash("gram"), F.lit(_SHORTLISTS)))
-    shortlists = top_per_group(listed, ["lang", "list"], by_frequency, size)
+    by_frequency = F.struct((-F.sum("cnt")).alias("rarity"), "gram").alias("order")
     with scratch_scope():
-        top = materialize(top_per_group(shortlists, ["lang"], by_frequency, size).select("lang", "gram", "pos"))
+        counts = counted.groupBy("lang", "gram").agg(by_frequency, F.lit(1).alias("one"))
+        ranked = with_running_total(counts, "lang", "order", "one", "pos")
+        top = materialize(ranked.where(F.col("pos") <= size).select("lang", "gram", "pos"))
         if top.where(F.col("pos") == 1).count() > MAX_LANGUAGES:
             raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
         entries = top.toArrow().sort_by([("gram", "ascending"), ("lang", "ascending")])

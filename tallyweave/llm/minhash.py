@@ -1,11 +1,10 @@
 """Group near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Each document gets a signature of hash minima. Documents with equal shingle sets are folded into one, and the
-rest meet in buckets, one per band of the signature. Only connectivity is wanted, so a bucket's pairs are never
-listed:
+rest meet in buckets, one per band of the signature. Similar documents share many bands, so the buckets that have
+the same leader, their least id, are merged. Only connectivity is wanted, so a bucket's pairs are never listed:
 
-1. Each document is compared with one leader, the least id of its buckets. That joins up a group of near copies
-   in linear time, however large it is.
+1. Each document is compared with one leader. That joins up a group of near copies in linear time, however large.
 2. Where a bucket still holds several components, every pair across them is examined, in tiles of bounded size.
    The bucket's largest component is not paired with itself.
 3. Shared boilerplate crowds a bucket with documents that aren't duplicates. These are first dealt anew by their
@@ -116,9 +115,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     suspects = materialize(_with_texts(originals.join(members.select("doc_id").distinct(), "doc_id"), docs))
     stars = connected_components(_links(_leader_tiles(members, minhash), suspects, minhash))
     bridges = _links(_remaining_tiles(members, stars, suspects, minhash), suspects, minhash)
-    components = connected_components(stars.union(bridges))
+    mergers = connected_components(bridges).toDF("component", "merged")
 
-    of_set = materialize(_with_component(originals, components).select("set_digest", "component"))
+    merged = lookup_join(_with_component(originals, stars), mergers, ["component"], "left")
+    of_set = materialize(merged.select("set_digest", F.coalesce("merged", "component").alias("component")))
     columns = ["doc_id", "n_shingles", "text_hash"]
     linked = lookup_join(sketches.where(is_linkable).select("set_digest", *columns), of_set, ["set_digest"])
     every = linked.select(*columns, "component").union(sketches.where(~is_linkable).select(*columns, "doc_id"))
@@ -150,13 +150,14 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """``bucket``, ``doc_id``, ``band`` and ``leader``, for the buckets with more than one document."""
+    """``leader``, ``doc_id`` and how many ``bands`` they share, for the buckets with more than one document."""
     width = minhash.rows_per_band * _BYTES_PER_MINIMUM
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(minhash.bands)]
-    entries = originals.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    entries = originals.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
-    return lookup_join(possible_partners(entries, shared, ["bucket"]), shared, ["bucket"])
+    members = lookup_join(possible_partners(entries, shared, ["bucket"]), shared, ["bucket"])
+    return members.groupBy("leader", "doc_id").agg(F.count("*").alias("bands"))
 
 
 def _with_texts(sketches: DataFrame, docs: DataFrame) -> DataFrame:
@@ -173,16 +174,14 @@ def _with_component(df: DataFrame, components: DataFrame) -> DataFrame:
 
 def _leader_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Tiles that set each document against the leader with which it shares most bands."""
-    shared_bands = members.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "leader").count()
-    best = F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("leader")
-    followers = materialize(shared_bands.groupBy("doc_id").agg(best))
+    best = F.min_by("leader", F.struct(-F.col("bands"), "leader")).alias("leader")
+    followers = materialize(members.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id").agg(best))
     leaders = followers.groupBy("leader").agg(F.ceil(F.count("*") / minhash.block_rows).alias("blocks"))
     every_block, own_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.pmod(F.hash("doc_id"), "blocks")
     left = leaders.select("leader", F.col("leader").alias("doc_id"), every_block.alias("block"))
     right = lookup_join(followers, leaders, ["leader"]).select("leader", "doc_id", own_block)
     return left.union(right).select(
         F.xxhash64("leader", "block").alias("tile"),
-        F.lit(None).cast("int").alias("band"),
         "doc_id",
         F.col("doc_id").alias("component"),
         (F.col("doc_id") == F.col("leader")).alias("is_left"),
@@ -192,7 +191,7 @@ def _leader_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """Tiles in which every two members of a bucket meet, unless they are known to be connected or to differ."""
-    labelled = materialize(_with_component(members.drop("leader"), components))
+    labelled = materialize(_with_component(members.select(F.col("leader").alias("bucket"), "doc_id"), components))
     per_bucket = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     outsiders = per_bucket.agg((F.sum("count") - F.max("count")).alias("outsiders")).where("outsiders > 0")
     mixed = materialize(lookup_join(labelled, materialize(outsiders), ["bucket"]))
@@ -200,10 +199,9 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, suspects: DataFr
     entries = mixed.where(~is_crowded).drop("outsiders").withColumn("party", F.col("component"))
     if not (crowded := mixed.where(is_crowded).select("doc_id", "component")).isEmpty():
         dealt_anew = _rare_shingle_buckets(crowded.distinct().join(suspects, "doc_id"), minhash)
-        entries = entries.unionByName(dealt_anew, allowMissingColumns=True)
+        entries = entries.unionByName(dealt_anew)
     return tiles_across_parties(entries, "bucket", "doc_id", minhash.block_rows).select(
         "tile",
-        "band",
         "doc_id",
         "component",
         (F.col("block") <= F.col("opposite")).alias("is_left"),
@@ -218,6 +216,7 @@ def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
     Number each document's shingles from the commonest. Two documents at threshold t share at least t of the larger
     and 2t / (1 + t) of the smaller, so the rarest shingle that they share comes at least that late in each. Only
     such shingles open a bucket, and those documents for which it is too early to be the smaller needn't meet.
+    Buckets with the same least and greatest id have much the same members, and are merged.
     """
 
     def one_row_each(batches: Batches) -> Batches:
@@ -235,15 +234,17 @@ def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
         return F.col("place") * share.denominator >= F.col("n_shingles") * share.numerator
 
     threshold = minhash.exact_threshold
-    party = F.when(is_as_late_as(2 * threshold / (1 + threshold)), F.col("component")).alias("party")
-    late = shared.withColumn("place", place).where(is_as_late_as(threshold))
-    return late.select("bucket", "doc_id", "component", party)
+    late = materialize(shared.withColumn("place", place).where(is_as_late_as(threshold)))
+    names = late.groupBy("bucket").agg(F.xxhash64(F.min("doc_id"), F.max("doc_id")).alias("merged"))
+    members = lookup_join(late, names, ["bucket"]).groupBy(F.col("merged").alias("bucket"), "doc_id", "component")
+    may_be_smaller = F.bool_or(is_as_late_as(2 * threshold / (1 + threshold)))
+    return members.agg(F.when(may_be_smaller, F.col("component")).alias("party"))
 
 
 def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between components that are enough to connect whatever the pairs of each tile connect."""
     order = F.desc("is_left"), F.asc("doc_id")
-    placement = "tile bigint, band int, doc_id bigint, component bigint, is_left boolean, is_right boolean"
+    placement = "tile bigint, doc_id bigint, component bigint, is_left boolean, is_right boolean"
     names = tiles.columns
 
     def screen(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -258,26 +259,17 @@ def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame
 
 
 def _likely_partners(batch: pa.RecordBatch, components: np.ndarray, minhash: MinHash):
-    """Yield a tile's rows, a left row, and the later right rows of other components that pass the signature test.
-
-    A pair that shares several bands is left to the first of them.
-    """
+    """Yield a tile's rows, a left row, and the later right rows of other components that pass the signature test."""
     signatures = unpack_rows(batch["signature"], np.uint16)[0].reshape(len(batch), minhash.length)
     is_left, is_right = (batch[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
-    bands, least_agreement = batch["band"].to_pylist(), minhash.least_agreement
     for tile in runs(batch["tile"].to_numpy()):
         for row in range(tile.start, tile.stop - 1):
             if not is_left[row]:
                 break
             later = slice(row + 1, tile.stop)
             others = later.start + np.flatnonzero(is_right[later] & (components[later] != components[row]))
-            agrees = signatures[others] == signatures[row]
-            is_likely = agrees.sum(axis=1) >= least_agreement
-            partners = others[is_likely]
-            if len(partners) and bands[row] is not None:
-                shares_band = agrees[is_likely].reshape(len(partners), minhash.bands, -1).all(axis=2)
-                partners = partners[shares_band.argmax(axis=1) == bands[row]]
-            if len(partners):
+            agreement = (signatures[others] == signatures[row]).sum(axis=1)
+            if len(partners := others[agreement >= minhash.least_agreement]):
                 yield tile, row, partners
 
 

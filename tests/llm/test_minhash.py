@@ -45,7 +45,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_a_huge_bucket_of_one_component_costs_rows_in_proportion_to_it(spark):
     minhash = MinHash(block_rows=100)
-    members = spark.range(5_000).selectExpr("7L AS bucket", "id AS doc_id", "0 AS band", "0L AS leader")
+    members = spark.range(5_000).selectExpr("0L AS leader", "id AS doc_id", "1 AS bands")
     all_but_one = spark.range(1, 4_999).selectExpr("id AS node", "0L AS component")
     for tiles in (_leader_tiles(members, minhash), _remaining_tiles(members, all_but_one, None, minhash)):
         sizes = dict(tiles.groupBy("tile").count().collect()).values()
@@ -57,7 +57,7 @@ def test_a_bucket_crowded_by_boilerplate_leaves_only_its_true_duplicates_to_comp
     texts.append(edited(texts[7], [126]))
     rows = [(doc, len(brute_force.shingle_set(text)), text) for doc, text in enumerate(texts)]
     suspects = spark.createDataFrame(rows, "doc_id long, n_shingles long, text string")
-    members = suspects.selectExpr("7L AS bucket", "doc_id", "0 AS band")
+    members = suspects.selectExpr("0L AS leader", "doc_id")
     tiles = _remaining_tiles(members, spark.createDataFrame([], "node long, component long"), suspects, MinHash())
     assert {row.doc_id for row in tiles.collect()} == {7, 3_000}
 

@@ -15,6 +15,11 @@ def file_bytes(df: DataFrame) -> int:
     return sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
 
 
+def has_files(scan: DataFrame) -> bool:
+    """Whether any file passes a scan's filters on ``_metadata``. Spark decides this from its listing alone."""
+    return scan._jdf.queryExecution().toRdd().getNumPartitions() > 0
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

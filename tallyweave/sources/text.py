@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyweave.plans.sizes import file_bytes
+from tallyweave.plans.sizes import has_files
 from tallyweave.sources.filesystem import Location
 
 _GLOB_CHARACTER = re.compile(r"[*?\[{]")
@@ -49,13 +49,13 @@ def read_lines(
     """
     base, source = _base(spark, path), _without_sink_log(spark, path)
     raw = spark.read.options(**_READER_OPTIONS).text(source, lineSep=line_sep)
-    packed = _with_codec_extension(spark.read.options(**_READER_OPTIONS), source)
-    if any_codec:
-        _require_bzip2_content(packed, raw, base)
-    if any_codec or not file_bytes(packed):
-        lines = _visible(raw, base, "value")
-    else:
-        lines = _with_misnamed_files(raw, packed, base, line_sep)
+    lines = _visible(raw, base, "value")
+    if has_files(raw.where(_has_codec_extension())):
+        packed = _with_codec_extension(spark.read.options(**_READER_OPTIONS), source)
+        if any_codec:
+            _require_bzip2_content(packed, raw, base)
+        else:
+            lines = _with_misnamed_files(raw, packed, base, line_sep)
     for pattern in _upload_patterns(spark, path):
         lines = lines.union(_split_files(_uploads(spark, pattern, base), line_sep))
     return lines.select("file_path", (F.make_valid_utf8("value") if repair else F.col("value")).alias("line"))
@@ -106,7 +106,17 @@ def _is_hidden(path_below_base: Column) -> Column:
 def _visible(files: DataFrame, base: Location, value: str) -> DataFrame:
     below_base = F.substr(F.col("_metadata.file_path"), F.lit(len(base.uri.rstrip("/")) + 1))
     file_path = F.url_decode(F.replace(F.substr(below_base, F.lit(2)), F.lit("+"), F.lit("%2B")))
-    return files.where(~_is_hidden(below_base)).select(file_path.alias("file_path"), value)
+    # The listing nearly always shows that no hidden file slipped through, which saves a test on every line.
+    if files.isStreaming or has_files(files.where(_is_hidden(below_base))):
+        files = files.where(~_is_hidden(below_base))
+    # Without a use for some metadata field, a plan that drops the path copies all of them into every row.
+    return files.where(F.col("_metadata.file_size") > 0).select(file_path.alias("file_path"), value)
+
+
+def _has_codec_extension() -> Column:
+    name = F.col("_metadata.file_name")
+    extension = F.substring_index(name, ".", -1)
+    return F.lower(extension).isin(*_CODEC_EXTENSIONS) & (extension != "gz") & (extension != name)
 
 
 def _with_codec_extension(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
@@ -117,11 +127,8 @@ def _with_codec_extension(reader: DataFrameReader | DataStreamReader, source: st
 
 
 def _with_misnamed_files(raw: DataFrame, packed: DataFrame, base: Location, line_sep: str | None) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    extension = F.substring_index(name, ".", -1)
-    is_misnamed = F.lower(extension).isin(*_CODEC_EXTENSIONS) & (extension != "gz") & (extension != name)
     misnamed = _split_files(_visible(packed, base, "content"), line_sep)
-    return _visible(raw.where(~is_misnamed), base, "value").union(misnamed)
+    return _visible(raw.where(~_has_codec_extension()), base, "value").union(misnamed)
 
 
 def _split_files(files: DataFrame, line_sep: str | None) -> DataFrame:

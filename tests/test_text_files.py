@@ -59,9 +59,9 @@ def test_a_stream_gives_the_same_lines_and_refuses_to_pass_over_an_upload_unaske
     assert bag(store.read("lines")) == Counter(row for row in file_lines(WITH_COLONS) if "_COPYING_" not in row[0])
 
 
-def test_a_scan_reads_no_more_of_a_files_metadata_than_its_path(spark, tmp_path):
+def test_a_scan_for_lines_alone_does_no_work_on_their_paths(spark, tmp_path):
     plan = final_plan(read_lines(spark, write_files(tmp_path, {"a.txt": "x"})).select("line"))
-    assert "file_path" in plan and "file_size" not in plan and "Union" not in plan
+    assert "file_path" not in plan and "file_name" not in plan and "Union" not in plan
 
 
 def test_a_file_and_a_glob_are_named_relative_to_their_folder(spark, tmp_path):

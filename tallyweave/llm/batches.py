@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -16,11 +15,6 @@ CHUNK_BYTES = 2**20
 _ROWS_AT_ONCE = 1_000
 
 
-def row_key(docs: DataFrame) -> Column:
-    """What identifies a row of ``docs`` even if its id is null or shared. It is never null, so it can be joined on."""
-    return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
-
-
 def runs(keys: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbours in ``keys``."""
     bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import Batches, row_key, runs, text_chunks
+from tallyweave.llm.batches import Batches, runs, text_chunks
+from tallyweave.llm.rows import row_key
 from tallyweave.llm.simhash import BITS, MAX_WINDOW_WORDS, HammingIndex, fingerprints, running_votes
 from tallyweave.llm.words import Words, find_sorted, run_hashes, shingle_sets, split_plain_words
 from tallyweave.plans.scratch import keeps_only_result, materialize

@@ -25,17 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import (
-    Batches,
-    map_sorted_groups,
-    pack_rows,
-    row_key,
-    runs,
-    text_chunks,
-    text_slices,
-    unpack_rows,
-)
+from tallyweave.llm.batches import Batches, map_sorted_groups, pack_rows, runs, text_chunks, text_slices, unpack_rows
 from tallyweave.llm.components import connected_components
+from tallyweave.llm.rows import one_row_per_key, row_key
 from tallyweave.llm.tiles import tiles_across_parties
 from tallyweave.llm.words import find_sorted, scramble, shingle_sets, split_words
 from tallyweave.plans.prefilter import possible_partners
@@ -128,10 +120,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each document that ``near_duplicates`` keeps, with all its columns, and every row without an id."""
-    kept = near_duplicates(docs, minhash).where("kept")
-    # Written as a difference, the second test doesn't become a join key, so one shuffle by id serves both steps.
-    is_kept = (docs["doc_id"] == kept["doc_id"]) & (F.xxhash64(docs["text"]).bitwiseXOR(kept["text_hash"]) == 0)
-    return docs.join(kept, is_kept, "left_semi").dropDuplicates(["doc_id"]).union(docs.where(docs["doc_id"].isNull()))
+    kept = near_duplicates(docs, minhash).where("kept").select(F.concat_ws(" ", "doc_id", "text_hash").alias("key"))
+    has_id = docs["doc_id"].isNotNull()
+    rows = one_row_per_key(docs.where(has_id), F.concat_ws(" ", docs["doc_id"], F.xxhash64(docs["text"])))
+    return rows.join(kept, "key", "left_semi").select("row.*").union(docs.where(~has_id))
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -163,8 +155,8 @@ def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
 def _with_texts(sketches: DataFrame, docs: DataFrame) -> DataFrame:
     sketches = materialize(sketches.drop("set_digest"))
     texts = possible_partners(docs.select("doc_id", "text"), sketches, ["doc_id"])
-    joined = texts.withColumn("text_hash", F.xxhash64("text")).join(sketches, ["doc_id", "text_hash"])
-    return joined.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+    key = ["doc_id", "text_hash"]
+    return texts.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(key).join(sketches, key).drop("text_hash")
 
 
 def _with_component(df: DataFrame, components: DataFrame) -> DataFrame:
@@ -274,19 +266,21 @@ def _likely_partners(batch: pa.RecordBatch, components: np.ndarray, minhash: Min
 
 
 def _confirm(batch: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
-    """Compare likely pairs on their full sets, skipping those that the tile has connected already."""
+    """Compare likely pairs on their full sets, skipping those that the tile has connected already.
+
+    Sets of sizes a and b reach the threshold p / q if they share at least p (a + b) / (p + q).
+    """
     sets = [own for rows in text_slices(batch["text"]) for own in minhash.sets(batch["text"][rows])]
     sizes = batch["n_shingles"].to_pylist()
-    components, threshold = batch["component"].to_numpy().copy(), minhash.exact_threshold
-    links = []
+    p, q = minhash.exact_threshold.as_integer_ratio()
+    components, links = batch["component"].to_numpy().copy(), []
     for tile, row, partners in _likely_partners(batch, components, minhash):
         for partner in partners:
             own, other = components[row], components[partner]
-            needed = threshold.numerator * (sizes[row] + sizes[partner])
-            scale = threshold.numerator + threshold.denominator
-            if own == other or scale * min(sizes[row], sizes[partner]) < needed:
+            needed = -(-p * (sizes[row] + sizes[partner]) // (p + q))
+            if own == other or min(sizes[row], sizes[partner]) < needed:
                 continue
-            if scale * int(np.count_nonzero(find_sorted(sets[row], sets[partner]) >= 0)) >= needed:
+            if np.count_nonzero(find_sorted(sets[row], sets[partner]) >= 0) >= needed:
                 links.append((own, other))
                 components[tile][components[tile] == other] = own
     return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])

@@ -20,7 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import Batches, map_sorted_groups, row_key, text_chunks
+from tallyweave.llm.batches import Batches, map_sorted_groups, text_chunks
+from tallyweave.llm.rows import row_key
 from tallyweave.llm.words import find_sorted, run_hashes, scramble, split_words
 from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.plans.sizes import require_positive

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyweave.llm import substrings
-from tallyweave.llm.batches import row_key
+from tallyweave.llm.rows import row_key
 from tallyweave.llm.substrings import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose

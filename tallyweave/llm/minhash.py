@@ -38,6 +38,8 @@ from tallyweave.plans.skew import lookup_join
 # Signatures may agree this many standard deviations less than the threshold. 3 true links in a million fall short.
 _AGREEMENT_SLACK = 4.5
 _BYTES_PER_MINIMUM = 2
+# Tiles cost a member a row per block of outsiders. Beyond this many, a short row per shingle costs less.
+_CROWDED_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -187,7 +189,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, suspects: DataFr
     per_bucket = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     outsiders = per_bucket.agg((F.sum("count") - F.max("count")).alias("outsiders")).where("outsiders > 0")
     mixed = materialize(lookup_join(labelled, materialize(outsiders), ["bucket"]))
-    is_crowded = F.col("outsiders") > minhash.block_rows
+    is_crowded = F.col("outsiders") > _CROWDED_BLOCKS * minhash.block_rows
     entries = mixed.where(~is_crowded).drop("outsiders").withColumn("party", F.col("component"))
     if not (crowded := mixed.where(is_crowded).select("doc_id", "component")).isEmpty():
         dealt_anew = _rare_shingle_buckets(crowded.distinct().join(suspects, "doc_id"), minhash)
@@ -215,20 +217,20 @@ def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
         for chunk in text_chunks(batches):
             owners = np.repeat(np.arange(len(chunk)), chunk["n_shingles"])
             shingles = pa.array(np.concatenate(minhash.sets(chunk["text"])).view(np.int64))
-            yield chunk.drop_columns("text").take(owners).append_column("bucket", shingles)
+            yield chunk.drop_columns("text").take(owners).append_column("shingle", shingles)
 
     texts = docs.select("doc_id", "component", "n_shingles", "text")
-    held = materialize(texts.mapInArrow(one_row_each, "doc_id long, component long, n_shingles long, bucket long"))
-    shared = lookup_join(held, materialize(held.groupBy("bucket").count().where("count > 1")), ["bucket"])
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")).cast("bigint")
+    held = materialize(texts.mapInArrow(one_row_each, "doc_id long, component long, n_shingles long, shingle long"))
+    shared = lookup_join(held, materialize(held.groupBy("shingle").count().where("count > 1")), ["shingle"])
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("bigint")
 
     def is_as_late_as(share: Fraction) -> Column:
         return F.col("place") * share.denominator >= F.col("n_shingles") * share.numerator
 
     threshold = minhash.exact_threshold
     late = materialize(shared.withColumn("place", place).where(is_as_late_as(threshold)))
-    names = late.groupBy("bucket").agg(F.xxhash64(F.min("doc_id"), F.max("doc_id")).alias("merged"))
-    members = lookup_join(late, names, ["bucket"]).groupBy(F.col("merged").alias("bucket"), "doc_id", "component")
+    buckets = late.groupBy("shingle").agg(F.xxhash64(F.min("doc_id"), F.max("doc_id")).alias("bucket"))
+    members = lookup_join(late, buckets, ["shingle"]).groupBy("bucket", "doc_id", "component")
     may_be_smaller = F.bool_or(is_as_late_as(2 * threshold / (1 + threshold)))
     return members.agg(F.when(may_be_smaller, F.col("component")).alias("party"))
 

@@ -1,12 +1,20 @@
 """The documents are made up for the tests."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyweave.llm.minhash import MinHash, _leader_tiles, _remaining_tiles, drop_near_duplicates, near_duplicates
+from tallyweave.llm.minhash import (
+    MinHash,
+    _leader_tiles,
+    _rare_shingle_buckets,
+    _remaining_tiles,
+    drop_near_duplicates,
+    near_duplicates,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, prose
 from tests.support import bag
@@ -32,6 +40,16 @@ def test_groups_equal_brute_force_when_buckets_span_many_tiles(spark, as_if_larg
     assert sorted(found.select(REPORT).collect()) == sorted(brute_force.near_duplicates(by_id))
 
 
+def test_parting_crowded_buckets_loses_no_link(spark):
+    rng = random.Random(1)
+    shared, endings = prose(1, 90).split(), [prose(seed, 60).split() for seed in range(10, 160)]
+    texts = [shared[rng.randrange(12) :] + rng.choice(endings)[: rng.randint(10, 60)] for _ in range(400)]
+    by_id = dict(enumerate(map(" ".join, texts)))
+    with mock.patch("tallyweave.llm.minhash._rare_shingle_buckets", wraps=_rare_shingle_buckets) as parting:
+        found = near_duplicates(documents(spark, by_id.items()), MinHash(block_rows=2))
+    assert parting.called and sorted(found.select(REPORT).collect()) == sorted(brute_force.near_duplicates(by_id))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 50)
     kept = [(1, text), (3, prose(2, 60)), (4, None), (5, None), (None, text), (None, text)]
@@ -53,13 +71,13 @@ def test_a_huge_bucket_of_one_component_costs_rows_in_proportion_to_it(spark):
 
 
 def test_a_bucket_crowded_by_boilerplate_leaves_only_its_true_duplicates_to_compare(spark):
-    texts = [f"{prose(0, 100)} {' '.join(f'{doc}x{word}' for word in range(20 + doc % 50))}" for doc in range(3_000)]
+    texts = [f"{prose(0, 100)} {' '.join(f'{doc}x{word}' for word in range(20 + doc % 50))}" for doc in range(5_000)]
     texts.append(edited(texts[7], [126]))
     rows = [(doc, len(brute_force.shingle_set(text)), text) for doc, text in enumerate(texts)]
     suspects = spark.createDataFrame(rows, "doc_id long, n_shingles long, text string")
     members = suspects.selectExpr("0L AS leader", "doc_id")
     tiles = _remaining_tiles(members, spark.createDataFrame([], "node long, component long"), suspects, MinHash())
-    assert {row.doc_id for row in tiles.collect()} == {7, 3_000}
+    assert {row.doc_id for row in tiles.collect()} == {7, 5_000}
 
 
 def test_signatures_agree_about_as_often_as_sets_overlap():

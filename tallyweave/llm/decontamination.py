@@ -34,13 +34,14 @@ _MATCHES = "row struct<doc_id: bigint, text_hash: bigint>, item_id bigint, simil
 class Matching:
     """What counts as a benchmark passage.
 
-    At the default ``radius`` a window is still found with about one word in fifteen changed, and is set against
-    1% of the fingerprints of its class. For a very large benchmark, 7 lowers that to 0.1% and 3 to 0.006%. Tasks
-    hold about ``bytes_per_pass`` of the benchmark's text at a time; a larger one takes several passes.
+    The defaults allow about one changed word in twenty-five; shorter shingles and a lower ``threshold`` allow more.
+    At the default ``radius`` a window is set against 1% of the fingerprints of its class. For a very large
+    benchmark, 7 lowers that to 0.1% and 3 to 0.006%. Tasks hold about ``bytes_per_pass`` of the benchmark's text at
+    a time; a larger one takes several passes.
     """
 
-    threshold: float = 0.6
-    shingle_words: int = 3
+    threshold: float = 0.75
+    shingle_words: int = 5
     radius: int = 11
     bytes_per_pass: int = 2**22
 
@@ -148,18 +149,22 @@ class _ItemIndex:
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of a text, an item and the word of the text at which the item would start."""
-        votes, counts = running_votes(hashes, words.ends - words.starts), words.counts
-        for size, members, offsets, index in self._classes:
-            for first in range(0, len(votes) - size, _WINDOWS_AT_ONCE):
-                stretch = votes[first : first + _WINDOWS_AT_ONCE + size]
-                windows, hits = index.search(fingerprints(stretch[:-size], stretch[size:]))
+        lengths, counts, openings = words.ends - words.starts, words.counts, words.offsets[:-1]
+        for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
+            stretch = slice(first, first + _WINDOWS_AT_ONCE + MAX_WINDOW_WORDS)
+            votes = running_votes(hashes[stretch], lengths[stretch])
+            opens_here = (counts > 0) & (first <= openings) & (openings < first + _WINDOWS_AT_ONCE)
+            for size, members, offsets, index in self._classes:
+                after = votes[size : size + _WINDOWS_AT_ONCE]
+                windows, hits = index.search(fingerprints(votes[: len(after)], after))
                 texts = np.searchsorted(words.offsets, first + windows, "right") - 1
-                starts = first + windows - words.offsets[texts]
+                starts = first + windows - openings[texts]
                 yield np.column_stack([texts, members[hits], starts - offsets[hits]])[starts + size <= counts[texts]]
-            # A text that is shorter than the window is looked up whole.
-            short = np.flatnonzero((counts > 0) & (counts < size))
-            texts, hits = index.search(fingerprints(votes[words.offsets[short]], votes[words.offsets[short + 1]]))
-            yield np.column_stack([short[texts], members[hits], np.zeros_like(hits)])
+                # A text that is shorter than the window is looked up whole.
+                if len(short := np.flatnonzero(opens_here & (counts < size))):
+                    places = openings[short] - first
+                    texts, hits = index.search(fingerprints(votes[places], votes[places + counts[short]]))
+                    yield np.column_stack([short[texts], members[hits], np.zeros_like(hits)])
 
     def _verify(self, hashes: np.ndarray, item: int, starts: np.ndarray) -> tuple[float, int, int]:
         """The greatest weighted share of an item's shingles in a stretch of its length at ``starts``, and where."""

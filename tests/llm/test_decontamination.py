@@ -35,8 +35,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert np.array_equal(np.column_stack(HammingIndex(stored, radius).search(queries)), expected)
 
 
-@pytest.mark.parametrize("bytes_per_pass", [2**22, 8_000])
-def test_planted_items_are_located_and_clean_documents_left_alone(spark, as_if_large, bytes_per_pass):
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.6, shingle_words=3, bytes_per_pass=8_000)])
+def test_planted_items_are_located_and_clean_documents_left_alone(spark, as_if_large, matching):
     def around(passage: str, seed: int) -> str:
         return f"{prose(1_000 + seed, 30)} {passage} {prose(2_000 + seed, 30)}"
 
@@ -44,11 +44,12 @@ def test_planted_items_are_located_and_clean_documents_left_alone(spark, as_if_l
     rows += [(1_000 + item, around(edited(text, [item // 2]), item)) for item, text in ITEMS.items()]
     rows += [(2_000 + item, around(" ".join(text.split()[::-1]), item)) for item, text in ITEMS.items()]
     rows += [(3_000 + item, around(" ".join(text.split()[:6]), item)) for item, text in ITEMS.items()]
-    matching = Matching(bytes_per_pass=bytes_per_pass)
     report = contamination_report(documents(spark, rows), benchmark(spark, ITEMS.items()), matching)
     found = {row.doc_id: row.matches for row in report.collect() if row.contaminated}
     assert all(found[item] == [(item, 1, 30, 30 + item)] for item in ITEMS)
-    assert np.mean([1_000 + item in found for item in ITEMS]) >= 0.95
+    intact = {1_000 + item: 1 - matching.shingle_words / (item - matching.shingle_words + 1) for item in ITEMS}
+    assert np.mean([doc in found for doc, share in intact.items() if share > matching.threshold]) >= 0.95
+    assert not any(doc in found for doc, share in intact.items() if share < matching.threshold)
     assert max(found) < 2_000
 
 

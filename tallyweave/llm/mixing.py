@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import quoted
+from tallyweave.llm.rows import one_row_per_key
 from tallyweave.llm.words import WORD_PATTERN
 from tallyweave.plans.ranking import with_running_total
 from tallyweave.plans.scratch import LoopState, keeps_only_result, materialize
@@ -57,12 +57,11 @@ def mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int
     Of rows that agree in id, source and text, one stands for all and gets the copies of all.
     """
     plan = plan_mix(docs, weights, budget, max_copies, seed)
-    copies = plan.groupBy(F.struct("doc_id", "draw").alias("row")).agg(F.sum("copies").alias("copies"))
-    row = F.struct(docs["doc_id"], _draw(docs, seed).alias("draw")).alias("row")
-    rows = docs.select(row, F.struct(*(docs[quoted(name)] for name in docs.columns)).alias("columns"))
-    taken = rows.join(copies.where(F.col("copies") > 0), "row").dropDuplicates(["row"])
-    numbered = taken.select("columns", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
-    return numbered.select(F.col("columns").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
+    copies = plan.groupBy(F.concat_ws(" ", "doc_id", "draw").alias("key")).agg(F.sum("copies").alias("copies"))
+    rows = one_row_per_key(docs, F.concat_ws(" ", docs["doc_id"], _draw(docs, seed)))
+    taken = rows.join(copies.where(F.col("copies") > 0), "key")
+    numbered = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
+    return numbered.select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row")).select("row.*")
 
 
 def _source_key(source: Column) -> Column:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -58,7 +58,7 @@ def sized_batches(rows: Iterable[dict], schema: pa.Schema, bulk: str) -> Iterato
 
 
 def map_sorted_groups(
-    df: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, *order_by: Column
+    df: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, *order_by: str
 ) -> DataFrame:
     """Apply ``function`` to batches that are sorted by the 64-bit ``key`` and hold whole groups of it.
 

@@ -4,7 +4,8 @@ Each document gets a signature of hash minima. Documents with equal shingle sets
 rest meet in buckets, one per band of the signature. Similar documents share many bands, so the buckets that have
 the same leader, their least id, are merged. Only connectivity is wanted, so a bucket's pairs are never listed:
 
-1. Each document is compared with one leader. That joins up a group of near copies in linear time, however large.
+1. Each document is compared with one hub, the member of its strongest bucket that meets most others over all
+   bands. That joins up a group of near copies in linear time, however large it is.
 2. Where a bucket still holds several components, every pair across them is examined, in tiles of bounded size.
    The bucket's largest component is not paired with itself.
 3. Shared boilerplate crowds a bucket with documents that aren't duplicates. These are first dealt anew by their
@@ -14,6 +15,7 @@ In every tile signatures are compared first. Only documents that pass are joined
 only if it holds on the full sets.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
@@ -26,10 +28,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.llm.batches import Batches, map_sorted_groups, pack_rows, runs, text_chunks, text_slices, unpack_rows
-from tallyweave.llm.components import connected_components
+from tallyweave.llm.components import connected_components, local_components
 from tallyweave.llm.rows import one_row_per_key, row_key
 from tallyweave.llm.tiles import tiles_across_parties
-from tallyweave.llm.words import find_sorted, scramble, shingle_sets, split_words
+from tallyweave.llm.words import scramble, shingle_sets, split_words
 from tallyweave.plans.prefilter import possible_partners
 from tallyweave.plans.scratch import keeps_only_result, materialize
 from tallyweave.plans.sizes import require_positive
@@ -39,7 +41,8 @@ from tallyweave.plans.skew import lookup_join
 _AGREEMENT_SLACK = 4.5
 _BYTES_PER_MINIMUM = 2
 # Tiles cost a member a row per block of outsiders. Beyond this many, a short row per shingle costs less.
-_CROWDED_BLOCKS = 16
+_CROWDED_BLOCKS = 8
+_COLUMNS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class MinHash:
     shingle_words: int = 5
     bands: int = 40
     rows_per_band: int = 5
-    block_rows: int = 256
+    block_rows: int = 512
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -107,7 +110,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     members = materialize(_shared_buckets(originals, minhash))
     suspects = materialize(_with_texts(originals.join(members.select("doc_id").distinct(), "doc_id"), docs))
-    stars = connected_components(_links(_leader_tiles(members, minhash), suspects, minhash))
+    stars = connected_components(_links(_hub_tiles(members, minhash), suspects, minhash))
     bridges = _links(_remaining_tiles(members, stars, suspects, minhash), suspects, minhash)
     mergers = connected_components(bridges).toDF("component", "merged")
 
@@ -144,14 +147,16 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """``leader``, ``doc_id`` and how many ``bands`` they share, for the buckets with more than one document."""
+    """For buckets of several documents: ``leader``, ``doc_id``, their shared ``bands`` and all its ``meetings``."""
     width = minhash.rows_per_band * _BYTES_PER_MINIMUM
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(minhash.bands)]
     entries = originals.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
+    shared = materialize(buckets.where(F.col("size") > 1))
     members = lookup_join(possible_partners(entries, shared, ["bucket"]), shared, ["bucket"])
-    return members.groupBy("leader", "doc_id").agg(F.count("*").alias("bands"))
+    per_leader = members.repartition("doc_id").groupBy("leader", "doc_id")
+    meetings = F.sum(F.sum("size")).over(Window.partitionBy("doc_id"))
+    return per_leader.agg(F.count("*").alias("bands"), meetings.alias("meetings"))
 
 
 def _with_texts(sketches: DataFrame, docs: DataFrame) -> DataFrame:
@@ -166,20 +171,21 @@ def _with_component(df: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _leader_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles that set each document against the leader with which it shares most bands."""
-    best = F.min_by("leader", F.struct(-F.col("bands"), "leader")).alias("leader")
-    followers = materialize(members.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id").agg(best))
-    leaders = followers.groupBy("leader").agg(F.ceil(F.count("*") / minhash.block_rows).alias("blocks"))
+def _hub_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Tiles that set each document against one hub."""
+    central = F.max_by("doc_id", F.struct("meetings", "doc_id")).alias("hub")
+    offers = lookup_join(members, members.groupBy("leader").agg(central), ["leader"]).where("doc_id != hub")
+    followers = materialize(offers.groupBy("doc_id").agg(F.max_by("hub", F.struct("bands", "hub")).alias("hub")))
+    hubs = followers.groupBy("hub").agg(F.ceil(F.count("*") / minhash.block_rows).alias("blocks"))
     every_block, own_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.pmod(F.hash("doc_id"), "blocks")
-    left = leaders.select("leader", F.col("leader").alias("doc_id"), every_block.alias("block"))
-    right = lookup_join(followers, leaders, ["leader"]).select("leader", "doc_id", own_block)
+    left = hubs.select("hub", F.col("hub").alias("doc_id"), every_block.alias("block"))
+    right = lookup_join(followers, hubs, ["hub"]).select("hub", "doc_id", own_block)
     return left.union(right).select(
-        F.xxhash64("leader", "block").alias("tile"),
+        F.xxhash64("hub", "block").alias("tile"),
         "doc_id",
         F.col("doc_id").alias("component"),
-        (F.col("doc_id") == F.col("leader")).alias("is_left"),
-        (F.col("doc_id") != F.col("leader")).alias("is_right"),
+        (F.col("doc_id") == F.col("hub")).alias("is_left"),
+        (F.col("doc_id") != F.col("hub")).alias("is_right"),
     )
 
 
@@ -237,52 +243,60 @@ def _rare_shingle_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between components that are enough to connect whatever the pairs of each tile connect."""
-    order = F.desc("is_left"), F.asc("doc_id")
     placement = "tile bigint, doc_id bigint, component bigint, is_left boolean, is_right boolean"
     names = tiles.columns
 
     def screen(batch: pa.RecordBatch) -> pa.RecordBatch:
         has_partner = np.zeros(len(batch), bool)
-        for _, row, partners in _likely_partners(batch, batch["component"].to_numpy(), minhash):
-            has_partner[row] = has_partner[partners] = True
+        for tile, likely in _likely_pairs(batch, minhash):
+            has_partner[tile] = likely.any(axis=1)
         return batch.select(names).filter(has_partner)
 
     signed = tiles.join(suspects.drop("text"), "doc_id")
-    likely = map_sorted_groups(signed, "tile", screen, placement, *order).join(suspects, "doc_id")
-    return map_sorted_groups(likely, "tile", lambda batch: _confirm(batch, minhash), "one long, other long", *order)
+    likely = map_sorted_groups(signed, "tile", screen, placement).join(suspects, "doc_id")
+    return map_sorted_groups(likely, "tile", lambda batch: _confirm(batch, minhash), "one long, other long", "doc_id")
 
 
-def _likely_partners(batch: pa.RecordBatch, components: np.ndarray, minhash: MinHash):
-    """Yield a tile's rows, a left row, and the later right rows of other components that pass the signature test."""
+def _likely_pairs(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each tile's rows, and a symmetric matrix of its left-right pairs across components whose signatures agree."""
     signatures = unpack_rows(batch["signature"], np.uint16)[0].reshape(len(batch), minhash.length)
     is_left, is_right = (batch[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
+    components = batch["component"].to_numpy()
     for tile in runs(batch["tile"].to_numpy()):
-        for row in range(tile.start, tile.stop - 1):
-            if not is_left[row]:
-                break
-            later = slice(row + 1, tile.stop)
-            others = later.start + np.flatnonzero(is_right[later] & (components[later] != components[row]))
-            agreement = (signatures[others] == signatures[row]).sum(axis=1)
-            if len(partners := others[agreement >= minhash.least_agreement]):
-                yield tile, row, partners
+        likely = np.zeros((tile.stop - tile.start,) * 2, bool)
+        right = signatures[tile][is_right[tile]]
+        for row in np.flatnonzero(is_left[tile]):
+            agreement = (right == signatures[tile][row]).sum(axis=1, dtype=np.int32)
+            likely[row, is_right[tile]] = agreement >= minhash.least_agreement
+        yield tile, (likely | likely.T) & (components[tile, None] != components[tile])
 
 
 def _confirm(batch: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
-    """Compare likely pairs on their full sets, skipping those that the tile has connected already.
+    """Compare likely pairs on their full sets, and link each document to the first that it reaches in its tile.
 
     Sets of sizes a and b reach the threshold p / q if they share at least p (a + b) / (p + q).
     """
     sets = [own for rows in text_slices(batch["text"]) for own in minhash.sets(batch["text"][rows])]
-    sizes = batch["n_shingles"].to_pylist()
+    sizes, components = batch["n_shingles"].to_numpy(), batch["component"].to_numpy()
     p, q = minhash.exact_threshold.as_integer_ratio()
-    components, links = batch["component"].to_numpy().copy(), []
-    for tile, row, partners in _likely_partners(batch, components, minhash):
-        for partner in partners:
-            own, other = components[row], components[partner]
-            needed = -(-p * (sizes[row] + sizes[partner]) // (p + q))
-            if own == other or min(sizes[row], sizes[partner]) < needed:
-                continue
-            if np.count_nonzero(find_sorted(sets[row], sets[partner]) >= 0) >= needed:
-                links.append((own, other))
-                components[tile][components[tile] == other] = own
-    return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+    reached = components.copy()
+    for tile, likely in _likely_pairs(batch, minhash):
+        linked = likely & ((p + q) * _intersection_sizes(sets[tile]) >= p * (sizes[tile, None] + sizes[tile]))
+        reached[tile] = components[tile][local_components(linked)]
+    return pa.record_batch({"one": components, "other": reached}).filter(components != reached)
+
+
+def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members every two different sets share, by products of who holds each member that any two hold."""
+    members = np.concatenate(sets)
+    order = np.argsort(members)
+    holders = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[order]
+    repeats = np.append(False, np.diff(members[order]) == 0)
+    is_shared = repeats | np.roll(repeats, -1)
+    holders, (blocks, columns) = holders[is_shared], np.divmod(np.cumsum(~repeats[is_shared]), _COLUMNS_AT_ONCE)
+    sizes = np.zeros((len(sets), len(sets)), np.int64)
+    for block in runs(blocks):
+        holds = np.zeros((len(sets), columns[block][-1] + 1), np.float32)
+        holds[holders[block], columns[block]] = 1
+        sizes += (holds @ holds.T).astype(np.int64)
+    return sizes

@@ -9,7 +9,7 @@ import pytest
 
 from tallyweave.llm.minhash import (
     MinHash,
-    _leader_tiles,
+    _hub_tiles,
     _rare_shingle_buckets,
     _remaining_tiles,
     drop_near_duplicates,
@@ -63,9 +63,9 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_a_huge_bucket_of_one_component_costs_rows_in_proportion_to_it(spark):
     minhash = MinHash(block_rows=100)
-    members = spark.range(5_000).selectExpr("0L AS leader", "id AS doc_id", "1 AS bands")
+    members = spark.range(5_000).selectExpr("0L AS leader", "id AS doc_id", "9 AS meetings", "1 AS bands")
     all_but_one = spark.range(1, 4_999).selectExpr("id AS node", "0L AS component")
-    for tiles in (_leader_tiles(members, minhash), _remaining_tiles(members, all_but_one, None, minhash)):
+    for tiles in (_hub_tiles(members, minhash), _remaining_tiles(members, all_but_one, None, minhash)):
         sizes = dict(tiles.groupBy("tile").count().collect()).values()
         assert sum(sizes) < 5_100 and max(sizes) < 200
 

@@ -15,11 +15,15 @@ class Resident:
     """
 
     def __init__(self, table: DataFrame, key: str):
+        partitions = partitions_for(table)
         slices = F.ceil(F.count("*") / pairs_per_task(table.sparkSession)).alias("_slices")
-        self._key, self._hubs = key, materialize(table.groupBy(key).agg(slices).where(F.col("_slices") > 1))
-        own_slice = F.zeroifnull(F.pmod(F.xxhash64(*table.columns), "_slices")).alias("_slice")
-        sliced = lookup_join(table, self._hubs, [key], "left").select(*table.columns, own_slice)
-        self._rows = sliced.repartition(partitions_for(table), key, "_slice").sortWithinPartitions(key, "_slice")
+        hubs = materialize(table.groupBy(key).agg(slices).where(F.col("_slices") > 1))
+        self._keys, self._hubs = [key], None
+        if not hubs.isEmpty():
+            self._keys, self._hubs = [key, "_slice"], hubs
+            own_slice = F.zeroifnull(F.pmod(F.xxhash64(*table.columns), "_slices")).alias("_slice")
+            table = lookup_join(table, hubs, [key], "left").select(*table.columns, own_slice)
+        self._rows = table.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> "Resident":
         self._rows.persist()
@@ -30,6 +34,7 @@ class Resident:
 
     def join(self, lookup: DataFrame) -> DataFrame:
         """The inner join with a table that has one row per key."""
-        every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)).alias("_slice")
-        copies = lookup.join(self._hubs, self._key, "left").select(*lookup.columns, every_slice)
-        return self._rows.join(copies, [self._key, "_slice"]).drop("_slice")
+        if self._hubs is not None:
+            every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)).alias("_slice")
+            lookup = lookup.join(self._hubs, self._keys[0], "left").select(*lookup.columns, every_slice)
+        return self._rows.join(lookup, self._keys).drop("_slice")

@@ -96,7 +96,7 @@ def _base(spark: SparkSession, path: str) -> Location:
 def _without_sink_log(spark: SparkSession, path: str) -> str:
     """A folder as a glob that matches only itself, so that Spark lists it and ignores any ``_spark_metadata``."""
     folder = Location(spark, path)
-    return f"{folder.parent / '{'}{folder.name}/}}" if folder.name and folder.is_folder() else str(path)
+    return str(folder) + "{/}" if folder.name and folder.is_folder() else str(path)
 
 
 def _is_hidden(path_below_base: Column) -> Column:

@@ -64,6 +64,11 @@ def test_a_scan_for_lines_alone_does_no_work_on_their_paths(spark, tmp_path):
     assert "file_path" not in plan and "file_name" not in plan and "Union" not in plan
 
 
+def test_a_comma_in_a_folders_name_does_not_make_it_two_folders(spark, tmp_path):
+    write_files(tmp_path, {"a/1.txt": "no", "a,b/2.txt": "yes"})
+    assert bag(read_lines(spark, str(tmp_path / "a,b"))) == {("2.txt", "yes"): 1}
+
+
 def test_a_file_and_a_glob_are_named_relative_to_their_folder(spark, tmp_path):
     folder = write_files(tmp_path, {"a/1.txt": "x", "a/2.log": "y", "b/3.txt": "z"})
     assert bag(read_lines(spark, f"{folder}/a/2.log")) == {("2.log", "y"): 1}

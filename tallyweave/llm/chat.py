@@ -101,16 +101,17 @@ def parse_turns(window: str) -> list[tuple[str, str]]:
 def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary: str | None = None) -> DataFrame:
     """Windows from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A window has ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``n_repeated`` (the turns
-    before that one), ``n_tokens``, ``text`` and ``loss_spans`` (code points, with exclusive ends). The system turn
-    is the opening turn, if it has that role. A turn is never cut: one that doesn't fit beside the system turn gets
-    a window of its own, whose ``n_tokens`` exceeds the budget.
+    A window has ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``n_repeated`` (the turns before
+    that one), ``n_tokens``, ``text`` and ``loss_spans`` (code points, with exclusive ends). The system turn is the
+    opening turn, if it has that role. A turn is never cut: one that doesn't fit beside the system turn gets a window of
+    its own, whose ``n_tokens`` exceeds the budget.
 
     ``vocabulary`` is a file of BPE ranks in tiktoken's format, by default ``byte_bpe_50k.tiktoken`` in the folder
     ``TOKENIZER_DIR``. Executors don't need the file. Each marker counts as one token.
 
-    Every row is a turn, repeated ones too. Null roles and texts are empty. Null turn numbers come last, and ties
-    are ordered by role and text. Rows without an id are one conversation.
+    Every row is a turn, repeated ones too. Null roles and texts are empty. Null turn numbers come last, and ties are
+    ordered by role and text. Rows without an id are one conversation. Other columns are ignored, and an empty table
+    gives no windows.
     """
     ranks = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
 

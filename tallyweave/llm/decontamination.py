@@ -56,9 +56,11 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     """Per row of ``docs``: ``doc_id``, ``contaminated``, the highest ``similarity`` or 0, and ``matches``.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. ``matches`` has the best
-    stretch for each item, the first if several tie, as ``item_id``, ``similarity`` and word positions from 0 with
-    an exclusive end. A text without words, null included, matches nothing on either side. An item shorter than a
-    shingle must occur whole. Repeated items count once. Ids are only carried along, so they may be null or shared.
+    stretch for each item, the first if several tie, as ``item_id``, ``similarity`` and word positions from 0 with an
+    exclusive end. A text without words, null included, matches nothing on either side. An item shorter than a shingle
+    must occur whole. Repeated items count once. Ids are only carried along, so they may be null or shared. A text of
+    any length is searched whole, and other columns are ignored. Without documents there are no rows, and without items
+    all are clean.
     """
     match = F.struct("item_id", "similarity", "start", "end")
     per_row = _matches(docs, benchmark, matching).groupBy("row")

@@ -56,10 +56,11 @@ class GraphSearch:
 def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
     """From ``vec_id``, ``embedding`` and ``label``: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``recall``.
 
-    Vectors are compared if they have the same length and the same label. One links with nothing if its id, label
-    or any component is null, if a component isn't finite, or if all are zero. ``component_id`` is the least id that
-    links lead to, and that vector is ``kept``. Rows that share an id, null included, are one vector, chosen
-    by a hash. ``recall`` is the audit's figure, and a run that can't reach ``min_recall`` fails.
+    Vectors are compared if they have the same length and the same label. One links with nothing if its id, label or any
+    component is null, if a component isn't finite, or if all are zero. ``component_id`` is the least id that links lead
+    to, and that vector is ``kept``. Rows that share an id, null included, are one vector, chosen by a hash. ``recall``
+    is the audit's figure, and a run that can't reach ``min_recall`` fails. Equal vectors are linked. Other columns are
+    ignored, and an empty table gives no rows.
     """
     described = _described(embeddings)
     rows = materialize(described.groupBy("vec_id").agg(F.max("digest").alias("digest")))

@@ -77,9 +77,10 @@ def learn_profiles(docs: DataFrame, size: int = 3_000, longest_gram: int = 4) ->
 def identify_languages(docs: DataFrame, profiles: Profiles, size: int = 400) -> DataFrame:
     """Per row: ``doc_id``, the nearest language ``lang_pred`` to its ``size`` commonest n-grams, and a ``score``.
 
-    The score, from 0 to 1, is how much nearer that language is than the next. A tie goes to the first language
-    by name, with score 0. A null text, a text without a letter, and any text when no language was learned, are
-    ``und`` with score 0. The id is only carried along, so it may be null or repeated.
+    The score, from 0 to 1, is how much nearer that language is than the next. A tie goes to the first language by name,
+    with score 0. A null text, a text without a letter, and any text when no language was learned, are ``und`` with
+    score 0. The id is only carried along, so it may be null or repeated. A text of any length is counted whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     require_positive("size", size)
 

@@ -98,9 +98,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the ``text_hash`` of its text.
 
     A to Z are lower-cased, and a shingle is a 64-bit hash of consecutive words. A text with too few words is one
-    shingle. A null or blank text has none and links with nothing. ``component_id`` is the least id that links
-    lead to, and that document is ``kept``. Rows that share an id are one document, with the text that has the
-    most shingles. Rows without an id link with nothing and are kept, with a null component, once per text.
+    shingle. A null or blank text has none and links with nothing. ``component_id`` is the least id that links lead to,
+    and that document is ``kept``. Rows that share an id are one document, with the text that has the most shingles.
+    Rows without an id link with nothing and are kept, with a null component, once per text. A text of any length is
+    compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     sketches = materialize(_sketches(docs, minhash))
     is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

@@ -29,14 +29,15 @@ _MAX_LARGE_SOURCES = 10_000
 def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``rate`` and ``copies``.
 
-    Sizes count words. The sources share ``budget`` times all words by ``weights``: either a mapping, in which a
-    missing source weighs nothing, or a sequence that is repeated over the sources in code point order, null
-    last. No target exceeds ``max_copies`` times its source; the excess goes to the others by weight. A source's
-    ``taken`` words miss its target by at most half of one document.
-
-    A null source is a source like any other. A null or blank text has size 0 and no copies. Every row counts,
-    also a repeated one or one without an id. ``draw``, a hash of the row and ``seed``, makes all random choices
-    and breaks ties, so the result doesn't depend on the partitioning.
+    Sizes count words. The sources share ``budget`` times all words by ``weights``: either a mapping, in which a missing
+    source weighs nothing, or a sequence that is repeated over the sources in code point order, null last. No target
+    exceeds ``max_copies`` times its source; the excess goes to the others by weight. A source's ``taken`` words miss
+    its target by at most half of one document.
+
+    A null source is a source like any other. A null or blank text has size 0 and no copies. Every row counts, also a
+    repeated one or one without an id. ``draw``, a hash of the row and ``seed``, makes all random choices and breaks
+    ties, so the result doesn't depend on the partitioning. A text of any length is counted and taken whole. Other
+    columns are ignored, and an empty table gives an empty plan.
     """
     require_positive("max_copies", max_copies)
     values = list(weights.values() if isinstance(weights, Mapping) else weights)

@@ -101,11 +101,11 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFrame:
     """Per row: ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end``, ``base`` and the classifier's ``score``.
 
-    Offsets count code points, with exclusive ends, and spans are ordered as ``KINDS`` and then by start. Base spans
-    are the well-formed e-mail addresses, IP addresses, card numbers and international phone numbers. They are
-    always reported, even where two kinds overlap. A span of another kind needs a score above ``threshold``, and is
-    left out if it lies within another span. A null or empty text has none. The id is only carried along, so it may
-    be null or repeated.
+    Offsets count code points, with exclusive ends, and spans are ordered as ``KINDS`` and then by start. Base spans are
+    the well-formed e-mail addresses, IP addresses, card numbers and international phone numbers. They are always
+    reported, even where two kinds overlap. A span of another kind needs a score above ``threshold``, and is left out if
+    it lies within another span. A null or empty text has none. The id is only carried along, so it may be null or
+    repeated. A text of any length is searched whole. Other columns are ignored, and an empty table gives no rows.
     """
 
     def find(batches: Batches) -> Batches:

@@ -139,9 +139,10 @@ def train_quality_model(
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: ``doc_id``, ``kept``, and for each label ``<label>_score``, the probability that it is 1.
 
-    A row is kept unless some label is more likely to be unwanted than wanted. A label without examples of both
-    values has a null score and rejects nothing. Null text counts as empty, a null source or language is a value of
-    its own, and a null ``n_chars`` is measured. The id is only carried along, so it may be null or repeated.
+    A row is kept unless some label is more likely to be unwanted than wanted. A label without examples of both values
+    has a null score and rejects nothing. Null text counts as empty, a null source or language is a value of its own,
+    and a null ``n_chars`` is measured. The id is only carried along, so it may be null or repeated. A text of any
+    length is judged whole. Other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", _scores(docs, model).alias("scores"))
     scores = [F.col("scores")[number].alias(f"{name}_score") for number, name in enumerate(model.wanted)]

@@ -86,13 +86,14 @@ class _Routing:
 def remove_repeated_passages(docs: DataFrame, window_words: int = 35, hot_strings: int = 1_000) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, ``removed`` and the remaining ``text``.
 
-    A word goes, with the white space after it, if it lies in a run of ``window_words`` words that also starts
-    anywhere else in the input, in the same document or another. No occurrence is spared. ``removed`` lists the
-    stretches that went as word positions from 0, with exclusive ends.
-
-    A null text stays null and has no words. A text shorter than a window stays whole. Each row is judged by its
-    own text, whatever its id, so a repeated row is a repeat like any other. A minimiser with about ``hot_strings``
-    strings or more is spread over many buckets; this doesn't affect the result.
+    A word goes, with the white space after it, if it lies in a run of ``window_words`` words that also starts anywhere
+    else in the input, in the same document or another. No occurrence is spared. ``removed`` lists the stretches that
+    went as word positions from 0, with exclusive ends.
+
+    A null text stays null and has no words. A text shorter than a window stays whole. Each row is judged by its own
+    text, whatever its id, so a repeated row is a repeat like any other. A minimiser with about ``hot_strings`` strings
+    or more is spread over many buckets; this doesn't affect the result. A text of any length is searched whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     require_positive("window_words", window_words)
     require_positive("hot_strings", hot_strings)

@@ -53,9 +53,10 @@ def write_warc(
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder, a file per partition.
 
-    Of pages with the same payload of at least ``revisit_bytes``, the one with the largest id is the response and
-    the others are revisits of it. Null html is an empty payload, and a null or empty URL is ``about:blank``. A page
-    without an id is a response. A repeated row is written again. With ``gzip_level`` None the files are plain.
+    Of pages with the same payload of at least ``revisit_bytes``, the one with the largest id is the response and the
+    others are revisits of it. Null html is an empty payload, and a null or empty URL is ``about:blank``. A page without
+    an id is a response. A repeated row is written again. With ``gzip_level`` None the files are plain. A page of any
+    size is one record. Other columns are ignored, and an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

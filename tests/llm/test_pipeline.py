@@ -43,6 +43,13 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_mix(spark, tmp_p
     assert mixed_words == pytest.approx(1.5 * words, rel=0.02)
 
 
+@pytest.mark.parametrize("name, rows_out", [("near_dedup", 5), ("decontamination", 8), ("pii", 8), ("mixing", 3)])
+def test_each_later_stage_takes_odd_rows_directly(spark, tmp_path, name, rows_out):
+    rows = [(None, None), (-1, ""), (-2, None), (-3, prose(1, 100_000))] * 2
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), write_tables(spark, tmp_path, []))
+    assert result.columns == documents(spark, []).columns and len(result.collect()) == rows_out
+
+
 @pytest.mark.parametrize("rows, taken", [([], set()), ([(None, None), (-1, ""), (-2, prose(1, 200_000))] * 2, {-2})])
 def test_a_whole_run_on_an_empty_table_and_on_odd_rows(spark, tmp_path, rows, taken):
     assert {row.doc_id for row in corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect()} == taken

@@ -85,9 +85,9 @@ def test_near_duplicate_embeddings(spark, data_dir):
 
 def test_benchmark_contamination(spark, data_dir, texts):
     items = [brute_force.shingle_set(text) for text in column_by_id(data_dir, "benchmark", "text").values()]
-    verdicts = dict(queries.benchmark_contamination(spark, data_dir).select("doc_id", "contaminated").collect())
-    assert verdicts.keys() == texts.keys() and any(verdicts.values())
+    flags = dict(queries.benchmark_contamination(spark, data_dir).select("doc_id", "contaminated").collect())
+    assert flags.keys() == texts.keys() and any(flags.values())
     for doc, text in texts.items():
         shingles = brute_force.shingle_set(text)
         overlap = max(len(item & shingles) / len(item) for item in items)
-        assert verdicts[doc] == (overlap > 0.5) or 0.3 < overlap < 0.9
+        assert flags[doc] == (overlap > 0.5) or 0.3 < overlap < 0.9

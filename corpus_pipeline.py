@@ -3,8 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage takes the session, the
-documents that the stage before it kept, and that folder. Extra columns pass through every stage, and an empty table
-gives an empty one.
+documents that the stage before it kept, and that folder. In every stage extra columns pass through whatever their
+names, a text of any length is processed whole, and an empty table gives an empty one. Repeated rows pass or fail the
+quality filter together, and near-dedup leaves one of them.
 """
 
 import argparse

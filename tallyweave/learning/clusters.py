@@ -57,7 +57,7 @@ def form_clusters(weights: DataFrame, k: int = 8, passes: int = 8, seed: int = 0
 
     The clusters' sums are a table with a row per word. In each pass an article moves to where it adds least to
     the cost, judging its own cluster without itself (Hartigan's rule). Judged with itself, its rare words would
-    tie it to wherever it started. Random choices are hashes of the id.
+    tie it to wherever it started. Random choices are hashes of the id. It ends early once no article would move.
     """
     start = F.floor(uniform("article_id", F.lit(seed)) * k).cast("int").alias("cluster_no")
     clusters = LoopState(weights.select("article_id").distinct().select("article_id", start))
@@ -71,9 +71,11 @@ def form_clusters(weights: DataFrame, k: int = 8, passes: int = 8, seed: int = 0
             may_move = uniform("article_id", F.lit(seed), F.lit(number)) < _MOVING_SHARE
             scored = product(by_word, sums.table, "article_id", k).join(clusters.table, "article_id")
             moved = F.when(may_move, best).otherwise(F.col("cluster_no")).alias("cluster_no")
-            clusters.advance(scored.select("article_id", moved))
+            clusters.advance(scored.select("article_id", moved, (best != F.col("cluster_no")).alias("misplaced")))
             sums.discard()
-    return clusters.table
+            if clusters.table.where("misplaced").isEmpty():
+                break
+    return clusters.table.drop("misplaced")
 
 
 def _best_cluster(sizes: Sequence[float], squares: Sequence[float]) -> Column:

@@ -130,15 +130,15 @@ def _true_partners(vectors: DataFrame, search: GraphSearch) -> DataFrame:
 def _search(vectors: DataFrame, search: GraphSearch) -> DataFrame:
     """Per shard or clique and linked vector: ``vec_id``, its ``partners`` there, and an id it is ``linked_to``."""
     members, cliques = overlapping_shards(vectors, search.shard_rows, search.threshold, search.overlap)
-    members = materialize(members)
     lists = members.groupBy("shard").applyInArrow(
         lambda shard: _adjacency(shard, search), "shard bigint, vec_id bigint, neighbours array<bigint>"
     )
     neighbours = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours")
     united = lists.groupBy("vec_id").agg(neighbours, F.collect_list("shard").alias("shards"))
-    searchable = members.join(united.join(cliques.drop("copies"), "vec_id", "left"), "vec_id")
-    found = searchable.groupBy("shard").applyInArrow(
-        lambda shard: _links(shard, search), "vec_id bigint, partners bigint, linked_to bigint"
+    united = materialize(united.join(cliques.drop("copies"), "vec_id", "left"))
+    with_graph = members.groupBy("shard").cogroup(united.withColumn("shard", F.explode("shards")).groupBy("shard"))
+    found = with_graph.applyInArrow(
+        lambda shard, nodes: _links(shard, nodes, search), "vec_id bigint, partners bigint, linked_to bigint"
     )
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("vec_id").alias("least"))
     in_cliques = lookup_join(cliques, totals, ["clique"])
@@ -153,10 +153,11 @@ def _adjacency(shard: pa.Table, search: GraphSearch) -> pa.Table:
     return shard.select(["shard", "vec_id"]).append_column("neighbours", neighbours)
 
 
-def _links(shard: pa.Table, search: GraphSearch) -> pa.Table:
-    shard = shard.sort_by("vec_id")
+def _links(shard: pa.Table, nodes: pa.Table, search: GraphSearch) -> pa.Table:
+    """Search a shard, given the united graph's row for each of its members."""
+    shard, nodes = shard.sort_by("vec_id"), nodes.sort_by("vec_id")
     ids, points = shard["vec_id"].to_numpy(), unit_rows(shard["embedding"])
-    sources, targets = _unnested(shard["neighbours"])
+    sources, targets = _unnested(nodes["neighbours"])
     targets = find_sorted(ids, targets)
     graph = padded_lists(sources[targets >= 0], targets[targets >= 0], len(ids))
     in_reach = range_search(points.astype(np.float32), graph, 1 - _DETOUR * (1 - search.threshold), search.beam)
@@ -164,19 +165,19 @@ def _links(shard: pa.Table, search: GraphSearch) -> pa.Table:
     ones, others = np.nonzero(np.triu(in_reach, 1))
     linked = np.zeros_like(in_reach)
     linked[ones, others] = linked[others, ones] = pair_cosines(points, ones, others) >= search.threshold
-    partners = (linked & ~_counted_elsewhere(shard)) @ shard["copies"].to_numpy()
+    partners = (linked & ~_counted_elsewhere(nodes)) @ shard["copies"].to_numpy()
     found = pa.table({"vec_id": ids, "partners": partners, "linked_to": ids[local_components(linked)]})
     return found.filter(linked.any(axis=1))
 
 
-def _counted_elsewhere(shard: pa.Table) -> np.ndarray:
+def _counted_elsewhere(nodes: pa.Table) -> np.ndarray:
     """A pair counts in its clique if it has one, and otherwise in the least shard that holds both."""
-    holders, shards = _unnested(shard["shards"])
-    is_earlier = shards < shard["shard"][0].as_py()
+    holders, shards = _unnested(nodes["shards"])
+    is_earlier = shards < nodes["shard"][0].as_py()
     earlier, columns = np.unique(shards[is_earlier], return_inverse=True)
-    is_member = np.zeros((len(shard), len(earlier)), np.float32)
+    is_member = np.zeros((len(nodes), len(earlier)), np.float32)
     is_member[holders[is_earlier], columns] = 1
-    cliques, in_clique = shard["clique"].fill_null(0).to_numpy(), shard["clique"].is_valid().to_numpy()
+    cliques, in_clique = nodes["clique"].fill_null(0).to_numpy(), nodes["clique"].is_valid().to_numpy()
     return (is_member @ is_member.T > 0) | ((cliques[:, None] == cliques) & in_clique)
 
 

@@ -175,7 +175,8 @@ def _with_component(df: DataFrame, components: DataFrame) -> DataFrame:
 def _hub_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Tiles that set each document against one hub."""
     central = F.max_by("doc_id", F.struct("meetings", "doc_id")).alias("hub")
-    offers = lookup_join(members, members.groupBy("leader").agg(central), ["leader"]).where("doc_id != hub")
+    hub_of_bucket = materialize(members.groupBy("leader").agg(central))
+    offers = lookup_join(members, hub_of_bucket, ["leader"]).where("doc_id != hub")
     followers = materialize(offers.groupBy("doc_id").agg(F.max_by("hub", F.struct("bands", "hub")).alias("hub")))
     hubs = followers.groupBy("hub").agg(F.ceil(F.count("*") / minhash.block_rows).alias("blocks"))
     every_block, own_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.pmod(F.hash("doc_id"), "blocks")

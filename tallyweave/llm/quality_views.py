@@ -1,6 +1,6 @@
 """Two descriptions of a document that share no feature, and the classifier that is fitted to either.
 
-The *content* view reads the words: which stems occur, what they are made of and how much they repeat. The
+The *content* view reads the text: which words and stems occur, what they are made of and how much they repeat. The
 *metadata* view has what a crawler records about a page without reading it: source, language, size, lines and
 how well it compresses.
 """
@@ -16,12 +16,13 @@ import zstandard
 
 from tallyweave.llm.batches import pack_rows, ranges, unpack_rows
 from tallyweave.llm.logistic import fit_logistic
-from tallyweave.llm.words import distinct, run_hashes, split_plain_words
+from tallyweave.llm.words import distinct, find_sorted, run_hashes, split_plain_words
 
 VIEWS = ("content", "metadata")
 VIEW_TYPE = "struct<measures: binary, tokens: binary>"
 
-_TOKEN_SLOTS = 2**22
+_TOKEN_SLOTS = 2**31
+_SIEVE_SLOTS = 2**18
 _STEM_BYTES = 5
 _CHARACTER_CLASSES = [
     string.ascii_uppercase,
@@ -31,9 +32,9 @@ _CHARACTER_CLASSES = [
     "#$%&*+/<=>@[\\]^_`{|}~",
 ]
 _STEP_QUANTILES = [0.01, 0.03, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 0.99]
-_MAX_TOKENS = 128
-# A token is used if its G-statistic exceeds this, which happens by chance once in 100,000 times.
-_LEAST_EVIDENCE = 19.5
+_MAX_OWN_SLOPES = 128
+# A G-statistic exceeds these by chance once in 10,000 and once in 100,000 times.
+_EVIDENCE_TO_POOL, _EVIDENCE_FOR_OWN_SLOPE = 15.1, 19.5
 _RIDGE = 1.0
 
 
@@ -91,9 +92,11 @@ def _content(texts: pa.Array) -> View:
         np.bincount(stutters, minlength=rows) / per_word,
         np.bincount(owners, words.ends - words.starts, rows) / per_word,
     ]
-    holders, stems = per_text(owners, words.hashes(_STEM_BYTES), _TOKEN_SLOTS)
+    stems = words.hashes(_STEM_BYTES)
+    is_cut = stems != hashes
+    holders, tokens = per_text(np.append(owners, owners[is_cut]), np.append(hashes, stems[is_cut]), _TOKEN_SLOTS)
     offsets = np.searchsorted(holders, np.arange(rows + 1))
-    return View(np.column_stack(measures).astype(np.float32), stems.astype(np.int32), offsets)
+    return View(np.column_stack(measures).astype(np.float32), tokens.astype(np.int32), offsets)
 
 
 def _metadata(docs: pa.RecordBatch, texts: pa.Array) -> View:
@@ -108,41 +111,78 @@ def _metadata(docs: pa.RecordBatch, texts: pa.Array) -> View:
 
 
 class ViewClassifier:
-    """Logistic regression on a view's measures, on steps at their quantiles, and on its most telling tokens."""
+    """Logistic regression on a view's measures, on steps at their quantiles, and on its telling tokens."""
 
     def __init__(self, view: View, targets: np.ndarray, weights: np.ndarray):
-        self._steps = np.quantile(view.measures, _STEP_QUANTILES, axis=0)
-        self._centre, self._spread = view.measures.mean(axis=0), view.measures.std(axis=0) + 1e-3
-        self._tokens = _telling_tokens(view, targets)
-        self._slopes, self._intercept = fit_logistic(self._design(view), targets, weights, _RIDGE)
+        self._lexicon = _Lexicon(view, targets)
+        measures, has_token = self._lexicon.features(view, own_targets=targets)
+        self._steps = np.quantile(measures, _STEP_QUANTILES, axis=0)
+        self._centre, self._spread = measures.mean(axis=0), measures.std(axis=0) + 1e-3
+        self._slopes, self._intercept = fit_logistic(self._design(measures, has_token), targets, weights, _RIDGE)
 
     def log_odds(self, view: View) -> np.ndarray:
-        return self._design(view) @ self._slopes + self._intercept
-
-    def _design(self, view: View) -> np.ndarray:
-        rows = len(view.measures)
-        is_telling = np.zeros(_TOKEN_SLOTS, bool)
-        is_telling[self._tokens] = True
-        places = np.flatnonzero(is_telling.take(view.tokens))
-        holders = np.searchsorted(view.offsets, places, "right") - 1
-        has_token = np.zeros((rows, len(self._tokens)), np.float32)
-        # Tokens have passed a test already, so a larger scale lets the ridge hold them back less than the rest.
-        has_token[holders, np.searchsorted(self._tokens, view.tokens[places])] = 3
-        standard = np.clip((view.measures - self._centre) / self._spread, -5, 5)
-        return np.hstack([standard, (view.measures[:, None] > self._steps).reshape(rows, -1), has_token])
-
-
-def _telling_tokens(view: View, targets: np.ndarray) -> np.ndarray:
-    """The tokens whose presence depends most on the target, by the G-test, in order."""
-    holders = np.bincount(view.tokens)
-    tokens = np.flatnonzero(holders)
-    positive = np.bincount(view.tokens[np.repeat(targets > 0.5, np.diff(view.offsets))], minlength=len(holders))[tokens]
-    holders, rows, positives = holders[tokens], len(targets), np.count_nonzero(targets > 0.5)
+        return self._design(*self._lexicon.features(view)) @ self._slopes + self._intercept
 
-    def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1) / np.maximum(trials, 1)) for count in (hits, trials - hits))
-
-    apart = log_likelihood(positive, holders) + log_likelihood(positives - positive, rows - holders)
-    evidence = 2 * (apart - log_likelihood(positives, rows))
-    best = np.argsort(-evidence, kind="stable")[:_MAX_TOKENS]
-    return np.sort(tokens[best[evidence[best] > _LEAST_EVIDENCE]])
+    def _design(self, measures: np.ndarray, has_token: np.ndarray) -> np.ndarray:
+        standard = np.clip((measures - self._centre) / self._spread, -5, 5)
+        steps = (measures[:, None] > self._steps).reshape(len(measures), -1)
+        # Tokens have passed a test already, so a larger scale lets the ridge hold them back less than the rest.
+        return np.hstack([standard, steps, np.float32(3) * has_token])
+
+
+class _Lexicon:
+    """The tokens whose presence depends on the target, by the G-test, with their naive Bayes weights.
+
+    The strongest get a column each. A label may also rest on hundreds of words that are each too rare to be fitted,
+    such as the insults of a small language, so the weights of all are pooled into a few measures.
+    """
+
+    def __init__(self, view: View, targets: np.ndarray):
+        tokens, holders = np.unique(view.tokens, return_counts=True)
+        tokens, holders = tokens[holders > 1], holders[holders > 1]
+        of_positives = np.sort(view.tokens[np.repeat(targets == 1, np.diff(view.offsets))])
+        positive = np.searchsorted(of_positives, tokens, "right") - np.searchsorted(of_positives, tokens)
+        negative, totals = holders - positive, np.bincount(targets, minlength=2)
+        # As seen by a training row with target 0, by one with target 1, and by a new document.
+        seen = np.maximum([(negative - 1, positive), (negative, positive - 1), (negative, positive)], 0)
+        evidence = np.array([_g_statistic(counts, totals) for counts in seen])
+        is_telling = evidence.max(axis=0) > _EVIDENCE_TO_POOL
+        evidence, rates = evidence[:, is_telling], seen[:, :, is_telling] / np.maximum(totals, 1)[:, None]
+        log_rates = np.log(rates + 1 / len(targets))
+        self._tokens = tokens[is_telling]
+        self._weights = np.where(evidence > _EVIDENCE_TO_POOL, log_rates[:, 1] - log_rates[:, 0], 0)
+        strongest = np.argsort(-evidence[-1], kind="stable")[:_MAX_OWN_SLOPES]
+        self._own_slopes = np.sort(strongest[evidence[-1, strongest] > _EVIDENCE_FOR_OWN_SLOPE])
+
+    def features(self, view: View, own_targets: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The view's measures with the amount and density of weight for and against, and who has each strong token.
+
+        Training rows give their ``own_targets`` and are weighed as if they hadn't been counted, like new documents.
+        """
+        sizes = np.diff(view.offsets)
+        holders, entries = self._occurrences(view)
+        weights = self._weights[-1 if own_targets is None else own_targets[holders], entries]
+        pooled = np.array([np.bincount(holders, np.maximum(side, 0) ** 2, len(sizes)) for side in (weights, -weights)])
+        measures = np.hstack([view.measures, np.log1p(pooled).T, np.sqrt(pooled / np.maximum(sizes, 1)).T])
+        columns = find_sorted(self._own_slopes, np.arange(len(self._tokens)))[entries]
+        has_token = np.zeros((len(sizes), len(self._own_slopes)), bool)
+        has_token[holders[columns >= 0], columns[columns >= 0]] = True
+        return measures.astype(np.float32), has_token
+
+    def _occurrences(self, view: View) -> tuple[np.ndarray, np.ndarray]:
+        """The document and the entry of every telling token. A sieve spares most other tokens the search."""
+        sieve = np.zeros(_SIEVE_SLOTS, bool)
+        sieve[self._tokens & (_SIEVE_SLOTS - 1)] = True
+        places = np.flatnonzero(sieve.take(view.tokens & (_SIEVE_SLOTS - 1)))
+        entries = find_sorted(self._tokens, view.tokens[places])
+        per_document = np.diff(np.searchsorted(places[entries >= 0], view.offsets))
+        return np.repeat(np.arange(len(per_document)), per_document), entries[entries >= 0]
+
+
+def _g_statistic(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How strongly tokens depend on the target, from their holders and from all documents of each target."""
+
+    def log_likelihood(classes: np.ndarray) -> np.ndarray:
+        return (classes * np.log(np.maximum(classes, 1) / np.maximum(classes.sum(axis=0), 1))).sum(axis=0)
+
+    return 2 * (log_likelihood(counts) + log_likelihood(totals[:, None] - counts) - log_likelihood(totals))

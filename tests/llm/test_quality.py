@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyweave.llm.quality import CoTraining, drop_rejected, score_documents, train_quality_model
+from tallyweave.llm.quality_views import ViewClassifier, describe
 from tallyweave.sources.tables import read_table
 from tests.llm.corpus import documents, invented_words, prose, with_clashing_columns
 from tests.support import bag
@@ -79,9 +82,29 @@ def test_without_examples_of_both_values_nothing_is_rejected(spark, rows, label_
     assert score_documents(docs, model).collect() == [(1, True, None, None)] * len(rows)
 
 
+def held_out_guesses(texts: list[str], targets: np.ndarray, trained: int) -> np.ndarray:
+    """Whether the content view, fitted on the first texts, takes each of the others for a 1."""
+    unknown = {name: pa.nulls(len(texts), pa.int64()) for name in ("lang", "source", "n_chars")}
+    view, rows = describe(pa.record_batch({"text": texts} | unknown))["content"], np.arange(len(texts))
+    classifier = ViewClassifier(view.take(rows[:trained]), targets[:trained], np.ones(trained))
+    return classifier.log_odds(view.take(rows[trained:])) > 0
+
+
+def test_hundreds_of_rare_insults_are_told_from_harmless_words_with_their_stem():
+    rng, targets = random.Random(0), (np.arange(4_000) % 5 == 0).astype(int)
+    endings = [[f"numbs{2 * rng.randrange(300) + target}" for _ in range(4)] for target in targets]
+    texts = [" ".join([*invented_words(rng, 40), *own]) for own in endings]
+    assert np.mean(held_out_guesses(texts, targets, 3_000) == targets[3_000:]) > 0.995
+
+
+def test_labels_that_no_word_explains_flag_nothing():
+    targets = (np.arange(2_000) % 10 == 0).astype(int)
+    assert not held_out_guesses([prose(seed, 200) for seed in range(2_000)], targets, 1_500).any()
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     scores = score_documents(docs, train_quality_model(docs, labels.where("doc_id % 4 != 0")))
     hits = (f"avg(int(({name}_score > 0.5) = ({name} = 1)))" for name in ("quality", "toxic"))
     quality, toxic = scores.join(labels.where("doc_id % 4 = 0"), "doc_id").selectExpr(*hits).first()
-    assert quality > 0.99 and toxic > 0.96
+    assert quality > 0.99 and toxic > 0.985

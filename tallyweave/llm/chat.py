@@ -9,10 +9,10 @@ import base64
 import os
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -39,11 +39,13 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Merging is slow on an endless run, so such a run is counted in parts.
 _ENDLESS_RUN = re.compile(r"(?<!\S)\S{4096,}|(?<!\s)\s{4096,}")
 _RUN_PART = 4096
+_WINDOWS_HELD = 128
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "total_turns": pa.int64(),
         "first_turn": pa.int64(),
         "n_repeated": pa.int32(),
         "n_tokens": pa.int64(),
@@ -62,6 +64,7 @@ _DIGESTS = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_WINDOWS_OR_DIGESTS = pa.unify_schemas([_WINDOWS, _DIGESTS])
 
 
 @dataclass(frozen=True)
@@ -101,10 +104,10 @@ def parse_turns(window: str) -> list[tuple[str, str]]:
 def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary: str | None = None) -> DataFrame:
     """Windows from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A window has ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``n_repeated`` (the turns before
-    that one), ``n_tokens``, ``text`` and ``loss_spans`` (code points, with exclusive ends). The system turn is the
-    opening turn, if it has that role. A turn is never cut: one that doesn't fit beside the system turn gets a window of
-    its own, whose ``n_tokens`` exceeds the budget.
+    A window has ``conv_id``, the ``total_turns`` of its conversation, ``first_turn`` (the place of its first new turn,
+    from 0), ``n_repeated`` (the turns before that one), ``n_tokens``, ``text`` and ``loss_spans`` (code points, with
+    exclusive ends). The system turn is the opening turn, if it has that role. A turn is never cut: one that doesn't fit
+    beside the system turn gets a window of its own, whose ``n_tokens`` exceeds the budget.
 
     ``vocabulary`` is a file of BPE ranks in tiktoken's format, by default ``byte_bpe_50k.tiktoken`` in the folder
     ``TOKENIZER_DIR``. Executors don't need the file. Each marker counts as one token.
@@ -126,7 +129,7 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
 
     segments = _segments(turns, budget).repartition("conversation", "segment")
     ordered = segments.sortWithinPartitions("conversation", "segment", "is_new", "turn")
-    rows = ordered.select("conversation.conv_id", "segment", "is_new", "turn.role", "turn.text")
+    rows = ordered.select("conversation.conv_id", "segment", "is_new", "count", "turn.role", "turn.text")
     return rows.mapInArrow(format_segments, from_arrow_schema(_WINDOWS))
 
 
@@ -134,16 +137,22 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """Read windows back into a row per conversation, which shows that no turn was lost, changed or learned twice.
 
     ``turns_sha256`` digests role, LF, text and LF of each of the ``n_turns``. ``loss_sha256`` digests the
-    ``loss_chars`` under the mask, unescaped. ``formatted_chars`` is the length of all ``n_windows``. A digest can't be
-    split, so one task streams through all windows of a conversation, holding a few at a time.
+    ``loss_chars`` under the mask, unescaped. ``formatted_chars`` is the length of all ``n_windows``.
+
+    A conversation whose windows lie together, as ``format_conversations`` leaves all but the longest, is digested
+    before the shuffle. The others are gathered: a digest can't be split, so one task streams through their windows,
+    holding a few at a time. A repeated window shows as a wrong digest or as a second row of its conversation.
     """
 
-    def audit(batches: Batches) -> Batches:
-        conversations = groupby(rows_of(batches), itemgetter("conv_id"))
-        return sized_batches((_digest(*conversation) for conversation in conversations), _DIGESTS, "turns_sha256")
+    def digest_in_place(batches: Batches) -> Batches:
+        return sized_batches(_digest_whole_runs(rows_of(batches)), _WINDOWS_OR_DIGESTS, "text")
+
+    def digest_gathered(batches: Batches) -> Batches:
+        return sized_batches(_digest_remaining(rows_of(batches)), _DIGESTS, "turns_sha256")
 
-    ordered = windows.select(*_WINDOWS.names).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(audit, from_arrow_schema(_DIGESTS))
+    partly = windows.select(*_WINDOWS.names).mapInArrow(digest_in_place, from_arrow_schema(_WINDOWS_OR_DIGESTS))
+    ordered = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return ordered.mapInArrow(digest_gathered, from_arrow_schema(_DIGESTS))
 
 
 def token_counter(ranks: bytes) -> Callable[[str], int]:
@@ -160,7 +169,10 @@ def token_counter(ranks: bytes) -> Callable[[str], int]:
 
 
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Deal turns into segments. A later segment also gets the turns it may repeat, with ``is_new`` false."""
+    """Deal turns into segments, with the ``count`` of a conversation's turns where it has several segments.
+
+    A later segment also gets the turns it may repeat, with ``is_new`` false.
+    """
     strings = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
@@ -169,7 +181,7 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     counts = rows.groupBy("conversation").count()
     long = materialize(counts.where(F.col("count") > budget.segment_turns))
     short = lookup_join(rows, long, ["conversation"], "left_anti")
-    whole = short.select("conversation", "turn", F.lit(0).cast("bigint").alias("segment"), F.lit(True).alias("is_new"))
+    whole = short.withColumns({"segment": F.lit(0), "is_new": F.lit(True), "count": F.lit(None).cast("bigint")})
     if long.isEmpty():
         return whole
 
@@ -180,7 +192,7 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     needed_until = F.when(is_system, last_place).otherwise(F.least(place + budget.history_turns, last_place))
     own = F.floor(place / budget.segment_turns)
     dealt = placed.withColumn("segment", F.explode(F.sequence(own, F.floor(needed_until / budget.segment_turns))))
-    return whole.union(dealt.select("conversation", "turn", "segment", F.col("segment") == own))
+    return whole.union(dealt.select("conversation", "turn", "segment", F.col("segment") == own, "count"))
 
 
 def _windows(rows: list[dict], count_tokens: Callable[[str], int], budget: Budget) -> Iterator[dict]:
@@ -205,6 +217,7 @@ def _windows(rows: list[dict], count_tokens: Callable[[str], int], budget: Budge
             text += words + CLOSE
         yield {
             "conv_id": rows[0]["conv_id"],
+            "total_turns": rows[0]["count"] or len(rows),
             "first_turn": rows[0]["segment"] * budget.segment_turns + first - borrowed,
             "n_repeated": head + first - history,
             "n_tokens": sums[head] + sums[end] - sums[history],
@@ -219,7 +232,21 @@ def _opens_conversation(segment: int, borrowed: int, budget: Budget) -> bool:
     return borrowed == segment * budget.segment_turns or borrowed > budget.history_turns
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest_whole_runs(windows: Iterator[dict]) -> Iterator[dict]:
+    """Replace each run of windows that holds a whole conversation by its digest, and pass the others on."""
+    for conv_id, run in groupby(windows, itemgetter("conv_id")):
+        held = sorted(islice(run, _WINDOWS_HELD), key=itemgetter("first_turn"))
+        if sum(window["text"].count(OPEN) - window["n_repeated"] for window in held) == held[0]["total_turns"]:
+            held = [_digest(conv_id, held) | {"text": ""}]
+        yield from chain(held, run)
+
+
+def _digest_remaining(rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, are_digests), run in groupby(rows, lambda row: (row["conv_id"], row["first_turn"] is None)):
+        yield from run if are_digests else [_digest(conv_id, run)]
+
+
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
     for window in windows:

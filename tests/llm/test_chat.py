@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyweave.llm.chat import MARKERS, Budget, audit_windows, escape, format_conversations, parse_turns, unescape
 from tests.llm import brute_force
@@ -67,6 +68,22 @@ def test_an_endless_conversation_is_shared_out_and_keeps_its_budget(spark, bytew
         assert window.n_tokens == tokens(held) and (window.n_tokens <= 200 or held == [*head, said[first]])
 
 
+@pytest.mark.parametrize("order", ["conv_id", "first_turn", "hash(conv_id, first_turn % 2)"])
+def test_the_audit_is_the_same_however_the_windows_lie(spark, bytewise, order):
+    rows = [(conv, turn, "assistant", f"{conv} {turn}") for conv in range(12) for turn in range(conv**2 + 1)]
+    rows += [(12, turn, "assistant", "on and on") for turn in range(300)]
+    windows = format_conversations(turns(spark, rows), Budget(max_tokens=40, segment_turns=8), bytewise)
+    digests = audit_windows(windows.orderBy(F.expr(order), F.desc("first_turn")))
+    assert bag(digests.drop("formatted_chars", "n_windows")) == Counter(brute_force.conversation_digests(rows))
+
+
+def test_the_audit_shows_lost_and_repeated_windows(spark, bytewise):
+    rows = [(1, turn, "assistant", f"answer {turn}") for turn in range(3)]
+    windows = format_conversations(turns(spark, rows), Budget(max_tokens=1), bytewise)
+    lost, repeated = windows.where("first_turn != 1"), windows.union(windows.where("first_turn = 1"))
+    assert [sum(row.n_turns for row in audit_windows(damaged).collect()) for damaged in (lost, repeated)] == [2, 4]
+
+
 def test_odd_rows_read_back_unchanged(spark):
     rows = [
         *[(1, 0, "assistant", "twice 😀")] * 2,

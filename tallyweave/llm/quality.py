@@ -216,7 +216,7 @@ def _pseudo_labels(
     """Unlabelled documents, each with a ``label``, the ``teacher`` view that is sure of it, and its ``target``."""
 
     def confident(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in text_slices(whole["content"].field("tokens"))):
             for teacher in VIEWS:
                 view = View.from_arrow(batch[teacher])
                 for label, model in models.items():

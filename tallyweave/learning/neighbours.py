@@ -2,7 +2,8 @@
 
 Words are filed in cells around k-means centres, and a word is compared with the members of its nearest cells. How
 many cells that must be is measured: a sample of words is searched by brute force, and enough cells are probed to
-reach the wanted share of their true neighbours.
+reach the wanted share of their true neighbours. Cells lie in a few large shards, and a word travels once to each
+shard, however many cells it probes there.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from tallyweave.plans.scratch import materialize
 # These bound what is collected to place the centres and measure recall. Every word is filed and searched for.
 _MAX_CELLS, _SAMPLED_WORDS, _AUDITED_WORDS = 4_096, 50_000, 500
 _LLOYD_STEPS = 10
-_BLOCK_WORDS = 4_096
+_BLOCK_WORDS, _TILE_WORDS = 4_096, 2**18
 
 
 def with_similar_words(vectors: DataFrame, k: int = 10, recall: float = 0.95, words_per_cell: int = 128) -> DataFrame:
@@ -34,18 +35,19 @@ def with_similar_words(vectors: DataFrame, k: int = 10, recall: float = 0.95, wo
     if not len(sample):
         nothing = {"similar_words": "array<string>", "similarities": "array<double>"}
         return vectors.withColumns({name: F.array().cast(kind) for name, kind in nothing.items()})
-    sample = as_matrix(sample)
-    centres = _centres(sample, min(_MAX_CELLS, ceil(directed.count() / words_per_cell)))
+    sample, words = as_matrix(sample), directed.count()
+    centres = _centres(sample, min(_MAX_CELLS, ceil(words / words_per_cell)))
     probes = _probes_needed(directed, sample[-_AUDITED_WORDS:], centres, k, recall)
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(rows: pa.Array) -> pa.Array:
-        return as_lists(_nearest(as_matrix(rows), centres, probes)[0])
+    @F.arrow_udf("bigint")
+    def nearest_cell(rows: pa.Array) -> pa.Array:
+        return pa.array(_nearest(as_matrix(rows), centres, 1)[0].ravel())
 
-    placed = materialize(directed.withColumn("cells", nearest_cells("vector")))
+    placed = materialize(directed.withColumn("cell", nearest_cell("vector")))
+    found = _search_cells(placed, words, centres, probes, k + 1)
     offers = F.sort_array(F.flatten(F.collect_list("near")), asc=False)
     others = F.filter(offers, lambda offer: (offer.similarity > 0) & (offer.word != F.col("word")))
-    nearest = _search_cells(placed, k + 1).groupBy("word").agg(F.slice(others, 1, k).alias("near"))
+    nearest = found.groupBy("word").agg(F.slice(others, 1, k).alias("near"))
     lists = {
         "similar_words": F.coalesce("near.word", F.array()),
         "similarities": F.coalesce("near.similarity", F.array()),
@@ -88,29 +90,58 @@ def _probes_needed(directed: DataFrame, audited: np.ndarray, centres: np.ndarray
     return ceil(true.agg(F.percentile("probe", recall)).first()[0] or 1)
 
 
-def _search_cells(placed: DataFrame, count: int) -> DataFrame:
-    """A list ``near`` per ``word`` and block of members that it visits. A crowded cell is a grid of such blocks."""
+def _search_cells(placed: DataFrame, words: int, centres: np.ndarray, probes: int, count: int) -> DataFrame:
+    """A list ``near`` per ``word`` and shard of cells. A crowded cell is shared by several shards."""
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         if not (len(visitors) and len(members)):
             return pa.table({})
-        rows, cosines = _nearest(as_matrix(visitors["vector"]), as_matrix(members["vector"]), count)
-        words = members["word"].combine_chunks().take(rows.ravel())
-        offers = pa.StructArray.from_arrays([cosines.ravel(), words], ["similarity", "word"])
+        members = members.sort_by("word")
+        targets, cells = as_matrix(members["vector"]), members["cell"].to_numpy()
+        rows, cosines = _nearest_in_cells(as_matrix(visitors["vector"]), targets, cells, centres, probes, count)
+        names = members["word"].combine_chunks().take(rows.ravel())
+        offers = pa.StructArray.from_arrays([cosines.ravel(), names], ["similarity", "word"])
         return pa.table({"word": visitors["word"], "near": pa.ListArray.from_arrays(as_lists(rows).offsets, offers)})
 
-    members = placed.select("word", "vector", F.col("cells")[0].alias("cell"))
-    visitors = placed.select("word", "vector", F.posexplode("cells").alias("probe", "cell"))
-    at_home = F.col("probe") == 0
-    sizes = visitors.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if(at_home).alias("members"))
-    sizes = F.broadcast(materialize(sizes.where(F.col("members") > 0)))
+    spark = placed.sparkSession
+    shards = max(2, ceil(words / _TILE_WORDS))
+    parties = max(shards, min(ceil(words / _BLOCK_WORDS), spark.sparkContext.defaultParallelism // shards))
+    blocks = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_WORDS).alias("blocks")))
+    own_shard = (F.col("cell") + F.pmod(F.xxhash64("word"), "blocks")) % shards
+    members = placed.join(blocks, "cell").withColumn("shard", own_shard)
+    visitors = placed.withColumn("party", F.pmod(F.xxhash64("word"), F.lit(parties)))
 
-    def tiles(side: DataFrame, own: str, other: str):
-        own_block = F.pmod(F.xxhash64("word"), F.ceil(F.col(own) / _BLOCK_WORDS))
-        every_block = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / _BLOCK_WORDS) - 1))
-        tiled = side.join(sizes, "cell").withColumn(own, own_block).withColumn(other, every_block)
-        keyed = tiled.select("word", "vector", F.xxhash64("cell", "visitors", "members"))
-        return keyed.toDF("word", "vector", "tile").groupBy("tile")
+    def tiles(side: DataFrame, other: str, copies: int):
+        tiled = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        keyed = tiled.select("word", "vector", "cell", (F.col("party") * shards + F.col("shard")).cast("int"))
+        return keyed.toDF("word", "vector", "cell", "tile").repartitionById(parties * shards, "tile").groupBy("tile")
 
-    grid = tiles(visitors, "visitors", "members").cogroup(tiles(members, "members", "visitors"))
+    grid = tiles(visitors, "shard", shards).cogroup(tiles(members, "party", parties))
     return grid.applyInArrow(search, "word string, near array<struct<similarity: double, word: string>>")
+
+
+def _nearest_in_cells(
+    queries: np.ndarray, targets: np.ndarray, cells: np.ndarray, centres: np.ndarray, probes: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the rows and cosines of the best ``count`` targets in the cells it probes, filled up with zeros.
+
+    Of equally near targets the later ones win.
+    """
+    order = np.argsort(cells, kind="stable")
+    by_cell = np.split(order, np.flatnonzero(np.diff(cells[order])) + 1)
+    blocks = [rows for cell in by_cell for rows in np.array_split(cell, ceil(len(cell) / 512))]
+    found = []
+    for party in np.array_split(queries, ceil(len(queries) / _BLOCK_WORDS)):
+        is_probed = np.zeros((len(centres), len(party)), bool)
+        is_probed[_nearest(party, centres, probes)[0], np.arange(len(party))[:, None]] = True
+        # Positive floats are ordered like their bits, so one integer ranks by cosine and then by row.
+        best = np.zeros((len(party), count), np.int64)
+        for rows in blocks:
+            visitors = np.flatnonzero(is_probed[cells[rows[0]]])
+            bits = (party[visitors] @ targets[rows].T).astype(np.float32, copy=False).view(np.int32)
+            gains = bits.max(axis=1) >= best[visitors, 0] >> 32
+            offers = np.hstack([best[visitors[gains]], bits[gains].astype(np.int64) << 32 | rows])
+            best[visitors[gains]] = np.partition(offers, -count)[:, -count:]
+        found.append(best)
+    best = np.vstack(found)
+    return best & (2**32 - 1), (best >> 32).astype(np.int32).view(np.float32).astype(np.float64)

@@ -6,16 +6,17 @@ which randomized subspace iteration finds (Halko et al., 2011). Both the matrix
 basis is made orthonormal through its small Gram matrix.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.learning.factors import gram, map_vectors, product, random_vector
+from tallyweave.learning.factors import gram, map_vectors, random_vector
+from tallyweave.learning.matrix import CountMatrix
 from tallyweave.operators.counting import word_count
 from tallyweave.operators.sequences import cooccurrence_counts
-from tallyweave.plans.resident import Resident
 from tallyweave.plans.scratch import LoopState, keeps_only_result, materialize
-from tallyweave.plans.skew import join_totals
 
 
 @keeps_only_result
@@ -28,12 +29,10 @@ def learn_vectors(
     """
     vocabulary = materialize(word_count(lines).where(F.col("cnt") >= min_count))
     start = vocabulary.select("word", random_vector("word", dimensions, seed, lambda draw: draw - 0.5))
-    with Resident(materialize(_attractions(lines, vocabulary, distance)), "word") as matrix:
-
-        def projected(basis: DataFrame) -> DataFrame:
-            return product(matrix, basis, "context", dimensions).withColumnRenamed("context", "word")
-
-        rows = LoopState(projected(materialize(start)))
+    shares = vocabulary.select("word", F.col("cnt") / vocabulary.agg(F.sum("cnt")).scalar())
+    with CountMatrix(materialize(cooccurrence_counts(lines, distance, min_count=1)), shares) as matrix:
+        projected = partial(matrix.product, width=dimensions, weigh=partial(_attraction, matrix.total))
+        rows = LoopState(projected(start))
         for _ in range(iterations):
             rows.advance(projected(_orthonormal(rows.table, dimensions)))
     vectors = vocabulary.join(map_vectors(rows.table, unit_length), "word", "left")
@@ -46,15 +45,9 @@ def unit_length(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(lengths > 0, lengths, 1)
 
 
-def _attractions(lines: DataFrame, vocabulary: DataFrame, distance: int) -> DataFrame:
-    """The cells of the sparse symmetric matrix: ``word``, ``context`` and ``weight``."""
-    pairs = materialize(cooccurrence_counts(lines, distance, min_count=1))
-    for word, total in (("word_a", "total_a"), ("word_b", "total_b")):
-        pairs = materialize(join_totals(pairs, vocabulary.toDF(word, total), word, total))
-    all_pairs, all_words = (table.agg(F.sum("cnt")).scalar() for table in (pairs, vocabulary))
-    expected = 2 * all_pairs * (F.col("total_a") / all_words) * (F.col("total_b") / all_words)
-    half = pairs.select("word_a", "word_b", F.log(F.col("cnt") / expected).alias("weight")).where(F.col("weight") > 0)
-    return half.union(half.select("word_b", "word_a", "weight")).toDF("word", "context", "weight")
+def _attraction(all_pairs: float, counts: np.ndarray, shares: np.ndarray, other_shares: np.ndarray) -> np.ndarray:
+    """The positive pointwise mutual information of pairs, given each of their words' share of the text."""
+    return np.maximum(np.log(counts / (2 * all_pairs * shares * other_shares)), 0)
 
 
 def _orthonormal(factor: DataFrame, width: int) -> DataFrame:

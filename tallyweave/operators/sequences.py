@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import word_windows, words
+from tallyweave.plans.packing import count_rows
 from tallyweave.plans.scratch import materialize
-from tallyweave.plans.sizes import require_positive
+from tallyweave.plans.sizes import file_bytes, require_positive, shuffle_partitions
 from tallyweave.plans.skew import join_totals
 
+_TEXT_BYTES_PER_GROUP = 2**24
+
 
 def with_followers(lines: DataFrame, followers: int, text_col: str = "line") -> DataFrame:
     """One row per word occurrence ``w0``, with the words after it as ``w1``, ``w2``, ..., null past the end."""
@@ -42,7 +45,8 @@ def nearby_pairs(lines: DataFrame, distance: int) -> DataFrame:
 
 def cooccurrence_counts(lines: DataFrame, distance: int = 3, min_count: int = 2) -> DataFrame:
     """The upper half of the co-occurrence matrix: ``word_a``, ``word_b`` and a ``cnt`` of ``min_count`` up."""
-    counts = nearby_pairs(lines, distance).groupBy("word_a", "word_b").agg(F.count("*").alias("cnt"))
+    groups = max(shuffle_partitions(lines.sparkSession), file_bytes(lines) // _TEXT_BYTES_PER_GROUP)
+    counts = count_rows(nearby_pairs(lines, distance), groups)
     return counts.where(F.col("cnt") >= min_count)
 
 

@@ -69,6 +69,13 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the application has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def sql_definition(query) -> str | None:
     """The SQL that stands beside a ready-made query, if any does."""
     return query.__globals__.get(f"{query.__name__.upper()}_SQL")

@@ -6,17 +6,19 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyweave.learning import naive_bayes
 from tallyweave.learning.clusters import cluster_articles, form_clusters, unit_weights
+from tallyweave.learning.factors import as_lists
 from tallyweave.learning.neighbours import with_similar_words
 from tallyweave.learning.themes import discover_themes
-from tallyweave.learning.word_vectors import learn_vectors
+from tallyweave.learning.word_vectors import learn_vectors, unit_length
 from tallyweave.operators.counting import article_word_counts
 from tallyweave.queries import learning
 from tallyweave.sources.tables import read_table
-from tests.support import bag, count_words, text_frame
+from tests.support import bag, count_words, shuffled_bytes, text_frame
 
 LINES, LABELS = "article_id long, line string", "article_id long, topic string"
 TOPICS = ["fish", "star", "tree"]
@@ -156,6 +158,16 @@ def test_similar_words_share_a_topic_and_are_the_nearest_of_all(lines):
         assert row.word.startswith("glue") or {word[:4] for word in row.similar_words} == {row.word[:4]}
 
 
+def test_a_word_is_not_shuffled_once_for_every_cell_it_probes(spark):
+    points = unit_length(np.random.default_rng(0).normal(size=(2000, 48))).astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"word": list(map(str, range(2000))), "vector": as_lists(points)}))
+    before = shuffled_bytes(spark)
+    rows = with_similar_words(vectors, words_per_cell=16).collect()
+    assert shuffled_bytes(spark) - before < 15 * points.nbytes
+    true = np.argsort(-points @ points.T)[:, 1:11]
+    assert sum(len(set(map(int, row.similar_words)) & set(true[int(row.word)])) for row in rows) > 0.9 * true.size
+
+
 def test_a_word_that_always_stands_alone_is_similar_to_nothing(spark):
     (row,) = with_similar_words(learn_vectors(text_frame(spark, ["alone"] * 5 + ["rare"]), dimensions=2)).collect()
     assert tuple(row) == ("alone", 5, [0.0, 0.0], [], [])

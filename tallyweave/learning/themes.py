@@ -11,10 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.learning.clusters import unit_weights
-from tallyweave.learning.factors import column_sums, gram, map_vectors, product, random_vector
+from tallyweave.learning.factors import column_sums, gram, map_vectors, random_vector
+from tallyweave.learning.weights import unit_weights
 from tallyweave.plans.ranking import top_per_group
-from tallyweave.plans.resident import Resident
 from tallyweave.plans.scratch import LoopState, materialize
 
 _SWEEPS = 10
@@ -56,20 +55,18 @@ def discover_themes(
     rarer and commoner ones tell nothing apart. An article without such words gets an even mix. Every article's
     vector has length 1, so one endless article can't claim a theme. Random choices are hashes of the id.
     """
-    weights = unit_weights(materialize(article_counts))
-    ids = weights.select("article_id").distinct()
-    is_telling = F.col("df").between(min_articles, max_share * F.col("articles"))
-    cells = weights.where(is_telling).select("article_id", "word", "weight")
+    weights = unit_weights(materialize(article_counts), min_articles, max_share)
+    ids = weights.ids
 
-    def best_fit(matrix: Resident, other: DataFrame, by: str) -> DataFrame:
-        return map_vectors(product(matrix, other, by, k), partial(_non_negative_solutions, gram(other, k)))
+    def best_fit(other: DataFrame) -> DataFrame:
+        return map_vectors(weights.sums(other, k), partial(_non_negative_solutions, gram(other, k)))
 
     articles = LoopState(ids.select("article_id", random_vector("article_id", k, seed, lambda draw: draw**4)))
-    with Resident(cells, "article_id") as by_article, Resident(cells, "word") as by_word:
-        words = LoopState(best_fit(by_article, articles.table, "word"))
+    with weights:
+        words = LoopState(best_fit(articles.table))
         for _ in range(passes):
-            articles.advance(best_fit(by_word, words.table, "article_id"))
-            words.advance(best_fit(by_article, articles.table, "word"))
+            articles.advance(best_fit(words.table))
+            words.advance(best_fit(articles.table))
 
     masses = F.lit(column_sums(words.table, k))
     probabilities = F.zip_with("vector", masses, lambda part, mass: F.zeroifnull(F.try_divide(part, mass)))

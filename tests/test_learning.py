@@ -16,6 +16,7 @@ from tallyweave.learning.neighbours import with_similar_words
 from tallyweave.learning.themes import discover_themes
 from tallyweave.learning.word_vectors import learn_vectors, unit_length
 from tallyweave.operators.counting import article_word_counts
+from tallyweave.plans.scratch import materialize
 from tallyweave.queries import learning
 from tallyweave.sources.tables import read_table
 from tests.support import bag, count_words, shuffled_bytes, text_frame
@@ -47,6 +48,14 @@ def lines(spark):
     return spark.createDataFrame([*rows, (None, "fish1 fish2"), (900, None), (901, " ")], LINES)
 
 
+@pytest.fixture
+def many_counts(spark, configure):
+    """Stored counts of about 400 words in each of 1,000 articles, where no table is small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cells = spark.range(800_000).where("pmod(xxhash64(id), 2) = 0")
+    return materialize(cells.selectExpr("id DIV 800 AS article_id", "string(id % 800) AS word", "1 + id % 3 AS cnt"))
+
+
 def test_naive_bayes_labels_articles_it_was_not_trained_on(spark, tmp_path, lines):
     labels = spark.createDataFrame([(article, topic_of(article)) for article in ARTICLES[:30]], LABELS)
     naive_bayes.train(article_word_counts(lines), labels, str(tmp_path / "model"))
@@ -128,6 +137,12 @@ def test_themes_match_the_planted_topics(spark, lines):
     assert sorted([word[:4] for word in words] for words in main_words) == [[topic] * 10 for topic in TOPICS]
 
 
+def test_themes_shuffle_only_a_few_bytes_per_count(spark, many_counts):
+    before = shuffled_bytes(spark)
+    assert discover_themes(many_counts, max_share=1.0, passes=2).mixes.count() == 8 * 1000
+    assert shuffled_bytes(spark) - before < 12 * many_counts.count()
+
+
 def test_a_word_in_just_enough_articles_keeps_its_weight_beside_much_other_text(spark):
     other = spark.range(400_000).selectExpr("id DIV 100 AS article_id", "string(id % 7919) AS word", "1L AS cnt")
     rare = spark.createDataFrame([*((article, "thrice", 1) for article in range(3)), (1, "twice", 1), (2, "twice", 1)])

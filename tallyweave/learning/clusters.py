@@ -6,11 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.learning.factors import column_sums, product, uniform
-from tallyweave.operators.keywords import with_document_frequency
-from tallyweave.plans.resident import Resident
+from tallyweave.learning.factors import column_sums, uniform
+from tallyweave.learning.weights import UnitWeights, unit_weights
 from tallyweave.plans.scratch import LoopState, materialize, scratch_scope
-from tallyweave.plans.skew import lookup_join
 from tallyweave.sources.filesystem import Location
 from tallyweave.sources.publish import new_output_folder
 
@@ -30,29 +28,17 @@ def cluster_articles(
     """
     spark = article_counts.sparkSession
     with new_output_folder(spark, output_path) as draft, scratch_scope():
-        weights = unit_weights(materialize(article_counts))
-        clusters = form_clusters(weights, k)
-        clusters.write.parquet(draft)
-        groups = with_label_groups(clusters, articles, k)
-        cluster_gain, label_gain = grouping_gains(weights, groups, ["cluster_no", "label_no"], k)
+        with unit_weights(materialize(article_counts)) as weights:
+            clusters = form_clusters(weights, k)
+            clusters.write.parquet(draft)
+            groups = with_label_groups(clusters, articles, k)
+            cluster_gain, label_gain = grouping_gains(weights, groups, ["cluster_no", "label_no"], k)
         report = {"cluster_gain": cluster_gain, "label_gain": label_gain}
         (Location(spark, draft) / REPORT).write_text(json.dumps(report))
     return report
 
 
-def unit_weights(article_counts: DataFrame) -> DataFrame:
-    """Per ``article_id`` and ``word``: its ``df``, the number of ``articles`` and its ``weight``, as a stored table.
-
-    The weights are (1 + ln cnt) ln(1 + articles / df), scaled so that each article's vector has length 1.
-    """
-    weight = (1 + F.log("cnt")) * F.log1p(F.col("articles") / F.col("df"))
-    raw = materialize(with_document_frequency(article_counts).withColumn("weight", weight).drop("cnt"))
-    lengths = materialize(raw.groupBy("article_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length")))
-    scaled = lookup_join(raw, lengths, ["article_id"]).withColumn("weight", F.col("weight") / F.col("length"))
-    return materialize(scaled.drop("length"))
-
-
-def form_clusters(weights: DataFrame, k: int = 8, passes: int = 8, seed: int = 0) -> DataFrame:
+def form_clusters(weights: UnitWeights, k: int = 8, passes: int = 8, seed: int = 0) -> DataFrame:
     """Each ``article_id`` of ``unit_weights`` with its ``cluster_no``, from 0, by k-means over all its words.
 
     The clusters' sums are a table with a row per word. In each pass an article moves to where it adds least to
@@ -60,16 +46,15 @@ def form_clusters(weights: DataFrame, k: int = 8, passes: int = 8, seed: int = 0
     tie it to wherever it started. Random choices are hashes of the id. It ends early once no article would move.
     """
     start = F.floor(uniform("article_id", F.lit(seed)) * k).cast("int").alias("cluster_no")
-    clusters = LoopState(weights.select("article_id").distinct().select("article_id", start))
+    clusters = LoopState(weights.ids.select("article_id", start))
     membership = F.array(*((F.col("cluster_no") == number).cast("double") for number in range(k))).alias("vector")
-    cells = weights.select("article_id", "word", "weight")
-    with Resident(cells, "article_id") as by_article, Resident(cells, "word") as by_word:
+    with weights:
         for number in range(passes):
             members = clusters.table.select("article_id", membership)
-            sums = LoopState(product(by_article, members, "word", k))
+            sums = LoopState(weights.sums(members, k))
             best = _best_cluster(column_sums(members, k), column_sums(sums.table, k, power=2))
             may_move = uniform("article_id", F.lit(seed), F.lit(number)) < _MOVING_SHARE
-            scored = product(by_word, sums.table, "article_id", k).join(clusters.table, "article_id")
+            scored = weights.sums(sums.table, k).join(clusters.table, "article_id")
             moved = F.when(may_move, best).otherwise(F.col("cluster_no")).alias("cluster_no")
             clusters.advance(scored.select("article_id", moved, (best != F.col("cluster_no")).alias("misplaced")))
             sums.discard()
@@ -99,7 +84,7 @@ def with_label_groups(members: DataFrame, articles: DataFrame, k: int = 8) -> Da
     return labelled.withColumn("label_no", F.coalesce(*numbers, F.lit(k - 1))).drop("topic")
 
 
-def grouping_gains(weights: DataFrame, groups: DataFrame, groupings: Sequence[str], k: int) -> list[float]:
+def grouping_gains(weights: UnitWeights, groups: DataFrame, groupings: Sequence[str], k: int) -> list[float]:
     """How much better than ``k`` random groups each of the ``groupings``, columns of ``groups``, fits.
 
     A grouping costs the squared distances of the articles' ``unit_weights`` to their group's mean. For n unit
@@ -109,14 +94,14 @@ def grouping_gains(weights: DataFrame, groups: DataFrame, groupings: Sequence[st
     total = members.count()
     if total < 2:
         return [0.0] * len(groupings)
-    grouped = lookup_join(weights, members, ["article_id"]).groupBy("word", *groupings)
-    sums = materialize(grouped.agg(F.sum("weight").alias("weight")))
 
-    def cost(*by: str) -> float:
-        sizes = {row[:-1]: row[-1] for row in members.groupBy(*by).count().collect()}
-        per_word = sums.groupBy(*by, "word").agg(F.pow(F.sum("weight"), 2).alias("square"))
-        squares = per_word.groupBy(*by).agg(F.sum("square")).collect()
-        return total - sum(row[-1] / sizes[row[:-1]] for row in squares)
+    def cost(group: Column) -> float:
+        sizes = dict(members.groupBy(group.alias("group")).count().collect())
+        places = (F.count_if(group.eqNullSafe(value)).cast("double") for value in sizes)
+        membership = members.groupBy("article_id").agg(F.array(*places).alias("vector"))
+        squares = column_sums(weights.sums(membership, len(sizes)), len(sizes), power=2)
+        return total - sum(square / size for square, size in zip(squares, sizes.values(), strict=True))
 
-    random_cost = (total - k) / (total - 1) * cost()
-    return [random_cost - cost(grouping) for grouping in groupings]
+    with weights:
+        random_cost = (total - k) / (total - 1) * cost(F.lit(True))
+        return [random_cost - cost(F.col(grouping)) for grouping in groupings]

@@ -1,7 +1,7 @@
 """Linear algebra on tables, so that no model has to fit into one machine.
 
-A sparse matrix is a table of cells with two keys and a ``weight``. A factor is a tall, narrow matrix: a table with
-a key and a ``vector``. Only matrices of width by width numbers are ever collected or sent to tasks.
+A factor is a tall, narrow matrix: a table with a key and a ``vector``. Only matrices of width by width numbers are
+ever collected or sent to tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,8 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.plans.resident import Resident
-
 
 def uniform(*of: Column | str) -> Column:
     """A number from 0 to 1 that looks random but depends only on the given values, and not on the partitioning."""
@@ -25,12 +23,6 @@ def random_vector(key: str, width: int, seed: int, shape: Callable[[Column], Col
     return F.transform(places, lambda place: shape(uniform(key, place, F.lit(seed)))).alias("vector")
 
 
-def product(cells: Resident, factor: DataFrame, by: str, width: int) -> DataFrame:
-    """The factor, keyed ``by`` the cells' other key, that sums the vectors of ``factor`` by the cells' weights."""
-    sums = (F.sum(F.col("weight") * F.col("vector")[place]) for place in range(width))
-    return cells.join(factor).groupBy(by).agg(F.array(*sums).alias("vector"))
-
-
 def column_sums(factor: DataFrame, width: int, power: int = 1) -> list[float]:
     """The sum, in each place of the vectors, of a power of their entries."""
     return list(factor.agg(*(F.zeroifnull(F.sum(F.col("vector")[place] ** power)) for place in range(width))).first())

@@ -26,7 +26,7 @@ _AXES = ("row", "column")
 
 
 class CountMatrix:
-    """A stored table of ``cells``, each a row key, a column key and a count, in tiles for one ``with`` block.
+    """A stored table of ``cells``, each a row key, a column key and a count, in tiles within ``with`` blocks.
 
     ``rows`` and ``columns`` each hold a key and a number by which to weigh its cells; cells of other keys are left
     out. Without ``columns`` the matrix is that of the cells plus its transpose. ``total`` is the sum of the cells'
@@ -51,13 +51,18 @@ class CountMatrix:
         grid = self._placed(packed).groupBy("tile").cogroup(self._placed(keys).groupBy("tile"))
         tiles = grid.applyInArrow(_number_cells, "tile int, part string, total double, parcel binary")
         self._tiles = self._placed(tiles).sortWithinPartitions("tile")
+        self._open_blocks = 0
 
     def __enter__(self) -> "CountMatrix":
-        self.total = self._tiles.persist().agg(F.zeroifnull(F.sum("total"))).first()[0]
+        if not self._open_blocks:
+            self.total = self._tiles.persist().agg(F.zeroifnull(F.sum("total"))).first()[0]
+        self._open_blocks += 1
         return self
 
     def __exit__(self, *error) -> None:
-        self._tiles.unpersist()
+        self._open_blocks -= 1
+        if not self._open_blocks:
+            self._tiles.unpersist()
 
     def product(self, factor: DataFrame, width: int, weigh: Weigh) -> DataFrame:
         """The factor, keyed by the other side, that sums the vectors of ``factor`` by the cells' weights.

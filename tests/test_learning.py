@@ -119,6 +119,13 @@ def test_clusters_are_the_same_at_any_partition_count(lines, configure):
     assert clusters(2) == clusters(5)
 
 
+def test_clusters_and_their_gains_shuffle_only_a_few_bytes_per_count(spark, tmp_path, many_counts):
+    before = shuffled_bytes(spark)
+    cluster_articles(many_counts, spark.createDataFrame([(1, "x")], LABELS), str(tmp_path / "clusters"))
+    assert shuffled_bytes(spark) - before < 20 * many_counts.count()
+    assert spark.read.parquet(str(tmp_path / "clusters")).count() == 1000
+
+
 def test_fewer_articles_than_clusters_and_no_shared_words(spark, tmp_path):
     counts = article_word_counts(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c c")], LINES))
     cluster_articles(counts, spark.createDataFrame([(1, "x")], LABELS), str(tmp_path / "clusters"))

@@ -4,17 +4,24 @@ import time
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import column
 from tallyweave.operators.joins import Keys, inner_join_partitioned, key_names
-from tallyweave.plans.sizes import file_bytes, require_positive
+from tallyweave.plans.sizes import executor_heap_bytes, file_bytes, require_positive
+from tallyweave.session import temporary_setting
 from tallyweave.sources.publish import new_output_folder
 
 PARTITION_COUNTS = (1, 2, 4, 8, 12)
 RESULT_COLUMNS = ("joined_rows", "joined_keys", "payload_bytes")
 
+# A hash table can take three times the size of its rows while it grows, and tasks get little over half of the heap.
+_HASHED_SHARE_OF_HEAP = 1 / 6
+_ROW_OVERHEAD, _VALUE_OVERHEAD = 16, 8
+# Spark spreads a single partition over many if it is larger than this.
+_SINGLE_PARTITION_BYTES = "spark.sql.maxSinglePartitionBytes"
+
 
 def sweep_partitions(
     left: DataFrame, right: DataFrame, on: Keys, report_path: str, counts: Sequence[int] = PARTITION_COUNTS
@@ -24,6 +31,9 @@ def sweep_partitions(
     Each row holds a run's input size, its ``elapsed_seconds`` and what it produced: ``joined_rows``,
     ``joined_keys`` and ``payload_bytes``, the UTF-8 length of all non-key values. Measuring the payloads
     makes every run carry them through its shuffle. Runs that disagree fail the job.
+
+    All runs use the same ``join_method``. If the smaller side fits well into one executor that is "hash", and the
+    larger side is never held. Otherwise it is "merge", which sorts both sides and spills what doesn't fit.
     """
     if not counts:
         raise ValueError("the sweep needs at least one partition count")
@@ -31,12 +41,15 @@ def sweep_partitions(
         require_positive("a partition count", count)
     spark = left.sparkSession
     with new_output_folder(spark, report_path) as draft:
+        (left_rows, left_bytes), (right_rows, right_bytes) = _measure(left), _measure(right)
+        held_bytes, smaller = min((left_bytes, "left"), (right_bytes, "right"))
+        in_memory = smaller if held_bytes <= _HASHED_SHARE_OF_HEAP * executor_heap_bytes(spark) else None
         size = {
-            "left_rows": left.count(),
-            "right_rows": right.count(),
+            "left_rows": left_rows,
+            "right_rows": right_rows,
             "input_file_bytes": file_bytes(left) + file_bytes(right),
         }
-        runs = [{"num_partitions": count, **size, **_timed_run(left, right, on, count)} for count in counts]
+        runs = [{"num_partitions": count, **size, **_timed_run(left, right, on, count, in_memory)} for count in counts]
         if len({tuple(run[name] for name in RESULT_COLUMNS) for run in runs}) > 1:
             raise RuntimeError(f"the join's result changed between runs: {runs}")
         report = spark.createDataFrame(pa.Table.from_pylist(runs))
@@ -44,13 +57,26 @@ def sweep_partitions(
     return spark.read.csv(str(report_path), report.schema, header=True)
 
 
-def _timed_run(left: DataFrame, right: DataFrame, on: Keys, count: int) -> dict:
+def _measure(side: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in memory. The size of their files doesn't tell."""
+    rows, text_bytes = side.agg(F.count("*"), F.zeroifnull(F.sum(_text_bytes(side.columns)))).first()
+    return rows, text_bytes + rows * (_ROW_OVERHEAD + _VALUE_OVERHEAD * len(side.columns))
+
+
+def _text_bytes(names: Sequence[str]) -> Column:
+    return sum((F.zeroifnull(F.octet_length(column(name).cast("string"))) for name in names), F.lit(0).cast("bigint"))
+
+
+def _timed_run(left: DataFrame, right: DataFrame, on: Keys, count: int, in_memory: str | None) -> dict:
     started = time.perf_counter()
     keys = key_names(on)
-    pairs = inner_join_partitioned(left, right, keys, count)
-    lengths = [F.zeroifnull(F.octet_length(column(name).cast("string"))) for name in pairs.drop(*keys).columns]
-    per_key = pairs.groupBy(*map(column, keys)).agg(
-        F.count("*").alias("_pairs"), F.sum(sum(lengths, F.lit(0).cast("bigint"))).alias("_bytes")
+    pairs = inner_join_partitioned(left, right, keys, count, in_memory=in_memory)
+    # Grouped by the keys themselves, the join's tasks would finish the sums too, and hold every key twice.
+    copies = (F.when(column(key).isNotNull(), column(key)) for key in keys)
+    per_key = pairs.groupBy(*copies).agg(
+        F.count("*").alias("_pairs"), F.sum(_text_bytes(pairs.drop(*keys).columns)).alias("_bytes")
     )
-    totals = per_key.agg(F.zeroifnull(F.sum("_pairs")), F.count("*"), F.zeroifnull(F.sum("_bytes"))).first()
-    return {**dict(zip(RESULT_COLUMNS, totals)), "elapsed_seconds": time.perf_counter() - started}
+    with temporary_setting(left.sparkSession, _SINGLE_PARTITION_BYTES, str(2**63 - 1)):
+        totals = per_key.agg(F.zeroifnull(F.sum("_pairs")), F.count("*"), F.zeroifnull(F.sum("_bytes"))).first()
+    run = {"elapsed_seconds": time.perf_counter() - started, "join_method": "hash" if in_memory else "merge"}
+    return {**dict(zip(RESULT_COLUMNS, totals)), **run}

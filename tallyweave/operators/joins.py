@@ -48,18 +48,30 @@ def join_to_table(table: DataFrame, on: Keys) -> Callable[[DataFrame], DataFrame
 
 
 def inner_join_partitioned(
-    left: DataFrame, right: DataFrame, on: Keys, num_partitions: int, right_on: Keys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    num_partitions: int,
+    right_on: Keys | None = None,
+    in_memory: str | None = None,
 ) -> DataFrame:
     """The rows of ``inner_join``, made by a sort-merge join in exactly ``num_partitions`` partitions.
 
     All pairs of a key lie in one partition. A hot key therefore lengthens its task, which sorts on disk and
     streams its pairs; ``inner_join`` spreads such a key instead.
+
+    If each partition of one side is known to fit ``in_memory``, name that side: "left" or "right". The other side
+    then streams past it, and neither is sorted.
     """
+    if in_memory not in (None, "left", "right"):
+        raise ValueError(f"in_memory must be 'left', 'right' or None, not {in_memory!r}")
 
     def merge(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
         one = hash_partitioned(without_nulls(one, keys), num_partitions, keys)
         other = hash_partitioned(without_nulls(other, keys), num_partitions, keys)
-        return one.hint("merge").join(other, list(keys))
+        if in_memory == "right":
+            return one.join(other.hint("shuffle_hash"), list(keys))
+        return one.hint("shuffle_hash" if in_memory else "merge").join(other, list(keys))
 
     return _checked_join(left, right, on, right_on, merge)
 

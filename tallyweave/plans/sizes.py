@@ -31,6 +31,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def executor_heap_bytes(spark: SparkSession) -> int:
+    """The heap of each process that runs tasks."""
+    context = spark.sparkContext
+    if context._jsc.isLocal():
+        return context._jvm.Runtime.getRuntime().maxMemory()
+    return context._jsc.sc().executorMemory() * 2**20
+
+
 def require_positive(name: str, value: int) -> None:
     """Refuse a count of partitions, shards or rows that is not a whole number of at least 1."""
     if isinstance(value, bool) or not isinstance(value, int) or value < 1:

@@ -85,6 +85,28 @@ def test_the_sweep_reports_size_and_time_of_each_run(spark, tmp_path):
     assert all(float(run["elapsed_seconds"]) > 0 for run in runs)
 
 
+@pytest.mark.parametrize("heap, method", [(2**30, "hash"), (2**10, "merge")])
+@pytest.mark.parametrize("smaller", ["Left", "Right"])
+def test_the_sweep_holds_only_a_side_that_fits_and_never_spreads_a_single_partition(
+    spark, tmp_path, configure, monkeypatch, heap, method, smaller
+):
+    configure({"spark.sql.maxSinglePartitionBytes": "1"})
+    sides = [spark.range(100).selectExpr("id AS k", "'ab' AS a"), spark.range(900).selectExpr("id % 300 AS k")]
+    plans = []
+
+    def first(df):
+        plans.append(final_plan(df))
+        return df.head()
+
+    monkeypatch.setattr(type(sides[0]), "first", first)
+    monkeypatch.setattr("tallyweave.jobs.partition_sweep.executor_heap_bytes", lambda _: heap)
+    (run,) = sweep_partitions(*(sides if smaller == "Left" else sides[::-1]), "k", str(tmp_path / "out"), [1]).collect()
+    assert (run.joined_rows, run.joined_keys, run.payload_bytes, run.join_method) == (300, 100, 600, method)
+    join = plans[-1][plans[-1].index("ShuffledHashJoin" if method == "hash" else "SortMergeJoin") :]
+    assert join.count("Exchange") == join.count("Exchange SinglePartition") == 2
+    assert method == "merge" or (f"Build{smaller}" in join and "Sort" not in join)
+
+
 def test_bucketed_tables_join_without_a_shuffle_in_a_later_session(spark, tmp_path):
     keys = spark.range(400).select(F.nullif(F.col("id") % 100, F.lit(0)).alias("k"))
     paths = [str(tmp_path / name) for name in ("it's left", "right")]

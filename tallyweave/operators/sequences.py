@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.text import word_windows, words
 from tallyweave.plans.packing import count_rows
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.sizes import file_bytes, require_positive, shuffle_partitions
-from tallyweave.plans.skew import join_totals
+from tallyweave.plans.skew import hot_values, join_totals, sample_fraction, with_salt
 
 _TEXT_BYTES_PER_GROUP = 2**24
+# Most n-grams are distinct, so counting them takes dozens of times the room of the compressed text.
+_TEXT_BYTES_PER_NGRAM_TASK = 2**21
 
 
 def with_followers(lines: DataFrame, followers: int, text_col: str = "line") -> DataFrame:
@@ -21,18 +23,35 @@ def with_followers(lines: DataFrame, followers: int, text_col: str = "line") ->
 
 
 def ngram_counts(lines: DataFrame, sizes: Sequence[int] = (2, 3), min_count: int = 2) -> DataFrame:
-    """The runs of ``n`` consecutive words seen at least ``min_count`` times: ``n``, ``ngram`` and ``cnt``."""
+    """The runs of ``n`` consecutive words seen at least ``min_count`` times: ``n``, ``ngram`` and ``cnt``.
+
+    Counting before the shuffle would hold nearly every n-gram of a file split. Instead the longest run at each
+    position is dealt out by its opening words, to more tasks the more text there is, and cut and counted there.
+    The lines are read once more to find very common openings, which are shared by several tasks.
+    """
     for size in sizes:
         require_positive("an n-gram size", size)
+    spark = lines.sparkSession
+    opening = F.hash(_first_words(min(sizes)))
+    hot = hot_values(_longest_runs(lines.sample(sample_fraction(spark), seed=0), sizes), opening)
+    runs = with_salt(_longest_runs(lines, sizes), opening, hot)
+
+    tasks = max(shuffle_partitions(spark), file_bytes(lines) // _TEXT_BYTES_PER_NGRAM_TASK)
+    share = F.hash(opening, "salt")
+    dealt = runs.repartition(tasks, share).withColumn("share", share)
     variants = []
     for size in sorted(set(sizes)):
-        names = [f"w{place}" for place in range(size)]
-        variants += [F.lit(size), F.when(F.col(names[-1]).isNotNull(), F.concat_ws(" ", *names))]
-    ngrams = with_followers(lines, max(sizes) - 1).select(
-        F.stack(F.lit(len(variants) // 2), *variants).alias("n", "ngram")
-    )
-    counts = ngrams.dropna().groupBy("n", "ngram").agg(F.count("*").alias("cnt"))
-    return counts.where(F.col("cnt") >= min_count)
+        is_long_enough = _first_words(size - 1) != F.col("run")
+        variants += [F.lit(size), F.when(is_long_enough, _first_words(size))]
+    ngrams = dealt.select("share", "salt", F.stack(F.lit(len(variants) // 2), *variants).alias("n", "ngram"))
+    # Grouping by the share too lets Spark count the rows where they lie.
+    counts = ngrams.dropna(subset="ngram").groupBy("share", "salt", "n", "ngram").agg(F.count("*").alias("cnt"))
+
+    is_frequent = F.col("cnt") >= min_count
+    if hot.num_rows:
+        is_partial = F.col("salt").isNotNull()
+        counts = counts.where(is_frequent | is_partial).groupBy("n", "ngram").agg(F.sum("cnt").alias("cnt"))
+    return counts.where(is_frequent).select("n", "ngram", "cnt")
 
 
 def nearby_pairs(lines: DataFrame, distance: int) -> DataFrame:
@@ -64,3 +83,13 @@ def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     observed = F.col("cnt").cast("double") * pairs.agg(F.sum("cnt")).scalar()
     lift = observed / (F.col("first_total").cast("double") * F.col("second_total"))
     return scored.select("first_word", "second_word", "cnt", lift.alias("lift"))
+
+
+def _longest_runs(lines: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The ``run`` of up to ``max(sizes)`` words, joined by spaces, at each position where an n-gram starts."""
+    places = with_followers(lines, max(sizes) - 1).dropna(subset=f"w{min(sizes) - 1}")
+    return places.select(F.concat_ws(" ", *places.columns).alias("run"))
+
+
+def _first_words(count: int) -> Column:
+    return F.substring_index("run", " ", count)

@@ -121,6 +121,19 @@ def salted_join(
     return left_cells.join(right_cells, [*keys, _CELL], how).drop(_CELL)
 
 
+def hot_values(sample: DataFrame, key: Column) -> pa.Table:
+    """The values of ``key`` with too many rows for one task, judged by a sample drawn at ``sample_fraction``."""
+    return _hot_keys_of(sample.select(key.alias("_hot")), None, ["_hot"])
+
+
+def with_salt(df: DataFrame, key: Column, hot: pa.Table) -> DataFrame:
+    """Add a ``salt`` that slices the rows of each of the ``hot_values`` of ``key``. It is null in all other rows."""
+    if hot.num_rows == 0:
+        return df.withColumn("salt", F.lit(None).cast("bigint"))
+    marked = df.join(F.broadcast(df.sparkSession.createDataFrame(hot)), key == F.col("_hot"), "left")
+    return marked.withColumn("salt", F.pmod(row_salt(df), _LEFT_WAYS)).drop(*hot.column_names)
+
+
 def row_salt(df: DataFrame) -> Column:
     """A number that scatters the rows of one key.
 

@@ -1,6 +1,6 @@
 """The words that set one text apart from the others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import quotient, wide
@@ -12,11 +12,14 @@ from tallyweave.plans.skew import join_totals
 def with_document_frequency(article_counts: DataFrame) -> DataFrame:
     """Add ``df``, the number of articles that hold the row's word, and ``articles``, the number of all.
 
-    The counts are read several times, so they should be a stored table.
+    One pass over the counts finds both numbers. The join reads them again, so they should be a stored table.
     """
-    frequencies = article_counts.groupBy("word").agg(F.count("*").alias("df"))
-    articles = article_counts.agg(F.count_distinct("article_id")).scalar()
-    return join_totals(article_counts, frequencies, "word", "df").withColumn("articles", articles)
+    words_and_articles = article_counts.groupingSets([["word"], ["article_id"]], "word", "article_id")
+    seen = Observation()
+    sizes = words_and_articles.agg(F.count("*").alias("df")).observe(seen, F.count("article_id").alias("articles"))
+    frequencies = sizes.where(F.col("word").isNotNull()).select("word", "df")
+    joined = join_totals(article_counts, frequencies, "word", "df")
+    return joined.withColumn("articles", F.lit(seen.get["articles"]).cast("bigint"))
 
 
 def article_keywords(article_counts: DataFrame, k: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ materialized. If one side is small enough to broadcast there is no shuffle, and
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
@@ -57,16 +57,19 @@ def balanced_join(
     return salted_join(left, right, keys, hot_keys)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_hot_keys: int = MAX_HOT_KEYS
+) -> DataFrame:
     """Join skewed ``facts`` to a table with few rows per key: inner, left, left_semi or left_anti.
 
-    Null keys aren't salted, so set them aside before a join that would keep them.
+    Null keys aren't salted, so set them aside before a join that would keep them. A caller that knows that no key
+    is hot can set ``max_hot_keys`` to 0, which saves a pass over the facts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     if fits_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, find_hot_keys(facts, None, keys), how)
+    return salted_join(facts, lookup, keys, find_hot_keys(facts, None, keys, max_hot_keys), how)
 
 
 def join_totals(facts: DataFrame, totals: DataFrame, key: str, total: str) -> DataFrame:
@@ -74,14 +77,21 @@ def join_totals(facts: DataFrame, totals: DataFrame, key: str, total: str) -> Da
 
     Most facts belong to few words. Those words' rows are broadcast, so that only the long tail is shuffled.
     The broadcast is bounded: at most N words can each have 1/N of the sum, and only short ones are sent.
+    The totals are computed once, before this returns. A word is taken to have no more facts than its total, so
+    the facts are searched for hot keys only if a total in the tail can be that large.
     """
-    totals = materialize(totals)
+    is_short, seen = F.octet_length(key) <= _HEAD_WORD_BYTES, Observation()
+    sizes = F.sum(total).alias("sum"), F.max(F.when(~is_short, F.col(total))).alias("most_of_long_word")
+    totals = materialize(totals.observe(seen, *sizes))
     if fits_broadcast(totals):
         return facts.join(totals, key)
-    threshold = (totals.agg(F.sum(total)).first()[0] or 0) / _HEAD_WORDS
-    in_head = (F.col(total) >= threshold) & (F.octet_length(key) <= _HEAD_WORD_BYTES)
+    threshold = (seen.get["sum"] or 0) / _HEAD_WORDS
+    in_head = (F.col(total) >= threshold) & is_short
     head = F.broadcast(totals.where(in_head))
-    tail = lookup_join(facts.join(head, key, "left_anti"), totals.where(~in_head), [key])
+    # An anti join would broadcast the words a second time, without their totals.
+    others = facts.join(head, key, "left").where(head[total].isNull()).select(*map(column, facts.columns))
+    may_be_hot = max(threshold, seen.get["most_of_long_word"] or 0) > pairs_per_task(facts.sparkSession)
+    tail = lookup_join(others, totals.where(~in_head), [key], max_hot_keys=MAX_HOT_KEYS if may_be_hot else 0)
     return facts.join(head, key).unionByName(tail)
 
 

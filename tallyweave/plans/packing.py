word_cooccurrence: send each word to fewer shuffle parcels

Symptom: Counting nearby word pairs shuffled more than the text it read, and more per GB the more partitions there were.
Evidence: 0.06 GB of text made 97 MB of shuffle; pairs were dealt out by a hash of both words, so the same words were spelled out again in parcel after parcel.
Fix: Deal pairs onto a grid with one axis per word, so a word stays within its band; a third more cells keep the largest share no larger, and parcels drop their second copy of the schema to pay for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 934 s, shuffle 1.68 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 68 -> 66 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4956 -> 3992 s, shuffle 10.14 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 109 -> 106 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 1028 -> 781 s, shuffle 1.68 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,15 +3,18 @@
 A row of two words and a count costs several times as much in a shuffle as it does in a Parquet file.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RUN_BYTES = 2**26
+# A common value makes its cells fuller, the more so the narrower its band. Spare cells and few bands make up for it.
+_CELLS_PER_GROUP, _MAX_BANDS = 4 / 3, 16
 
 
 def pack(table: pa.Table, **options) -> bytes:
@@ -47,16 +50,17 @@ def parcels(df: DataFrame, group: str, combine: Callable[[pa.Table], pa.Table] =
         for run in in_runs(pa.table(batch) for batch in batches):
             run = _equals_together(combine(run), others[0]).sort_by(group)
             for number, start, length in zip(*np.unique(run[group].to_numpy(), return_index=True, return_counts=True)):
-                parcel = pack(run.select(others).slice(start, length))
+                # Arrow's copy of the Parquet schema would be a large part of a small parcel.
+                parcel = pack(run.select(others).slice(start, length), store_schema=False)
                 yield pa.record_batch({group: pa.array([number], pa.int32()), "parcel": [parcel]})
 
     return df.mapInArrow(pack_groups, f"{group} int, parcel binary")
 
 
 def count_rows(df: DataFrame, groups: int) -> DataFrame:
-    """Each distinct row with its ``cnt``, for tables in which most rows are rare.
+    """Each distinct row with its ``cnt``, for tables in which most rows are rare and every column has many values.
 
-    Rows are counted a run at a time, so a task has nothing to spill, and summed in ``groups`` equal shares.
+    Rows are counted a run at a time, so a task has nothing to spill, and summed in at least ``groups`` shares.
     """
     keys = df.columns
 
@@ -72,10 +76,26 @@ def count_rows(df: DataFrame, groups: int) -> DataFrame:
         return _equals_together(so_far[0], keys[0])
 
     ones = df.withColumn("cnt", F.lit(1).cast("bigint"))
-    counted = parcels(ones.withColumn("_share", F.pmod(F.hash(*keys), F.lit(groups))), "_share", summed)
+    counted = parcels(ones.withColumn("_share", _grid_cell(keys, groups)), "_share", summed)
     return counted.groupBy("_share").applyInArrow(merge, ones.schema.toNullable())
 
 
+def _grid_cell(keys: list[str], groups: int) -> Column:
+    """The number of a row's cell in a grid with one axis per column, whose values are hashed into bands.
+
+    A parcel spells out each of its values once, and that is most of its size. A hash of the whole row sends a value
+    to every share, where a grid keeps it within its band. Many shares are several grids, picked by the whole row.
+    """
+    cells = groups * _CELLS_PER_GROUP
+    grids = math.ceil(cells / _MAX_BANDS ** len(keys))
+    bands = math.ceil((cells / grids) ** (1 / len(keys)))
+    hashes = [F.hash(key) for key in keys]
+    cell = F.pmod(F.hash(*hashes), F.lit(grids))
+    for value_hash in hashes:
+        cell = cell * bands + F.pmod(value_hash, F.lit(bands))
+    return cell
+
+
 def _equals_together(table: pa.Table, name: str) -> pa.Table:
     """The rows with equal values of a column next to each other, where they compress to almost nothing."""
     codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices

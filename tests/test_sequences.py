@@ -1,11 +1,13 @@
 """N-grams and nearby pairs: their counts, and how the work is spread over tasks."""
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.operators import sequences
+from tallyweave.plans import packing
 from tallyweave.plans.skew import hot_values, with_salt
 from tests.support import bag, final_plan, split_words, text_frame
 
@@ -46,3 +48,25 @@ def test_only_the_rows_of_a_hot_value_are_sliced(spark, as_if_large):
     salts = dict(with_salt(rows, key, hot_values(rows, key)).collect())
     assert {number for number, salt in salts.items() if salt is None} == set(range(100, 200))
     assert max(Counter(salts[number] for number in range(100)).values()) <= 20
+
+
+@pytest.mark.parametrize("partitions", ["1", "30", "300"])
+def test_nearby_pairs_of_odd_lines_and_common_words(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    counts = Counter(
+        tuple(sorted([word, later], key=str.encode))
+        for words in map(split_words, ODD_LINES)
+        for place, word in enumerate(words)
+        for later in words[place + 1 : place + 4]
+    )
+    expected = Counter((*pair, count) for pair, count in counts.items() if count >= 2)
+    assert bag(sequences.cooccurrence_counts(text_frame(spark, ODD_LINES))) == expected
+
+
+def test_a_common_word_is_spread_but_not_sent_to_every_share_of_the_pairs(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "36"})
+    lines = spark.range(1_000).select(F.concat(F.lit("common word"), "id").alias("line"))
+    with mock.patch.object(packing, "parcels", wraps=packing.parcels) as parcels:
+        assert sequences.cooccurrence_counts(lines, min_count=1).count() == 1_000
+    pairs, share, _ = parcels.call_args.args
+    assert 6 <= pairs.select(share).distinct().count() <= 8
